@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewledger.crawl.channels import handle_searches
 from viewledger.functions.ordering import highest
 from viewledger.operators.graphs import connected_components
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.operators.selection import best_row, union_all
 from viewledger.session import materialize
 
@@ -39,7 +39,7 @@ def confusable_groups(
     label = ["label_kind", "label"]
     labelled = pointers.where(F.col("label") != "")
     anchors = labelled.groupBy(*label).agg(F.min("channelid").alias("other"))
-    edges = salted_join(labelled, anchors, label).withColumnRenamed("channelid", "node")
+    edges = lookup_join(labelled, anchors, label).withColumnRenamed("channelid", "node")
     components = connected_components(edges).withColumnRenamed("node", "channelid")
 
     members = (
@@ -50,7 +50,7 @@ def confusable_groups(
     )
     followers = components.select(F.col("component").alias("group_id"))
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    sized = salted_join(members, sizes, ["group_id"], "left", sized_by=followers)
+    sized = lookup_join(members, sizes, ["group_id"], "left", sized_by=followers)
     return sized.fillna({"group_size": 1})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.analytics.reports import outlier_threshold
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.session import materialize
 
 _PASSES = "round_no int, videos bigint, threshold_views double, removed bigint"
@@ -22,7 +22,7 @@ def channel_outliers(videos: DataFrame, sigmas: float = 2.0) -> DataFrame:
     )
     z_score = (F.col("viewcount") - F.col("mean")) / F.col("deviation")
     return (
-        salted_join(counts, norms.where(F.col("deviation") > 0), ["channelid"])
+        lookup_join(counts, norms.where(F.col("deviation") > 0), ["channelid"])
         .where(F.col("viewcount") > F.col("threshold"))
         .groupBy(*counts.columns)
         .agg(F.max("threshold").alias("threshold"), F.max(z_score).alias("z_score"))

@@ -9,7 +9,7 @@ from viewledger.crawl.channels import channel_ids
 from viewledger.functions.measures import ratio_to_positive, total, whole_quotient, wide
 from viewledger.functions.ordering import highest, smallest
 from viewledger.functions.times import month_of, within_days, within_trailing_months
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.operators.ordered import (
     exact_medians,
     median_of,
@@ -97,7 +97,7 @@ def publish_time_performance(videos: DataFrame) -> DataFrame:
     norms = materialize(norms)
 
     slot = ["weekday", "hour"]
-    relative = salted_join(slotted, norms, ["channelid"]).select(
+    relative = lookup_join(slotted, norms, ["channelid"]).select(
         *slot, (F.col("viewcount") / F.col("norm")).alias("relative")
     )
     sizes = (

@@ -10,7 +10,7 @@ from viewledger.crawl.channels import channel_ids
 from viewledger.functions.measures import ratio_to_positive
 from viewledger.functions.parsing import blank_to_null, to_bigint, to_utc
 from viewledger.functions.times import within_days
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.operators.mapping import apply_mapping
 from viewledger.operators.selection import union_all
 from viewledger.schemas import POPULAR_VIDEOS, VIDEOS, WAREHOUSE_TABLES, Table
@@ -151,7 +151,7 @@ def reconcile_popular_lists(
     lists = _readings(listed, keys).groupBy("channelid").agg(
         F.count("*").alias("list_size"), F.min("viewcount").alias("list_floor")
     )
-    lonely = salted_join(pairs.where("in_one_table"), lists, ["channelid"], "left", sized_by=videos)
+    lonely = lookup_join(pairs.where("in_one_table"), lists, ["channelid"], "left", sized_by=videos)
 
     on_list = F.col("listed")
     earns_place = (F.col("list_size") < list_length) | (F.col("viewcount") > F.col("list_floor"))

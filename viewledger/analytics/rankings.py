@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.ordering import highest, latest, smallest
 from viewledger.functions.times import month_of
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.operators.ordered import with_running_totals
 from viewledger.operators.selection import best_row, top_per_group
 from viewledger.session import materialize
@@ -75,8 +75,8 @@ def view_ranks(videos: DataFrame) -> DataFrame:
     in_channel = _standings(once.dropna(subset="channelid"), ["channelid"]).select(
         "channelid", "viewcount", (ahead + 1).alias("channel_rank")
     )
-    ranked = salted_join(once, overall, ["viewcount"])
-    ranked = salted_join(ranked, in_channel, ["channelid", "viewcount"], "left", sized_by=once)
+    ranked = lookup_join(once, overall, ["viewcount"])
+    ranked = lookup_join(ranked, in_channel, ["channelid", "viewcount"], "left", sized_by=once)
     return ranked.select(*readings.columns, "overall_rank", "channel_rank", "percentile")
 
 

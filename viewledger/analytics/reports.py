@@ -18,7 +18,7 @@ from viewledger.functions.times import (
     within_days,
     within_trailing_months,
 )
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 
 # Month names for the dashboard's columns, which must not follow the machine's locale.
 _MONTH_NAMES = (
@@ -112,7 +112,7 @@ def monthly_change(videos: DataFrame, channels: DataFrame) -> DataFrame:
     monthly = videos.groupBy("channelid", month).agg(F.count("*").alias("videocount"))
     by_month = Window.partitionBy("channelid").orderBy(F.asc_nulls_last("month"))
     change = percent_change(F.col("videocount"), F.lag("videocount").over(by_month))
-    named = salted_join(
+    named = lookup_join(
         channels.select("channelid", "channelname"),
         monthly.withColumn("percentchange", change),
         ["channelid"],
@@ -133,7 +133,7 @@ def consistent_channels(
         .where(F.col("active_months") == months)
     )
     listed = channels.select("channelid", "channelname")
-    qualified = salted_join(listed, always_active, ["channelid"], "left_semi")
+    qualified = lookup_join(listed, always_active, ["channelid"], "left_semi")
     return qualified.select("channelname").orderBy(F.asc_nulls_last("channelname"))
 
 
@@ -168,4 +168,4 @@ def _distinct_with_names(videos: DataFrame, names: DataFrame, columns: list[str]
     """The distinct `columns` of videos joined to names; copies collapse before the join too."""
     own = [name for name in columns if name in videos.columns]
     entries = videos.select("channelid", *own).distinct()
-    return salted_join(entries, names, ["channelid"], sized_by=videos).select(*columns).distinct()
+    return lookup_join(entries, names, ["channelid"], sized_by=videos).select(*columns).distinct()

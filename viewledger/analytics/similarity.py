@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.measures import total
 from viewledger.functions.text import distinct_words
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.operators.ordered import with_running_totals
 from viewledger.operators.selection import top_per_group
 from viewledger.session import materialize
@@ -89,14 +89,14 @@ def word_weights(videos: DataFrame) -> DataFrame:
         .where(F.col("rarity") > 0)
     )
     raw = materialize(
-        salted_join(usage, rarity, ["word"]).select(
+        lookup_join(usage, rarity, ["word"]).select(
             "channelid", "word", "users", (F.col("titles") * F.col("rarity")).alias("weight")
         )
     )
     lengths = raw.groupBy("channelid").agg(
         F.sqrt(F.sum(F.pow("weight", 2))).alias("length"), F.count("*").alias("vocabulary")
     )
-    return salted_join(raw.where(F.col("users") > 1), lengths, ["channelid"]).select(
+    return lookup_join(raw.where(F.col("users") > 1), lengths, ["channelid"]).select(
         F.struct("vocabulary", F.col("channelid").alias("id")).alias("channel"),
         "word",
         (F.col("weight") / F.col("length")).alias("weight"),
@@ -119,7 +119,7 @@ def _adjacent_pairs(weights: DataFrame, reach: int) -> DataFrame:
 def _second_neighbours(graph: DataFrame) -> DataFrame:
     first = graph.select("channel", F.col("other").alias("via"))
     second = graph.select(F.col("channel").alias("via"), "other")
-    return _as_pairs(salted_join(first, second, ["via"]))
+    return _as_pairs(lookup_join(first, second, ["via"]))
 
 
 def _as_pairs(links: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def _as_pairs(links: DataFrame) -> DataFrame:
 def _score(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     """The exact cosine of each pair that shares a word, in both directions."""
     cosines = (
-        salted_join(weights, pairs, ["channel"])
+        lookup_join(weights, pairs, ["channel"])
         .join(_as_other(weights), ["other", "word"])
         .groupBy("channel", "other")
         .agg(_cosine())
@@ -153,7 +153,7 @@ def _panel(weights: DataFrame) -> DataFrame:
 def _exhaustive_neighbours(weights: DataFrame, panel: DataFrame, k: int) -> DataFrame:
     panel_words = weights.join(F.broadcast(panel), "channel", "left_semi")
     cosines = (
-        salted_join(_as_other(weights), panel_words, ["word"])
+        lookup_join(_as_other(weights), panel_words, ["word"])
         .where(F.col("channel") != F.col("other"))
         .groupBy("channel", "other")
         .agg(_cosine())

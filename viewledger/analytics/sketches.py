@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.text import words
 from viewledger.functions.times import month_of
-from viewledger.operators.membership import certainly_absent
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # HyperLogLog with 2^14 registers: 16 kB per sketch and a standard error of 0.8%.
@@ -85,12 +84,3 @@ def frequent_words(videos: DataFrame, share: float = 0.005, error: float = 0.001
         "month", F.inline("leaders").alias("word", "occurrences"), "month_words"
     )
     return leaders.where(F.col("occurrences") >= (share - error / 2) * F.col("month_words"))
-
-
-def screen_for_new_videos(batch: DataFrame, collected_ids: DataFrame) -> DataFrame:
-    """The ids of a batch that a Bloom filter of collected ids rules out, with their row counts.
-
-    A collected video is never reported; about one new video in a thousand is missed.
-    """
-    ids = batch.dropna(subset="videoid").groupBy("videoid").agg(F.count("*").alias("staged_rows"))
-    return certainly_absent(ids, "videoid", collected_ids)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.measures import percent_change
 from viewledger.functions.ordering import highest, latest, smallest
 from viewledger.functions.text import decode_entities
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.operators.mapping import apply_mapping
 from viewledger.operators.selection import best_row, top_overall, union_all
 from viewledger.schemas import CHANNEL_HISTORY, CHANNELS, VIDEOS
@@ -113,7 +113,7 @@ def merge_videos(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     stored, incoming = stored.select(*VIDEOS.columns), incoming.select(*VIDEOS.columns)
     known = stored.select("videoid").distinct().withColumn("action", F.lit("updated"))
     written = one_row_per_video(incoming).join(known, "videoid", "left")
-    untouched = salted_join(stored, incoming.select("videoid").distinct(), ["videoid"], "left_anti")
+    untouched = lookup_join(stored, incoming.select("videoid").distinct(), ["videoid"], "left_anti")
     return union_all(
         [untouched.withColumn("action", F.lit("kept")), written.fillna({"action": "inserted"})]
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.text import decode_entities, distinct_words
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 
 
 def clean_titles(videos: DataFrame, column: str = "title") -> DataFrame:
@@ -33,7 +33,7 @@ def word_performance(videos: DataFrame, min_videos: int = 10) -> DataFrame:
     )
     residuals = F.col("log_views") - F.col("uses") * F.col("norm")
     return (
-        salted_join(usage, norms, ["channelid"], sized_by=used)
+        lookup_join(usage, norms, ["channelid"], sized_by=used)
         .groupBy("word")
         .agg(
             F.sum("uses").alias("videos"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewledger.crawl.responses import first_item, item_count, ok_responses
 from viewledger.functions.ordering import highest
 from viewledger.functions.parsing import blank_to_null, to_counter
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.operators.selection import best_row
 from viewledger.schemas import CHANNELS
 
@@ -29,7 +29,7 @@ def resolve_handles(handles: DataFrame, responses: DataFrame) -> DataFrame:
     Handles match exactly. Every row of the list stays, with a null id if it is unresolved.
     """
     found = best_row(handle_searches(responses), ["handle"], [highest("seq")]).drop("seq")
-    resolved = salted_join(handles.select("handle"), found, ["handle"], "left")
+    resolved = lookup_join(handles.select("handle"), found, ["handle"], "left")
     return resolved.select(*[blank_to_null(F.col(name)).alias(name) for name in resolved.columns])
 
 
@@ -71,4 +71,4 @@ def search_pages(channels: DataFrame, responses: DataFrame, kind: str) -> DataFr
     pages = ok_responses(responses, kind).select(F.col("seq").alias("page_seq"), searched, "items")
     listed = channel_ids(channels).withColumn("listed", F.lit(True))
     requests = responses.where(F.col("kind") == kind).select(searched)
-    return salted_join(pages, listed, ["channelid"], "left", sized_by=requests)
+    return lookup_join(pages, listed, ["channelid"], "left", sized_by=requests)

@@ -11,7 +11,7 @@ from viewledger.crawl.responses import (
     with_quota_flag,
 )
 from viewledger.functions.measures import total
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 
 # One lost response of these kinds takes a channel's whole top list with it.
 _MUST_END_OK = ("popular_search", "popular_stats")
@@ -55,7 +55,7 @@ def retry_worklist(responses: DataFrame) -> DataFrame:
     last_ok_seq = F.col("last_ok_seq")
     failing = requests.where(~last_ok_seq.eqNullSafe(F.col("last_seq")))
     # Every attempt after the last ok one is a failure, so counting them needs no bodies.
-    attempts = salted_join(responses.select(*REQUEST, "seq"), failing, REQUEST, nulls_match=True)
+    attempts = lookup_join(responses.select(*REQUEST, "seq"), failing, REQUEST, nulls_match=True)
     return (
         attempts.where(last_ok_seq.isNull() | (F.col("seq") > last_ok_seq))
         .groupBy(*REQUEST, "last_seq", "last_status", "attempts")

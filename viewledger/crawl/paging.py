@@ -7,7 +7,7 @@ from viewledger.crawl.responses import ok_responses, responses_of_kind
 from viewledger.functions.ordering import highest
 from viewledger.functions.parsing import blank_to_null
 from viewledger.operators.graphs import chain_roots
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.operators.ordered import with_running_max
 from viewledger.operators.selection import best_row, union_all
 from viewledger.session import materialize
@@ -53,7 +53,7 @@ def page_chains(responses: DataFrame) -> DataFrame:
     first_pages = pages.select(
         F.col("seq").alias("first_seq"), "channelid", F.col("token").isNull().alias("from_start")
     )
-    chained = salted_join(walked, first_pages, ["first_seq"])
+    chained = lookup_join(walked, first_pages, ["first_seq"])
     return chained.select("seq", "channelid", "first_seq", "page_no", "from_start")
 
 

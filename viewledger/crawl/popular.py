@@ -7,7 +7,7 @@ from viewledger.crawl.channels import search_pages
 from viewledger.crawl.responses import ok_responses
 from viewledger.functions.parsing import blank_to_null, to_counter
 from viewledger.functions.text import decode_entities
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 
 
 def extract_popular(
@@ -27,7 +27,7 @@ def extract_popular(
     )
     statistics = ok_responses(responses, "popular_stats").select("parent_seq", "items")
     requests = responses.where(F.col("kind") == "popular_stats")
-    answered = salted_join(statistics, hits, ["parent_seq"], sized_by=requests)
+    answered = lookup_join(statistics, hits, ["parent_seq"], sized_by=requests)
 
     hit_number = F.array_position("hit_ids", F.col("item.id")).cast("int")
     title = blank_to_null(F.get("hit_titles", hit_number - 1))

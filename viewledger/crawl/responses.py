@@ -7,6 +7,8 @@ No body, however broken, makes a job fail.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.session import spread_if_small
+
 # What identifies a request across its attempts.
 REQUEST = ("kind", "request_key", "page_token")
 
@@ -53,8 +55,10 @@ def parse_responses(responses: DataFrame, item_members: str = "kind string") ->
 
     frame = F.col("_frame")
     intact = frame.unparsed.isNull() & frame.complete & (F.size(frame.bodies) == 1)
-    bodies = responses.withColumn("_frame", parsed).select(
-        *responses.columns, F.when(intact, F.get(frame.bodies, 0)).alias("_body")
+    bodies = (
+        spread_if_small(responses)
+        .withColumn("_frame", parsed)
+        .select(*responses.columns, F.when(intact, F.get(frame.bodies, 0)).alias("_body"))
     )
 
     body = F.col("_body")

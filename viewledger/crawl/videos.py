@@ -15,7 +15,7 @@ from viewledger.functions.ordering import highest
 from viewledger.functions.parsing import to_counter, to_utc
 from viewledger.functions.text import decode_entities
 from viewledger.functions.times import within_days
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.operators.selection import best_row, top_per_group, union_all
 from viewledger.schemas import VIDEOS
 from viewledger.session import materialize
@@ -40,8 +40,7 @@ def extract_videos(
 
     A video is described by its first hit with a usable lookup, so a failed lookup costs only
     that hit. Each channel keeps its `max_videos` newest videos, or all if that is None. Videos
-    in `collected` are skipped and do not count toward the limit. Titles are decoded last, when
-    the fewest rows remain.
+    in `collected` are skipped and do not count toward the limit.
     """
     videos = _first_usable_hits(_looked_up_hits(channels, responses))
     if collected is not None:
@@ -75,7 +74,7 @@ def hit_outcomes(
         .when(F.col("kept").isNull(), "over_limit")
         .otherwise("kept")
     )
-    judged = salted_join(hits, verdicts, ["videoid"], "left")
+    judged = lookup_join(hits, verdicts, ["videoid"], "left")
     return judged.select("place.*", "channelid", "videoid", outcome.alias("outcome"))
 
 

@@ -1,35 +1,63 @@
 """Title text: HTML entities and words."""
 
-import html
-import re
+import json
+from collections.abc import Mapping
+from html.entities import html5
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Everything but Unicode letters, marks and decimal digits.
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{Nd}]+"
-# Python refuses to convert thousands of digits; eight are already beyond any code point.
-_LONG_DECIMAL_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+# Spark searches a map from its start, and in code point order the common entities come first.
+_NAMED = {f"&{name}": html5[name] for name in sorted(html5, key=html5.get)}
+# The old names that HTML5 accepts without a semicolon. None of them begins another.
+_LEGACY = {name: text for name, text in _NAMED.items() if not name.endswith(";")}
+# HTML5 reads the numbers 128 to 159 as Windows-1252, where that encoding defines them.
+_WINDOWS_1252 = {
+    str(number): bytes([number]).decode("cp1252", "ignore") or chr(number)
+    for number in range(128, 160)
+}
+_REPLACEMENT_CHARACTER = "\ufffd"
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode HTML5 entities exactly once, so that `&amp;amp;` becomes `&amp;`.
+    """Decode named, decimal and hexadecimal entities exactly once, as HTML5 does in text.
 
-    Spark has no built-in for the full entity set. Only texts that hold an ampersand are sent
-    to the Python workers, in Arrow batches.
+    So `&amp;amp;` becomes `&amp;`, and unknown names stay. It is all Spark expressions, which
+    spares the largest jobs a round trip through Python for their titles.
     """
+    pieces = F.transform(F.split(text, "(?=&)"), _decode_leading_entity)
+    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
+
+
+def _decode_leading_entity(piece: Column) -> Column:
+    named = F.regexp_substr(piece, F.lit("^&[A-Za-z0-9]+;"))
+    numeric = F.regexp_substr(piece, F.lit("^&#([0-9]+|[xX][0-9a-fA-F]+);?"))
+    legacy = F.regexp_substr(piece, F.lit(f"^({'|'.join(_LEGACY)})"))
+    readings = [
+        (named, _look_up(_NAMED, named)),
+        (numeric, F.when(numeric.isNotNull(), _numbered_character(piece))),
+        (legacy, _look_up(_LEGACY, legacy)),
+    ]
+    decoded = [F.concat(text, F.substr(piece, F.length(entity) + 1)) for entity, text in readings]
+    return F.coalesce(*decoded, piece)
+
+
+def _numbered_character(entity: Column) -> Column:
+    """Eight significant digits are read at most; that many are beyond Unicode in either base."""
+    decimal = F.regexp_extract(entity, "^&#0*([0-9]{1,8})", 1)
+    hexadecimal = F.regexp_extract(entity, "^&#[xX]0*([0-9a-fA-F]{1,8})", 1)
+    number = F.coalesce(F.conv(decimal, 10, 10), F.conv(hexadecimal, 16, 10))
+    code = number.cast("bigint")
+    exists = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    character = F.when(exists, F.format_string("%c", code.cast("int")))
+    return F.coalesce(_look_up(_WINDOWS_1252, number), character, F.lit(_REPLACEMENT_CHARACTER))
 
-    @F.arrow_udf(StringType())
-    def unescape(texts: pa.Array) -> pa.Array:
-        decoded = [
-            value and html.unescape(_LONG_DECIMAL_ENTITY.sub(r"&#\1", value))
-            for value in texts.to_pylist()
-        ]
-        return pa.array(decoded, texts.type)
 
-    return F.coalesce(unescape(F.when(text.contains("&"), text)), text)
+def _look_up(table: Mapping[str, str], key: Column) -> Column:
+    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string,string>"), key)
 
 
 def words(text: str) -> Column:

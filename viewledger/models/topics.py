@@ -1,15 +1,18 @@
 """Learn the topics in video titles, and follow them month by month."""
 
+import numpy as np
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.measures import total
 from viewledger.functions.text import distinct_words
 from viewledger.functions.times import month_of
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.session import materialize, shuffle_width
 
 TITLES_PER_POOL = 50
@@ -38,16 +41,20 @@ def title_topics(
         return _by_month(dated, F.lit(None).cast("int"), [])
 
     learner = LDA(k=topics, seed=seed, maxIter=15, subsamplingRate=1.0, learningOffset=0.5)
-    model = learner.fit(counter.transform(pools))
-    described = sorted(model.describeTopics(leading_words).collect())
-    labels = [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
+    word_counts = learner.fit(counter.transform(pools)).topicsMatrix().toArray().T
+    leaders = np.argsort(-word_counts, kind="stable")[:, :leading_words]
+    labels = [" ".join(vocabulary[index] for index in topic) for topic in leaders]
 
-    # The generator keeps Spark from repeating the inference for each use of its result.
-    inferred = F.explode(F.array(vector_to_array("topicDistribution")))
-    mixed = model.transform(counter.transform(dated)).withColumn("mix", inferred)
-    strongest = F.array_max("mix")
-    topic = F.when(strongest > 0, F.array_position("mix", strongest) - 1).cast("int")
-    return _by_month(mixed, topic, labels)
+    classified = _topic_classifier(videos.sparkSession, word_counts).transform(counter.transform(dated))
+    likelihoods = vector_to_array("rawPrediction")
+    has_evidence = F.size(F.array_distinct(likelihoods)) > 1
+    return _by_month(classified, F.when(has_evidence, F.col("prediction")).cast("int"), labels)
+
+
+def _topic_classifier(spark: SparkSession, word_counts: np.ndarray) -> NaiveBayesModel:
+    """A title has one subject, so one sparse product replaces the inference of a topic mixture."""
+    topics = [(float(topic), Vectors.dense(counts)) for topic, counts in enumerate(word_counts)]
+    return NaiveBayes(smoothing=0.0).fit(spark.createDataFrame(topics, ["label", "features"]))
 
 
 def _topical_words() -> Column:
@@ -63,7 +70,7 @@ def _title_pools(videos: DataFrame) -> DataFrame:
     """
     titles = videos.select("channelid", "title").dropna(subset="title").distinct()
     sizes = titles.groupBy("channelid").agg(F.ceil(F.count("*") / TITLES_PER_POOL).alias("pools"))
-    dealt = salted_join(titles, sizes, ["channelid"], nulls_match=True, sized_by=videos)
+    dealt = lookup_join(titles, sizes, ["channelid"], nulls_match=True, sized_by=videos)
     return (
         dealt.withColumn("pool", F.pmod(F.xxhash64("title"), "pools"))
         .repartition(shuffle_width(videos.sparkSession), "channelid", "pool")

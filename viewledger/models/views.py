@@ -4,7 +4,8 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from viewledger.analytics.reports import outlier_threshold
 from viewledger.functions.text import distinct_words
 from viewledger.functions.times import midnight, month_of
-from viewledger.operators.joins import salted_join
-from viewledger.session import materialize
+from viewledger.operators.joins import lookup_join
+from viewledger.session import materialize, spread_if_small
 
-TOKEN_BUCKETS = 1 << 15
-# A channel, or a token, is drawn toward "no effect" as if by this many average videos.
+# Few enough features for the normal equations, which take one pass over the videos.
+WORD_BUCKETS = 1024
+_RECENT_MONTHS = 12
+# A channel, or a feature, is drawn toward "no effect" as if by this many average videos.
 _CHANNEL_PRIOR = 1.0
-_TOKEN_PRIOR = 20.0
+_FEATURE_PRIOR = 20.0
 # With this slope the logistic curve is within 0.01 of the normal distribution function.
 _NORMAL_AS_LOGISTIC = 1.702
 
@@ -50,7 +53,7 @@ class ViewModel:
         # A video is left out of its own channel's record, or the model would trust it too much.
         features = _with_features(rows, records, last_month, own_videos=1, own_excess=excess)
         learner = LinearRegression(
-            regParam=_TOKEN_PRIOR / count, standardization=False, solver="l-bfgs", tol=1e-4
+            regParam=_FEATURE_PRIOR / count, standardization=False, solver="normal"
         )
         return cls(records, last_month, learner.fit(features))
 
@@ -112,16 +115,26 @@ def _with_features(
     own_excess: Column | float = 0.0,
 ) -> DataFrame:
     """Add the vector `features`. Months beyond the training data count as its last month."""
-    month = F.least(month_of("publishdate"), F.lit(last_month))
-    moments = {"hour": F.hour("publishdate"), "weekday": F.weekday("publishdate"), "month": month}
-    times = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in moments.items()]
+    age = F.greatest(F.months_between(F.lit(last_month), month_of("publishdate")), F.lit(0))
     others = F.col("record_videos") - own_videos
     strength = (F.col("record_excess") - own_excess) / (others + _CHANNEL_PRIOR)
-    described = salted_join(videos, records, ["channelid"], "left").select(
+    moments = [
+        (F.hour("publishdate"), 24),
+        (F.weekday("publishdate"), 7),
+        (F.least(age.cast("int"), F.lit(_RECENT_MONTHS)), _RECENT_MONTHS + 1),
+    ]
+    context = F.concat(F.array(F.zeroifnull(strength)), *[_one_hot(*moment) for moment in moments])
+    described = lookup_join(spread_if_small(videos), records, ["channelid"], "left").select(
         *videos.columns,
-        F.zeroifnull(strength).alias("strength"),
-        F.concat(distinct_words("title"), F.array(*times)).alias("tokens"),
+        array_to_vector(context).alias("context"),
+        distinct_words("title").alias("words"),
     )
-    hashed = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=TOKEN_BUCKETS)
-    assembled = VectorAssembler(inputCols=["strength", "hashed"], outputCol="features")
-    return assembled.transform(hashed.transform(described))
+    hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=WORD_BUCKETS)
+    assembled = VectorAssembler(inputCols=["context", "hashed"], outputCol="features")
+    sized = VectorSizeHint(inputCol="context", size=1 + sum(size for _, size in moments))
+    return assembled.transform(hashed.transform(sized.transform(described)))
+
+
+def _one_hot(index: Column, size: int) -> Column:
+    zeros_before, zeros_after = (F.array_repeat(F.lit(0.0), n) for n in (index, size - 1 - index))
+    return F.concat(zeros_before, F.array(F.lit(1.0)), zeros_after)

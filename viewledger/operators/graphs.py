@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.operators.selection import union_all
 from viewledger.session import materialize
 
@@ -32,7 +32,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
         onward = union_all([walking, *arrived]).select(
             F.col("node").alias("ancestor"), F.struct("ancestor", "steps", "arrived").alias("next")
         )
-        jumped = salted_join(walking, onward, ["ancestor"]).select(
+        jumped = lookup_join(walking, onward, ["ancestor"]).select(
             "node",
             "next.ancestor",
             (F.col("steps") + F.col("next.steps")).alias("steps"),
@@ -90,14 +90,14 @@ def _lowest_neighbours(downward: DataFrame) -> DataFrame:
 def _large_star(downward: DataFrame) -> DataFrame:
     """Move the lower end of each edge to that end's own lowest neighbour."""
     lowest = _lowest_neighbours(downward).withColumnRenamed("node", "other")
-    rewired = salted_join(downward, lowest, ["other"], "left")
+    rewired = lookup_join(downward, lowest, ["other"], "left")
     return rewired.select("node", F.coalesce("lowest", "other").alias("other"))
 
 
 def _small_star(downward: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the lowest of them."""
     upper = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    rewired = salted_join(downward, _lowest_neighbours(downward), ["node"])
+    rewired = lookup_join(downward, _lowest_neighbours(downward), ["node"])
     return rewired.select(upper.alias("node"), F.col("lowest").alias("other")).distinct()
 
 

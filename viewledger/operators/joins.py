@@ -1,18 +1,18 @@
-"""An equi-join that salts its hot keys."""
+"""An equi-join that no hot key can unbalance."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.session import shuffle_width
+from viewledger.session import fits_broadcast, shuffle_width
 
 ROWS_PER_SALT = 20_000
 MAX_HOT_KEYS = 10_000
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def salted_join(
+def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
@@ -20,49 +20,57 @@ def salted_join(
     *,
     nulls_match: bool = False,
     sized_by: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join `rows`, where a key may be very frequent, to a `lookup` with few rows per key.
 
-    Adaptive execution cannot split a skewed join whose other side is an aggregate on the join
-    key, which is what nearly every lookup here is. So the rows of each hot key are dealt over
-    several salts, and only that key's lookup rows are repeated, once per salt. The one thing
-    broadcast is the list of hot keys, which holds at most `MAX_HOT_KEYS`; a key left off the
-    list has less than `1 / MAX_HOT_KEYS` of the rows and is joined unsalted.
+    A lookup within Spark's broadcast threshold is broadcast, so `rows` are not shuffled at all.
+    Beyond it the join is salted, because adaptive execution cannot split a skewed join whose other
+    side is an aggregate on the join key, and nearly every lookup here is one.
 
-    Finding the hot keys reads the key columns of `rows` once more. Where that is expensive,
-    pass as `sized_by` a cheaper table in which the same keys are frequent. It affects only
-    the balance of the join, never its result.
+    Finding the keys to salt reads the key columns of `rows` once more. Where that is expensive,
+    pass as `sized_by` a cheaper table in which the same keys are frequent. It affects only the
+    balance of the join, never its result.
     """
     if how not in _JOIN_TYPES:
-        raise ValueError(f"a salted join must be one of {_JOIN_TYPES}, not {how!r}")
-    hot = F.broadcast(_hot_keys(rows if sized_by is None else sized_by, on, rows_per_salt))
+        raise ValueError(f"a lookup join must be one of {_JOIN_TYPES}, not {how!r}")
+    values = [name for name in lookup.columns if name not in on and how in ("inner", "left")]
+    left, right, keys = rows, lookup.select(*on, *values), list(on)
+    if fits_broadcast(right):
+        right = F.broadcast(right)
+    else:
+        left, right = _salt(left, right, on, _hot_keys(rows if sized_by is None else sized_by, on))
+        keys.append("_salt")
+    right = right.select(*_renamed(keys, "_lookup_"), *values)
+    joined = left.join(right, _same_key(keys, "_lookup_", nulls_match), how)
+    return joined.select(*rows.columns, *values)
+
+
+def _salt(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key's rows over its salts, and repeat only its lookup rows, once per salt."""
     is_hot = _same_key(on, "_hot_", nulls_match=True)
-
     # The partition id parts exact copies. Unlike a random number, a retried task repeats it.
-    deal = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
-    salt = F.when(F.col("_salts").isNull(), 0).otherwise(deal).cast("int")
-    left = rows.join(hot, is_hot, "left").select(*rows.columns, salt.alias("_salt"))
-
-    values = [name for name in lookup.columns if name not in on]
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
+    own_salt = F.when(F.col("_salts").isNull(), 0).otherwise(dealt).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    right = lookup.join(hot, is_hot, "left").select(
-        *_renamed(on, "_lookup_"), every_salt.alias("_lookup_salt"), *values
+    return tuple(
+        side.join(F.broadcast(hot), is_hot, "left").select(*side.columns, salt.alias("_salt"))
+        for side, salt in ((rows, own_salt), (lookup, every_salt))
     )
 
-    matches = [*_same_key(on, "_lookup_", nulls_match), F.col("_salt") == F.col("_lookup_salt")]
-    added = values if how in ("inner", "left") else []
-    return left.join(right, matches, how).select(*rows.columns, *added)
 
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At most `MAX_HOT_KEYS` frequent keys, each with its number of salts.
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
-    """The most frequent keys, each with its number of salts."""
+    A key left off the list has less than `1 / MAX_HOT_KEYS` of the rows, and is joined unsalted.
+    """
     most_salts = 4 * shuffle_width(rows.sparkSession)
-    salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(most_salts)).cast("int")
+    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(most_salts)).cast("int")
     return (
         rows.groupBy(*on)
         .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_salt)
+        .where(F.col("_rows") > ROWS_PER_SALT)
         .orderBy(F.desc("_rows"), *on)
         .limit(MAX_HOT_KEYS)
         .select(*_renamed(on, "_hot_"), salts.alias("_salts"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.analytics import similarity, sketches
 from viewledger.models import effects, segments, topics, uploads, views
-from viewledger.operators.membership import build_filter
+from viewledger.plans import summaries
 from viewledger.queries.workspace import Workspace
 from viewledger.sources.exports import Export
 
@@ -22,8 +22,8 @@ def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per month, and estimate distinct videos and channels from those."""
     work = Workspace(spark, data_dir)
-    summaries = sketches.monthly_summaries(work.export.read("staged_videos"))
-    return sketches.distinct_by_period(_stored(summaries, work.path("monthly_summaries")))
+    summaries.store_monthly_summaries(work.export.read("staged_videos"), work.path("months"))
+    return summaries.estimate_distinct(spark, work.path("months"))
 
 
 def approx_frequent_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,8 @@ def approx_frequent_title_words(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_unseen_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of collected video ids, and screen the staged videos against it."""
     work = Workspace(spark, data_dir)
-    bloom = build_filter(work.export.read("video_details"), "videoid")
-    stored = _stored(bloom, work.path("collected_ids"))
-    return sketches.screen_for_new_videos(work.export.read("staged_videos"), stored)
+    summaries.store_collected_ids(work.export.read("video_details"), work.path("collected"))
+    return summaries.screen_for_new_videos(work.export.read("staged_videos"), work.path("collected"))
 
 
 def similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +75,3 @@ def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return Export(spark, data_dir).read("video_details")
-
-
-def _stored(summary: DataFrame, path: str) -> DataFrame:
-    summary.write.parquet(path)
-    return summary.sparkSession.read.schema(summary.schema).parquet(path)

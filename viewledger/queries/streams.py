@@ -46,8 +46,7 @@ QUALIFY row_number() OVER (PARTITION BY videoid ORDER BY seq DESC) = 1
 def stream_first_seen_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each video the warehouse does not know, once, when a search first shows it."""
     work = Workspace(spark, data_dir)
-    warehouse = work.export.warehouse()
-    job = FirstSeenStream(spark, work.root, warehouse.videos, warehouse.popular)
+    job = FirstSeenStream(spark, work.root, work.export.warehouse())
     return job.run(work.export.landing("api_responses"))
 
 
@@ -137,7 +136,7 @@ GROUP BY ALL
 def stream_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the all-time top ten current as staged popular videos arrive."""
     work = Workspace(spark, data_dir)
-    job = TopVideoStream(spark, work.root, work.export.read("channel_details"))
+    job = TopVideoStream(spark, work.root, work.export.warehouse())
     return job.run(work.export.landing("staged_popular_videos"))
 
 

@@ -23,7 +23,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.export = Export(spark, data_dir)
-        self.root = scratch_folder(spark, "workspace")
+        self.root = scratch_folder(spark)
         self.staging = Staging(self.path("staging"))
 
     def path(self, name: str) -> str:

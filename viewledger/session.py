@@ -1,28 +1,36 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""What jobs ask of the Spark session: settings, size estimates and shared scratch space.
+
+The library works on any session: no result depends on its time zone or ANSI mode.
+"""
 
 import tempfile
-import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from viewledger.sources.folders import Folder
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SMALL_TABLE_BYTES = 16 << 20
 
-def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session that cleans up its checkpoints; the deployment sets everything else.
 
-    The library works on any session: no result depends on its time zone or ANSI mode.
-    """
-    defaults = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this application's own process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -31,28 +39,48 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark puts the size of `rows` within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a small table over all cores ahead of costly work per row; leave a large one as it is.
+
+    Spark reads a few megabytes of compressed files with a single task, however much they hold.
+    """
+    if rows.isStreaming or _estimated_bytes(rows) > _SMALL_TABLE_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then uses the temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_single_machine(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="viewledger-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return (folder or tempfile.gettempdir()).rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/viewledger/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder inside the shared folder. It is removed when the application ends."""
+    return Folder(spark, shared_folder(spark)).make_temporary_subfolder()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a Parquet table in the shared folder, and read them from there.
+
+    The rows outlive any executor. Unlike a checkpoint, a table also lets later steps prune columns
+    and tells Spark its true size, where estimates would compound from one iteration to the next.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from viewledger.schemas import Table
 from viewledger.session import materialize
 
+SETTINGS_PREFIX = "spark.viewledger.jdbc."
 _SQL_TYPES = {"bigint": "BIGINT", "timestamp_ntz": "TIMESTAMP"}
 # Widths are in characters, but many databases measure VARCHAR in bytes or UTF-16 units.
 _MOST_BYTES_PER_CHARACTER = 4
@@ -30,6 +31,22 @@ class ExternalWarehouse:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_session(cls, spark: SparkSession, default_url: str | None = None) -> "ExternalWarehouse":
+        """The database named by the setting `spark.viewledger.jdbc.url`.
+
+        Other settings with that prefix, such as `user` and `password`, become its properties.
+        """
+        properties = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        url = properties.pop("url", default_url)
+        if not url:
+            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
+        return cls(url, properties)
+
     def replace_tables(self, contents: Sequence[tuple[Table, DataFrame]]) -> None:
         """Replace the rows of several tables at once, creating those that are absent.
 
@@ -37,25 +54,24 @@ class ExternalWarehouse:
         The rows therefore go, numbered, to transfer tables first. One transaction then empties
         the targets and copies each numbered row once: all tables change, or none does.
         """
-        spark = contents[0][1].sparkSession
         transfers = []
-        with self._connection(spark) as connection:
+        with self._connection(contents[0][1].sparkSession) as connection:
             try:
                 for table, rows in contents:
                     if not _exists(connection, table.name):
-                        _commit(connection, f"CREATE TABLE {table.name} ({_definition(table)})")
-                    transfer = f"{table.name}_{uuid.uuid4().hex[:8]}"
-                    columns = f"{_definition(table)}, row_no BIGINT"
-                    _commit(connection, f"CREATE TABLE {transfer} ({columns})")
+                        _commit(connection, _create_table(table))
+                    transfer = f"{table.name}_{uuid.uuid4().hex}"
                     transfers.append((table, transfer))
-                    numbered = rows.select(*table.columns, F.monotonically_increasing_id())
-                    self.upload(materialize(numbered.toDF(*table.columns, "row_no")), transfer)
+                    row_no = F.monotonically_increasing_id().alias("row_no")
+                    self.upload(materialize(rows.select(row_no, *table.columns)), transfer)
                 _commit(connection, *[sql for pair in transfers for sql in _copy_once(*pair)])
             finally:
-                _commit(connection, *[f"DROP TABLE {transfer}" for _, transfer in transfers])
+                for _, transfer in transfers:
+                    if _exists(connection, transfer):
+                        _commit(connection, f"DROP TABLE {transfer}")
 
     def upload(self, rows: DataFrame, table: str) -> None:
-        """Append rows to a table from the executors, at least once each."""
+        """Append numbered rows from the executors, each at least once, creating the table."""
         writer = rows.repartition(self.connections, "row_no").write.option("batchsize", 10_000)
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
@@ -91,16 +107,23 @@ class ExternalWarehouse:
             connection.close()
 
 
-def _definition(table: Table) -> str:
+def _column_types(table: Table) -> dict[str, str]:
     types = {column.name: _SQL_TYPES.get(column.dataType.simpleString()) for column in table.schema}
     for name, width in table.widths.items():
         types[name] = f"VARCHAR({width * _MOST_BYTES_PER_CHARACTER})"
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return types
+
+
+def _create_table(table: Table) -> str:
+    columns = ", ".join(f"{name} {kind}" for name, kind in _column_types(table).items())
+    return f"CREATE TABLE {table.name} ({columns})"
 
 
 def _copy_once(table: Table, transfer: str) -> list[str]:
+    """Spark quotes the transfer table's columns, and may store text in a type that cannot sort."""
     columns = ", ".join(table.columns)
-    each_once = f"SELECT DISTINCT row_no, {columns} FROM {transfer}"
+    typed = [f'CAST("{name}" AS {kind}) AS {name}' for name, kind in _column_types(table).items()]
+    each_once = f'SELECT DISTINCT "row_no", {", ".join(typed)} FROM {transfer}'
     return [
         f"DELETE FROM {table.name}",
         f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM ({each_once}) uploaded",

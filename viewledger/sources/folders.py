@@ -1,5 +1,7 @@
 """Look at folders on whatever file system Spark is configured to reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
@@ -37,6 +39,13 @@ class Folder:
         """Leave an empty marker file in the folder."""
         self._files.create(self._locate(self.path, name), True).close()
 
+    def make_temporary_subfolder(self) -> str:
+        """Make a subfolder with a name never used before, to be removed when the application ends."""
+        path = f"{self.path}/viewledger-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._locate(path))
+        self._files.deleteOnExit(self._locate(path))
+        return path
+
     def is_committed(self) -> bool:
         """Whether a Spark job has finished writing the folder."""
         return self.has(_COMMIT_MARKER)

@@ -2,26 +2,29 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from viewledger.functions.times import months_spanned, within_days
 from viewledger.schemas import VIDEOS
+from viewledger.session import default_settings
 from viewledger.sources.folders import Folder
 
 _FOLDERS = ("Year", "Month", "Day")
 _STORED = StructType([*VIDEOS.schema, *(StructField(name, StringType()) for name in _FOLDERS)])
+# Quiet days cost by the file, not by the byte, so Spark must not merge them all into one task.
+_KEEP_SMALL_TASKS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def write_videos(videos: DataFrame, path: str) -> None:
     """Overwrite the whole dataset. Rows without a date go to Spark's default partition."""
-    _by_day(videos).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    _write_by_day(videos, path, "overwrite", partitionOverwriteMode="static")
 
 
 def append_videos(videos: DataFrame, path: str) -> None:
     """Add files to the dataset and leave those it has untouched."""
-    _by_day(videos).parquet(path, mode="append")
+    _write_by_day(videos, path, "append")
 
 
 def replace_days(videos: DataFrame, path: str, start: date, end: date) -> None:
@@ -31,7 +34,7 @@ def replace_days(videos: DataFrame, path: str, start: date, end: date) -> None:
     """
     spark = videos.sparkSession
     videos = videos.where(within_days("publishdate", start, end))
-    _by_day(videos).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    _write_by_day(videos, path, "overwrite", partitionOverwriteMode="dynamic")
 
     days = videos.select(F.col("publishdate").cast("date")).distinct()
     rewritten = {day for (day,) in days.collect()}
@@ -57,14 +60,15 @@ def read_days(spark: SparkSession, path: str, start: date, end: date) -> DataFra
     return stored.where(in_range).select(*VIDEOS.columns, *parts)
 
 
-def _by_day(videos: DataFrame) -> DataFrameWriter:
-    """A writer that gives a quiet day one file and splits a busy day over many tasks."""
+def _write_by_day(videos: DataFrame, path: str, mode: str, **options: str) -> None:
+    """Give a quiet day one file, and split a busy day over as many tasks as its size needs."""
     parts = [
         F.lpad(part("publishdate").cast("string"), digits, "0").alias(name)
         for name, part, digits in zip(_FOLDERS, (F.year, F.month, F.dayofmonth), (4, 2, 2))
     ]
-    dated = videos.select(*VIDEOS.columns, *parts)
-    return dated.hint("rebalance", *_FOLDERS).write.partitionBy(*_FOLDERS)
+    balanced = videos.select(*VIDEOS.columns, *parts).hint("rebalance", *_FOLDERS)
+    with default_settings(videos.sparkSession, _KEEP_SMALL_TASKS_APART):
+        balanced.write.save(path, "parquet", mode, list(_FOLDERS), **options)
 
 
 def _stored_days(spark: SparkSession, path: str, start: date, end: date) -> dict[date, str]:

@@ -40,7 +40,7 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 def create_table(
     spark: SparkSession, table: str, schema: StructType, widths: Mapping[str, int] | None = None
 ) -> None:
-    """Create the table `[database.]name` if it is absent.
+    """Create the table `[database.]name`, and its database, if absent.
 
     A catalog that has forgotten the table, as the in-memory one does between applications,
     finds the rows of the last finished write again.
@@ -52,6 +52,8 @@ def create_table(
     columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
 
     database, _, name = table.rpartition(".")
+    if database and not spark.catalog.databaseExists(database):
+        create_database(spark, database)
     root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     sides = [Folder(spark, f"{root}/{name.lower()}/{side}") for side in _SIDES]
     spark.sql(
@@ -62,7 +64,6 @@ def create_table(
 
 def create_tables(spark: SparkSession, database: str) -> None:
     """Create the database and its three tables, as far as they are absent."""
-    create_database(spark, database)
     for table in WAREHOUSE_TABLES:
         create_table(spark, f"{database}.{table.name}", table.schema, table.widths)
 
@@ -90,6 +91,9 @@ def replace_rows(rows: DataFrame, table: str) -> DataFrame:
 
 def read_warehouse(spark: SparkSession, database: str) -> Warehouse:
     """The three tables as they are now; the next load does not change what these frames read."""
+    default_location = f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db"
+    if not spark.catalog.databaseExists(database) and Folder(spark, default_location).names():
+        create_tables(spark, database)
     names = [f"{database}.{table.name}" for table in WAREHOUSE_TABLES]
     for name in names:
         spark.catalog.refreshTable(name)

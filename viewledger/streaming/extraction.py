@@ -10,6 +10,7 @@ from viewledger.functions.parsing import to_counter, to_utc
 from viewledger.functions.text import decode_entities
 from viewledger.operators.selection import union_all
 from viewledger.schemas import CHANNELS, RESPONSES, VIDEOS
+from viewledger.sources.warehouse import Warehouse
 from viewledger.streaming.job import StreamJob, cached, first_arrivals
 from viewledger.streaming.sinks import BatchFolders, KeyedTable
 
@@ -90,13 +91,13 @@ class VideoStream(StreamJob):
 
 
 class FirstSeenStream(StreamJob):
-    """One announcement for each video that a search shows and no `known` table holds."""
+    """One announcement for each video that a search shows and neither video table holds."""
 
     source_schema = RESPONSES
 
-    def __init__(self, spark: SparkSession, root: str, *known: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse) -> None:
         super().__init__(spark, root)
-        self.known = union_all(table.select("videoid") for table in known)
+        self.known = warehouse.videos.select("videoid").union(warehouse.popular.select("videoid"))
         columns = "videoid string, channelid string, page_seq bigint"
         self.announcements = BatchFolders(spark, f"{root}/announcements", columns)
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from viewledger.functions.ordering import highest, smallest
 from viewledger.functions.parsing import blank_to_null, to_bigint
 from viewledger.functions.times import month_of
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.operators.mapping import split_unfit
 from viewledger.operators.selection import best_row, top_overall
 from viewledger.schemas import STAGED_POPULAR_VIDEOS, VIDEOS
+from viewledger.sources.warehouse import Warehouse
 from viewledger.streaming.job import StreamJob, cached, first_arrivals
 from viewledger.streaming.sinks import BatchFolders, KeyedTable
 
@@ -103,10 +104,11 @@ class TopVideoStream(StreamJob):
 
     source_schema = STAGED_POPULAR_VIDEOS
 
-    def __init__(self, spark: SparkSession, root: str, channels: DataFrame, k: int = 10) -> None:
+    def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse, k: int = 10) -> None:
         super().__init__(spark, root)
         self.k = k
-        self.names = channels.groupBy("channelid").agg(F.min("channelname").alias("channelname"))
+        smallest_name = F.min("channelname").alias("channelname")
+        self.names = warehouse.channels.groupBy("channelid").agg(smallest_name)
         columns = (
             "position int, videoid string, channelid string, channelname string,"
             " title string, viewcount bigint"
@@ -124,7 +126,7 @@ class TopVideoStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
-            named = salted_join(arrived, self.names, ["channelid"])
+            named = lookup_join(arrived, self.names, ["channelid"])
             contenders = named.unionByName(self._last_list(before=batch_id).drop("position"))
             preference = [highest("viewcount"), "channelid", smallest("title")]
             once = best_row(contenders, ["videoid"], preference)

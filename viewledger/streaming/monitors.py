@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewledger.crawl.responses import REQUEST, parse_responses, with_quota_flag
 from viewledger.functions.times import instant, interval_number
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import lookup_join
 from viewledger.operators.selection import union_all
 from viewledger.schemas import RESPONSES
 from viewledger.streaming.job import StreamJob, cached
@@ -112,7 +112,7 @@ class QuotaOutageStream(StreamJob):
             *place, F.count_if("after_pause").over(in_time_order).alias("outage")
         )
         return (
-            salted_join(spans, numbered, place)
+            lookup_join(spans, numbered, place)
             .groupBy("key_slot", "outage")
             .agg(
                 F.min("earliest").alias("started_at"),
@@ -190,7 +190,7 @@ class UnrecoveredFailureStream(StreamJob):
         recovered = (F.col("last_in_own") >= failed_at) | (
             F.col("first_in_next") <= failed_at + self.patience
         )
-        return salted_join(placed, chances, place, "left", nulls_match=True).select(
+        return lookup_join(placed, chances, place, "left", nulls_match=True).select(
             *failures.columns, recovered.eqNullSafe(True).alias("recovered")
         )
 
