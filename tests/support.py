@@ -93,6 +93,21 @@ def api_error(reason):
     return {"error": {"message": "it failed", "errors": [{"reason": reason}]}}
 
 
+def small_crawl():
+    """A fit crawl, made up for the tests: one channel, three recent videos and a popular one."""
+    channel = {"snippet": {"title": "One"}, "statistics": {"subscriberCount": "5", "videoCount": 3}}
+    hits = [hit(f"v{day}", "A &amp; B", f"2024-01-0{day}T00:00:00Z") for day in (1, 2, 3)]
+    old = {"id": "v1", "snippet": {"publishedAt": "2020-01-01T00:00:00Z"}, **views("9")["items"][0]}
+    return [
+        response(1, "channel_search", "one", {"items": [{"id": {"channelId": "c1"}}]}),
+        response(2, "channel_stats", "c1", {"items": [channel]}),
+        response(3, "video_search", "c1", {"items": hits}),
+        *[response(3 + day, "video_stats", f"v{day}", views(day), parent=3) for day in (1, 2, 3)],
+        response(7, "popular_search", "c1", {"items": hits}),
+        response(8, "popular_stats", "c1", {"items": [old]}, parent=7),
+    ]
+
+
 def _sort_key(row):
     exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

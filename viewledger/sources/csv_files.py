@@ -46,7 +46,7 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     if not layouts:
         return spark.createDataFrame([], _text_schema(columns))
     if len(layouts) == 1:
-        layouts = dict.fromkeys(layouts, [path])
+        layouts = dict.fromkeys(layouts, [_literal(path)])
     return union_all(
         _read_layout(spark, files, header, columns) for header, files in layouts.items()
     )
@@ -55,18 +55,22 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The non-empty files below `path`, grouped by their first line."""
     lines = (
-        spark.read.text(path, recursiveFileLookup=True)
+        spark.read.text(_literal(path), recursiveFileLookup=True)
         .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
     )
     headers = lines.groupBy("file_path").agg(F.min_by("value", "line"))
     layouts: dict[str, list[str]] = {}
     for uri, header in sorted(headers.collect()):
-        literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
-        layouts.setdefault(header, []).append(literal_path)
+        layouts.setdefault(header, []).append(_literal(unquote(uri)))
     return layouts
 
 
+def _literal(path: str) -> str:
+    """Keep Spark from reading a path as a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _read_layout(
     spark: SparkSession, files: list[str], header: str, columns: Sequence[str]
 ) -> DataFrame:

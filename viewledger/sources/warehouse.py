@@ -18,6 +18,8 @@ from viewledger.schemas import WAREHOUSE_TABLES
 from viewledger.sources.folders import Folder
 
 _SIDES = ("blue", "green")
+# Marks the tables made here, and names the parent of their two folders.
+_ROOT_PROPERTY = "viewledger.root"
 
 
 class Warehouse(NamedTuple):
@@ -54,11 +56,13 @@ def create_table(
     database, _, name = table.rpartition(".")
     if database and not spark.catalog.databaseExists(database):
         create_database(spark, database)
-    root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    sides = [Folder(spark, f"{root}/{name.lower()}/{side}") for side in _SIDES]
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    root = f"{home}/{name.lower()}"
+    newest = max((Folder(spark, f"{root}/{side}") for side in _SIDES), key=Folder.committed_at)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet LOCATION :folder",
-        {"table": table, "folder": max(sides, key=Folder.committed_at).path},
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet"
+        f" LOCATION :folder TBLPROPERTIES ('{_ROOT_PROPERTY}' = :root)",
+        {"table": table, "folder": newest.path, "root": root},
     )
 
 
@@ -77,9 +81,9 @@ def replace_rows(rows: DataFrame, table: str) -> DataFrame:
     spark = rows.sparkSession
     rows = rows.select(*[F.col(name).cast(kind) for name, kind in spark.table(table).dtypes])
     described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
-    parent, _, live = json.loads(described.first()[0]).get("location", "").rpartition("/")
-    if live in _SIDES:
-        idle = f"{parent}/{_SIDES[1 - _SIDES.index(live)]}"
+    definition = json.loads(described.first()[0])
+    if root := definition.get("table_properties", {}).get(_ROOT_PROPERTY):
+        idle = next(f"{root}/{side}" for side in _SIDES if not definition["location"].endswith(side))
         rows.write.parquet(idle, mode="overwrite")
         spark.sql(
             "ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", {"table": table, "folder": idle}
