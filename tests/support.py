@@ -109,7 +109,9 @@ def small_crawl():
 
 
 def _sort_key(row):
-    exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
+    exact = [
+        (value is None, 0 if value is None or isinstance(value, float) else value) for value in row
+    ]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
 

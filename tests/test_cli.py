@@ -40,7 +40,8 @@ def test_from_responses_to_reports(spark, tmp_path, database, capsys):
     land(tmp_path / "landed", "second", [response(99, "popular_stats", "c1", None, status=500)])
     assert main([*refresh, "--max-videos=all"]) == EXIT_UNFIT_CRAWL
 
-    assert main(["publish-reports", f"--database={database}", f"--output={tmp_path}/out", *DATES]) == 0
+    publish = ["publish-reports", f"--database={database}", f"--output={tmp_path}/out", *DATES]
+    assert main(publish) == 0
     assert "report_top_videos" in capsys.readouterr().out
     assert tuples(spark.read.parquet(f"{tmp_path}/out/report_average_views")) == [("One", 2.5)]
 
@@ -64,7 +65,9 @@ def test_a_query_writes_its_result(spark, small_export, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/top").count() == 10
 
 
-@pytest.mark.parametrize("command", [[], ["query"], ["stream"], ["stage-videos"], ["load-external"]])
+@pytest.mark.parametrize(
+    "command", [[], ["query"], ["stream"], ["stage-videos"], ["load-external"]]
+)
 def test_help_is_available_without_spark(command, capsys):
     with pytest.raises(SystemExit) as finished:
         main([*command, "--help"])

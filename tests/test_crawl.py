@@ -60,7 +60,8 @@ def test_a_quota_reason_spelled_with_escapes_is_found(spark):
 
 
 def test_a_body_is_parsed_once_and_the_kind_is_filtered_in_the_scan(spark, small_export):
-    plan = physical_plan(channels.existing_channels(Export(spark, small_export).read("api_responses")))
+    landed = Export(spark, small_export).read("api_responses")
+    plan = physical_plan(channels.existing_channels(landed))
     assert plan.count("from_json(") == 1
     assert "EqualTo(kind,channel_stats)" in plan
 
@@ -196,7 +197,12 @@ def test_a_token_that_leads_back_does_not_loop(spark):
     ]
     assert_same_rows(
         paging.page_chains(frame(spark, landed, RESPONSES)),
-        [(1, "c1", 1, 1, True), (2, "c1", 1, 2, True), (3, "c2", 3, 1, False), (4, "c1", 1, 3, True)],
+        [
+            (1, "c1", 1, 1, True),
+            (2, "c1", 1, 2, True),
+            (3, "c2", 3, 1, False),
+            (4, "c1", 1, 3, True),
+        ],
     )
 
 

@@ -111,7 +111,8 @@ def test_neighbours_have_true_cosines_near_the_best_sum(spark, request, name, op
     unit = weights.div(np.linalg.norm(weights, axis=1), axis=0).fillna(0)
     cosines = (unit @ unit.T) * (1 - np.eye(len(unit)))
 
-    found = tuples(similarity.similar_channels(Export(spark, export).read("video_details"), **options))
+    titles = Export(spark, export).read("video_details")
+    found = tuples(similarity.similar_channels(titles, **options))
     for channel, other, value in found:
         assert 0 < value == pytest.approx(cosines.at[channel, other])
     assert len({row[:2] for row in found}) == len(found)
@@ -133,7 +134,7 @@ def test_effects_equal_a_direct_least_squares_fit(spark, export):
 
 def test_effects_fit_exactly_when_channels_share_no_months(spark):
     cells = [("a", 1, 9), ("a", 2, 99), ("b", 3, 0), ("c", 4, 4), ("c", 5, 49), ("d", 5, 999)]
-    rows = [(channel, "v", None, datetime(2024, month, 1), count) for channel, month, count in cells]
+    rows = [(name, "v", None, datetime(2024, month, 1), count) for name, month, count in cells]
     result = effects.channel_month_effects(frame(spark, rows, VIDEOS.schema))
     assert_same_rows(result.select("typical_views"), [(count + 1.0,) for *_, count in cells])
 
@@ -180,7 +181,8 @@ def test_scored_counts_never_influence_a_prediction(spark, odd_export, predict):
 
 
 def test_predictions_with_next_to_no_training_rows(spark):
-    later, earlier = ("new", "v", None, datetime(2024, 6, 1), 3), ("c", "v", "t", datetime(2024, 1, 1), 9)
+    later = ("new", "v", None, datetime(2024, 6, 1), 3)
+    earlier = ("c", "v", "t", datetime(2024, 1, 1), 9)
     alone, with_one = (frame(spark, rows, VIDEOS.schema) for rows in ([later], [later, earlier]))
     assert tuples(views.predict_views(alone, CUTOFF)) == [("new", "v", 3, 0.0)]
     assert_same_rows(views.predict_views(with_one, CUTOFF), [("new", "v", 3, math.log(10))])
@@ -200,7 +202,8 @@ def test_the_forecast_beats_the_mean_of_the_history(spark, medium_export):
 def test_later_uploads_never_influence_the_forecast(spark, odd_export):
     videos, may = Export(spark, odd_export).read("video_details"), date(2024, 5, 1)
     history = videos.where(F.col("publishdate") < midnight(may))
-    assert_same_rows(*[uploads.forecast_uploads(rows, may).drop("actual") for rows in (videos, history)])
+    forecasts = [uploads.forecast_uploads(rows, may).drop("actual") for rows in (videos, history)]
+    assert_same_rows(*forecasts)
 
 
 def test_segments_are_tight_and_channels_lie_nearest_their_own(spark, medium_export):
@@ -210,7 +213,8 @@ def test_segments_are_tight_and_channels_lie_nearest_their_own(spark, medium_exp
     centres = points.groupby(result.segment).mean()
     distances = np.square(points.to_numpy()[:, None] - centres.to_numpy()).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4]
-    assert distances[result.index, result.segment].sum() <= 0.35 * np.square(points.to_numpy()).sum()
+    within = distances[result.index, result.segment].sum()
+    assert within <= 0.35 * np.square(points.to_numpy()).sum()
     assert (distances.argmin(axis=1) == result.segment).mean() >= 0.97
 
 
@@ -239,5 +243,7 @@ def test_planted_topics_are_recovered(spark):
     result = topics.title_topics(frame(spark, [*rows, untitled, undated], VIDEOS.schema), topics=5)
 
     totals = tuples(result.groupBy("leading_words").agg(F.sum("uploads"), F.sum("views")))
-    found = [(label and "".join({word[0] for word in label.split()}), *rest) for label, *rest in totals]
+    found = [
+        (label and "".join({word[0] for word in label.split()}), *rest) for label, *rest in totals
+    ]
     assert_same_rows(found, [(None, 1, 0), *[(name, 200, 400) for name in subjects]])

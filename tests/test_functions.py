@@ -29,7 +29,8 @@ def evaluate(spark, request):
 
 def test_only_plain_64_bit_integers_convert(evaluate):
     numbers = {"12": 12, " 12 ": 12, "+7": 7, "-007": -7, str(2**63 - 1): 2**63 - 1}
-    junk = [str(2**63), "12.5", "12.0", "12,345", "1.2M", "1e3", "\t12", "12\n", "١٢", "-", "", None]
+    junk = ["12.5", "12.0", "12,345", "1.2M", "1e3", "\t12", "12\n", "١٢", "-", "", None]
+    junk.append(str(2**63))
     expected = numbers | dict.fromkeys(junk)
     assert evaluate(to_bigint(F.col("value")), expected) == expected
 

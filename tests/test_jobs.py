@@ -178,7 +178,9 @@ class TestExternalWarehouse:
         load.load_external(spark, staged, target)
         tables = self.user_tables(spark, target)
         upload = ExternalWarehouse.upload
-        monkeypatch.setattr(ExternalWarehouse, "upload", lambda *call: [upload(*call), upload(*call)])
+        monkeypatch.setattr(
+            ExternalWarehouse, "upload", lambda *call: [upload(*call), upload(*call)]
+        )
 
         assert_same_rows(load.load_external(spark, staged, target), self.TOTALS)
         assert self.user_tables(spark, target) == tables and len(tables) == 3
@@ -209,13 +211,15 @@ def test_a_stopped_upsert_loses_nothing_and_a_repeated_one_doubles_nothing(
     staged = parquet_file(tmp_path / "new.parquet", new, VIDEOS.schema)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(upkeep, "materialize", lambda rows: rows.where(F.raise_error("stopped").isNull()))
+        failure = F.raise_error("stopped").isNull()
+        patch.setattr(upkeep, "materialize", lambda rows: rows.where(failure))
         upkeep.upsert_videos(spark, staged, table)
     assert_same_rows(spark.table(table), old)
 
     for second_action in ("inserted", "updated"):
         merged = upkeep.upsert_videos(spark, staged, table)
-        assert_same_rows(merged, [(*new[0], "updated"), (*new[1], second_action), (*old[2], "kept")])
+        actions = [(*new[0], "updated"), (*new[1], second_action), (*old[2], "kept")]
+        assert_same_rows(merged, actions)
         assert_same_rows(spark.table(table), [new[0], new[1], old[2]])
     assert tuples(spark.table(load.rejects_table(table))) == [(*new[2], "videoid is missing")]
 

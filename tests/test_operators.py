@@ -3,11 +3,13 @@
 import random
 import statistics
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan, tuples
+from viewledger.analytics.quality import with_inferred_types
 from viewledger.functions.ordering import highest, smallest
 from viewledger.operators.graphs import chain_roots, connected_components
 from viewledger.operators.joins import lookup_join
@@ -16,7 +18,7 @@ from viewledger.operators.membership import build_filter, certainly_absent
 from viewledger.operators.ordered import exact_medians, with_running_max, with_running_totals
 from viewledger.operators.selection import best_row, top_overall, top_per_group
 from viewledger.schemas import CHANNELS
-from viewledger.session import default_settings
+from viewledger.session import default_settings, materialize
 
 SKEWED = "key string, id bigint, value bigint"
 
@@ -76,7 +78,8 @@ def test_top_overall_numbers_the_leaders(spark):
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_nested_loop(spark, how, nulls_match):
-    rows, lookup = skewed_rows() * 2, [("hot", "x"), ("hot", "y"), ("a", "z"), (None, "n"), ("q", "q")]
+    rows = skewed_rows() * 2
+    lookup = [("hot", "x"), ("hot", "y"), ("a", "z"), (None, "n"), ("q", "q")]
     expected = []
     for row in rows:
         labels = [label for key, label in lookup if key == row[0] and (nulls_match or key)]
@@ -91,8 +94,11 @@ def test_a_salted_join_equals_a_nested_loop(spark, how, nulls_match):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_salted_join_spreads_even_exact_copies(spark):
+@pytest.mark.parametrize("in_one_file", [False, True])
+def test_a_salted_join_spreads_even_exact_copies(spark, in_one_file):
     copies = spark.range(0, 6400, 1, 64).select((F.col("id") < 0).cast("string").alias("key"))
+    if in_one_file:
+        copies = materialize(copies.coalesce(1))
     joined = lookup_join(copies, copies.groupBy("key").count(), ["key"])
     assert largest_task_share(joined) < 0.5
 
@@ -124,13 +130,15 @@ def test_running_max_carries_over_between_slices(spark):
         for group in grouped(rows).values()
         for index, row in enumerate(group)
     ]
-    assert_same_rows(with_running_max(frame(spark, rows, SKEWED), ["key"], ["id"], "value"), expected)
+    maxima = with_running_max(frame(spark, rows, SKEWED), ["key"], ["id"], "value")
+    assert_same_rows(maxima, expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_one_group_is_windowed_by_many_tasks(spark):
     one_group = spark.range(20_000).withColumn("key", F.lit("hot"))
-    with default_settings(spark, {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "999"}):
+    finer_cuts = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "999"}
+    with default_settings(spark, finer_cuts):
         totals = with_running_totals(one_group, ["key"], ["id"], ["id"])
     assert largest_task_share(totals) < 0.8
 
@@ -140,8 +148,9 @@ def test_one_group_is_windowed_by_many_tasks(spark):
 def test_medians_are_exact(spark, count):
     rows = skewed_rows(count)
     valued = grouped(row for row in rows if row[2] is not None)
-    expected = [(key, float(statistics.median(r[2] for r in group))) for key, group in valued.items()]
-    assert_same_rows(exact_medians(frame(spark, rows, SKEWED), ["key"], "value", "median"), expected)
+    expected = [(key, float(statistics.median(r[2] for r in valued[key]))) for key in valued]
+    medians = exact_medians(frame(spark, rows, SKEWED), ["key"], "value", "median")
+    assert_same_rows(medians, expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -173,7 +182,8 @@ def test_components_equal_those_of_set_merging(spark):
         merged = component[left] | component[right]
         component.update(dict.fromkeys(merged, merged))
     expected = [(name, min(members)) for name, members in component.items() if name != min(members)]
-    assert_same_rows(connected_components(frame(spark, edges, "node string, other string")), expected)
+    labelled = connected_components(frame(spark, edges, "node string, other string"))
+    assert_same_rows(labelled, expected)
 
 
 def test_the_bloom_filter_never_loses_a_member_and_rarely_claims_one(spark):
@@ -187,15 +197,23 @@ def test_the_bloom_filter_never_loses_a_member_and_rarely_claims_one(spark):
 
 def test_mapping_ignores_case_spaces_and_underscores(spark):
     loose = "`Video Count` string, channel_name string, SUBSCRIBERCOUNT int, `Channel ID` string"
-    mapped = apply_mapping(frame(spark, [("x", "A", 7, "c")], loose), CHANNELS.schema, ["videocount"])
+    staged = frame(spark, [("x", "A", 7, "c")], loose)
+    mapped = apply_mapping(staged, CHANNELS.schema, keep_raw=["videocount"])
     assert mapped.columns == [*CHANNELS.columns, "videocount_string"]
     assert tuples(mapped) == [("c", "A", 7, None, "x")]
     with pytest.raises(ColumnMatchError, match="'channelname' is missing"):
         apply_mapping(mapped.drop("channelname"), CHANNELS.schema)
 
 
+def test_types_are_inferred_from_all_values(spark):
+    rows = [("1", "1", "2024-01-01T00:00:00Z"), (" 2 ", "n/a", "")]
+    typed = with_inferred_types(frame(spark, rows, "clean string, dirty string, time string"))
+    assert tuples(typed) == [(1, "1", datetime(2024, 1, 1)), (2, "n/a", None)]
+
+
 def test_widths_count_code_points(spark):
     rows = frame(spark, [("🔥🔥",), ("abc",), (None,)], "text string")
     accepted, rejected = split_unfit(rows, {"text": 2}, required=["text"])
     assert tuples(accepted) == [("🔥🔥",)]
-    assert_same_rows(rejected, [("abc", "text is longer than 2 characters"), (None, "text is missing")])
+    reasons = [("abc", "text is longer than 2 characters"), (None, "text is missing")]
+    assert_same_rows(rejected, reasons)

@@ -16,7 +16,12 @@ START, END = date(2023, 8, 11), date(2024, 8, 10)
 
 @pytest.fixture
 def channels(spark):
-    rows = [("c1", "Alpha", 100, 12), ("c2", "Beta", 50, 4), ("c3", "Beta", 10, 1), ("c4", "Idle", 0, 0)]
+    rows = [
+        ("c1", "Alpha", 100, 12),
+        ("c2", "Beta", 50, 4),
+        ("c3", "Beta", 10, 1),
+        ("c4", "Idle", 0, 0),
+    ]
     return frame(spark, rows, CHANNELS.schema)
 
 
@@ -92,7 +97,8 @@ def test_consistency_counts_complete_months_only(videos, channels):
 
 def test_consistency_is_judged_as_of_today_by_default(spark, channels):
     month = shift_month(datetime.now(timezone.utc).date(), -1)
-    recent = frame(spark, [("c4", "v", "t", datetime(month.year, month.month, 1), 1)], VIDEOS.schema)
+    upload = ("c4", "v", "t", datetime(month.year, month.month, 1), 1)
+    recent = frame(spark, [upload], VIDEOS.schema)
     assert tuples(reports.consistent_channels(recent, channels, months=1)) == [("Idle",)]
 
 

@@ -30,7 +30,8 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     rows = [*zip(texts[::2], texts[1::2]), (None, None), ("Handle", "Channel ID"), ("null", "\\N")]
     write_csv(frame(spark, rows, STAGED_CHANNEL_IDS), str(tmp_path), CHANNEL_ID_HEADER)
     assert_same_rows(read_csv(spark, str(tmp_path), ["handle", "channelid"]), rows)
-    assert all(file.read_text().startswith("Handle,Channel ID\n") for file in tmp_path.glob("part*"))
+    headers = {file.read_text().partition("\n")[0] for file in tmp_path.glob("part*")}
+    assert headers == {"Handle,Channel ID"}
 
 
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
@@ -86,7 +87,8 @@ def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
         F.lit("2024-01-01").cast("timestamp_ntz").alias("publishdate"),
         F.col("id").alias("viewcount"),
     )
-    with session.default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"}):
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"}
+    with session.default_settings(spark, small_tasks):
         video_dataset.write_videos(busy, str(tmp_path))
     assert len(data_files(tmp_path)) >= 4
 

@@ -56,7 +56,11 @@ def run_roughly(make_job, export, dataset, folder):
         (extraction.VideoStream, "api_responses", streams.STREAM_EXTRACT_VIDEOS_SQL),
         (monitors.ResponseHealthStream, "api_responses", streams.STREAM_RESPONSE_HEALTH_SQL),
         (monitors.QuotaOutageStream, "api_responses", streams.STREAM_QUOTA_OUTAGES_SQL),
-        (monitors.UnrecoveredFailureStream, "api_responses", streams.STREAM_UNRECOVERED_FAILURES_SQL),
+        (
+            monitors.UnrecoveredFailureStream,
+            "api_responses",
+            streams.STREAM_UNRECOVERED_FAILURES_SQL,
+        ),
         (loading.VideoLoadStream, "staged_videos", streams.STREAM_LOAD_VIDEOS_SQL),
         (loading.MonthlyUploadStream, "staged_videos", streams.STREAM_MONTHLY_UPLOADS_SQL),
     ],

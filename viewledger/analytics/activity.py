@@ -48,7 +48,8 @@ def calendar_month_change(
     videos: DataFrame, channels: DataFrame, as_of: date, months: int = 12
 ) -> DataFrame:
     """Every channel's uploads and their change in each recent complete month, idle or not."""
-    series = channel_ids(channels).join(upload_series(videos, as_of, months + 1), "channelid", "left")
+    active = upload_series(videos, as_of, months + 1)
+    series = channel_ids(channels).join(active, "channelid", "left")
     step = F.col("step")
     uploads, previous = (F.zeroifnull(F.get("series", index)) for index in (step, step - 1))
     return series.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(months)))).select(
@@ -85,7 +86,7 @@ def upload_cadence(videos: DataFrame) -> DataFrame:
 
 
 def upload_streaks(videos: DataFrame) -> DataFrame:
-    """Every unbroken run of active months per channel; the longest, or latest of those, is marked."""
+    """Every unbroken run of active months per channel, with the latest of its longest marked."""
     channel = Window.partitionBy("channelid")
     # Within a run, the month and its rank rise together, so their difference names the run.
     run = month_number("month") - F.row_number().over(channel.orderBy("month"))

@@ -1,4 +1,4 @@
-"""Outliers beyond the standing report: per channel, and with a threshold that hits cannot inflate."""
+"""Outliers per channel, and an overall threshold that viral videos cannot inflate."""
 
 import math
 

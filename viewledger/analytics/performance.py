@@ -143,7 +143,7 @@ def view_concentration(videos: DataFrame) -> DataFrame:
 
 
 def _needed_for_four_fifths() -> Column:
-    """How many videos of a tally it takes, after all more viewed ones, to reach 4/5 of the views."""
+    """How many of a tally's videos it takes, after all more viewed, to reach 4/5 of the views."""
     shortfall = 4 * wide("views_total") - 5 * wide("views_before")
     per_video = 5 * wide("viewcount")
     rounded_up = whole_quotient(shortfall + per_video - 1, per_video)

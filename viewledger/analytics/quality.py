@@ -36,13 +36,27 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     how many values stand against a narrower type.
     """
     return union_all(
-        rows.agg(
-            F.array(*[_profile(name) for name, kind in rows.dtypes if kind == "string"]).alias("all")
-        ).select(F.lit(table_name).alias("table_name"), F.inline("all"))
-        for table_name, rows in tables.items()
+        _column_profiles(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
     )
 
 
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Convert each text column to its inferred type. No value but empty text is lost by it."""
+    converters = {"bigint": to_bigint, "timestamp": to_utc}
+    typed = {
+        column.column_name: converters[column.inferred_type](F.col(column.column_name))
+        for column in _column_profiles(rows).collect()
+        if column.inferred_type in converters
+    }
+    return rows.withColumns(typed)
+
+
+def _column_profiles(rows: DataFrame) -> DataFrame:
+    profiles = [_profile(name) for name, kind in rows.dtypes if kind == "string"]
+    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
 def _profile(name: str) -> Column:
     text = F.col(name)
     filled = F.count(blank_to_null(text))

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from viewledger.functions.measures import total
 from viewledger.functions.text import distinct_words
 from viewledger.operators.joins import lookup_join
-from viewledger.operators.ordered import with_running_totals
+from viewledger.operators.ordered import with_row_numbers
 from viewledger.operators.selection import top_per_group
-from viewledger.session import materialize
+from viewledger.session import materialize, spread_if_small
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def similar_channels(
     """
     if not 0 <= quality <= 1:
         raise ValueError(f"quality must lie between 0 and 1, not {quality}")
-    weights = materialize(word_weights(videos))
+    directory, weights = _unit_vectors(_tf_idf(videos))
     panel = materialize(_panel(weights))
     # The allowance absorbs rounding, so that an exhaustive search always passes.
     required = (quality - 1e-9) * _leading_sum(_exhaustive_neighbours(weights, panel, k), k)
@@ -62,53 +62,47 @@ def similar_channels(
         fresh = _score(candidates.subtract(_as_pairs(graph)), weights)
         graph = _keep_best(fresh.unionByName(graph.drop("position")), 2 * k)
 
-    return graph.where(F.col("position") <= k).select(
-        F.col("channel.id").alias("channelid"),
-        F.col("other.id").alias("other_channelid"),
-        F.least("similarity", F.lit(1.0)).alias("similarity"),
+    nearest = lookup_join(graph.where(F.col("position") <= k), directory, ["channel"])
+    others = directory.toDF("other", "other_channelid")
+    return lookup_join(nearest, others, ["other"], sized_by=graph).select(
+        "channelid", "other_channelid", F.least("similarity", F.lit(1.0)).alias("similarity")
     )
 
 
-def word_weights(videos: DataFrame) -> DataFrame:
-    """Unit-length TF-IDF vectors as rows of `channel`, `word` and `weight`.
-
-    `channel` is a struct of vocabulary size and id, so the smaller of two channels sorts first.
-    Words that only one channel uses count toward its length, but link nothing and are left out.
-    """
+def _tf_idf(videos: DataFrame) -> DataFrame:
+    """Each channel's positive `weight` for a word, and how many `users` that word has."""
     usage = materialize(
-        videos.dropna(subset="channelid")
+        spread_if_small(videos.dropna(subset="channelid"))
         .select("channelid", F.explode(distinct_words("title")).alias("word"))
         .groupBy("channelid", "word")
         .agg(F.count("*").alias("titles"))
     )
     channels = usage.agg(F.count_distinct("channelid")).scalar()
-    rarity = (
-        usage.groupBy("word")
-        .agg(F.count("*").alias("users"))
-        .withColumn("rarity", F.log(channels / F.col("users")))
-        .where(F.col("rarity") > 0)
-    )
-    raw = materialize(
-        lookup_join(usage, rarity, ["word"]).select(
-            "channelid", "word", "users", (F.col("titles") * F.col("rarity")).alias("weight")
-        )
-    )
-    lengths = raw.groupBy("channelid").agg(
+    spread = usage.groupBy("word").agg(F.count("*").alias("users"))
+    weight = F.col("titles") * F.log(channels / F.col("users"))
+    weighted = lookup_join(usage, spread, ["word"]).withColumn("weight", weight)
+    return materialize(weighted.where(F.col("weight") > 0))
+
+
+def _unit_vectors(tf_idf: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A directory of `channel` numbers and ids, and rows of `channel`, `word` and unit `weight`.
+
+    Channels are numbered by size of vocabulary, so of any two the lower is the cheaper to walk.
+    Words that only one channel uses count toward its length, but link nothing and are left out.
+    """
+    sizes = tf_idf.groupBy("channelid").agg(
         F.sqrt(F.sum(F.pow("weight", 2))).alias("length"), F.count("*").alias("vocabulary")
     )
-    return lookup_join(raw.where(F.col("users") > 1), lengths, ["channelid"]).select(
-        F.struct("vocabulary", F.col("channelid").alias("id")).alias("channel"),
-        "word",
-        (F.col("weight") / F.col("length")).alias("weight"),
+    numbered = materialize(with_row_numbers(sizes, [], ["vocabulary", "channelid"], "channel"))
+    weights = lookup_join(tf_idf.where(F.col("users") > 1), numbered, ["channelid"]).select(
+        "channel", "word", (F.col("weight") / F.col("length")).alias("weight")
     )
+    return numbered.select("channel", "channelid"), materialize(weights)
 
 
 def _adjacent_pairs(weights: DataFrame, reach: int) -> DataFrame:
-    """Pair each channel, under its `reach` strongest words, with those up to `reach` places away."""
-    counted = weights.withColumn("users", F.lit(1))
-    placed = with_running_totals(counted, ["word"], ["weight", "channel"], ["users"]).select(
-        "channel", "word", "weight", F.col("users_before").alias("place")
-    )
+    """Pair each channel, under its `reach` strongest words, with those within `reach` places."""
+    placed = with_row_numbers(weights, ["word"], ["weight", "channel"], "place")
     strongest = top_per_group(placed, ["channel"], [F.desc("weight")], "word", reach)
     nearby = F.explode(F.sequence(F.col("place") - reach, F.col("place") + reach))
     probes = strongest.select("channel", "word", nearby.alias("place"))
@@ -147,7 +141,7 @@ def _score(pairs: DataFrame, weights: DataFrame) -> DataFrame:
 
 def _panel(weights: DataFrame) -> DataFrame:
     channels = weights.select("channel").distinct()
-    return channels.orderBy(F.xxhash64("channel.id"), "channel").limit(PANEL_SIZE)
+    return channels.orderBy(F.xxhash64("channel"), "channel").limit(PANEL_SIZE)
 
 
 def _exhaustive_neighbours(weights: DataFrame, panel: DataFrame, k: int) -> DataFrame:

@@ -16,7 +16,7 @@ _FREQUENT_ITEMS_ERROR = 3.5
 def view_quantiles(videos: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The median, 90th and 99th percentile of views per channel, and overall under a null id.
 
-    Each is a count that occurs, at a rank within `rank_error` times the group's size of the true one.
+    Each is a count that occurs, and its rank is off by at most `rank_error` of the group's size.
     """
     estimates = F.percentile_approx("viewcount", list(_QUANTILES.values()), round(1 / rank_error))
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.text import decode_entities, distinct_words
 from viewledger.operators.joins import lookup_join
+from viewledger.session import spread_if_small
 
 
 def clean_titles(videos: DataFrame, column: str = "title") -> DataFrame:
@@ -23,7 +24,8 @@ def word_performance(videos: DataFrame, min_videos: int = 10) -> DataFrame:
     logged = used.withColumn("log_views", F.log1p("viewcount"))
     norms = logged.groupBy("channelid").agg(F.avg("log_views").alias("norm"))
     usage = (
-        logged.withColumn("word", F.explode(distinct_words("title")))
+        spread_if_small(logged)
+        .withColumn("word", F.explode(distinct_words("title")))
         .groupBy("word", "channelid")
         .agg(
             F.count("*").alias("uses"),

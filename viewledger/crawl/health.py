@@ -17,30 +17,41 @@ from viewledger.operators.joins import lookup_join
 _MUST_END_OK = ("popular_search", "popular_stats")
 
 
-def crawl_problems(responses: DataFrame) -> list[str]:
-    """The reasons why a crawl must not replace the warehouse; empty if it is fit.
+def crawl_fitness(responses: DataFrame) -> DataFrame:
+    """Per kind of request that occurs: its responses, the ok ones, and whether it is `fit`.
 
-    Every kind of request needs at least one ok response, and the last popular search and
-    popular statistics response of every channel must be ok.
+    A kind needs at least one ok response. The popular kinds also need the last response of every
+    channel to be ok; `lost_lists` counts the channels where it is not.
     """
     kind = F.col("kind")
     watched_key = F.when(kind.isin(*_MUST_END_OK), F.col("request_key")).alias("watched_key")
     outcomes = (
         parse_responses(responses.where(kind.isin(*KINDS)))
         .groupBy("kind", watched_key)
-        .agg(F.bool_or("ok").alias("any_ok"), F.max_by("ok", "seq").alias("ended_ok"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if("ok").alias("ok_responses"),
+            F.max_by("ok", "seq").alias("ended_ok"),
+        )
     )
-    failed = F.count(F.when(~F.col("ended_ok"), F.col("watched_key")))
-    summary = outcomes.groupBy("kind").agg(F.bool_or("any_ok").alias("ok"), failed.alias("failed"))
-    by_kind = {row.kind: row for row in summary.collect()}
+    per_kind = outcomes.groupBy("kind").agg(
+        F.sum("responses").alias("responses"),
+        F.sum("ok_responses").alias("ok_responses"),
+        F.count(F.when(~F.col("ended_ok"), F.col("watched_key"))).alias("lost_lists"),
+    )
+    return per_kind.withColumn("fit", (F.col("ok_responses") > 0) & (F.col("lost_lists") == 0))
+
 
+def crawl_problems(responses: DataFrame) -> list[str]:
+    """The reasons why a crawl must not replace the warehouse; empty if all six kinds are fit."""
+    by_kind = {row.kind: row for row in crawl_fitness(responses).collect()}
     problems = []
     for name in KINDS:
         row = by_kind.get(name)
-        if row is None or not row.ok:
+        if row is None or not row.ok_responses:
             problems.append(f"{name} has no ok response")
-        if row is not None and row.failed:
-            problems.append(f"{name} ended in a failure for {row.failed} channel(s)")
+        if row is not None and row.lost_lists:
+            problems.append(f"{name} ended in a failure for {row.lost_lists} channel(s)")
     return problems
 
 

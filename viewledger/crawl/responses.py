@@ -29,13 +29,27 @@ ITEM_MEMBERS = {
 KINDS = tuple(ITEM_MEMBERS)
 SEARCH_KINDS = ("channel_search", "video_search", "popular_search")
 
-_ERROR = "message string, errors array<struct<reason string>>"
 _QUOTA_REASON = "quotaExceeded"
-_STRICT_JSON = {
-    "columnNameOfCorruptRecord": "unparsed",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+_STRICT_JSON = (
+    "map('columnNameOfCorruptRecord', 'unparsed',"
+    " 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+)
+# Spark stops reading at the end of the first JSON value. With a member behind the body, trailing
+# garbage shows up as a parse error too.
+_FRAMED_BODY = """concat('{"bodies":[', body, '],"complete":true}')"""
+_INTACT_BODY = """
+    CASE WHEN frame.unparsed IS NULL AND frame.complete AND size(frame.bodies) = 1
+         THEN frame.bodies[0] END
+"""
+_ERROR = "from_json(parsed.error, 'message string, errors array<struct<reason string>>')"
+_REASON = f"get({_ERROR}.errors, 0).reason"
+_LABEL = f"""
+    CASE WHEN {_REASON} = '{_QUOTA_REASON}' THEN 'quota_exceeded'
+         WHEN parsed.error IS NOT NULL THEN 'api_error'
+         WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
+         WHEN parsed IS NULL THEN 'malformed'
+         ELSE 'ok' END
+"""
 
 
 def parse_responses(responses: DataFrame, item_members: str = "kind string") -> DataFrame:
@@ -45,41 +59,23 @@ def parse_responses(responses: DataFrame, item_members: str = "kind string") ->
     `quota_exceeded`, `api_error`, `http_error`, `malformed` and `ok`: an error body outranks the
     status, since the API sends some errors with status 200.
     """
-    # Spark stops reading at the end of the first JSON value. With a member behind the body,
-    # trailing garbage shows up as a parse error too.
-    framed = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"complete":true}'))
     body_type = f"struct<items array<struct<{item_members}>>, nextPageToken string, error string>"
     frame_type = f"bodies array<{body_type}>, complete boolean, unparsed string"
     # Filters are not pushed through a generator, so each body is parsed once, not once per use.
-    parsed = F.explode(F.array(F.from_json(framed, frame_type, _STRICT_JSON)))
-
-    frame = F.col("_frame")
-    intact = frame.unparsed.isNull() & frame.complete & (F.size(frame.bodies) == 1)
-    bodies = (
+    frame = f"explode(array(from_json({_FRAMED_BODY}, '{frame_type}', {_STRICT_JSON})))"
+    return (
         spread_if_small(responses)
-        .withColumn("_frame", parsed)
-        .select(*responses.columns, F.when(intact, F.get(frame.bodies, 0)).alias("_body"))
-    )
-
-    body = F.col("_body")
-    error = F.from_json(body.error, _ERROR)
-    reason = F.get(error.errors, 0).reason
-    delivered = F.col("http_status").eqNullSafe(200)
-    label = (
-        F.when(reason == _QUOTA_REASON, "quota_exceeded")
-        .when(body.error.isNotNull(), "api_error")
-        .when(~delivered, "http_error")
-        .when(body.isNull(), "malformed")
-        .otherwise("ok")
-    )
-    return bodies.select(
-        *responses.columns,
-        (delivered & body.isNotNull() & body.error.isNull()).alias("ok"),
-        label.alias("label"),
-        reason.alias("reason"),
-        error.message.alias("message"),
-        body["items"].alias("items"),
-        body.nextPageToken.alias("next_token"),
+        .selectExpr("*", f"{frame} AS frame")
+        .selectExpr("*", f"{_INTACT_BODY} AS parsed")
+        .selectExpr(
+            "* EXCEPT (frame, parsed)",
+            "http_status <=> 200 AND parsed IS NOT NULL AND parsed.error IS NULL AS ok",
+            f"{_LABEL} AS label",
+            f"{_REASON} AS reason",
+            f"{_ERROR}.message AS message",
+            "parsed.items AS items",
+            "parsed.nextPageToken AS next_token",
+        )
     )
 
 

@@ -41,7 +41,8 @@ def channel_month_effects(videos: DataFrame) -> DataFrame:
         (residuals / F.sum("videos").over(months_of_channel)).alias("channel_effect"),
         month_effect.alias("month_effect"),
     )
-    return fitted.withColumn("typical_views", F.exp(F.col("channel_effect") + F.col("month_effect")))
+    typical_views = F.exp(F.col("channel_effect") + F.col("month_effect"))
+    return fitted.withColumn("typical_views", typical_views)
 
 
 def _solve_month_effects(cells: DataFrame, months: int) -> list[float]:

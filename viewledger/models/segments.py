@@ -39,5 +39,5 @@ def segment_channels(videos: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     }
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
     points = assembler.transform(channels.withColumns(scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).select(*channels.columns, "segment")
+    learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.03, predictionCol="segment")
+    return learner.fit(points).transform(points).select(*channels.columns, "segment")

@@ -13,7 +13,7 @@ from viewledger.functions.measures import total
 from viewledger.functions.text import distinct_words
 from viewledger.functions.times import month_of
 from viewledger.operators.joins import lookup_join
-from viewledger.session import materialize, shuffle_width
+from viewledger.session import materialize, shuffle_width, spread_if_small
 
 TITLES_PER_POOL = 50
 VOCABULARY_SIZE = 20_000
@@ -30,7 +30,7 @@ def title_topics(
     once, under the likeliest topic of its title. Titles without a topical word count under a
     null topic, so the rows add up to all dated videos.
     """
-    dated = videos.dropna(subset="publishdate").withColumn("words", _topical_words())
+    dated = spread_if_small(videos.dropna(subset="publishdate"))
     pools = materialize(_title_pools(videos))
     most_pools = max(2, int(_FILLER_SHARE * pools.count()))
     counter = CountVectorizer(
@@ -45,7 +45,8 @@ def title_topics(
     leaders = np.argsort(-word_counts, kind="stable")[:, :leading_words]
     labels = [" ".join(vocabulary[index] for index in topic) for topic in leaders]
 
-    classified = _topic_classifier(videos.sparkSession, word_counts).transform(counter.transform(dated))
+    titles = counter.transform(dated.withColumn("words", _topical_words()))
+    classified = _topic_classifier(videos.sparkSession, word_counts).transform(titles)
     likelihoods = vector_to_array("rawPrediction")
     has_evidence = F.size(F.array_distinct(likelihoods)) > 1
     return _by_month(classified, F.when(has_evidence, F.col("prediction")).cast("int"), labels)

@@ -2,7 +2,8 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.analytics.activity import upload_series
@@ -31,8 +32,11 @@ def forecast_uploads(
         )
         .where(F.array_max("past") > 0)
     )
-    gain = _best_gain(channels, history, horizon)
-    forecasts = channels.withColumn("forecast", _smoothed(F.col("past"), F.lit(gain)))
+    products = _cross_products(channels, history)
+    gain = min(_GAINS, key=lambda gain: _replay_error(products, gain, horizon))
+    weights = _smoothing_weights(gain, history).tolist()
+    level = sum(weight * F.col("past")[month] for month, weight in enumerate(weights))
+    forecasts = channels.withColumn("forecast", level)
     return forecasts.select("*", F.posexplode("future").alias("step", "actual")).select(
         "channelid",
         F.add_months(F.lit(shift_month(first_month, 0)), "step").alias("month"),
@@ -41,21 +45,28 @@ def forecast_uploads(
     )
 
 
-def _smoothed(counts: Column, gain: Column) -> Column:
-    start = F.get(counts, 0).cast("double")
-    return F.aggregate(counts, start, lambda level, count: level + gain * (count - level))
+def _smoothing_weights(gain: float, months: int) -> np.ndarray:
+    """Weights that add up to 1 and shrink by the share `gain` with each month of age."""
+    weights = (1 - gain) ** np.arange(months)[::-1]
+    return weights / weights.sum()
 
 
-def _best_gain(channels: DataFrame, history: int, horizon: int) -> float:
-    """Replay the forecast from every month of the history, and pick the least squared error."""
-    known = F.col("known")
-    errors = (
-        channels.withColumn("gain", F.explode(F.lit(_GAINS)))
-        .withColumn("known", F.explode(F.sequence(F.lit(1), F.lit(history))))
-        .withColumn("level", _smoothed(F.slice("past", 1, known), F.col("gain")))
-        .withColumn("outcome", F.explode(F.slice("past", known + 1, horizon)))
-        .groupBy("gain")
-        .agg(F.sum(F.pow(F.col("outcome") - F.col("level"), 2)).alias("error"))
-    )
-    best = errors.orderBy("error", "gain").first()
-    return best.gain if best else _GAINS[0]
+def _cross_products(channels: DataFrame, history: int) -> np.ndarray:
+    """For any two months of the history, the product of their uploads summed over all channels.
+
+    The squared error of every linear forecast follows from these, so one pass serves all gains.
+    """
+    months = range(history)
+    sums = [f"coalesce(sum(double(past[{i}]) * past[{j}]), 0)" for i in months for j in months]
+    return np.reshape(channels.selectExpr(*sums).first(), (history, history))
+
+
+def _replay_error(products: np.ndarray, gain: float, horizon: int) -> float:
+    """The squared error of forecasting from each month of the history into the rest of it."""
+    history, error = len(products), 0.0
+    for known in range(1, history):
+        for target in range(known, min(known + horizon, history)):
+            miss = np.zeros(history)
+            miss[:known], miss[target] = _smoothing_weights(gain, known), -1.0
+            error += miss @ products @ miss
+    return error

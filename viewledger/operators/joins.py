@@ -1,7 +1,9 @@
 """An equi-join that no hot key can unbalance."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +52,7 @@ def _salt(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's rows over its salts, and repeat only its lookup rows, once per salt."""
     is_hot = _same_key(on, "_hot_", nulls_match=True)
-    # The partition id parts exact copies. Unlike a random number, a retried task repeats it.
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
+    dealt = F.pmod(F.xxhash64(_origin(rows), *rows.columns), F.col("_salts"))
     own_salt = F.when(F.col("_salts").isNull(), 0).otherwise(dealt).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
     return tuple(
@@ -60,6 +61,18 @@ def _salt(
     )
 
 
+def _origin(rows: DataFrame) -> Column:
+    """What tells exact copies apart: their place in a Parquet file, or else their partition.
+
+    Unlike a random number, either comes out the same when a lost task is run again.
+    """
+    with suppress(AnalysisException):
+        metadata = rows.metadataColumn("_metadata")
+        if "row_index" in rows.select(metadata).schema[0].dataType.fieldNames():
+            return metadata["row_index"]
+    return F.spark_partition_id()
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """At most `MAX_HOT_KEYS` frequent keys, each with its number of salts.
 

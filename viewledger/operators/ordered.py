@@ -38,6 +38,14 @@ def with_running_totals(
     return _slices_with_carry(rows, keys, order, amounts, F.sum).select(*rows.columns, *sums)
 
 
+def with_row_numbers(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Add the column `name`, which numbers each group's rows from 1."""
+    counted = with_running_totals(rows.withColumn("rows", F.lit(1)), keys, order, ["rows"])
+    return counted.select(*rows.columns, (F.col("rows_before") + 1).alias(name))
+
+
 def with_running_max(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str
 ) -> DataFrame:

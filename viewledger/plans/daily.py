@@ -102,17 +102,22 @@ def summarize_staging(spark: SparkSession, staging_root: str) -> DataFrame:
 
 def run_loads(spark: SparkSession, staging_root: str, database: str) -> DataFrame:
     """Load channels, videos and popular videos, and account for every staged row per table."""
-    staging = Staging(staging_root)
+    staged = _load_in_order(spark, Staging(staging_root), database)
+    return union_all(
+        load.account_for_load(rows, layout, f"{database}.{layout.name}")
+        for rows, layout in zip(staged, WAREHOUSE_TABLES)
+    )
+
+
+def _load_in_order(spark: SparkSession, staging: Staging, database: str) -> list[DataFrame]:
+    """Run the three loads, and return what was staged for each."""
     create_tables(spark, database)
-    accounts = []
+    staged = []
     for layout in WAREHOUSE_TABLES:
-        table = f"{database}.{layout.name}"
-        staged = read_staged(spark, layout, staging.source_of(layout))
-        stored = load.load_rows(staged, layout, table)
-        rejected = spark.table(load.rejects_table(table))
-        accounts.append(load.account_for_load(layout, staged, rejected, stored))
-        log.info("loaded %s", table)
-    return union_all(accounts)
+        staged.append(read_staged(spark, layout, staging.source_of(layout)))
+        load.load_rows(staged[-1], layout, f"{database}.{layout.name}")
+        log.info("loaded %s.%s", database, layout.name)
+    return staged
 
 
 def refresh_warehouse(
@@ -133,5 +138,5 @@ def refresh_warehouse(
     if problems := crawl_problems(responses.read(spark, RESPONSES)):
         raise UnfitCrawlError(problems)
     run_extractions(spark, handles, responses, staging_root, start, end, max_videos, run_id)
-    run_loads(spark, staging_root, database)
+    _load_in_order(spark, Staging(staging_root), database)
     return read_warehouse(spark, database)

@@ -36,7 +36,7 @@ def upsert_videos(spark: SparkSession, staged: str, table: str) -> DataFrame:
 def backfill_days(
     spark: SparkSession, staged: str, dataset: str, start: date, end: date
 ) -> DataFrame:
-    """Replace the days `start` through `end` of a dataset by the distinct staged rows of those days.
+    """Replace a range of days in a video dataset by the distinct staged rows of those days.
 
     Returns the whole dataset as stored. A restart rewrites the same days with the same rows.
     """

@@ -26,6 +26,22 @@ FROM responses
 """
 
 
+def crawl_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind of request, whether the crawl is complete enough for the daily refresh."""
+    return health.crawl_fitness(Export(spark, data_dir).read("api_responses"))
+
+
+CRAWL_FITNESS_SQL = f"""
+WITH {sql.RESPONSES}
+SELECT kind, count(*) AS responses, count(*) FILTER (ok) AS ok_responses,
+    count(*) FILTER (kind LIKE 'popular%' AND is_last AND NOT ok) AS lost_lists,
+    ok_responses > 0 AND lost_lists = 0 AS fit
+FROM (SELECT *, seq = max(seq) OVER (PARTITION BY kind, request_key) AS is_last FROM responses)
+WHERE regexp_full_match(kind, '(channel|video|popular)_(search|stats)')
+GROUP BY kind
+"""
+
+
 def paging_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each channel's video crawl finished, and which page token to resume from."""
     return paging.paging_status(Export(spark, data_dir).read("api_responses"))

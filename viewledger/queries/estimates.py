@@ -35,7 +35,8 @@ def approx_unseen_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of collected video ids, and screen the staged videos against it."""
     work = Workspace(spark, data_dir)
     summaries.store_collected_ids(work.export.read("video_details"), work.path("collected"))
-    return summaries.screen_for_new_videos(work.export.read("staged_videos"), work.path("collected"))
+    batch = work.export.read("staged_videos")
+    return summaries.screen_for_new_videos(batch, work.path("collected"))
 
 
 def similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_month_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate each channel's strength from the publish month's, so that channels compare fairly."""
+    """Separate each channel's strength from the publish month's, so channels compare fairly."""
     return effects.channel_month_effects(_videos(spark, data_dir))
 
 

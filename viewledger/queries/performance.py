@@ -34,7 +34,8 @@ def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 CHANNEL_SCORECARD_SQL = f"""
 WITH channels AS (
     FROM channel_details WHERE channelid IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY channelid ORDER BY subscribercount DESC, channelname) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY channelid ORDER BY subscribercount DESC, channelname) = 1
 ),
 once AS (
     SELECT channelid, videoid, max(viewcount) AS viewcount, max(publishdate) AS publishdate
@@ -130,7 +131,7 @@ FROM ranked WHERE total > 0 GROUP BY channelid, n, total
 
 
 def publish_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which weekday and hour of publishing earns the most views, relative to each channel's norm."""
+    """Which weekday and hour of publishing earns the most views, relative to a channel's norm."""
     return performance.publish_time_performance(Export(spark, data_dir).read("video_details"))
 
 

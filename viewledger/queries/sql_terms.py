@@ -7,7 +7,7 @@ IN_COMPLETE_MONTHS = "publishdate >= '2023-08-01' AND publishdate < '2024-08-01'
 PUBLISH_MONTH = "CAST(date_trunc('month', publishdate) AS DATE)"
 VIDEO_COLUMNS = "channelid, videoid, title, publishdate, viewcount"
 FRESHEST_FIRST = "viewcount DESC, publishdate DESC, title, channelid"
-TITLE_WORDS = r"list_transform(regexp_extract_all(title, '[\p{L}\p{M}\p{Nd}]+'), lambda w: lower(w))"
+TITLE_WORDS = r"[lower(run) FOR run IN regexp_extract_all(title, '[\p{L}\p{M}\p{Nd}]+')]"
 CHANNEL_FITS = "coalesce(length(channelid), 0) <= 50 AND coalesce(length(channelname), 0) <= 255"
 VIDEO_FITS = (
     "coalesce(length(channelid), 0) <= 50 AND coalesce(length(videoid), 0) <= 50"
@@ -18,7 +18,7 @@ VIDEO_FITS = (
 RESPONSES = """
 responses AS (
     SELECT *,
-        coalesce(http_status = 200, false) AND doc IS NOT NULL AND (doc ->> '$.error') IS NULL AS ok,
+        coalesce(http_status, 0) = 200 AND doc IS NOT NULL AND (doc ->> '$.error') IS NULL AS ok,
         (doc ->> '$.error.errors[0].reason') AS reason,
         CASE WHEN reason = 'quotaExceeded' THEN 'quota_exceeded'
              WHEN (doc ->> '$.error') IS NOT NULL THEN 'api_error'
@@ -43,7 +43,8 @@ _ENTITIES = {name: code for name, code in name2codepoint.items() if code < 256}
 
 def integer(text: str) -> str:
     """Text as a 64-bit integer, or null."""
-    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN TRY_CAST({text} AS BIGINT) END"
+    is_integer = f"regexp_full_match({text}, ' *[+-]?[0-9]+ *')"
+    return f"CASE WHEN {is_integer} THEN TRY_CAST({text} AS BIGINT) END"
 
 
 def counter(text: str) -> str:

@@ -32,7 +32,9 @@ class ExternalWarehouse:
     connections: int = 8
 
     @classmethod
-    def from_session(cls, spark: SparkSession, default_url: str | None = None) -> "ExternalWarehouse":
+    def from_session(
+        cls, spark: SparkSession, default_url: str | None = None
+    ) -> "ExternalWarehouse":
         """The database named by the setting `spark.viewledger.jdbc.url`.
 
         Other settings with that prefix, such as `user` and `password`, become its properties.

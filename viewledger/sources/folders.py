@@ -40,7 +40,7 @@ class Folder:
         self._files.create(self._locate(self.path, name), True).close()
 
     def make_temporary_subfolder(self) -> str:
-        """Make a subfolder with a name never used before, to be removed when the application ends."""
+        """Make a subfolder with a new name, to be removed when the application ends."""
         path = f"{self.path}/viewledger-{uuid.uuid4().hex}"
         self._files.mkdirs(self._locate(path))
         self._files.deleteOnExit(self._locate(path))

@@ -83,7 +83,8 @@ def replace_rows(rows: DataFrame, table: str) -> DataFrame:
     described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
     definition = json.loads(described.first()[0])
     if root := definition.get("table_properties", {}).get(_ROOT_PROPERTY):
-        idle = next(f"{root}/{side}" for side in _SIDES if not definition["location"].endswith(side))
+        live = definition["location"]
+        idle = next(f"{root}/{side}" for side in _SIDES if not live.endswith(side))
         rows.write.parquet(idle, mode="overwrite")
         spark.sql(
             "ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", {"table": table, "folder": idle}

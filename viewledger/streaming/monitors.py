@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from viewledger.crawl.responses import REQUEST, parse_responses, with_quota_flag
 from viewledger.functions.times import instant, interval_number
 from viewledger.operators.joins import lookup_join
-from viewledger.operators.selection import union_all
 from viewledger.schemas import RESPONSES
 from viewledger.streaming.job import StreamJob, cached
 from viewledger.streaming.sinks import BatchFolders, KeyedTable
@@ -43,7 +42,7 @@ class ResponseHealthStream(StreamJob):
             .groupBy(F.window("fetched_at", self.interval).start.alias("window_start"), "kind")
             .agg(
                 F.count("*").alias("responses"),
-                *[F.count_if(label == value).alias(name) for name, value in _COUNTED_LABELS.items()],
+                *[F.count_if(label == text).alias(name) for name, text in _COUNTED_LABELS.items()],
             )
             .withColumn("failure_rate", (F.col("responses") - F.col("ok")) / F.col("responses"))
         )
@@ -65,7 +64,9 @@ class QuotaOutageStream(StreamJob):
 
     source_schema = RESPONSES
 
-    def __init__(self, spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=5)) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=5)
+    ) -> None:
         super().__init__(spark, root)
         self.gap = gap
         spans = f"key_slot int, crawl_channel string, {_SPAN_COLUMNS}, errors bigint"
@@ -186,7 +187,8 @@ class UnrecoveredFailureStream(StreamJob):
                 F.min(F.when(~is_own, F.col("earliest"))).alias("first_in_next"),
             )
         )
-        placed = failures.withColumn("failure_interval", interval_number("fetched_at", self.patience))
+        failed_in = interval_number("fetched_at", self.patience)
+        placed = failures.withColumn("failure_interval", failed_in)
         recovered = (F.col("last_in_own") >= failed_at) | (
             F.col("first_in_next") <= failed_at + self.patience
         )

@@ -33,7 +33,7 @@ class BatchFolders:
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The finished batches, oldest first. Only the newest folder can be unfinished."""
         names = Folder(self.spark, self.path).names()
-        found = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        found = sorted(int(name[len(_PREFIX) :]) for name in names if name.startswith(_PREFIX))
         ids = [batch_id for batch_id in found if before is None or batch_id < before]
         while ids and not self.folder(ids[-1]).is_committed():
             ids.pop()
