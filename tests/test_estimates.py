@@ -225,7 +225,8 @@ def test_equal_channels_share_a_segment(spark):
     assert_same_rows(result, [(channel, math.log(3), math.log(7), 1, 0) for channel in "abc"])
 
 
-def test_planted_topics_are_recovered(spark):
+@pytest.mark.parametrize("seed", [0, 1])
+def test_planted_topics_are_recovered(spark, seed):
     draw = random.Random(0)
     subjects = {name: [f"{name}{index}" for index in range(12)] for name in "abcde"}
     rows = [
@@ -240,7 +241,7 @@ def test_planted_topics_are_recovered(spark):
         for index in range(200)
     ]
     untitled, undated = (None, None, None, datetime(2024, 1, 1), None), ("c", "v", "a1", None, 5)
-    result = topics.title_topics(frame(spark, [*rows, untitled, undated], VIDEOS.schema), topics=5)
+    result = topics.title_topics(frame(spark, [*rows, untitled, undated], VIDEOS.schema), seed=seed)
 
     totals = tuples(result.groupBy("leading_words").agg(F.sum("uploads"), F.sum("views")))
     found = [

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, data_files, frame, tuples
 from viewledger import session
 from viewledger.operators.mapping import ColumnMatchError
+from viewledger.plans.staging import read_staged
 from viewledger.schemas import CHANNEL_ID_HEADER, CHANNELS, STAGED_CHANNEL_IDS, VIDEOS
 from viewledger.sources import video_dataset
 from viewledger.sources.csv_files import read_csv, write_csv
 from viewledger.sources.folders import UnfinishedOutputError
-from viewledger.sources.warehouse import create_tables, read_warehouse, replace_rows
+from viewledger.sources.warehouse import create_table, create_tables, read_warehouse, replace_rows
 
 
 def videos_on(spark, *times, title="title"):
@@ -26,6 +27,7 @@ def videos_on(spark, *times, title="title"):
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     draw = random.Random(0)
     parts = ['"', '"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "é", "🔥", " "]
+    parts += ["\0", "\ufeff"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 6))) for _ in range(4000)]
     rows = [*zip(texts[::2], texts[1::2]), (None, None), ("Handle", "Channel ID"), ("null", "\\N")]
     write_csv(frame(spark, rows, STAGED_CHANNEL_IDS), str(tmp_path), CHANNEL_ID_HEADER)
@@ -81,6 +83,27 @@ def test_writing_the_dataset_drops_old_days_whatever_the_session_prefers(spark,
     assert [path.name for path in tmp_path.glob("*/*/Day=*")] == ["Day=02"]
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, tmp_path):
+    videos = videos_on(spark, datetime(2024, 1, 1))
+    video_dataset.write_videos(videos, str(tmp_path / "_temporary/0/task_1_m_000000"))
+    video_dataset.append_videos(videos, str(tmp_path))
+    assert_same_rows(video_dataset.read_videos(spark, str(tmp_path)), videos)
+
+
+def test_videos_staged_by_another_writer_are_read_by_name(spark, tmp_path):
+    foreign = spark.sql(
+        "SELECT 'c' ChannelID, TIMESTAMP '2024-01-01T03:00:00+08:00' PublishDate,"
+        " 't' Title, 'v' VideoID, 7L ViewCount, '2023' Year"
+    )
+    foreign.write.partitionBy("Year").parquet(str(tmp_path / "whole"))
+    staged = read_staged(spark, VIDEOS, str(tmp_path / "whole"))
+    assert tuples(staged) == [("c", "v", "t", datetime(2023, 12, 31, 19), 7)]
+
+    foreign.drop("ViewCount").write.parquet(str(tmp_path / "partial"))
+    with pytest.raises(ColumnMatchError, match="viewcount"):
+        read_staged(spark, VIDEOS, str(tmp_path / "partial"))
+
+
 def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
     busy = spark.range(0, 40_000, 1, 8).select(
         *[F.sha1(F.col("id").cast("string")).alias(name) for name in VIDEOS.widths],
@@ -146,6 +169,15 @@ class TestWarehouse:
         create_tables(spark, database)
         assert tuples(spark.table(table)) == self.NEW
 
+    def test_starting_rows_are_shown_but_never_changed(self, spark, database, tmp_path):
+        path, table = str(tmp_path / "blue"), f"{database}.adopted"
+        frame(spark, self.OLD, CHANNELS.schema).write.parquet(path)
+        create_table(spark, table, CHANNELS.schema, starting_rows=path)
+        assert tuples(spark.table(table)) == self.OLD
+        for _ in range(3):
+            assert tuples(replace_rows(frame(spark, self.NEW, CHANNELS.schema), table)) == self.NEW
+        assert tuples(spark.read.parquet(path)) == self.OLD
+
     def test_a_table_created_elsewhere_is_overwritten_in_place(self, spark, database, table):
         spark.table(table).write.format("orc").saveAsTable(f"{database}.blue")
         stored = replace_rows(frame(spark, self.NEW, CHANNELS.schema), f"{database}.blue")

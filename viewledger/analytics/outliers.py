@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +10,9 @@ from viewledger.analytics.reports import outlier_threshold
 from viewledger.operators.joins import lookup_join
 from viewledger.session import materialize
 
-_PASSES = "round_no int, videos bigint, threshold_views double, removed bigint"
+_PASSES = pa.schema(
+    {"round_no": "int32", "videos": "int64", "threshold_views": "double", "removed": "int64"}
+)
 
 
 def channel_outliers(videos: DataFrame, sigmas: float = 2.0) -> DataFrame:
@@ -49,7 +52,8 @@ def clipped_threshold(videos: DataFrame, sigmas: float = 2.0) -> DataFrame:
         if left == remaining:
             break
         remaining = left
-    return videos.sparkSession.createDataFrame(passes, _PASSES)
+    table = pa.Table.from_pylist([dict(zip(_PASSES.names, row)) for row in passes], _PASSES)
+    return videos.sparkSession.createDataFrame(table)
 
 
 def _spread(tally: DataFrame, limit: float, near: float) -> tuple[int, float, float]:

@@ -19,6 +19,7 @@ from viewledger.functions.times import (
     within_trailing_months,
 )
 from viewledger.operators.joins import lookup_join
+from viewledger.session import fits_broadcast
 
 # Month names for the dashboard's columns, which must not follow the machine's locale.
 _MONTH_NAMES = (
@@ -37,22 +38,26 @@ def videos_published(channels: DataFrame) -> DataFrame:
 
 
 def top_videos(popular: DataFrame, channels: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` most viewed distinct entries of channel name, title, views and publish time.
+    """The `k` most viewed distinct entries of channel name, title, views and publish time."""
+    names = _channel_names(channels)
+    contenders = popular if fits_broadcast(popular) else _contenders(popular, names, k)
+    columns = ["channelname", "title", "viewcount", "publishdate"]
+    ties = [F.asc_nulls_last(name) for name in ("channelname", "title", "publishdate")]
+    entries = _distinct_with_names(contenders, names, columns)
+    return entries.orderBy(F.desc_nulls_last("viewcount"), *ties).limit(k)
+
+
+def _contenders(popular: DataFrame, names: DataFrame, k: int) -> DataFrame:
+    """The rows of a large table that can still make the top `k`.
 
-    Once `k` known channels have different best counts, nothing below the lowest of them can
+    Once `k` known channels have different best counts, nothing below the lowest of those can
     place. That floor comes from two narrow columns and keeps nearly all titles out of the shuffle.
     """
-    names = _channel_names(channels)
-    views = F.col("viewcount")
-    bests = popular.groupBy("channelid").agg(F.max(views).alias("best"))
+    bests = popular.groupBy("channelid").agg(F.max("viewcount").alias("best"))
     known_bests = bests.join(names, "channelid", "left_semi").select("best").distinct()
     highest_bests = known_bests.orderBy(F.desc("best")).limit(k)
     floor = highest_bests.agg(F.when(F.count("best") == k, F.min("best"))).scalar()
-
-    columns = ["channelname", "title", "viewcount", "publishdate"]
-    entries = _distinct_with_names(popular.where(floor.isNull() | (views >= floor)), names, columns)
-    ties = [F.asc_nulls_last(name) for name in ("channelname", "title", "publishdate")]
-    return entries.orderBy(views.desc_nulls_last(), *ties).limit(k)
+    return popular.where(floor.isNull() | (F.col("viewcount") >= floor))
 
 
 def average_views(videos: DataFrame, channels: DataFrame, integer_mean: bool = False) -> DataFrame:

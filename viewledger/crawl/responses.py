@@ -39,7 +39,7 @@ _STRICT_JSON = (
 _FRAMED_BODY = """concat('{"bodies":[', body, '],"complete":true}')"""
 _INTACT_BODY = """
     CASE WHEN frame.unparsed IS NULL AND frame.complete AND size(frame.bodies) = 1
-         THEN frame.bodies[0] END
+         THEN get(frame.bodies, 0) END
 """
 _ERROR = "from_json(parsed.error, 'message string, errors array<struct<reason string>>')"
 _REASON = f"get({_ERROR}.errors, 0).reason"

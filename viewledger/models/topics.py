@@ -1,12 +1,18 @@
-"""Learn the topics in video titles, and follow them month by month."""
+"""Learn the topics in video titles, and follow them month by month.
+
+A single title is too short to show which words go together, but a channel keeps to its subject.
+So titles are pooled by channel, and k-means clusters the pools into more groups than there are
+topics. Groups with a similar vocabulary then merge, which both finds the number of topics and
+keeps an unlucky start from fusing two of them. Naive Bayes, trained on the pools of each topic,
+finally assigns the single titles.
+"""
 
 import numpy as np
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.measures import total
@@ -18,17 +24,18 @@ from viewledger.session import materialize, shuffle_width, spread_if_small
 TITLES_PER_POOL = 50
 VOCABULARY_SIZE = 20_000
 # A word found in more than this share of the pools is filler, and belongs to no topic.
-_FILLER_SHARE = 0.25
+_FILLER_SHARE = 0.5
+# Groups whose centres have at least this cosine are one topic.
+_SAME_TOPIC = 0.4
 
 
 def title_topics(
-    videos: DataFrame, topics: int = 12, leading_words: int = 8, seed: int = 0
+    videos: DataFrame, max_topics: int = 32, leading_words: int = 8, seed: int = 0
 ) -> DataFrame:
     """Per topic and publish month: the topic's leading words, its uploads and their views.
 
-    Latent Dirichlet allocation learns the topics from all titles, and each dated video counts
-    once, under the likeliest topic of its title. Titles without a topical word count under a
-    null topic, so the rows add up to all dated videos.
+    Each dated video counts once. Titles without a topical word count under a null topic, so the
+    rows add up to all dated videos.
     """
     dated = spread_if_small(videos.dropna(subset="publishdate"))
     pools = materialize(_title_pools(videos))
@@ -40,24 +47,16 @@ def title_topics(
     if not vocabulary:
         return _by_month(dated, F.lit(None).cast("int"), [])
 
-    learner = LDA(k=topics, seed=seed, maxIter=15, subsamplingRate=1.0, learningOffset=0.5)
-    word_counts = learner.fit(counter.transform(pools)).topicsMatrix().toArray().T
-    leaders = np.argsort(-word_counts, kind="stable")[:, :leading_words]
+    classifier = _learn_topics(counter.transform(pools), max_topics, seed)
+    leaders = _words_by_relevance(classifier)[:, :leading_words]
     labels = [" ".join(vocabulary[index] for index in topic) for topic in leaders]
 
     titles = counter.transform(dated.withColumn("words", _topical_words()))
-    classified = _topic_classifier(videos.sparkSession, word_counts).transform(titles)
-    likelihoods = vector_to_array("rawPrediction")
-    has_evidence = F.size(F.array_distinct(likelihoods)) > 1
+    classified = classifier.transform(titles)
+    has_evidence = vector_to_array("rawPrediction") != F.lit(classifier.pi.toArray().tolist())
     return _by_month(classified, F.when(has_evidence, F.col("prediction")).cast("int"), labels)
 
 
-def _topic_classifier(spark: SparkSession, word_counts: np.ndarray) -> NaiveBayesModel:
-    """A title has one subject, so one sparse product replaces the inference of a topic mixture."""
-    topics = [(float(topic), Vectors.dense(counts)) for topic, counts in enumerate(word_counts)]
-    return NaiveBayes(smoothing=0.0).fit(spark.createDataFrame(topics, ["label", "features"]))
-
-
 def _topical_words() -> Column:
     """A title's words, less the bare numbers, which count episodes and name no subject."""
     return F.filter(distinct_words("title"), lambda word: word.rlike(r"\P{Nd}"))
@@ -66,8 +65,7 @@ def _topical_words() -> Column:
 def _title_pools(videos: DataFrame) -> DataFrame:
     """Pool each channel's distinct titles into documents of about `TITLES_PER_POOL`.
 
-    A single title is too short to show which words go together. A large channel gets many pools,
-    so no document grows with it.
+    A large channel gets many pools, so no document grows with it.
     """
     titles = videos.select("channelid", "title").dropna(subset="title").distinct()
     sizes = titles.groupBy("channelid").agg(F.ceil(F.count("*") / TITLES_PER_POOL).alias("pools"))
@@ -76,10 +74,46 @@ def _title_pools(videos: DataFrame) -> DataFrame:
         dealt.withColumn("pool", F.pmod(F.xxhash64("title"), "pools"))
         .repartition(shuffle_width(videos.sparkSession), "channelid", "pool")
         .groupBy("channelid", "pool")
-        .agg(F.flatten(F.collect_list(_topical_words())).alias("words"))
+        .agg(
+            F.flatten(F.collect_list(_topical_words())).alias("words"),
+            F.count("*").alias("titles"),
+        )
     )
 
 
+def _learn_topics(pools: DataFrame, max_topics: int, seed: int) -> NaiveBayesModel:
+    directions = Normalizer(inputCol="features", outputCol="direction").transform(pools)
+    vectors = materialize(directions.select("features", "direction", "titles"))
+    # The block solver, which Spark would pick for long vectors, fails on fewer points than k.
+    learner = KMeans(k=max_topics, seed=seed, maxIter=8, solver="row")
+    clustering = learner.setFeaturesCol("direction").setWeightCol("titles").fit(vectors)
+    topics = _merge_similar(np.array(clustering.clusterCenters()))
+    label = F.get(F.lit(topics), "prediction").alias("label")
+    return NaiveBayes(smoothing=0.01).fit(clustering.transform(vectors).select("features", label))
+
+
+def _merge_similar(centres: np.ndarray) -> list[int]:
+    """The topic of each group, numbered from 0, after merging the most similar pair repeatedly."""
+    members = [[group] for group in range(len(centres))]
+    while len(members) > 1:
+        sums = np.array([centres[groups].sum(axis=0) for groups in members])
+        units = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-12)
+        cosines = np.triu(units @ units.T, 1)
+        kept, absorbed = np.unravel_index(cosines.argmax(), cosines.shape)
+        if cosines[kept, absorbed] < _SAME_TOPIC:
+            break
+        members[kept] += members.pop(absorbed)
+    topic_of = {group: topic for topic, groups in enumerate(members) for group in groups}
+    return [topic_of[group] for group in range(len(centres))]
+
+
+def _words_by_relevance(classifier: NaiveBayesModel) -> np.ndarray:
+    """Each topic's word indexes, first those that are both frequent in it and rare elsewhere."""
+    in_topic = np.exp(classifier.theta.toArray())
+    overall = np.exp(classifier.pi.toArray()) @ in_topic
+    return np.argsort(-in_topic * np.log1p(in_topic / overall), kind="stable")
+
+
 def _by_month(videos: DataFrame, topic: Column, labels: list[str]) -> DataFrame:
     monthly = videos.groupBy(topic.alias("topic"), month_of("publishdate").alias("month")).agg(
         F.count("*").alias("uploads"), total("viewcount").alias("views")

@@ -52,7 +52,9 @@ def _salt(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's rows over its salts, and repeat only its lookup rows, once per salt."""
     is_hot = _same_key(on, "_hot_", nulls_match=True)
-    dealt = F.pmod(F.xxhash64(_origin(rows), *rows.columns), F.col("_salts"))
+    # A floating-point sum can round differently when it is recomputed, and must not move its row.
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    dealt = F.pmod(F.xxhash64(_origin(rows), *exact), F.col("_salts"))
     own_salt = F.when(F.col("_salts").isNull(), 0).otherwise(dealt).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
     return tuple(

@@ -96,8 +96,10 @@ def _slices_with_carry(
 
     Spark places range cuts by sampling, so the slices are materialized before they are read twice.
     """
-    in_ranges = rows.repartitionByRange(*keys, *order)
-    sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
+    sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    if not keys:
+        sliced, keys = sliced.withColumn("_whole_table", F.lit(True)), ["_whole_table"]
+    sliced = materialize(sliced)
 
     group = Window.partitionBy(*keys)
     sides = {"earlier": _preceding(group, [_SLICE]), "later": _preceding(group, [F.desc(_SLICE)])}

@@ -8,7 +8,7 @@ from viewledger.operators.mapping import apply_mapping
 from viewledger.schemas import CHANNELS, POPULAR_VIDEOS, VIDEOS, Table
 from viewledger.sources.csv_files import read_csv
 from viewledger.sources.folders import Folder
-from viewledger.sources.video_dataset import read_videos
+from viewledger.sources.video_dataset import read_videos, require_video_columns
 
 
 @dataclass(frozen=True)
@@ -46,5 +46,7 @@ def read_staged(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """
     if table is VIDEOS:
         Folder(spark, path).require_finished()
-        return read_videos(spark, path)
+        videos = read_videos(spark, path)
+        require_video_columns(videos)
+        return videos
     return apply_mapping(read_csv(spark, path, table.columns), table.schema)

@@ -60,7 +60,7 @@ def append_new_videos(
     those that have not arrived, so it neither doubles a video nor gets a second allowance of
     `max_videos`. Give each new run a new folder.
     """
-    collected = read_videos(spark, dataset) if Folder(spark, dataset).names() else None
+    collected = None if Folder(spark, dataset).is_empty() else read_videos(spark, dataset)
     restarted = Folder(spark, run_folder).is_committed()
     if not restarted:
         listed = read_csv(spark, channel_list, ["channelid"])

@@ -14,7 +14,8 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the responses as JSON Lines, the way a crawler lands them, and label each one."""
     work = Workspace(spark, data_dir)
     landed = Landing(work.path("responses"), "json")
-    work.export.read("api_responses").write.json(landed.path)
+    writer = work.export.read("api_responses").write
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(landed.path)
     return responses.classify_responses(landed.read(spark, RESPONSES))
 
 

@@ -10,7 +10,7 @@ from viewledger.schemas import CHANNEL_HEADER, CHANNEL_ID_HEADER, POPULAR_HEADER
 from viewledger.session import scratch_folder
 from viewledger.sources.csv_files import write_csv
 from viewledger.sources.exports import Export
-from viewledger.sources.warehouse import create_database, create_table, replace_rows
+from viewledger.sources.warehouse import create_database, create_table
 
 YEAR_START = date(2023, 8, 11)
 YEAR_END = date(2024, 8, 10)
@@ -50,13 +50,12 @@ class Workspace:
         return self.staging.root
 
     def database(self, *tables: Table) -> str:
-        """The name of a new database, in which the given tables hold their exported rows."""
+        """The name of a new database, where the given tables start with their exported rows."""
         database = f"viewledger_{uuid.uuid4().hex}"
         create_database(self.spark, database, self.path(database))
         for table in tables:
-            name = f"{database}.{table.name}"
-            create_table(self.spark, name, table.schema, table.widths)
-            replace_rows(self.export.read(table.name), name)
+            name, exported = f"{database}.{table.name}", self.export.path(table.name)
+            create_table(self.spark, name, table.schema, table.widths, starting_rows=exported)
         return database
 
     def _as_csv(self, dataset: str, path: str, header: dict[str, str]) -> str:

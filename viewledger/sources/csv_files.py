@@ -4,7 +4,6 @@ CSV cannot tell empty text from null, so both read back as null.
 """
 
 import csv
-import re
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
@@ -14,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from viewledger.operators.mapping import find_column
 from viewledger.operators.selection import union_all
-from viewledger.sources.folders import Folder
+from viewledger.sources.folders import Folder, literal_path
 
 _DIALECT = {
     "header": True,
@@ -22,7 +21,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-READ_OPTIONS = {**_DIALECT, "multiLine": True}
+# Left unset, the last option is the NUL character, which the parser would then drop from text.
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 # A file with quoted line breaks can only be read by one task, so none may grow without bound.
 ROWS_PER_FILE = 1_000_000
 
@@ -46,31 +46,29 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     if not layouts:
         return spark.createDataFrame([], _text_schema(columns))
     if len(layouts) == 1:
-        layouts = dict.fromkeys(layouts, [_literal(path)])
+        layouts = dict.fromkeys(layouts, [literal_path(path)])
     return union_all(
         _read_layout(spark, files, header, columns) for header, files in layouts.items()
     )
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The non-empty files below `path`, grouped by their first line."""
+    """The non-empty files below `path`, grouped by their first line.
+
+    One row per file is collected, which is no more than Spark's own listing of them holds.
+    """
     lines = (
-        spark.read.text(_literal(path), recursiveFileLookup=True)
+        spark.read.text(literal_path(path), recursiveFileLookup=True)
         .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
     )
     headers = lines.groupBy("file_path").agg(F.min_by("value", "line"))
     layouts: dict[str, list[str]] = {}
     for uri, header in sorted(headers.collect()):
-        layouts.setdefault(header, []).append(_literal(unquote(uri)))
+        layouts.setdefault(header, []).append(literal_path(unquote(uri)))
     return layouts
 
 
-def _literal(path: str) -> str:
-    """Keep Spark from reading a path as a glob."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def _read_layout(
     spark: SparkSession, files: list[str], header: str, columns: Sequence[str]
 ) -> DataFrame:

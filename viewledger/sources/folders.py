@@ -1,5 +1,6 @@
 """Look at folders on whatever file system Spark is configured to reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,11 @@ class UnfinishedOutputError(RuntimeError):
     """The job that writes a folder is still running, or stopped before it committed."""
 
 
+def literal_path(path: str) -> str:
+    """Keep Spark from reading a path as a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder that Spark jobs write to. It need not exist yet."""
 
@@ -20,6 +26,10 @@ class Folder:
         self._locate = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._locate(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its file system, and without reliance on the working directory."""
+        return self._files.makeQualified(self._locate(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._files.exists(self._locate(self.path, name))
@@ -31,6 +41,11 @@ class Folder:
         entries = self._files.listStatus(self._locate(self.path))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def is_empty(self) -> bool:
+        """Whether the folder is absent or has no entries."""
+        path = self._locate(self.path)
+        return not (self._files.exists(path) and len(self._files.listStatus(path)))
+
     def size(self) -> int:
         """The bytes in all files below the folder."""
         return self._files.getContentSummary(self._locate(self.path)).getLength()
@@ -64,5 +79,5 @@ class Folder:
         """
         if self.is_committed():
             return
-        if self.has(_WRITE_IN_PROGRESS) or not self.names():
+        if self.has(_WRITE_IN_PROGRESS) or self.is_empty():
             raise UnfinishedOutputError(f"{self.path} holds no finished output")

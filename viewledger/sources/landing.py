@@ -7,11 +7,7 @@ from pyspark.sql.types import StructType
 
 from viewledger.sources.csv_files import READ_OPTIONS
 
-_OPTIONS = {
-    "parquet": {},
-    "json": {"mode": "FAILFAST"},
-    "csv": {**READ_OPTIONS, "enforceSchema": False},
-}
+_OPTIONS = {"parquet": {}, "json": {}, "csv": {**READ_OPTIONS, "enforceSchema": False}}
 FORMATS = tuple(_OPTIONS)
 
 
@@ -20,8 +16,9 @@ class Landing:
     """A folder or glob of Parquet, JSON Lines or CSV files.
 
     Subfolders named like `kind=video_search` act as partitions, so responses landed that way are
-    read only by the jobs that need their kind. A stream takes at most `files_per_batch` files at
-    a time, which bounds the work that a failure can cost.
+    read only by the jobs that need their kind. A broken JSON line reads as a row of nulls instead
+    of failing the job. A stream takes at most `files_per_batch` files at a time, which bounds the
+    work that a failure can cost.
     """
 
     path: str

@@ -1,15 +1,18 @@
 """The video dataset: Parquet in folders `Year=yyyy/Month=MM/Day=dd` of the publish day."""
 
+import secrets
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from viewledger.functions.times import months_spanned, within_days
+from viewledger.operators.mapping import ColumnMatchError
 from viewledger.schemas import VIDEOS
 from viewledger.session import default_settings
-from viewledger.sources.folders import Folder
+from viewledger.sources.folders import Folder, literal_path
 
 _FOLDERS = ("Year", "Month", "Day")
 _STORED = StructType([*VIDEOS.schema, *(StructField(name, StringType()) for name in _FOLDERS)])
@@ -24,7 +27,10 @@ def write_videos(videos: DataFrame, path: str) -> None:
 
 def append_videos(videos: DataFrame, path: str) -> None:
     """Add files to the dataset and leave those it has untouched."""
-    _write_by_day(videos, path, "append")
+    # Appends share one work folder by default, so this one would also commit whatever the
+    # finished tasks of a killed append left there.
+    own_work_folder = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+    _write_by_day(videos, path, "append", **own_work_folder)
 
 
 def replace_days(videos: DataFrame, path: str, start: date, end: date) -> None:
@@ -49,6 +55,16 @@ def read_videos(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VIDEOS.schema).parquet(path, recursiveFileLookup=True)
 
 
+def require_video_columns(videos: DataFrame) -> None:
+    """Refuse files that lack a declared column, which Spark would read as nulls; one is checked."""
+    sample = videos.select("_metadata.file_path").first()
+    if sample is None:
+        return
+    stored = videos.sparkSession.read.parquet(literal_path(unquote(sample.file_path))).columns
+    if missing := set(VIDEOS.columns) - {name.lower() for name in stored}:
+        raise ColumnMatchError(f"columns {sorted(missing)} are missing in {stored}")
+
+
 def read_days(spark: SparkSession, path: str, start: date, end: date) -> DataFrame:
     """The videos published `start` through `end`, with zero-padded `year`, `month` and `day`.
 

@@ -40,12 +40,17 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def create_table(
-    spark: SparkSession, table: str, schema: StructType, widths: Mapping[str, int] | None = None
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    widths: Mapping[str, int] | None = None,
+    starting_rows: str | None = None,
 ) -> None:
     """Create the table `[database.]name`, and its database, if absent.
 
-    A catalog that has forgotten the table, as the in-memory one does between applications,
-    finds the rows of the last finished write again.
+    A catalog that has forgotten the table, as the in-memory one does between applications, finds
+    the rows of the last finished write again. With `starting_rows`, the table instead shows the
+    Parquet files at that path until its first load; they are neither copied nor ever changed.
     """
     if spark.catalog.tableExists(table):
         return
@@ -59,10 +64,11 @@ def create_table(
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     root = f"{home}/{name.lower()}"
     newest = max((Folder(spark, f"{root}/{side}") for side in _SIDES), key=Folder.committed_at)
+    folder = Folder(spark, starting_rows) if starting_rows else newest
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet"
         f" LOCATION :folder TBLPROPERTIES ('{_ROOT_PROPERTY}' = :root)",
-        {"table": table, "folder": newest.path, "root": root},
+        {"table": table, "folder": folder.absolute(), "root": root},
     )
 
 
@@ -95,9 +101,12 @@ def replace_rows(rows: DataFrame, table: str) -> DataFrame:
 
 
 def read_warehouse(spark: SparkSession, database: str) -> Warehouse:
-    """The three tables as they are now; the next load does not change what these frames read."""
+    """The three tables as they are now; the next load does not change what these frames read.
+
+    A database that the catalog has forgotten is registered again from its default location.
+    """
     default_location = f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db"
-    if not spark.catalog.databaseExists(database) and Folder(spark, default_location).names():
+    if not (spark.catalog.databaseExists(database) or Folder(spark, default_location).is_empty()):
         create_tables(spark, database)
     names = [f"{database}.{table.name}" for table in WAREHOUSE_TABLES]
     for name in names:
