@@ -3,7 +3,7 @@
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.analytics.activity import upload_series
@@ -11,6 +11,9 @@ from viewledger.functions.times import shift_month
 from viewledger.session import materialize
 
 _GAINS = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
+# Uploads at an even pace have a variance equal to their mean. These ratios of the two part steady
+# channels from drifting ones, and those from channels that started or stopped.
+_DISPERSION_STEPS = (2, 8)
 
 
 def forecast_uploads(
@@ -18,9 +21,10 @@ def forecast_uploads(
 ) -> DataFrame:
     """Forecast `horizon` months from `first_month` on, beside the uploads actually made.
 
-    Channels start, stop and change pace, so recent months weigh more: the forecast is the
-    exponentially smoothed level of the `history` months before. The smoothing gain is the one
-    that would have forecast best within that history. Channels idle throughout it get no rows.
+    The forecast is the exponentially smoothed level of the `history` months before. A steady
+    channel is best served by a long memory and a changing one by a short one, so channels are
+    classed by their dispersion, and each class gets the gain that would have forecast best within
+    the history. Channels idle throughout the history get no rows.
     """
     after_horizon = shift_month(first_month, horizon)
     channels = materialize(
@@ -31,34 +35,45 @@ def forecast_uploads(
             F.slice("series", history + 1, horizon).alias("future"),
         )
         .where(F.array_max("past") > 0)
+        .withColumn("pace_class", _pace_class(history))
     )
-    products = _cross_products(channels, history)
-    gain = min(_GAINS, key=lambda gain: _replay_error(products, gain, horizon))
-    weights = _smoothing_weights(gain, history).tolist()
-    level = sum(weight * F.col("past")[month] for month, weight in enumerate(weights))
-    forecasts = channels.withColumn("forecast", level)
-    return forecasts.select("*", F.posexplode("future").alias("step", "actual")).select(
+    level = F.lit(0.0)
+    for pace_class, products in _cross_products(channels, history).items():
+        errors = [_replay_error(products, gain, horizon) for gain in _GAINS]
+        weights = _smoothing_weights(_GAINS[np.argmin(errors)], history).tolist()
+        smoothed = sum(weight * F.col("past")[month] for month, weight in enumerate(weights))
+        level = F.when(F.col("pace_class") == pace_class, smoothed).otherwise(level)
+    return channels.select("*", F.posexplode("future").alias("step", "actual")).select(
         "channelid",
         F.add_months(F.lit(shift_month(first_month, 0)), "step").alias("month"),
         "actual",
-        "forecast",
+        level.alias("forecast"),
     )
 
 
+def _pace_class(history: int) -> Column:
+    """The number of dispersion steps that a channel's history exceeds."""
+    mean = F.aggregate("past", F.lit(0.0), lambda total, count: total + count) / history
+    squares = F.aggregate("past", F.lit(0.0), lambda total, count: total + F.pow(count, 2))
+    variance = (squares - history * mean * mean) / max(history - 1, 1)
+    return sum((variance > step * mean).cast("int") for step in _DISPERSION_STEPS)
+
+
 def _smoothing_weights(gain: float, months: int) -> np.ndarray:
     """Weights that add up to 1 and shrink by the share `gain` with each month of age."""
     weights = (1 - gain) ** np.arange(months)[::-1]
     return weights / weights.sum()
 
 
-def _cross_products(channels: DataFrame, history: int) -> np.ndarray:
-    """For any two months of the history, the product of their uploads summed over all channels.
+def _cross_products(channels: DataFrame, history: int) -> dict[int, np.ndarray]:
+    """Per class, and for any two months of the history, the summed products of their uploads.
 
     The squared error of every linear forecast follows from these, so one pass serves all gains.
     """
     months = range(history)
-    sums = [f"coalesce(sum(double(past[{i}]) * past[{j}]), 0)" for i in months for j in months]
-    return np.reshape(channels.selectExpr(*sums).first(), (history, history))
+    sums = ", ".join(f"sum(double(past[{i}]) * past[{j}])" for i in months for j in months)
+    classes = channels.groupBy("pace_class").agg(F.expr(f"array({sums})")).collect()
+    return {pace_class: np.reshape(flat, (history, history)) for pace_class, flat in classes}
 
 
 def _replay_error(products: np.ndarray, gain: float, horizon: int) -> float:
