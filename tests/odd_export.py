@@ -40,6 +40,7 @@ TIMES = [
     datetime(2024, 8, 11),
 ]
 TIME_TEXTS = [
+    *[f"2024-0{month}-15T12:00:00Z" for month in range(1, 7)],
     "2023-08-11T00:00:00Z",
     "2023-08-11T03:00:00+08:00",
     "2024-01-01T03:00:00+08:00",
@@ -72,10 +73,10 @@ def odd_tables(seed):
     return {
         "channel_handles": draw.rows(30, HANDLES),
         "api_responses": _Crawl(draw).responses(),
-        "staged_channel_ids": draw.rows(8, HANDLES, CHANNELS),
+        "staged_channel_ids": draw.rows(16, HANDLES, CHANNELS),
         "staged_channels": [
             (3 * line, *row)
-            for line, row in enumerate(draw.rows(9, CHANNELS, NAMES, COUNT_TEXTS, COUNT_TEXTS))
+            for line, row in enumerate(draw.rows(20, CHANNELS, NAMES, COUNT_TEXTS, COUNT_TEXTS))
         ],
         "staged_videos": draw.rows(120, CHANNELS, VIDEOS + ["s1", "s2"], TITLES, TIMES, COUNTS),
         "staged_popular_videos": draw.rows(120, CHANNELS, VIDEOS, TITLES, COUNT_TEXTS, TIME_TEXTS),
@@ -110,7 +111,7 @@ class _Crawl:
             self._send("channel_search", handle, {"items": found})
         for channel in draw.choices(CHANNELS, k=25):
             self._send("channel_stats", channel, {"items": draw.items(6, self._channel)}, channel)
-        for channel in draw.choices(CHANNELS, k=50):
+        for channel in draw.choices(CHANNELS, k=120):
             self._video_page(channel)
         for channel in draw.choices(CHANNELS, k=8):
             self._popular_page(channel, may_fail=True)
@@ -129,7 +130,7 @@ class _Crawl:
                 self._send("video_stats", video, counters, channel, parent=page)
 
     def _popular_page(self, channel, may_fail):
-        hits, counters = (self.draw.items(12, make) for make in (self._hit, self._statistics))
+        hits, counters = (self.draw.items(25, make) for make in (self._hit, self._statistics))
         page = self._send("popular_search", channel, {"items": hits}, channel, may_fail=may_fail)
         self._send("popular_stats", channel, {"items": counters}, channel, page, may_fail=may_fail)
 

@@ -18,7 +18,7 @@ from viewledger.operators.membership import build_filter, certainly_absent
 from viewledger.operators.ordered import exact_medians, with_running_max, with_running_totals
 from viewledger.operators.selection import best_row, top_overall, top_per_group
 from viewledger.schemas import CHANNELS
-from viewledger.session import default_settings, materialize
+from viewledger.session import default_settings
 
 SKEWED = "key string, id bigint, value bigint"
 
@@ -94,15 +94,29 @@ def test_a_salted_join_equals_a_nested_loop(spark, how, nulls_match):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("in_one_file", [False, True])
-def test_a_salted_join_spreads_even_exact_copies(spark, in_one_file):
-    copies = spark.range(0, 6400, 1, 64).select((F.col("id") < 0).cast("string").alias("key"))
-    if in_one_file:
-        copies = materialize(copies.coalesce(1))
+@pytest.mark.parametrize("partitions", [1, 64])
+def test_a_salted_join_spreads_even_exact_copies(spark, partitions):
+    copies = spark.range(0, 6400, 1, partitions).select((F.col("id") < 0).alias("key"))
     joined = lookup_join(copies, copies.groupBy("key").count(), ["key"])
     assert largest_task_share(joined) < 0.5
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_salted_join_survives_losing_its_shuffle_files_halfway(spark):
+    def in_any_order(partition):
+        return sorted(partition, key=lambda _: random.SystemRandom().random())
+
+    context, rows = spark.sparkContext, skewed_rows() * 3
+    unordered = context.parallelize(rows, 2).mapPartitions(in_any_order).toDF(SKEWED)
+    keys = frame(spark, rows, SKEWED).select("key").distinct()
+    joined = lookup_join(unordered, keys, ["key"], nulls_match=True).rdd
+
+    first_half = context.runJob(joined, list, [0, 1])
+    cluster = context._jsc.sc().env()
+    cluster.mapOutputTracker().removeOutputsOnExecutor(cluster.executorId())
+    assert_same_rows(first_half + context.runJob(joined, list, [2, 3]), rows)
+
+
 def test_only_a_small_lookup_is_broadcast(spark):
     rows = spark.range(100)
     assert "_salt" not in physical_plan(lookup_join(rows, spark.range(100), ["id"]))

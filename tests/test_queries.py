@@ -1,8 +1,10 @@
 """Hold every ready-made query to the SQL that states its result."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 from viewledger.queries.catalog import all_queries, equivalent_sql
 
 QUERIES = all_queries()
@@ -10,8 +12,9 @@ WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
 
 def check(spark, name, export):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, export), export, equivalent_sql(query))
+    result = QUERIES[name](spark, export)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, export, equivalent_sql(QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

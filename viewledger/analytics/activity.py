@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewledger.crawl.channels import channel_ids
 from viewledger.functions.measures import percent_change, total
+from viewledger.functions.nulls import present
 from viewledger.functions.times import (
     month_number,
     month_of,
@@ -25,7 +26,7 @@ from viewledger.session import materialize
 def monthly_uploads(videos: DataFrame) -> DataFrame:
     """The dated rows of each channel per calendar month: `channelid`, `month`, `uploads`."""
     return (
-        videos.dropna(subset=["channelid", "publishdate"])
+        videos.where(present("channelid", "publishdate"))
         .groupBy("channelid", month_of("publishdate").alias("month"))
         .agg(F.count("*").alias("uploads"))
     )
@@ -63,7 +64,8 @@ def calendar_month_change(
 
 def upload_cadence(videos: DataFrame) -> DataFrame:
     """The mean, median and longest gap in seconds between a channel's consecutive uploads."""
-    uploads = videos.select("channelid", "videoid", "publishdate").dropna().distinct()
+    upload = ["channelid", "videoid", "publishdate"]
+    uploads = videos.select(*upload).where(present(*upload)).distinct()
     in_order = with_running_max(uploads, ["channelid"], ["publishdate", "videoid"], "publishdate")
     previous = F.col("publishdate_before")
     gap = seconds(F.col("publishdate") - previous).cast("double")
@@ -108,7 +110,7 @@ def upload_streaks(videos: DataFrame) -> DataFrame:
 def rolling_activity(videos: DataFrame, days: int = 28) -> DataFrame:
     """For each day a channel uploaded: uploads and views of the trailing `days`, and all so far."""
     daily = (
-        videos.dropna(subset=["channelid", "publishdate"])
+        videos.where(present("channelid", "publishdate"))
         .groupBy("channelid", F.col("publishdate").cast("date").alias("day"))
         .agg(F.count("*").alias("uploads"), total("viewcount").alias("views"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewledger.crawl.channels import channel_ids
 from viewledger.functions.measures import ratio_to_positive, total, whole_quotient, wide
+from viewledger.functions.nulls import present
 from viewledger.functions.ordering import highest, smallest
 from viewledger.functions.times import month_of, within_days, within_trailing_months
 from viewledger.operators.joins import lookup_join
@@ -27,7 +28,7 @@ def channel_scorecard(channels: DataFrame, videos: DataFrame, as_of: date) -> Da
     """
     keys = ["channelid", "videoid"]
     once = (
-        videos.dropna(subset=keys)
+        videos.where(present(*keys))
         .groupBy(*keys)
         .agg(F.max("viewcount").alias("viewcount"), F.max("publishdate").alias("publishdate"))
     )
@@ -54,7 +55,7 @@ def channel_scorecard(channels: DataFrame, videos: DataFrame, as_of: date) -> Da
         )
     )
     audience = best_row(
-        channels.select("channelid", "channelname", "subscribercount").dropna(subset="channelid"),
+        channels.select("channelid", "channelname", "subscribercount").where(present("channelid")),
         ["channelid"],
         [highest("subscribercount"), smallest("channelname")],
     )
@@ -86,7 +87,7 @@ def monthly_views(videos: DataFrame, channels: DataFrame, start: date, end: date
 
 def publish_time_performance(videos: DataFrame) -> DataFrame:
     """Per weekday (1 is Monday) and hour, the median of views relative to the channel's median."""
-    used = videos.dropna(subset=["channelid", "publishdate"]).where(F.col("viewcount") >= 0)
+    used = videos.where(present("channelid", "publishdate")).where(F.col("viewcount") >= 0)
     slotted = used.select(
         "channelid",
         (F.weekday("publishdate") + 1).alias("weekday"),
@@ -118,7 +119,7 @@ def view_concentration(videos: DataFrame) -> DataFrame:
     """
     keys = ["channelid", "videoid"]
     tallies = (
-        videos.dropna(subset=keys)
+        videos.where(present(*keys))
         .where(F.col("viewcount") >= 0)
         .groupBy(*keys)
         .agg(F.max("viewcount").alias("viewcount"))

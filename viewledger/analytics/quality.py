@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from viewledger.crawl.channels import channel_ids
 from viewledger.functions.measures import ratio_to_positive
-from viewledger.functions.parsing import blank_to_null, to_bigint, to_utc
+from viewledger.functions.nulls import blank_to_null, present
+from viewledger.functions.parsing import to_bigint, to_utc
 from viewledger.functions.times import within_days
 from viewledger.operators.joins import lookup_join
 from viewledger.operators.mapping import apply_mapping
@@ -137,7 +138,7 @@ def channel_coverage(warehouse: Warehouse) -> DataFrame:
         .when(held < declared, "partial")
         .otherwise("excess")
     )
-    compared = counters.join(holdings, "channelid", "full").dropna(subset="channelid")
+    compared = counters.join(holdings, "channelid", "full").where(present("channelid"))
     return compared.select(
         "channelid",
         declared,
@@ -173,12 +174,12 @@ def reconcile_popular_lists(
         ~on_list & earns_place, "missing_from_popular"
     )
     judged = lonely.select(*keys, problem.alias("problem"), "viewcount", "publishdate")
-    return judged.dropna(subset="problem")
+    return judged.where(present("problem"))
 
 
 def _readings(rows: DataFrame, keys: list[str]) -> DataFrame:
     return (
-        rows.dropna(subset=keys)
+        rows.where(present(*keys))
         .groupBy(*keys)
         .agg(
             F.max("viewcount").alias("viewcount"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.nulls import present
 from viewledger.functions.ordering import highest, latest, smallest
 from viewledger.functions.times import month_of
 from viewledger.operators.joins import lookup_join
@@ -24,7 +25,7 @@ def newest_per_channel(videos: DataFrame, k: int = 50) -> DataFrame:
 def _leading_videos(videos: DataFrame, measure: str, k: int) -> DataFrame:
     keys = ["channelid", "videoid"]
     freshest = [highest("viewcount"), latest("publishdate"), smallest("title")]
-    once = best_row(videos.dropna(subset=keys), keys, freshest)
+    once = best_row(videos.where(present(*keys)), keys, freshest)
     leaders = top_per_group(once, ["channelid"], [F.desc_nulls_last(measure)], "videoid", k)
     return leaders.select("channelid", "position", "videoid", "title", "viewcount", "publishdate")
 
@@ -35,7 +36,7 @@ def monthly_leaderboard(videos: DataFrame, k: int = 20) -> DataFrame:
     Every channel is ranked, since a leader may come from anywhere in the month before.
     """
     monthly = (
-        videos.dropna(subset=["channelid", "publishdate", "viewcount"])
+        videos.where(present("channelid", "publishdate", "viewcount"))
         .groupBy(month_of("publishdate").alias("month"), "channelid")
         .agg(F.sum("viewcount").alias("views"), F.lit(1).alias("channels"))
     )
@@ -63,7 +64,7 @@ def view_ranks(videos: DataFrame) -> DataFrame:
     """
     readings = videos.select("videoid", "channelid", "viewcount")
     order = [highest("viewcount"), smallest("channelid")]
-    counted = readings.dropna(subset=["videoid", "viewcount"])
+    counted = readings.where(present("videoid", "viewcount"))
     once = materialize(best_row(counted, ["videoid"], order))
 
     ahead, everyone = F.col("videos_before"), F.col("videos_total")
@@ -72,7 +73,7 @@ def view_ranks(videos: DataFrame) -> DataFrame:
         (ahead + 1).alias("overall_rank"),
         ((everyone - ahead) * 100.0 / everyone).alias("percentile"),
     )
-    in_channel = _standings(once.dropna(subset="channelid"), ["channelid"]).select(
+    in_channel = _standings(once.where(present("channelid")), ["channelid"]).select(
         "channelid", "viewcount", (ahead + 1).alias("channel_rank")
     )
     ranked = lookup_join(once, overall, ["viewcount"])

@@ -25,6 +25,7 @@ from viewledger.session import fits_broadcast
 _MONTH_NAMES = (
     "january february march april may june july august september october november december"
 ).split()
+_LOWEST_BIGINT = -(2**63)
 
 
 def subscriber_counts(channels: DataFrame) -> DataFrame:
@@ -56,8 +57,9 @@ def _contenders(popular: DataFrame, names: DataFrame, k: int) -> DataFrame:
     bests = popular.groupBy("channelid").agg(F.max("viewcount").alias("best"))
     known_bests = bests.join(names, "channelid", "left_semi").select("best").distinct()
     highest_bests = known_bests.orderBy(F.desc("best")).limit(k)
-    floor = highest_bests.agg(F.when(F.count("best") == k, F.min("best"))).scalar()
-    return popular.where(floor.isNull() | (F.col("viewcount") >= floor))
+    floor = F.when(F.count("best") == k, F.min("best")).otherwise(_LOWEST_BIGINT)
+    views = F.col("viewcount")
+    return popular.where(views.isNull() | (views >= highest_bests.agg(floor).scalar()))
 
 
 def average_views(videos: DataFrame, channels: DataFrame, integer_mean: bool = False) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.measures import total
+from viewledger.functions.nulls import present
 from viewledger.functions.text import distinct_words
 from viewledger.operators.joins import lookup_join
 from viewledger.operators.ordered import with_row_numbers
@@ -72,7 +73,7 @@ def similar_channels(
 def _tf_idf(videos: DataFrame) -> DataFrame:
     """Each channel's positive `weight` for a word, and how many `users` that word has."""
     usage = materialize(
-        spread_if_small(videos.dropna(subset="channelid"))
+        spread_if_small(videos.where(present("channelid")))
         .select("channelid", F.explode(distinct_words("title")).alias("word"))
         .groupBy("channelid", "word")
         .agg(F.count("*").alias("titles"))

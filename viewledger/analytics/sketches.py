@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.nulls import present
 from viewledger.functions.text import words
 from viewledger.functions.times import month_of
+from viewledger.session import shuffle_width
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # HyperLogLog with 2^14 registers: 16 kB per sketch and a standard error of 0.8%.
@@ -20,7 +22,8 @@ def view_quantiles(videos: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """
     estimates = F.percentile_approx("viewcount", list(_QUANTILES.values()), round(1 / rank_error))
     return (
-        videos.dropna(subset=["channelid", "viewcount"])
+        _in_few_tasks(videos)
+        .where(present("channelid", "viewcount"))
         .rollup("channelid")
         .agg(
             F.count("*").alias("videos"),
@@ -32,7 +35,8 @@ def view_quantiles(videos: DataFrame, rank_error: float = 0.001) -> DataFrame:
 def monthly_summaries(videos: DataFrame) -> DataFrame:
     """One row of bounded size per publish month: its row count and sketches of its distinct ids."""
     return (
-        videos.dropna(subset="publishdate")
+        _in_few_tasks(videos)
+        .where(present("publishdate"))
         .groupBy(month_of("publishdate").alias("month"))
         .agg(
             F.count("*").alias("row_count"),
@@ -75,7 +79,8 @@ def frequent_words(videos: DataFrame, share: float = 0.005, error: float = 0.001
     most_that_qualify = F.lit(int(1 / (share - error)) + 1)
     sketch = F.call_function("approx_top_k", F.col("word"), most_that_qualify, tracked)
     monthly = (
-        videos.dropna(subset="publishdate")
+        _in_few_tasks(videos)
+        .where(present("publishdate"))
         .select(month_of("publishdate").alias("month"), F.explode(words("title")).alias("word"))
         .groupBy("month")
         .agg(sketch.alias("leaders"), F.count("*").alias("month_words"))
@@ -84,3 +89,9 @@ def frequent_words(videos: DataFrame, share: float = 0.005, error: float = 0.001
         "month", F.inline("leaders").alias("word", "occurrences"), "month_words"
     )
     return leaders.where(F.col("occurrences") >= (share - error / 2) * F.col("month_words"))
+
+
+def _in_few_tasks(videos: DataFrame) -> DataFrame:
+    """One task merges a group's sketches from all scan tasks, so their number must not grow."""
+    spark = videos.sparkSession
+    return videos.coalesce(max(shuffle_width(spark), spark.sparkContext.defaultParallelism))

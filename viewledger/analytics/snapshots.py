@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.measures import percent_change
+from viewledger.functions.nulls import present
 from viewledger.functions.ordering import highest, latest, smallest
 from viewledger.functions.text import decode_entities
 from viewledger.operators.joins import lookup_join
@@ -23,13 +24,13 @@ def one_row_per_video(videos: DataFrame, **aggregates: Column) -> DataFrame:
     Ties go to the latest publish time, then the smallest title and channel id.
     """
     order = [highest("viewcount"), latest("publishdate"), smallest("title"), smallest("channelid")]
-    return best_row(videos.dropna(subset="videoid"), ["videoid"], order, **aggregates)
+    return best_row(videos.where(present("videoid")), ["videoid"], order, **aggregates)
 
 
 def one_row_per_channel(channels: DataFrame) -> DataFrame:
     """Reduce each non-null channel id to its row with the highest counters."""
     order = [highest("subscribercount"), highest("videocount"), smallest("channelname")]
-    return best_row(channels.dropna(subset="channelid"), ["channelid"], order)
+    return best_row(channels.where(present("channelid")), ["channelid"], order)
 
 
 def last_line_per_channel(staged: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def extend_history(history: DataFrame, channels: DataFrame, snapshot: int) -> Da
         "first_snapshot",
         F.least("last_snapshot", F.lit(previous)).alias("last_snapshot"),
     )
-    present = one_row_per_channel(channels).select(
+    current = one_row_per_channel(channels).select(
         "channelid",
         state,
         F.lit(snapshot).alias("first_snapshot"),
@@ -142,7 +143,7 @@ def extend_history(history: DataFrame, channels: DataFrame, snapshot: int) -> Da
     )
     is_open = F.col("last_snapshot") == previous
     continued = (
-        union_all([runs.where(is_open), present])
+        union_all([runs.where(is_open), current])
         .groupBy("channelid", "state")
         .agg(
             F.min("first_snapshot").alias("first_snapshot"),

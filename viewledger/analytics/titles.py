@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.nulls import present
 from viewledger.functions.text import decode_entities, distinct_words
 from viewledger.operators.joins import lookup_join
 from viewledger.session import spread_if_small
@@ -20,7 +21,7 @@ def word_performance(videos: DataFrame, min_videos: int = 10) -> DataFrame:
     The norm is the channel's mean of ln(1 + views). Rows are summed per word and channel before
     the norms are attached, so only those sums are shuffled, never the single occurrences.
     """
-    used = videos.dropna(subset="channelid").where(F.col("viewcount") >= 0)
+    used = videos.where(present("channelid")).where(F.col("viewcount") >= 0)
     logged = used.withColumn("log_views", F.log1p("viewcount"))
     norms = logged.groupBy("channelid").agg(F.avg("log_views").alias("norm"))
     usage = (

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.crawl.responses import first_item, item_count, ok_responses
+from viewledger.functions.nulls import blank_to_null, present
 from viewledger.functions.ordering import highest
-from viewledger.functions.parsing import blank_to_null, to_counter
+from viewledger.functions.parsing import to_counter
 from viewledger.operators.joins import lookup_join
 from viewledger.operators.selection import best_row
 from viewledger.schemas import CHANNELS
@@ -13,7 +14,7 @@ from viewledger.schemas import CHANNELS
 
 def channel_ids(channels: DataFrame) -> DataFrame:
     """The distinct non-null values of `channelid`."""
-    return channels.select("channelid").dropna().distinct()
+    return channels.select("channelid").where(present("channelid")).distinct()
 
 
 def handle_searches(responses: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from viewledger.crawl.responses import (
     KINDS,
     REQUEST,
     SEARCH_KINDS,
+    has_ok_response,
     parse_responses,
     with_quota_flag,
 )
@@ -43,16 +44,17 @@ def crawl_fitness(responses: DataFrame) -> DataFrame:
 
 
 def crawl_problems(responses: DataFrame) -> list[str]:
-    """The reasons why a crawl must not replace the warehouse; empty if all six kinds are fit."""
-    by_kind = {row.kind: row for row in crawl_fitness(responses).collect()}
-    problems = []
-    for name in KINDS:
-        row = by_kind.get(name)
-        if row is None or not row.ok_responses:
-            problems.append(f"{name} has no ok response")
-        if row is not None and row.lost_lists:
-            problems.append(f"{name} ended in a failure for {row.lost_lists} channel(s)")
-    return problems
+    """The reasons why a crawl must not replace the warehouse; empty if all six kinds are fit.
+
+    This gate runs before every refresh, so it parses only the popular kinds in full.
+    """
+    missing = [kind for kind in KINDS if not has_ok_response(responses, kind)]
+    popular = crawl_fitness(responses.where(F.col("kind").isin(*_MUST_END_OK)))
+    return [f"{kind} has no ok response" for kind in missing] + [
+        f"{row.kind} ended in a failure for {row.lost_lists} channel(s)"
+        for row in sorted(popular.collect())
+        if row.lost_lists
+    ]
 
 
 def retry_worklist(responses: DataFrame) -> DataFrame:

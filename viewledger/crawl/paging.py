@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.crawl.responses import ok_responses, responses_of_kind
+from viewledger.functions.nulls import blank_to_null
 from viewledger.functions.ordering import highest
-from viewledger.functions.parsing import blank_to_null
 from viewledger.operators.graphs import chain_roots
 from viewledger.operators.joins import lookup_join
 from viewledger.operators.ordered import with_running_max

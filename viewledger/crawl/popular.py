@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from viewledger.crawl.channels import search_pages
 from viewledger.crawl.responses import ok_responses
-from viewledger.functions.parsing import blank_to_null, to_counter
+from viewledger.functions.nulls import blank_to_null
+from viewledger.functions.parsing import to_counter
 from viewledger.functions.text import decode_entities
 from viewledger.operators.joins import lookup_join
 

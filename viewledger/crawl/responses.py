@@ -59,13 +59,16 @@ def parse_responses(responses: DataFrame, item_members: str = "kind string") ->
     `quota_exceeded`, `api_error`, `http_error`, `malformed` and `ok`: an error body outranks the
     status, since the API sends some errors with status 200.
     """
+    return _parse(spread_if_small(responses), item_members)
+
+
+def _parse(responses: DataFrame, item_members: str) -> DataFrame:
     body_type = f"struct<items array<struct<{item_members}>>, nextPageToken string, error string>"
     frame_type = f"bodies array<{body_type}>, complete boolean, unparsed string"
     # Filters are not pushed through a generator, so each body is parsed once, not once per use.
     frame = f"explode(array(from_json({_FRAMED_BODY}, '{frame_type}', {_STRICT_JSON})))"
     return (
-        spread_if_small(responses)
-        .selectExpr("*", f"{frame} AS frame")
+        responses.selectExpr("*", f"{frame} AS frame")
         .selectExpr("*", f"{_INTACT_BODY} AS parsed")
         .selectExpr(
             "* EXCEPT (frame, parsed)",
@@ -89,6 +92,12 @@ def ok_responses(responses: DataFrame, kind: str) -> DataFrame:
     return responses_of_kind(responses, kind).where("ok")
 
 
+def has_ok_response(responses: DataFrame, kind: str) -> bool:
+    """Whether any response of a kind is ok. The scan ends at the first that is."""
+    of_kind = responses.where(F.col("kind") == kind)
+    return not _parse(of_kind, ITEM_MEMBERS[kind]).where("ok").isEmpty()
+
+
 def first_item() -> Column:
     """A parsed response's first item, null if it has none."""
     return F.get("items", 0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewledger.crawl.channels import search_pages
 from viewledger.crawl.responses import first_item, item_count, ok_responses, parse_responses
+from viewledger.functions.nulls import present
 from viewledger.functions.ordering import highest
 from viewledger.functions.parsing import to_counter, to_utc
 from viewledger.functions.text import decode_entities
@@ -25,7 +26,8 @@ MAX_VIDEOS_PER_CHANNEL = 5000
 
 def video_ids(*tables: DataFrame) -> DataFrame:
     """The distinct non-null values of `videoid` in one or more tables."""
-    return union_all(table.select("videoid") for table in tables).dropna().distinct()
+    ids = union_all(table.select("videoid") for table in tables)
+    return ids.where(present("videoid")).distinct()
 
 
 def extract_videos(

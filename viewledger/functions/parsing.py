@@ -12,11 +12,6 @@ _ZONED_TIME = (
 )
 
 
-def blank_to_null(text: Column) -> Column:
-    """The text, or null if it is empty. Spaces are text."""
-    return F.nullif(text, F.lit(""))
-
-
 def to_bigint(text: Column) -> Column:
     """The text as a 64-bit integer; null for `12.5`, `12,345`, `1.2M` or an overflow."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

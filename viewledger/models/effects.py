@@ -6,6 +6,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.functions.nulls import present
 from viewledger.functions.times import month_of
 from viewledger.session import materialize
 
@@ -21,7 +22,7 @@ def channel_month_effects(videos: DataFrame) -> DataFrame:
     equation per month, which Spark sums up in one pass, so the fit is exact without iterating.
     """
     cells = materialize(
-        videos.dropna(subset=["channelid", "publishdate"])
+        videos.where(present("channelid", "publishdate"))
         .where(F.col("viewcount") >= 0)
         .groupBy("channelid", month_of("publishdate").alias("month"))
         .agg(F.count("*").alias("videos"), F.avg(F.log1p("viewcount")).alias("level"))

@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.nulls import present
 from viewledger.functions.times import month_of
 from viewledger.session import materialize
 
@@ -16,7 +17,7 @@ _NO_SPREAD = 1e-9
 def channel_features(videos: DataFrame) -> DataFrame:
     """Per channel: ln(1 + uploads), the mean of ln(1 + views), and the number of active months."""
     return (
-        videos.dropna(subset=["channelid", "publishdate"])
+        videos.where(present("channelid", "publishdate"))
         .where(F.col("viewcount") >= 0)
         .groupBy("channelid")
         .agg(

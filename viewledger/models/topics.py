@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.measures import total
+from viewledger.functions.nulls import present
 from viewledger.functions.text import distinct_words
 from viewledger.functions.times import month_of
 from viewledger.operators.joins import lookup_join
@@ -37,7 +38,7 @@ def title_topics(
     Each dated video counts once. Titles without a topical word count under a null topic, so the
     rows add up to all dated videos.
     """
-    dated = spread_if_small(videos.dropna(subset="publishdate"))
+    dated = spread_if_small(videos.where(present("publishdate")))
     pools = materialize(_title_pools(videos))
     most_pools = max(2, int(_FILLER_SHARE * pools.count()))
     counter = CountVectorizer(
@@ -67,7 +68,7 @@ def _title_pools(videos: DataFrame) -> DataFrame:
 
     A large channel gets many pools, so no document grows with it.
     """
-    titles = videos.select("channelid", "title").dropna(subset="title").distinct()
+    titles = videos.select("channelid", "title").where(present("title")).distinct()
     sizes = titles.groupBy("channelid").agg(F.ceil(F.count("*") / TITLES_PER_POOL).alias("pools"))
     dealt = lookup_join(titles, sizes, ["channelid"], nulls_match=True, sized_by=videos)
     return (

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.analytics.reports import outlier_threshold
+from viewledger.functions.nulls import present
 from viewledger.functions.text import distinct_words
 from viewledger.functions.times import midnight, month_of
 from viewledger.operators.joins import lookup_join
@@ -37,7 +38,7 @@ class ViewModel:
     @classmethod
     def fit(cls, videos: DataFrame) -> "ViewModel | None":
         """Learn from all dated videos with a count of 0 or more; None if there are none."""
-        usable = videos.dropna(subset="publishdate").where(F.col("viewcount") >= 0)
+        usable = videos.where(present("publishdate")).where(F.col("viewcount") >= 0)
         rows = usable.withColumn("label", F.log1p("viewcount"))
         count, mean, last_month = rows.agg(
             F.count("*"), F.avg("label"), F.max(month_of("publishdate"))
@@ -82,7 +83,7 @@ def predict_outliers(videos: DataFrame, cutoff: date, sigmas: float = 2.0) -> Da
     Outliers are too rare to learn from alone. So the chance is that of the view model's error,
     taken as normal, carrying a prediction over the threshold. `is_outlier` tells what happened.
     """
-    earlier, later = _split(videos.dropna(subset="viewcount"), cutoff)
+    earlier, later = _split(videos.where(present("viewcount")), cutoff)
     threshold = earlier.agg(outlier_threshold(sigmas)).first()[0]
     if threshold is None:
         later, threshold = later.limit(0), 0.0
@@ -98,7 +99,7 @@ def predict_outliers(videos: DataFrame, cutoff: date, sigmas: float = 2.0) -> Da
 
 
 def _split(videos: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    identified = videos.dropna(subset=["channelid", "videoid", "publishdate"])
+    identified = videos.where(present("channelid", "videoid", "publishdate"))
     is_earlier = F.col("publishdate") < midnight(cutoff)
     return identified.where(is_earlier), identified.where(~is_earlier)
 

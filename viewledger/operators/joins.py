@@ -1,9 +1,7 @@
 """An equi-join that no hot key can unbalance."""
 
 from collections.abc import Sequence
-from contextlib import suppress
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,39 +38,37 @@ def lookup_join(
     if fits_broadcast(right):
         right = F.broadcast(right)
     else:
-        left, right = _salt(left, right, on, _hot_keys(rows if sized_by is None else sized_by, on))
+        hot = _hot_keys(rows if sized_by is None else sized_by, on)
+        left = _deal_salts(_with_salt_counts(left, hot, on))
+        right = _repeat_per_salt(_with_salt_counts(right, hot, on))
         keys.append("_salt")
     right = right.select(*_renamed(keys, "_lookup_"), *values)
     joined = left.join(right, _same_key(keys, "_lookup_", nulls_match), how)
     return joined.select(*rows.columns, *values)
 
 
-def _salt(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Deal each hot key's rows over its salts, and repeat only its lookup rows, once per salt."""
-    is_hot = _same_key(on, "_hot_", nulls_match=True)
-    # A floating-point sum can round differently when it is recomputed, and must not move its row.
-    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
-    dealt = F.pmod(F.xxhash64(_origin(rows), *exact), F.col("_salts"))
-    own_salt = F.when(F.col("_salts").isNull(), 0).otherwise(dealt).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    return tuple(
-        side.join(F.broadcast(hot), is_hot, "left").select(*side.columns, salt.alias("_salt"))
-        for side, salt in ((rows, own_salt), (lookup, every_salt))
-    )
+def _deal_salts(rows: DataFrame) -> DataFrame:
+    """Deal each hot row by its position to one of its key's `_salts`, so exact copies part too.
 
+    A task that is run again may meet its rows in another order, yet must deal them the same way.
+    So it first sorts its hot rows by content. Floating-point columns only break ties in that
+    order, since a recomputed sum can round differently.
+    """
+    salts = F.col("_salts")
+    inexact = [name for name, kind in rows.dtypes if "double" in kind or "float" in kind]
+    content = F.when(salts > 1, F.xxhash64(*rows.drop(*inexact).columns))
+    turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts).cast("int")
+    return rows.sortWithinPartitions(content, *inexact).withColumn("_salt", turn)
 
-def _origin(rows: DataFrame) -> Column:
-    """What tells exact copies apart: their place in a Parquet file, or else their partition.
 
-    Unlike a random number, either comes out the same when a lost task is run again.
-    """
-    with suppress(AnalysisException):
-        metadata = rows.metadataColumn("_metadata")
-        if "row_index" in rows.select(metadata).schema[0].dataType.fieldNames():
-            return metadata["row_index"]
-    return F.spark_partition_id()
+def _repeat_per_salt(lookup: DataFrame) -> DataFrame:
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+
+
+def _with_salt_counts(side: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add `_salts`, the number of salts of a row's key: 1 unless it is hot."""
+    is_hot = _same_key(on, "_hot_", nulls_match=True)
+    return side.join(F.broadcast(hot), is_hot, "left").fillna({"_salts": 1})
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:

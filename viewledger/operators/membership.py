@@ -12,13 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.nulls import present
+
 BITS_PER_ID = 16
 _WORDS = [f"word_{index}" for index in range(8)]
 
 
 def build_filter(rows: DataFrame, key: str, bits_per_id: int = BITS_PER_ID) -> DataFrame:
     """Summarize the non-null values of `key`: one row per used block, with the filter's size."""
-    ids = rows.select(key).dropna()
+    ids = rows.select(key).where(present(key))
     expected = ids.agg(F.approx_count_distinct(key, 0.02)).first()[0]
     blocks = max(1, math.ceil(expected * bits_per_id / (64 * len(_WORDS))))
     words = [F.bit_or(_bit(key, word)).alias(word) for word in _WORDS]

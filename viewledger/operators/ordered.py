@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from viewledger.functions.nulls import present
 from viewledger.session import materialize
 
 _SLICE = "_slice"
@@ -76,7 +77,7 @@ def median_of(value: str) -> Column:
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of each group's non-null values, as column `name`; no row if it has none."""
-    tallies = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    tallies = rows.where(present(value)).groupBy(*keys, value).agg(F.count("*").alias("copies"))
     flagged = with_middle_flag(tallies, keys, value, "copies")
     return flagged.groupBy(*keys).agg(median_of(value).alias(name))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.analytics.sketches import distinct_by_period, monthly_summaries
+from viewledger.functions.nulls import present
 from viewledger.operators.membership import build_filter, certainly_absent
 
 
@@ -27,5 +28,5 @@ def screen_for_new_videos(batch: DataFrame, path: str) -> DataFrame:
 
     A collected video is never reported; about one new video in a thousand is missed.
     """
-    ids = batch.dropna(subset="videoid").groupBy("videoid").agg(F.count("*").alias("staged_rows"))
+    ids = batch.where(present("videoid")).groupBy("videoid").agg(F.count("*").alias("staged_rows"))
     return certainly_absent(ids, "videoid", batch.sparkSession.read.parquet(path))

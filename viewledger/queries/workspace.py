@@ -50,7 +50,10 @@ class Workspace:
         return self.staging.root
 
     def database(self, *tables: Table) -> str:
-        """The name of a new database, where the given tables start with their exported rows."""
+        """The name of a new database, where the given tables start with their exported rows.
+
+        Its files go when the application ends; a persistent catalog keeps the empty entry.
+        """
         database = f"viewledger_{uuid.uuid4().hex}"
         create_database(self.spark, database, self.path(database))
         for table in tables:

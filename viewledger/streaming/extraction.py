@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from viewledger.crawl.channels import last_channel_answers
 from viewledger.crawl.responses import first_item, item_count, ok_responses
 from viewledger.crawl.videos import sightings
+from viewledger.functions.nulls import present
 from viewledger.functions.parsing import to_counter, to_utc
 from viewledger.functions.text import decode_entities
 from viewledger.operators.selection import union_all
@@ -80,7 +81,7 @@ class VideoStream(StreamJob):
             .groupBy("page_seq", "videoid")
             .agg(F.min("hit").alias("hit"), F.max("lookup").alias("lookup"))
             .select("videoid", "hit.*", "lookup.*")
-            .dropna(subset=["publishdate", "stats_seq"])
+            .where(present("publishdate", "stats_seq"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.functions.nulls import blank_to_null, present
 from viewledger.functions.ordering import highest, smallest
-from viewledger.functions.parsing import blank_to_null, to_bigint
+from viewledger.functions.parsing import to_bigint
 from viewledger.functions.times import month_of
 from viewledger.operators.joins import lookup_join
 from viewledger.operators.mapping import split_unfit
@@ -62,7 +63,7 @@ class MonthlyUploadStream(StreamJob):
 
     def transform(self, landed: DataFrame) -> DataFrame:
         monthly = landed.withColumn("month", month_of("publishdate"))
-        return monthly.select(*self._VIDEO, "viewcount").dropna(subset=self._VIDEO)
+        return monthly.select(*self._VIDEO, "viewcount").where(present(*self._VIDEO))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         highest_counts = batch.groupBy(*self._VIDEO).agg(F.max("viewcount").alias("viewcount"))
