@@ -16,7 +16,13 @@ from viewledger.schemas import CHANNEL_ID_HEADER, CHANNELS, STAGED_CHANNEL_IDS,
 from viewledger.sources import video_dataset
 from viewledger.sources.csv_files import read_csv, write_csv
 from viewledger.sources.folders import UnfinishedOutputError
-from viewledger.sources.warehouse import create_table, create_tables, read_warehouse, replace_rows
+from viewledger.sources.warehouse import (
+    create_database,
+    create_table,
+    create_tables,
+    read_warehouse,
+    replace_rows,
+)
 
 
 def videos_on(spark, *times, title="title"):
@@ -40,7 +46,7 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     older = tmp_path / "older [1] 100%"
     older.mkdir()
     (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfChannelID,ChannelName\r\nc1,"A, a"\r\nc2,""\r\n')
-    (older / "b.csv").write_text('note,"channel_name",Channel ID\nx, B ,c3')
+    (older / "b.csv").write_text('a.b,"channel_name",,n,N,Channel ID\nx, B ,1,2,3,c3')
     (older / "c.csv.gz").write_bytes(gzip.compress(b"CHANNELNAME,CHANNELID\nC,c4\n"))
     (older / "empty.csv").touch()
     rows = read_csv(spark, str(tmp_path), ["channelid", "channelname"])
@@ -169,6 +175,12 @@ class TestWarehouse:
         create_tables(spark, database)
         assert tuples(spark.table(table)) == self.NEW
 
+    def test_tables_lie_under_their_database_even_with_spaces(self, spark, database, tmp_path):
+        create_database(spark, database, str(tmp_path / "our data"))
+        create_table(spark, f"{database}.channels", CHANNELS.schema)
+        replace_rows(frame(spark, self.NEW, CHANNELS.schema), f"{database}.channels")
+        assert {name.split("/")[0] for name in data_files(tmp_path)} == {"our data"}
+
     def test_starting_rows_are_shown_but_never_changed(self, spark, database, tmp_path):
         path, table = str(tmp_path / "blue"), f"{database}.adopted"
         frame(spark, self.OLD, CHANNELS.schema).write.parquet(path)

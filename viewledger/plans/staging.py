@@ -1,5 +1,6 @@
 """The staging area, where the extractions leave their files for the loads."""
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,11 @@ class Staging:
 
     def source_of(self, table: Table) -> str:
         """The folder that a warehouse table is loaded from."""
-        return f"{self.root}/{table.name}"
+        return posixpath.join(self.root, table.name)
 
     @property
     def channel_ids(self) -> str:
-        return f"{self.root}/channel_ids"
+        return posixpath.join(self.root, "channel_ids")
 
     @property
     def channels(self) -> str:

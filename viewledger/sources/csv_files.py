@@ -4,6 +4,7 @@ CSV cannot tell empty text from null, so both read back as null.
 """
 
 import csv
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
@@ -74,9 +75,10 @@ def _read_layout(
 ) -> DataFrame:
     headings = next(csv.reader([header]))
     wanted = {find_column(headings, name): name for name in columns}
-    fields = [text if at in wanted else f"_unused_{at}" for at, text in enumerate(headings)]
+    uses = Counter(text.lower() for text in headings)
+    fields = [text if uses[text.lower()] == 1 else f"_c{at}" for at, text in enumerate(headings)]
     rows = spark.read.csv(files, _text_schema(fields), recursiveFileLookup=True, **READ_OPTIONS)
-    return rows.select(*[rows[at].alias(name) for at, name in wanted.items()])
+    return rows.toDF(*[wanted.get(at, f"_c{at}") for at in range(len(fields))]).select(*columns)
 
 
 def _text_schema(names: Sequence[str]) -> StructType:

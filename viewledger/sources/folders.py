@@ -54,6 +54,10 @@ class Folder:
         """Leave an empty marker file in the folder."""
         self._files.create(self._locate(self.path, name), True).close()
 
+    def make(self) -> None:
+        """Make the folder if it is absent."""
+        self._files.mkdirs(self._locate(self.path))
+
     def make_temporary_subfolder(self) -> str:
         """Make a subfolder with a new name, to be removed when the application ends."""
         path = f"{self.path}/viewledger-{uuid.uuid4().hex}"

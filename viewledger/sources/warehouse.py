@@ -9,6 +9,7 @@ the table that it replaces. A table must have one writer at a time.
 import json
 from collections.abc import Mapping
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +63,12 @@ def create_table(
     if database and not spark.catalog.databaseExists(database):
         create_database(spark, database)
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    root = f"{home}/{name.lower()}"
-    newest = max((Folder(spark, f"{root}/{side}") for side in _SIDES), key=Folder.committed_at)
-    folder = Folder(spark, starting_rows) if starting_rows else newest
+    root = f"{unquote(home)}/{name.lower()}"
+    if starting_rows:
+        folder = Folder(spark, starting_rows)
+    else:
+        folder = max((Folder(spark, f"{root}/{side}") for side in _SIDES), key=Folder.committed_at)
+        folder.make()
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet"
         f" LOCATION :folder TBLPROPERTIES ('{_ROOT_PROPERTY}' = :root)",
