@@ -33,8 +33,9 @@ def spark(tmp_path_factory):
     }
     session = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
-    with default_settings(session, {"spark.checkpoint.dir": str(scratch / "shared")}):
-        yield session
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(scratch / "shared"))
+    yield session
     session.stop()
 
 

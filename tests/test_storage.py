@@ -198,7 +198,7 @@ class TestWarehouse:
 
 def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
     (file,) = session.materialize(spark.range(0, 3, 1, 1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+    assert spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()) in file
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):

@@ -19,6 +19,7 @@ from viewledger.functions.times import (
     within_trailing_months,
 )
 from viewledger.operators.joins import lookup_join
+from viewledger.operators.selection import top_per_group
 from viewledger.session import fits_broadcast
 
 # Month names for the dashboard's columns, which must not follow the machine's locale.
@@ -40,7 +41,9 @@ def videos_published(channels: DataFrame) -> DataFrame:
 
 def top_videos(popular: DataFrame, channels: DataFrame, k: int = 10) -> DataFrame:
     """The `k` most viewed distinct entries of channel name, title, views and publish time."""
-    names = _channel_names(channels)
+    # A video is listed under its channel's names in order, so only the first `k` can ever place.
+    by_name = [F.asc_nulls_last("channelname")]
+    names = top_per_group(_channel_names(channels), ["channelid"], by_name, "channelname", k)
     contenders = popular if fits_broadcast(popular) else _contenders(popular, names, k)
     columns = ["channelname", "title", "viewcount", "publishdate"]
     ties = [F.asc_nulls_last(name) for name in ("channelname", "title", "publishdate")]
@@ -73,7 +76,7 @@ def average_views(videos: DataFrame, channels: DataFrame, integer_mean: bool = F
     views, count = (F.sum(F.col(name) * F.col("copies")) for name in ("views", "videos"))
     mean = whole_quotient(views, count) if integer_mean else F.try_divide(views, count * 1.0)
     return (
-        per_channel.join(_channel_names(channels), "channelid")
+        _with_names(per_channel, channels)
         .groupBy("channelname")
         .agg(mean.alias("avg_views_per_video"))
         .orderBy(F.desc_nulls_last("avg_views_per_video"), F.asc_nulls_last("channelname"))
@@ -101,7 +104,7 @@ def monthly_dashboard(
         F.sum(F.when(F.col("month") == month, uploads).otherwise(0)).alias(month_column(month))
         for month in reversed(months_spanned(start, end))
     ]
-    named = monthly.join(_channel_names(channels), "channelid")
+    named = _with_names(monthly, channels)
     return named.groupBy("channelname").agg(*cells).orderBy(F.asc_nulls_last("channelname"))
 
 
@@ -124,8 +127,8 @@ def monthly_change(videos: DataFrame, channels: DataFrame) -> DataFrame:
         monthly.withColumn("percentchange", change),
         ["channelid"],
     )
-    order = [F.asc_nulls_last("channelname"), F.asc_nulls_last("month")]
-    return named.drop("channelid").orderBy(*order)
+    order = [F.asc_nulls_last("channelname"), F.asc_nulls_last("month"), "channelid"]
+    return named.orderBy(*order).drop("channelid")
 
 
 def consistent_channels(
@@ -141,7 +144,7 @@ def consistent_channels(
     )
     listed = channels.select("channelid", "channelname")
     qualified = lookup_join(listed, always_active, ["channelid"], "left_semi")
-    return qualified.select("channelname").orderBy(F.asc_nulls_last("channelname"))
+    return qualified.orderBy(F.asc_nulls_last("channelname"), "channelid").select("channelname")
 
 
 def outlier_threshold(sigmas: float = 2.0, integer_mean: bool = False) -> Column:
@@ -171,6 +174,11 @@ def _channel_names(channels: DataFrame) -> DataFrame:
     return channels.groupBy("channelid", "channelname").agg(F.count("*").alias("copies"))
 
 
+def _with_names(per_channel: DataFrame, channels: DataFrame) -> DataFrame:
+    """Attach each name of a channel, and its `copies`, to that channel's few aggregate rows."""
+    return lookup_join(_channel_names(channels), per_channel, ["channelid"], sized_by=channels)
+
+
 def _distinct_with_names(videos: DataFrame, names: DataFrame, columns: list[str]) -> DataFrame:
     """The distinct `columns` of videos joined to names; copies collapse before the join too."""
     own = [name for name in columns if name in videos.columns]

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.joins import lookup_join
 from viewledger.operators.selection import union_all
-from viewledger.session import materialize
+from viewledger.session import default_settings, materialize
+
+# A million pointers take 25 MB.
+_LARGE_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000000"}
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
@@ -26,7 +29,8 @@ def chain_roots(links: DataFrame) -> DataFrame:
         (~is_root).cast("bigint").alias("steps"),
         is_root.alias("arrived"),
     )
-    moved = materialize(_shorten_within_batches(pointers))
+    with default_settings(links.sparkSession, _LARGE_BATCHES):
+        moved = materialize(_shorten_within_batches(pointers))
     arrived = [moved.where("arrived")]
     while not (walking := moved.where(~F.col("arrived"))).isEmpty():
         onward = union_all([walking, *arrived]).select(

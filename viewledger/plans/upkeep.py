@@ -61,14 +61,15 @@ def append_new_videos(
     `max_videos`. Give each new run a new folder.
     """
     collected = None if Folder(spark, dataset).is_empty() else read_videos(spark, dataset)
-    restarted = Folder(spark, run_folder).is_committed()
+    record = f"{run_folder}/new_videos"
+    restarted = Folder(spark, record).is_committed()
     if not restarted:
         listed = read_csv(spark, channel_list, ["channelid"])
         landed = responses.read(spark, RESPONSES)
         found = extract_videos(listed, landed, start, end, max_videos, collected)
-        found.write.parquet(run_folder, mode="overwrite")
+        found.write.parquet(record, mode="overwrite")
 
-    new = pending = read_videos(spark, run_folder)
+    new = pending = read_videos(spark, record)
     if restarted and collected is not None:
         pending = new.join(video_ids(collected), "videoid", "left_anti")
     append_videos(pending, dataset)

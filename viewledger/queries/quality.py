@@ -159,12 +159,15 @@ pointers AS MATERIALIZED (
           UNION SELECT 'name', channelname, channelid FROM channel_details)
     WHERE channelid <> ''
 ),
-reachable AS (
-    SELECT channelid, channelid AS other FROM pointers
-    UNION
-    SELECT r.channelid, b.channelid
-    FROM reachable r JOIN pointers a ON a.channelid = r.other
-    JOIN pointers b ON a.sort = b.sort AND a.label = b.label AND a.label <> ''
+smallest_reached (channelid, group_id) USING KEY (channelid) AS (
+    SELECT DISTINCT channelid, channelid FROM pointers
+    UNION ALL
+    SELECT p.channelid, min(offer)
+    FROM (SELECT sort, label, min(group_id) AS offer
+          FROM smallest_reached JOIN pointers USING (channelid) WHERE label <> '' GROUP BY ALL)
+    JOIN pointers p USING (sort, label)
+    JOIN recurring.smallest_reached r ON r.channelid = p.channelid AND offer < r.group_id
+    GROUP BY p.channelid
 )
-SELECT channelid, min(other) AS group_id, count(*) AS group_size FROM reachable GROUP BY channelid
+SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM smallest_reached
 """

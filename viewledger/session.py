@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SMALL_TABLE_BYTES = 16 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 @contextmanager
@@ -46,13 +46,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small table over all cores ahead of costly work per row; leave a large one as it is.
+    """Deal a small table in few files over all cores, ahead of costly work per row.
 
-    Spark reads a few megabytes of compressed files with a single task, however much they hold.
+    A Parquet file of that size is often one row group, which a single task has to read. Any larger
+    table is left as it is.
     """
-    if rows.isStreaming or _estimated_bytes(rows) > _SMALL_TABLE_BYTES:
+    if rows.isStreaming or _estimated_bytes(rows) > _ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

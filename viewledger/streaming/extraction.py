@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewledger.crawl.channels import last_channel_answers
 from viewledger.crawl.responses import first_item, item_count, ok_responses
-from viewledger.crawl.videos import sightings
+from viewledger.crawl.videos import sightings, video_ids
 from viewledger.functions.nulls import present
 from viewledger.functions.parsing import to_counter, to_utc
 from viewledger.functions.text import decode_entities
@@ -98,7 +98,7 @@ class FirstSeenStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse) -> None:
         super().__init__(spark, root)
-        self.known = warehouse.videos.select("videoid").union(warehouse.popular.select("videoid"))
+        self.known = video_ids(warehouse.videos, warehouse.popular)
         columns = "videoid string, channelid string, page_seq bigint"
         self.announcements = BatchFolders(spark, f"{root}/announcements", columns)
 
@@ -115,7 +115,7 @@ class FirstSeenStream(StreamJob):
             # Counting fills the cache, which tells Spark the batch's size. If that is small, the
             # warehouse's ids are filtered as they are scanned instead of being shuffled.
             seen.count()
-            held = self.known.join(seen, "videoid", "left_semi").distinct()
+            held = self.known.join(seen, "videoid", "left_semi")
             self.announcements.write(seen.join(held, "videoid", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
