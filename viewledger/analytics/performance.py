@@ -22,7 +22,7 @@ from viewledger.session import materialize
 
 
 def channel_scorecard(channels: DataFrame, videos: DataFrame, as_of: date) -> DataFrame:
-    """One line per channel: audience, output, typical views, regularity and best video.
+    """The key figures of each known channel, over its videos taken once each.
 
     `active_months` counts the twelve complete months before `as_of` that saw an upload.
     """
@@ -68,7 +68,7 @@ def channel_scorecard(channels: DataFrame, videos: DataFrame, as_of: date) -> Da
 
 
 def monthly_views(videos: DataFrame, channels: DataFrame, start: date, end: date) -> DataFrame:
-    """Views of known channels by publish month, with channel, month and grand totals."""
+    """Known channels' views per publish month, subtotalled both ways and overall."""
     cells = materialize(
         videos.where(within_days("publishdate", start, end))
         .groupBy("channelid", month_of("publishdate").alias("month"))
@@ -112,7 +112,7 @@ def publish_time_performance(videos: DataFrame) -> DataFrame:
 
 
 def view_concentration(videos: DataFrame) -> DataFrame:
-    """How much each channel's views depend on a few hits: top share, 80% count and Gini index.
+    """How unevenly views fall on a channel's videos: top share, 80% count and Gini index.
 
     With videos in order of views, the sum of all pairwise differences is each count times the
     videos below it minus those above it, so no pairs are formed. All sums are exact decimals.

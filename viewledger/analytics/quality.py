@@ -155,7 +155,7 @@ def reconcile_popular_lists(
     end: date,
     list_length: int = POPULAR_LIST_LENGTH,
 ) -> DataFrame:
-    """The videos that one video table should hold, judging by the other, but does not.
+    """The gaps that each video table reveals in the other.
 
     A popular video belongs in `videos` if it was published `start` through `end`. A video belongs
     on its channel's popular list if that list has room, or holds a less viewed video.

@@ -66,7 +66,7 @@ def _contenders(popular: DataFrame, names: DataFrame, k: int) -> DataFrame:
 
 
 def average_views(videos: DataFrame, channels: DataFrame, integer_mean: bool = False) -> DataFrame:
-    """Mean views per video for each channel name, highest first; channels sharing a name merge.
+    """The mean view count under each channel name, best first; channels sharing a name merge.
 
     `integer_mean` drops the fraction, as warehouses do that average integers as integers.
     """
@@ -86,7 +86,7 @@ def average_views(videos: DataFrame, channels: DataFrame, integer_mean: bool = F
 def monthly_dashboard(
     videos: DataFrame, channels: DataFrame, start: date, end: date, whole_end_day: bool = False
 ) -> DataFrame:
-    """Uploads per channel name, with one column per month from `end` back to `start`.
+    """A grid of upload counts: channel names down, the months from `end` back to `start` across.
 
     The range closes at the midnight that begins `end`, as SQL's `BETWEEN` reads a bare date;
     `whole_end_day` takes in the rest of that day.
@@ -134,7 +134,7 @@ def monthly_change(videos: DataFrame, channels: DataFrame) -> DataFrame:
 def consistent_channels(
     videos: DataFrame, channels: DataFrame, as_of: date | None = None, months: int = 12
 ) -> DataFrame:
-    """The channels that uploaded in each of the complete months before `as_of` (today, in UTC)."""
+    """The channels that missed none of the complete months before `as_of` (today, in UTC)."""
     as_of = as_of or datetime.now(timezone.utc).date()
     always_active = (
         videos.where(within_trailing_months("publishdate", as_of, months))

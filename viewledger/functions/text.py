@@ -26,7 +26,7 @@ def decode_entities(text: Column) -> Column:
     """Decode named, decimal and hexadecimal entities exactly once, as HTML5 does in text.
 
     So `&amp;amp;` becomes `&amp;`, and unknown names stay. It is all Spark expressions, which
-    spares the largest jobs a round trip through Python for their titles.
+    spares the largest jobs a detour through Python for their titles.
     """
     pieces = F.transform(F.split(text, "(?=&)"), _decode_leading_entity)
     return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)

@@ -1,4 +1,4 @@
-"""Separate a channel's strength from the effect of the publish month."""
+"""Tell how much of a channel's views is its own doing, and how much the month's."""
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector

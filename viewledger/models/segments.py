@@ -1,4 +1,4 @@
-"""Group channels into peers by output, typical views and regularity."""
+"""Sort channels into peer groups."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler

@@ -1,4 +1,4 @@
-"""Learn the topics in video titles, and follow them month by month.
+"""Discover what titles are about, and follow those subjects month by month.
 
 A single title is too short to show which words go together, but a channel keeps to its subject.
 So titles are pooled by channel, and k-means clusters the pools into more groups than there are

@@ -53,7 +53,10 @@ LEFT JOIN monthly p ON p.channelid = g.channelid AND p.month = g.month - INTERVA
 
 
 def upload_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How regularly each channel uploads: its typical gap and its longest silence."""
+    """The rhythm of each channel, as seconds between one upload and the next.
+
+    Gives the mean and the exact median, and the longest pause with the time it began.
+    """
     return activity.upload_cadence(Export(spark, data_dir).read("video_details"))
 
 
@@ -71,7 +74,10 @@ FROM gaps GROUP BY channelid HAVING count(*) >= 2
 
 
 def upload_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unbroken run of months in which a channel uploaded, with its longest marked."""
+    """Each channel's spells of monthly activity.
+
+    An idle month ends a spell. Of a channel's longest spells, the most recent is flagged.
+    """
     return activity.upload_streaks(Export(spark, data_dir).read("video_details"))
 
 
@@ -91,7 +97,10 @@ GROUP BY m.channelid, s.month
 
 
 def rolling_channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's uploads and their views over a trailing 28 days."""
+    """Four-week momentum of each channel, on every day that it published.
+
+    Views are credited to the day a video came out, since that is the only date known.
+    """
     return activity.rolling_activity(Export(spark, data_dir).read("video_details"))
 
 

@@ -11,7 +11,10 @@ from viewledger.sources.landing import Landing
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the responses as JSON Lines, the way a crawler lands them, and label each one."""
+    """Sort responses into good ones and four kinds of failure.
+
+    They are read as JSON Lines, the form in which a crawler lands them.
+    """
     work = Workspace(spark, data_dir)
     landed = Landing(work.path("responses"), "json")
     writer = work.export.read("api_responses").write
@@ -44,7 +47,10 @@ GROUP BY kind
 
 
 def paging_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each channel's video crawl finished, and which page token to resume from."""
+    """Where each channel's paging stands, so an interrupted crawl need not start over.
+
+    A null `resume_token` on an unfinished channel means that its very first page failed.
+    """
     return paging.paging_status(Export(spark, data_dir).read("api_responses"))
 
 
@@ -61,7 +67,10 @@ QUALIFY seq = max(seq) OVER channel
 
 
 def page_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number every search page within its crawl, and expose chains broken by a lost page."""
+    """Rebuild the order of search pages from their tokens.
+
+    A chain that does not begin `from_start` reveals a page that never arrived.
+    """
     return paging.page_chains(Export(spark, data_dir).read("api_responses"))
 
 
@@ -89,7 +98,10 @@ FROM walk
 
 
 def unseen_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos that the crawl found and the warehouse lacks, so lookups go only to them."""
+    """Search results that are news to the warehouse.
+
+    Looking up only these saves one request for every video already held.
+    """
     export = Export(spark, data_dir)
     return videos.unseen_videos(export.read("api_responses"), export.read("video_details"))
 
@@ -105,7 +117,10 @@ GROUP BY videoid
 
 
 def video_hit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every search hit: kept by the video extraction, or dropped and why."""
+    """Explain why a search result did or did not become a staged video.
+
+    Each hit gets the first reason that rules it out, or `kept`.
+    """
     export = Export(spark, data_dir)
     channels, landed = export.read("staged_channels"), export.read("api_responses")
     return videos.hit_outcomes(channels, landed, YEAR_START, YEAR_END)
@@ -130,7 +145,10 @@ WINDOW earlier AS (PARTITION BY videoid ORDER BY page_seq, position
 
 
 def statistics_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id list for the statistics request that follows each most-viewed search page."""
+    """The ids to ask statistics for after each popular search, ready for the request.
+
+    One request then covers a whole page.
+    """
     return popular.statistics_requests(Export(spark, data_dir).read("api_responses"))
 
 
@@ -146,7 +164,10 @@ GROUP BY seq, request_key
 
 
 def retry_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests whose latest attempt failed, for the next crawl to send again."""
+    """What the crawler still owes: requests that have not succeeded since they last failed.
+
+    A long run of `failures_in_a_row` marks a request that retrying will not cure.
+    """
     return health.retry_worklist(Export(spark, data_dir).read("api_responses"))
 
 
@@ -164,7 +185,10 @@ HAVING NOT arg_max(ok, seq)
 
 
 def quota_usage_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how much each API key was used and when it ran out of quota."""
+    """The hourly load on each API key, for spreading work across them.
+
+    `requests_today` at the first quota error shows roughly what a key can bear in a day.
+    """
     return health.quota_usage(Export(spark, data_dir).read("api_responses"))
 
 
@@ -184,7 +208,10 @@ FROM hourly
 
 
 def crawl_cost_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each channel costs to crawl, and how much goes to failed or repeated requests."""
+    """Which channels use up the quota, and how much of it they waste.
+
+    Waste is any failure, and any success that fetched the same thing again.
+    """
     return health.crawl_cost(Export(spark, data_dir).read("api_responses"))
 
 

@@ -15,7 +15,10 @@ _FORECAST_FROM = date(2024, 5, 1)
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of views, per channel and for the warehouse."""
+    """Ordinary, good and exceptional view counts: the 50th, 90th and 99th percentile.
+
+    One sketching pass covers every channel; the row with a null id is for all of them together.
+    """
     return sketches.view_quantiles(_videos(spark, data_dir))
 
 
@@ -27,7 +30,10 @@ def approx_monthly_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that dominate each month's video titles, with approximate counts."""
+    """Each month's buzzwords: those that make up half a percent of all title words.
+
+    A sketch of fixed size finds them without counting the whole vocabulary.
+    """
     return sketches.frequent_words(_videos(spark, data_dir))
 
 
@@ -40,7 +46,10 @@ def approx_unseen_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's five closest competitors by the words in their video titles."""
+    """Who competes with whom: up to five channels with the most similar titles.
+
+    The similarities are exact cosines; the choice of neighbours is near the best, not certain.
+    """
     return similarity.similar_channels(_videos(spark, data_dir))
 
 
@@ -65,12 +74,18 @@ def forecast_channel_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group channels into five peer segments by output, typical views and regularity."""
+    """Sort channels into five peer groups, so that like is compared with like.
+
+    The groups come from k-means on upload volume, usual views and active months.
+    """
     return segments.segment_channels(_videos(spark, data_dir))
 
 
 def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the topics in video titles, with their leading words, uploads and views by month."""
+    """What the videos are about, and how each subject fares from month to month.
+
+    The subjects are learned from the titles and named by their most telling words.
+    """
     return topics.title_topics(_videos(spark, data_dir))
 
 

@@ -14,7 +14,11 @@ from viewledger.sources.video_dataset import read_days
 
 
 def extract_channel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every listed handle to a channel id, and stage the result as CSV."""
+    """Find the channel id behind each handle that the team follows.
+
+    Everything downstream is keyed by id. A handle that finds nothing keeps its row, with a null id,
+    so dead entries in the list stay visible.
+    """
     work = Workspace(spark, data_dir)
     handles, responses = work.export.read("channel_handles"), work.export.landing("api_responses")
     extract.stage_channel_ids(spark, handles, responses, work.staging.channel_ids)
@@ -25,7 +29,11 @@ EXTRACT_CHANNEL_IDS_SQL = f"WITH {sql.RESPONSES}, {sql.RESOLVED_HANDLES} FROM re
 
 
 def extract_channel_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract each listed channel's name and counters, and stage them as CSV."""
+    """Stage the current name and counters of the followed channels.
+
+    The API's last good answer counts. A counter that the channel hides is 0, and a closed channel
+    has no row.
+    """
     work = Workspace(spark, data_dir)
     responses = work.export.landing("api_responses")
     extract.stage_channels(spark, work.channel_id_csv(), responses, work.staging.channels)
@@ -39,7 +47,11 @@ FROM extracted_channels
 
 
 def extract_video_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the reporting year's videos, and stage them as Parquet by publish day."""
+    """Stage the followed channels' uploads of the reporting year, each video once.
+
+    Search pages give titles and dates, and separate lookups give views. A channel contributes its
+    5,000 newest videos; `video_hit_outcomes` explains everything left out.
+    """
     work = Workspace(spark, data_dir)
     responses, output = work.export.landing("api_responses"), work.staging.videos
     extract.stage_videos(spark, work.channel_csv(), responses, output, YEAR_START, YEAR_END)
@@ -55,7 +67,10 @@ FROM extracted_videos
 
 
 def extract_popular_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract each listed channel's most viewed videos, and stage them as CSV."""
+    """Stage the all-time top list of every followed channel.
+
+    Nothing is typed or merged yet: dates stay text, and a list fetched twice appears twice.
+    """
     work = Workspace(spark, data_dir)
     responses = work.export.landing("api_responses")
     extract.stage_popular_videos(spark, work.channel_csv(), responses, work.staging.popular)
@@ -70,7 +85,10 @@ FROM extracted_popular
 
 
 def daily_extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the four extractions as one chain, and sum up per channel what was staged."""
+    """Go from the handle list to a complete staging root.
+
+    Returns a line per resolved channel with its share of each output, read back from the files.
+    """
     work = Workspace(spark, data_dir)
     handles, responses = work.export.read("channel_handles"), work.export.landing("api_responses")
     daily.run_extractions(spark, handles, responses, work.staging.root, YEAR_START, YEAR_END)

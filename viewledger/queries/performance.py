@@ -10,7 +10,10 @@ from viewledger.sources.exports import Export
 
 
 def top_videos_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's 50 most viewed videos, from the warehouse instead of the API."""
+    """Rebuild the top-50 lists from stored videos, at no cost in quota.
+
+    A video stored more than once competes with its highest count.
+    """
     return rankings.most_viewed_per_channel(Export(spark, data_dir).read("video_details"))
 
 
@@ -25,7 +28,10 @@ QUALIFY position <= 50
 
 
 def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per channel with its audience, output, typical views, regularity and best video."""
+    """The key figures of every channel at a glance.
+
+    Each video counts once. The median stands beside the total because one hit can dwarf the rest.
+    """
     export = Export(spark, data_dir)
     channels, videos = export.read("channel_details"), export.read("video_details")
     return performance.channel_scorecard(channels, videos, AS_OF)
@@ -53,7 +59,10 @@ GROUP BY channelid, channelname, subscribercount
 
 
 def monthly_views_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reporting year's views by channel and publish month, with totals at every level."""
+    """Where the reporting year's views came from, with subtotals and shares.
+
+    `level` tells whether a row is a channel's month, a channel, a month or the total.
+    """
     export = Export(spark, data_dir)
     videos, channels = export.read("video_details"), export.read("channel_details")
     return performance.monthly_views(videos, channels, YEAR_START, YEAR_END)
@@ -95,7 +104,10 @@ WHERE r.position <= 20
 
 
 def video_view_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every video's exact rank by views, among all videos and within its channel."""
+    """Where each video stands by views, overall and among its channel's own.
+
+    Equal counts share a rank.
+    """
     return rankings.view_ranks(Export(spark, data_dir).read("video_details"))
 
 
@@ -110,7 +122,10 @@ FROM (FROM video_details WHERE videoid IS NOT NULL AND viewcount IS NOT NULL
 
 
 def view_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each channel's views depend on a few hit videos."""
+    """Whether a channel lives off a few hits or off its whole catalog.
+
+    Gives the best video's share, the videos needed for 80% of views, and the Gini index.
+    """
     return performance.view_concentration(Export(spark, data_dir).read("video_details"))
 
 
@@ -131,7 +146,10 @@ FROM ranked WHERE total > 0 GROUP BY channelid, n, total
 
 
 def publish_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which weekday and hour of publishing earns the most views, relative to a channel's norm."""
+    """The best and worst times of the week to publish, in UTC.
+
+    Views are divided by the channel's median first, so large channels do not decide the answer.
+    """
     return performance.publish_time_performance(Export(spark, data_dir).read("video_details"))
 
 
@@ -145,7 +163,11 @@ WHERE norm > 0 GROUP BY ALL
 
 
 def title_word_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title words that go with more or fewer views than a channel usually gets."""
+    """Which words in a title help or hurt.
+
+    A `lift` of 1.2 means a fifth more views than the same channels get as a rule. Words in fewer
+    than ten videos are too rare to judge.
+    """
     return titles.word_performance(Export(spark, data_dir).read("video_details"))
 
 
@@ -162,7 +184,10 @@ GROUP BY word HAVING count(*) >= 10
 
 
 def channel_outlier_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos of the last twelve complete months that are exceptional for their own channel."""
+    """Each channel's own surprise hits of the past twelve full months.
+
+    The bar is two deviations above the channel's mean, so small channels can clear it too.
+    """
     videos = Export(spark, data_dir).read("video_details")
     return outliers.channel_outliers(videos.where(within_trailing_months("publishdate", AS_OF, 12)))
 
@@ -179,7 +204,10 @@ WHERE {sql.IN_COMPLETE_MONTHS} AND viewcount > threshold
 
 
 def clipped_outlier_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An outlier threshold that viral videos do not inflate, by clipping until nothing changes."""
+    """A sturdier bar for outliers, found by peeling off the largest counts pass by pass.
+
+    It works on the logarithm of views. The last row holds the settled threshold.
+    """
     return outliers.clipped_threshold(Export(spark, data_dir).read("video_details"))
 
 

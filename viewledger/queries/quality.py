@@ -12,7 +12,10 @@ _CSV_DATASETS = ("staged_channel_ids", "staged_channels", "staged_popular_videos
 
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the HTML entities that search results leave in the popular videos' titles."""
+    """Make popular videos' titles readable, turning `&amp;` and the like into characters.
+
+    The original stays beside the result, and nothing else about the text is touched.
+    """
     popular = Export(spark, data_dir).read("popular_video_details")
     return titles.clean_titles(popular.select("videoid", "title"))
 
@@ -25,7 +28,10 @@ FROM popular_video_details
 
 
 def popular_videos_with_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the staged popular videos, keeping the raw text so failed conversions can be traced."""
+    """See what the popular load makes of each count and date, beside the staged text.
+
+    `failed` marks the rows in which a value would be lost.
+    """
     return quality.typed_with_raw_text(Export(spark, data_dir).read("staged_popular_videos"))
 
 
@@ -40,7 +46,10 @@ FROM (SELECT channelid, videoid, title, {sql.integer("s.viewcount")} AS viewcoun
 
 
 def infer_staged_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every staged CSV column from all its values."""
+    """Profile the staged CSV columns: blanks, integers, times and everything else.
+
+    One stray value keeps a column text; the counts show how near it came to a real type.
+    """
     export = Export(spark, data_dir)
     return quality.profile_text_columns({name: export.read(name) for name in _CSV_DATASETS})
 
@@ -63,7 +72,10 @@ FROM (SELECT count(*) FILTER (coalesce({column}, '') = '') AS blanks,
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the primary and foreign keys that the warehouse documents but does not enforce."""
+    """List missing, repeated and dangling ids in the three tables.
+
+    Nothing stops such rows from loading, yet they inflate or drop out of the reports' joins.
+    """
     return quality.integrity_audit(Export(spark, data_dir).warehouse())
 
 
@@ -87,7 +99,10 @@ WAREHOUSE_INTEGRITY_AUDIT_SQL = " UNION ALL ".join(_KEY_PROBLEMS + _UNKNOWN_CHAN
 
 
 def channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each channel's published-video counter with the videos that the warehouse holds."""
+    """How much of each channel's lifetime output the warehouse has.
+
+    Holding more videos than the API's counter declares points to a stale counter or a wrong id.
+    """
     return quality.channel_coverage(Export(spark, data_dir).warehouse())
 
 
@@ -104,7 +119,11 @@ WHERE channelid IS NOT NULL GROUP BY channelid
 
 
 def popular_list_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos that one of the two video tables should hold, judging by the other, but lacks."""
+    """Cross-check the two video tables for gaps.
+
+    A popular video of the reporting year should be among the details, and a video with enough views
+    should be on its channel's list.
+    """
     export = Export(spark, data_dir)
     videos, popular = export.read("video_details"), export.read("popular_video_details")
     return quality.reconcile_popular_lists(videos, popular, YEAR_START, YEAR_END)
@@ -129,7 +148,10 @@ WHERE size < 50 OR viewcount > lowest
 
 
 def last_channel_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crawl list keyed by channel name, and how many channels each shared name hides."""
+    """What would be lost by keying the channel list on names instead of ids.
+
+    The last line with a name would win; `hidden_channels` counts the others behind it.
+    """
     return identity.last_channel_per_name(Export(spark, data_dir).read("staged_channels"))
 
 
@@ -144,7 +166,10 @@ GROUP BY channelname, chosen
 
 
 def confusable_channel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the channel ids that shared handles or names can get mixed up."""
+    """Families of channels that a handle or a name cannot tell apart.
+
+    Links chain, so two channels may share a group without sharing anything themselves.
+    """
     export = Export(spark, data_dir)
     staged_ids, responses = export.read("staged_channel_ids"), export.read("api_responses")
     return identity.confusable_groups(staged_ids, responses, export.read("channel_details"))

@@ -12,7 +12,10 @@ from viewledger.sources.exports import Export
 
 
 def report_subscriber_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subscriber count of every channel."""
+    """Audience size, channel by channel.
+
+    A plain listing: channels that share a name are not added up.
+    """
     return reports.subscriber_counts(Export(spark, data_dir).read("channel_details"))
 
 
@@ -20,7 +23,10 @@ REPORT_SUBSCRIBER_COUNTS_SQL = "SELECT channelname, subscribercount FROM channel
 
 
 def report_videos_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many videos every channel has published, by its stored counter."""
+    """Lifetime output, channel by channel.
+
+    This is the API's own counter, which also covers videos from before the reporting year.
+    """
     return reports.videos_published(Export(spark, data_dir).read("channel_details"))
 
 
@@ -28,7 +34,10 @@ REPORT_VIDEOS_PUBLISHED_SQL = "SELECT channelname, videocount FROM channel_detai
 
 
 def report_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most viewed videos of all time, with their channel names."""
+    """The ten biggest hits on any channel's popular list.
+
+    Entries are told apart by name, title, views and time, not by video id.
+    """
     export = Export(spark, data_dir)
     return reports.top_videos(export.read("popular_video_details"), export.read("channel_details"))
 
@@ -42,7 +51,10 @@ LIMIT 10
 
 
 def report_average_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean views per video for each channel name, highest first."""
+    """What a typical upload earns under each channel name, best first.
+
+    Videos without a count are ignored, and channels that share a name are averaged together.
+    """
     export = Export(spark, data_dir)
     return reports.average_views(export.read("video_details"), export.read("channel_details"))
 
@@ -55,7 +67,10 @@ GROUP BY ALL
 
 
 def report_monthly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploads per channel name, with one column per month of the reporting year, newest first."""
+    """A grid of upload counts: channel names down, the reporting year's months across.
+
+    The newest month comes first, and the year stops at the midnight that begins its last day.
+    """
     export = Export(spark, data_dir)
     videos, channels = export.read("video_details"), export.read("channel_details")
     return reports.monthly_dashboard(videos, channels, YEAR_START, YEAR_END)
@@ -75,7 +90,10 @@ GROUP BY channelname
 
 
 def report_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's monthly uploads, and the percent change from its previous active month."""
+    """Whether channels are speeding up or slowing down, from one active month to the next.
+
+    Months without uploads are passed over; `calendar_month_change` counts them as zero.
+    """
     export = Export(spark, data_dir)
     return reports.monthly_change(export.read("video_details"), export.read("channel_details"))
 
@@ -93,7 +111,10 @@ FROM (
 
 
 def report_consistent_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channels that uploaded in each of the last twelve complete months."""
+    """The channels that missed no month in the past year.
+
+    The running month is left out, since it could still bring an upload.
+    """
     export = Export(spark, data_dir)
     videos, channels = export.read("video_details"), export.read("channel_details")
     return reports.consistent_channels(videos, channels, AS_OF)
@@ -109,7 +130,10 @@ WHERE channelid IN (
 
 
 def report_outlier_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos whose views exceed the overall mean by more than two standard deviations."""
+    """The runaway hits of the whole warehouse, biggest first.
+
+    The bar is the mean of all view counts plus two sample standard deviations.
+    """
     export = Export(spark, data_dir)
     return reports.outlier_videos(export.read("video_details"), export.read("channel_details"))
 
@@ -123,7 +147,10 @@ JOIN channel_details USING (channelid)
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all eight reports from one state of the warehouse, and count what was written."""
+    """Hand the eight reports to their readers as Parquet folders.
+
+    All are computed from the same table contents. Returns each folder's row and name counts.
+    """
     work = Workspace(spark, data_dir)
     database, output = work.database(*WAREHOUSE_TABLES), work.path("reports")
     return publish.publish_reports(spark, database, output, YEAR_START, YEAR_END, AS_OF)

@@ -15,7 +15,10 @@ from viewledger.streaming.monitors import (
 
 
 def stream_channel_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the channel table current from arriving responses, removing closed channels."""
+    """Follow channels' names and counters live, instead of once a day.
+
+    A channel that the API no longer lists is deleted.
+    """
     work = Workspace(spark, data_dir)
     return ChannelStream(spark, work.root).run(work.export.landing("api_responses"))
 
@@ -24,7 +27,10 @@ STREAM_CHANNEL_DETAILS_SQL = f"WITH {sql.RESPONSES}, {sql.CRAWLED_CHANNELS} FROM
 
 
 def stream_extract_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a video table current as search pages and their lookups land, in either order."""
+    """Build the video table live, with each video's most recent view count.
+
+    A lookup that lands before its search page waits for it.
+    """
     work = Workspace(spark, data_dir)
     return VideoStream(spark, work.root).run(work.export.landing("api_responses"))
 
@@ -44,7 +50,10 @@ QUALIFY row_number() OVER (PARTITION BY videoid ORDER BY seq DESC) = 1
 
 
 def stream_first_seen_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce each video the warehouse does not know, once, when a search first shows it."""
+    """A feed of newly discovered videos, each reported exactly once.
+
+    The page named is the earliest of the batch that first brought the video.
+    """
     work = Workspace(spark, data_dir)
     job = FirstSeenStream(spark, work.root, work.export.warehouse())
     return job.run(work.export.landing("api_responses"))
@@ -70,7 +79,10 @@ FROM responses GROUP BY ALL
 
 
 def stream_quota_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect, while a crawl runs, the stretches of time in which an API key is out of quota."""
+    """Live view of when each API key was exhausted, and how many channels that hit.
+
+    Quota errors at most five minutes apart belong to one outage.
+    """
     work = Workspace(spark, data_dir)
     return QuotaOutageStream(spark, work.root).run(work.export.landing("api_responses"))
 
@@ -91,7 +103,10 @@ GROUP BY key_slot, outage
 
 
 def stream_unrecovered_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on failed requests that no successful retry followed within ten minutes."""
+    """Live alerts for failures that the crawler did not repair in ten minutes.
+
+    An alert is withdrawn if the timely success turns out to have merely landed late.
+    """
     work = Workspace(spark, data_dir)
     return UnrecoveredFailureStream(spark, work.root).run(work.export.landing("api_responses"))
 
@@ -109,7 +124,10 @@ WHERE NOT ok AND NOT EXISTS (
 
 
 def stream_load_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load staged video files as they land, never loading the same row twice."""
+    """Fill a video table file by file, ending with the same rows as the daily load.
+
+    Copies are recognized however far apart they arrive.
+    """
     work = Workspace(spark, data_dir)
     return VideoLoadStream(spark, work.root).run(work.export.landing("staged_videos"))
 
@@ -118,7 +136,10 @@ STREAM_LOAD_VIDEOS_SQL = LOAD_VIDEO_DETAILS_SQL
 
 
 def stream_monthly_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each channel's monthly uploads and views current, without counting a video twice."""
+    """Running totals of uploads and views per channel and publish month.
+
+    A video seen again adds no upload, and adds views only if its count has risen.
+    """
     work = Workspace(spark, data_dir)
     return MonthlyUploadStream(spark, work.root).run(work.export.landing("staged_videos"))
 
@@ -134,7 +155,10 @@ GROUP BY ALL
 
 
 def stream_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the all-time top ten current as staged popular videos arrive."""
+    """A live top ten of the popular videos, each with its highest count so far.
+
+    Videos of channels that the warehouse does not know are ignored.
+    """
     work = Workspace(spark, data_dir)
     job = TopVideoStream(spark, work.root, work.export.warehouse())
     return job.run(work.export.landing("staged_popular_videos"))

@@ -15,7 +15,10 @@ from viewledger.sources.video_dataset import read_days, write_videos
 
 
 def read_video_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the staged videos by publish day, and read back 2023-12-15 through 2024-02-29."""
+    """Fetch one winter's videos, 2023-12-15 to 2024-02-29, from a dataset stored by day.
+
+    The staged videos are first written that way; the read then opens only the days it needs.
+    """
     work = Workspace(spark, data_dir)
     write_videos(work.export.read("staged_videos"), work.path("videos"))
     return read_days(spark, work.path("videos"), date(2023, 12, 15), date(2024, 2, 29))
@@ -29,7 +32,10 @@ FROM staged_videos WHERE publishdate::DATE BETWEEN '2023-12-15' AND '2024-02-29'
 
 
 def append_video_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the three video datasets by column name, keeping every row and its origin."""
+    """Put the warehouse's, the staged and the popular videos into one table.
+
+    Their columns lie in different orders, so they are matched by name. `source` tells them apart.
+    """
     export = Export(spark, data_dir)
     names = ("video_details", "staged_videos", "popular_video_details")
     return snapshots.append_batches({name: export.read(name) for name in names})
@@ -43,7 +49,10 @@ UNION ALL BY NAME SELECT 'popular_video_details' AS source, * FROM popular_video
 
 
 def upsert_video_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged videos into the video table by id, instead of truncating it."""
+    """Update the video table in place, for when the staged files cover only part of it.
+
+    Videos absent from the staged files survive. `action` tells what happened to each row.
+    """
     work = Workspace(spark, data_dir)
     table = f"{work.database(VIDEOS)}.{VIDEOS.name}"
     return upkeep.upsert_videos(spark, work.export.path("staged_videos"), table)
@@ -61,7 +70,10 @@ FROM incoming
 
 
 def backfill_video_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored days 2024-07-01 through 2024-08-10 by the staged rows of those days."""
+    """Repair a stretch of the stored dataset, 2024-07-01 to 2024-08-10, from the staged files.
+
+    Only those days' folders are rewritten. Returns the whole dataset afterwards.
+    """
     work = Workspace(spark, data_dir)
     staged, dataset = work.export.path("staged_videos"), work.path("videos")
     write_videos(work.export.read("video_details"), dataset)
@@ -78,7 +90,10 @@ SELECT DISTINCT {sql.VIDEO_COLUMNS} FROM staged_videos WHERE {_IN_BACKFILL}
 
 
 def resume_video_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue the video extraction from what is collected, appending only new videos."""
+    """Add to a stored dataset just the crawled videos that it lacks.
+
+    Videos already held keep their old counts. Returns the additions.
+    """
     work = Workspace(spark, data_dir)
     responses, dataset = work.export.landing("api_responses"), work.path("videos")
     write_videos(work.export.read("video_details"), dataset)
@@ -96,7 +111,11 @@ FROM extracted_videos
 
 
 def channel_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the warehouse's, the staged and the crawled channels into a history, in that order."""
+    """Remember how channels' names and counters changed, which a refill forgets.
+
+    The warehouse, the staged file and the crawl are merged as snapshots 1, 2 and 3. A row spans the
+    consecutive snapshots in which a channel looked the same.
+    """
     work = Workspace(spark, data_dir)
     table = f"{work.database()}.channel_history"
     oldest_first = [
@@ -134,7 +153,11 @@ FROM runs GROUP BY channelid, channelname, subscribercount, videocount, run
 
 
 def consolidate_popular_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the copies of each popular video, and show how far their counts disagree."""
+    """Reduce the popular table to one row per video.
+
+    Each API key fetches the lists anew, at slightly different moments. The highest count wins, and
+    `count_spread` is its lead over the lowest.
+    """
     return snapshots.consolidate_copies(Export(spark, data_dir).read("popular_video_details"))
 
 
@@ -148,7 +171,10 @@ QUALIFY row_number() OVER (PARTITION BY videoid ORDER BY {sql.FRESHEST_FIRST}) =
 
 
 def video_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the next load would change: videos added, removed or altered in the staged files."""
+    """Preview a load by comparing the staged videos with the warehouse's.
+
+    Unchanged videos are left out; for changed ones, the differing columns are named.
+    """
     export = Export(spark, data_dir)
     return snapshots.snapshot_diff(export.read("video_details"), export.read("staged_videos"))
 
@@ -171,7 +197,10 @@ WHERE changed_columns IS DISTINCT FROM ''
 
 
 def trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred videos that gained the most views from the warehouse to the staged files."""
+    """The 100 fastest risers since the warehouse was last loaded.
+
+    Growth is the staged count less the stored one, so brand-new videos do not qualify.
+    """
     export = Export(spark, data_dir)
     return snapshots.trending_videos(export.read("video_details"), export.read("staged_videos"))
 
@@ -189,7 +218,10 @@ QUALIFY position <= 100
 
 
 def video_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recent and all-time popular videos in one catalog, with one cleanly titled row each."""
+    """Every video known to either video table, once, with a readable title.
+
+    The flags tell which table knows it.
+    """
     export = Export(spark, data_dir)
     videos, popular = export.read("video_details"), export.read("popular_video_details")
     return snapshots.video_catalog(videos, popular)

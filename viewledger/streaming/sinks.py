@@ -61,7 +61,7 @@ class KeyedTable:
     A batch writes only the rows it changes, so its cost does not grow with the table; readers take
     each key's newest row. With `version`, the row with the highest value of that column wins,
     whenever it came. Once `min_batches` have piled up and weigh half as much as the last snapshot,
-    they are folded into a new one. Folders older than that snapshot are no longer read.
+    they are folded into a new one. Later batches no longer read what it replaces.
     """
 
     def __init__(
