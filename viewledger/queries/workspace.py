@@ -7,9 +7,10 @@ from pyspark.sql import SparkSession
 
 from viewledger.plans.staging import Staging
 from viewledger.schemas import CHANNEL_HEADER, CHANNEL_ID_HEADER, POPULAR_HEADER, Table
-from viewledger.session import scratch_folder
+from viewledger.session import is_local, scratch_folder
 from viewledger.sources.csv_files import write_csv
 from viewledger.sources.exports import Export
+from viewledger.sources.folders import Folder
 from viewledger.sources.warehouse import create_database, create_table
 
 YEAR_START = date(2023, 8, 11)
@@ -61,6 +62,13 @@ class Workspace:
             create_table(self.spark, name, table.schema, table.widths, starting_rows=exported)
         return database
 
+    def trial_jdbc_url(self) -> str | None:
+        """An embedded Derby database in the workspace; None where tasks could not share one."""
+        folder = Folder(self.spark, self.path("derby")).absolute()
+        if is_local(self.spark) and folder.startswith("file:"):
+            return f"jdbc:derby:{folder.removeprefix('file:')};create=true"
+        return None
+
     def _as_csv(self, dataset: str, path: str, header: dict[str, str]) -> str:
         write_csv(self.export.read(dataset), path, header)
         return path

@@ -19,8 +19,7 @@ from viewledger.schemas import WAREHOUSE_TABLES
 from viewledger.sources.folders import Folder
 
 _SIDES = ("blue", "green")
-# Marks the tables made here, and names the parent of their two folders.
-_ROOT_PROPERTY = "viewledger.root"
+_MADE_HERE = "viewledger.two_folders"
 
 
 class Warehouse(NamedTuple):
@@ -54,25 +53,25 @@ def create_table(
     Parquet files at that path until its first load; they are neither copied nor ever changed.
     """
     if spark.catalog.tableExists(table):
+        # Another application may have switched folders since this session last looked.
+        spark.catalog.refreshTable(table)
         return
     types = {field.name: field.dataType.simpleString() for field in schema}
     types.update({name: f"VARCHAR({width})" for name, width in (widths or {}).items()})
     columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
 
-    database, _, name = table.rpartition(".")
+    database = table.rpartition(".")[0]
     if database and not spark.catalog.databaseExists(database):
         create_database(spark, database)
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    root = f"{unquote(home)}/{name.lower()}"
     if starting_rows:
         folder = Folder(spark, starting_rows)
     else:
-        folder = max((Folder(spark, f"{root}/{side}") for side in _SIDES), key=Folder.committed_at)
+        folder = max(_folders(spark, table).values(), key=Folder.committed_at)
         folder.make()
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet"
-        f" LOCATION :folder TBLPROPERTIES ('{_ROOT_PROPERTY}' = :root)",
-        {"table": table, "folder": folder.absolute(), "root": root},
+        f" LOCATION :folder TBLPROPERTIES ('{_MADE_HERE}' = 'true')",
+        {"table": table, "folder": folder.absolute()},
     )
 
 
@@ -90,15 +89,13 @@ def replace_rows(rows: DataFrame, table: str) -> DataFrame:
     """
     spark = rows.sparkSession
     rows = rows.select(*[F.col(name).cast(kind) for name, kind in spark.table(table).dtypes])
-    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
-    definition = json.loads(described.first()[0])
-    if root := definition.get("table_properties", {}).get(_ROOT_PROPERTY):
-        live = definition["location"]
-        idle = next(f"{root}/{side}" for side in _SIDES if not live.endswith(side))
+    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [table]).collect())
+    if _MADE_HERE in properties:
+        (described,) = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", [table]).first()
+        live = json.loads(described)["location"].rpartition("/")[2]
+        idle = next(folder.path for side, folder in _folders(spark, table).items() if side != live)
         rows.write.parquet(idle, mode="overwrite")
-        spark.sql(
-            "ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", {"table": table, "folder": idle}
-        )
+        spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, idle])
     else:
         rows.write.insertInto(table, overwrite=True)
     return spark.table(table)
@@ -116,3 +113,10 @@ def read_warehouse(spark: SparkSession, database: str) -> Warehouse:
     for name in names:
         spark.catalog.refreshTable(name)
     return Warehouse(*[spark.table(name) for name in names])
+
+
+def _folders(spark: SparkSession, table: str) -> dict[str, Folder]:
+    """A table's two folders, under its database's location."""
+    database, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return {side: Folder(spark, f"{unquote(home)}/{name.lower()}/{side}") for side in _SIDES}
