@@ -12,7 +12,7 @@ from viewledger.functions.text import decode_entities
 from viewledger.operators.selection import union_all
 from viewledger.schemas import CHANNELS, RESPONSES, VIDEOS
 from viewledger.sources.warehouse import Warehouse
-from viewledger.streaming.job import StreamJob, cached, first_arrivals
+from viewledger.streaming.job import StreamJob, first_arrivals
 from viewledger.streaming.sinks import BatchFolders, KeyedTable
 
 
@@ -100,6 +100,7 @@ class FirstSeenStream(StreamJob):
         super().__init__(spark, root)
         self.known = video_ids(warehouse.videos, warehouse.popular)
         columns = "videoid string, channelid string, page_seq bigint"
+        self.first_sightings = BatchFolders(spark, f"{root}/first_sightings", columns)
         self.announcements = BatchFolders(spark, f"{root}/announcements", columns)
 
     def transform(self, landed: DataFrame) -> DataFrame:
@@ -111,12 +112,12 @@ class FirstSeenStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as seen:
-            # Counting fills the cache, which tells Spark the batch's size. If that is small, the
-            # warehouse's ids are filtered as they are scanned instead of being shuffled.
-            seen.count()
-            held = self.known.join(seen, "videoid", "left_semi")
-            self.announcements.write(seen.join(held, "videoid", "left_anti"), batch_id)
+        # Once written, the batch has a known size. If that is small, the warehouse's ids are
+        # filtered as they are scanned instead of being shuffled.
+        self.first_sightings.write(batch, batch_id)
+        seen = self.first_sightings.read_batches([batch_id])
+        held = self.known.join(seen, "videoid", "left_semi")
+        self.announcements.write(seen.join(held, "videoid", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.announcements.read()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewledger.session import default_settings
+from viewledger.session import default_settings, is_local
 from viewledger.sources.landing import Landing
 
 # State is never expired, since any row may still be revised, so it has to live on disk.
@@ -55,7 +55,7 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
-        with default_settings(self.spark, _STATE_DEFAULTS):
+        with default_settings(self.spark, _state_settings(self.spark)):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -86,3 +86,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition is a store of its own, so one machine gets one per core, not 200."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_DEFAULTS | one_per_core if is_local(spark) else _STATE_DEFAULTS

@@ -1,5 +1,6 @@
 """Watch a running crawl: failure rates, quota outages and failures that no retry repaired."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -163,7 +164,7 @@ class UnrecoveredFailureStream(StreamJob):
             judged = self._with_recovery(
                 failures.unionByName(standing.withColumn("standing", F.lit(True))), nearby
             )
-            # A new failure changes the table if it is unrecovered, a standing one if it is not.
+            # The table changes for new failures that are unrecovered and standing ones recovered.
             changes = judged.where(F.col("standing") == F.col("recovered"))
             self.alerts.write(changes.withColumnRenamed("recovered", "deleted"), batch_id)
 
@@ -179,8 +180,11 @@ class UnrecoveredFailureStream(StreamJob):
         interval, failed_at = F.col("interval"), F.col("fetched_at")
         place = [*REQUEST, "failure_interval"]
         is_own = F.col("failure_interval") == interval
+        # Most requests never failed. A hash weeds them out; one that slips through matches nothing.
+        failing = failures.select(F.xxhash64(*REQUEST).alias("failing")).distinct()
         chances = (
-            successes.withColumn("failure_interval", F.explode(F.array(interval, interval - 1)))
+            successes.join(failing, F.xxhash64(*REQUEST) == F.col("failing"), "left_semi")
+            .withColumn("failure_interval", F.explode(F.array(interval, interval - 1)))
             .groupBy(*place)
             .agg(
                 F.max(F.when(is_own, F.col("latest"))).alias("last_in_own"),
@@ -197,7 +201,9 @@ class UnrecoveredFailureStream(StreamJob):
         )
 
 
-def _spans(responses: DataFrame, keys: list[str], length: timedelta, *extra: Column) -> DataFrame:
+def _spans(
+    responses: DataFrame, keys: Sequence[str], length: timedelta, *extra: Column
+) -> DataFrame:
     """The earliest and latest fetch time per group and interval of the given length."""
     return responses.groupBy(*keys, interval_number("fetched_at", length).alias("interval")).agg(
         F.min("fetched_at").alias("earliest"), F.max("fetched_at").alias("latest"), *extra
