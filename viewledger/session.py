@@ -3,16 +3,23 @@
 The library works on any session: no result depends on its time zone or ANSI mode.
 """
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from importlib import resources
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.sources.folders import Folder
+from viewledger.sources.folders import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _ROW_GROUP_BYTES = 128 << 20
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_LIBRARY_ARCHIVE = "viewledger-library.zip"
+_scratch_tables: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 @contextmanager
@@ -74,7 +81,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared folder. It is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary_subfolder()
+    return ScratchFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -82,7 +89,36 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The rows outlive any executor. Unlike a checkpoint, a table also lets later steps prune columns
     and tells Spark its true size, where estimates would compound from one iteration to the next.
+    Spark frees the shuffle files that led to the table as soon as it is written.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark))
+    with default_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Give back the space of tables that `materialize` returned and that nothing reads any more."""
+    for table in tables:
+        _scratch_tables.pop(table).remove()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, so that executors need not install it."""
+    context = spark.sparkContext
+    if any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        entries = [(__package__, resources.files(__package__))]
+        for name, entry in entries:
+            if entry.is_dir():
+                entries += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    folder = ScratchFolder(spark, shared_folder(spark))
+    folder.write(_LIBRARY_ARCHIVE, content.getvalue())
+    context.addPyFile(f"{folder.absolute()}/{_LIBRARY_ARCHIVE}".replace(" ", "%20"))

@@ -52,19 +52,20 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file in the folder."""
-        self._files.create(self._locate(self.path, name), True).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        """Put a small file in the folder."""
+        stream = self._files.create(self._locate(self.path, name), True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def make(self) -> None:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._locate(self.path))
 
-    def make_temporary_subfolder(self) -> str:
-        """Make a subfolder with a new name, to be removed when the application ends."""
-        path = f"{self.path}/viewledger-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._locate(path))
-        self._files.deleteOnExit(self._locate(path))
-        return path
-
     def is_committed(self) -> bool:
         """Whether a Spark job has finished writing the folder."""
         return self.has(_COMMIT_MARKER)
@@ -85,3 +86,17 @@ class Folder:
             return
         if self.has(_WRITE_IN_PROGRESS) or self.is_empty():
             raise UnfinishedOutputError(f"{self.path} holds no finished output")
+
+
+class ScratchFolder(Folder):
+    """A folder with a new name inside `parent`, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/viewledger-{uuid.uuid4().hex}")
+        self.make()
+        self._files.deleteOnExit(self._locate(self.path))
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._locate(self.path), True)
+        self._files.cancelDeleteOnExit(self._locate(self.path))
