@@ -8,10 +8,14 @@ a Spark expression, and only positions are shuffled, never texts or secrets.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.llm.identity import DOCUMENT, document_key
+
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
 
@@ -19,7 +23,8 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 class Detector:
     """One kind of part: the leftmost, non-overlapping matches of a pattern that is never empty.
 
-    A match in which the pattern `confirm` is not found is dropped, but still uses up its text.
+    A match in which the pattern `confirm` is not found is dropped, but still uses up its text. A text
+    that holds none of the strings in `needs` cannot match, and is not searched.
     """
 
     kind: str
@@ -27,16 +32,18 @@ class Detector:
     pattern: str
     confirm: str | None = None
     weak: bool = False
+    needs: tuple[str, ...] = ("",)
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_SIGNS = (":", "=")
 _ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
 _LONG_VALUE = r"[^:=]*[:=][^A-Za-z0-9+/_.=-]*[A-Za-z0-9+/_.=-]{6}"
 _VALUE = r"""[^\s"',;&]+"""
 _NEW_WORD = r"(?<![A-Za-z0-9])"
 
 STRONG_DETECTORS = (
-    Detector("assign", SECRET, _ASSIGNMENT, confirm=f"^{_LONG_VALUE}"),
+    Detector("assign", SECRET, _ASSIGNMENT, confirm=f"^{_LONG_VALUE}", needs=_SIGNS),
     Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}"),
     Detector("hex", SECRET, r"[0-9a-f]{24,}"),
 )
@@ -47,13 +54,15 @@ WEAK_DETECTORS = (
         rf"{_NEW_WORD}(?:(?i:user(?:_?name|[_ ]?id)?|uid|login|(?:client|app|account|key)_?id)"
         rf"{_IS}{_VALUE}|ASIA[A-Z0-9]{{16}})",
         weak=True,
+        needs=(*_SIGNS, "ASIA"),
     ),
-    Detector("short_assign", SECRET, _ASSIGNMENT, confirm=f"^(?!{_LONG_VALUE})", weak=True),
+    Detector("short_assign", SECRET, _ASSIGNMENT, f"^(?!{_LONG_VALUE})", weak=True, needs=_SIGNS),
     Detector(
         "passphrase",
         SECRET,
         rf"{_NEW_WORD}(?i:pwd?|pass(?:phrase|code)?|pin|key|auth){_IS}{_VALUE}",
         weak=True,
+        needs=_SIGNS,
     ),
     Detector(
         "opaque",
@@ -62,12 +71,13 @@ WEAK_DETECTORS = (
         confirm=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
         weak=True,
     ),
-    Detector("url_login", SECRET, r"(?<=://)[^\s/:@]*+:[^\s/@]++(?=@)", weak=True),
+    Detector("url_login", SECRET, r"(?<=://)[^\s/:@]*+:[^\s/@]++(?=@)", weak=True, needs=("://",)),
     Detector(
         "endpoint",
         ENDPOINT,
         rf"{_NEW_WORD}(?i:[a-z][a-z0-9+]{{1,15}}+://|(?:host(?:name)?|server|endpoint){_IS}){_VALUE}",
         weak=True,
+        needs=_SIGNS,
     ),
 )
 DETECTORS = STRONG_DETECTORS + WEAK_DETECTORS
@@ -75,8 +85,6 @@ DETECTORS = STRONG_DETECTORS + WEAK_DETECTORS
 # A scope ends at a blank line, or where a line like "[section]" begins.
 _SCOPE_END = Detector("scope_end", None, r"\n[ \t\r]*+(?=\n|\[[^\]\n]++\][ \t\r]*+\n)")
 
-_DOCUMENT = "document"
-
 
 def scan_credentials(
     documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 200
@@ -91,44 +99,6 @@ def scan_credentials(
     A null or empty text has no spans. Every row gets the spans of its own text, also where ids are
     null or repeated. Other columns are ignored. The work is linear in a text's length and matches.
     """
-    rows = documents.select(_document_key(), "doc_id")
-    return _with_spans(rows, documents, detectors, reach).select("doc_id", "spans")
-
-
-def redact_credentials(
-    documents: DataFrame,
-    detectors: Sequence[Detector] = DETECTORS,
-    reach: int = 200,
-    mask: str = "*",
-) -> DataFrame:
-    """Replace every character inside a span of `scan_credentials` by `mask`.
-
-    All rows and columns stay, and so do null texts.
-    """
-    rows = documents.select(_document_key(), F.struct("*").alias("row"))
-    covered = F.transform("spans", lambda span: F.sequence(span["start"], span["end"] - 1))
-    visible = F.array_except(F.sequence(F.lit(0), F.length("row.text") - 1), F.flatten(covered))
-    marks = F.concat(
-        F.transform(visible, lambda place: 2 * place),
-        F.transform(F.array_distinct(F.flatten(covered)), lambda place: 2 * place + 1),
-    )
-    characters = F.zip_with(
-        F.regexp_extract_all("row.text", F.lit("(?s)."), 0),
-        F.sort_array(marks),
-        lambda character, mark: F.when(mark % 2 == 0, character).otherwise(mask),
-    )
-    text = F.when(F.size("spans") > 0, F.array_join(characters, "")).otherwise(F.col("row.text"))
-    scanned = _with_spans(rows, documents, detectors, reach)
-    return scanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
-
-
-def _document_key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("version")).alias(_DOCUMENT)
-
-
-def _with_spans(
-    rows: DataFrame, documents: DataFrame, detectors: Sequence[Detector], reach: int
-) -> DataFrame:
     parts = _link(_parts(documents, detectors), reach)
     reported = parts.where(F.col("linked") | ~_property(detectors, "weak", F.col("detector")))
     in_order = F.sort_array(F.collect_list(F.struct("start", "detector", "end", "linked")))
@@ -139,8 +109,9 @@ def _with_spans(
             *[part[name].alias(name) for name in ("start", "end", "linked")],
         ),
     )
-    found = reported.groupBy(_DOCUMENT).agg(spans.alias("spans"))
-    return rows.join(found, _DOCUMENT, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    found = reported.groupBy(DOCUMENT).agg(spans.alias("spans"))
+    rows = documents.select(document_key(), "doc_id").join(found, DOCUMENT, "left")
+    return rows.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def _property(detectors: Sequence[Detector], name: str, number: Column) -> Column:
@@ -155,27 +126,29 @@ def _parts(documents: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """
     everything = [*detectors, _SCOPE_END]
     found = F.array(*[_matches(detector) for detector in detectors])
-    searched = documents.select(_document_key(), "text", found.alias("found"))
+    searched = documents.select(document_key(), "text", found.alias("found"))
     matches = [*(F.col("found")[number] for number in range(len(detectors))), _matches(_SCOPE_END)]
     steps = F.concat(*map(_steps, range(len(everything)), everything, matches))
-    stepped = searched.select(_DOCUMENT, F.inline(F.when(F.size(F.flatten("found")) > 0, steps)))
+    stepped = searched.select(DOCUMENT, F.inline(F.when(F.size(F.flatten("found")) > 0, steps)))
 
-    in_document = Window.partitionBy(_DOCUMENT)
-    in_kind = Window.partitionBy(_DOCUMENT, "detector")
+    in_document = Window.partitionBy(DOCUMENT)
+    in_kind = Window.partitionBy(DOCUMENT, "detector")
     return (
         stepped.distinct()
-        .repartition(_DOCUMENT)
+        .repartition(DOCUMENT)
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_kind.orderBy("number")))
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("role", _property(detectors, "role", F.col("detector")))
         .withColumn("scope", F.count_if(F.isnull("role")).over(in_document.orderBy("start")))
         .where(F.col("confirmed") & F.col("role").isNotNull())
-        .select(_DOCUMENT, "detector", "role", "scope", "start", "end")
+        .select(DOCUMENT, "detector", "role", "scope", "start", "end")
     )
 
 
 def _matches(detector: Detector) -> Column:
-    return F.regexp_extract_all("text", F.lit(detector.pattern), 0)
+    may_match = reduce(or_, [F.col("text").contains(needed) for needed in detector.needs])
+    found = F.regexp_extract_all("text", F.lit(detector.pattern), 0)
+    return F.when(may_match, found).otherwise(F.array())
 
 
 def _steps(detector_number: int, detector: Detector, matches: Column) -> Column:
@@ -204,7 +177,7 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
 
     own, other = on_stretches(0).alias("own"), on_stretches(reach).alias("other")
     complementary = [
-        *(F.col(f"own.{key}") == F.col(f"other.{key}") for key in (_DOCUMENT, "scope", "stretch")),
+        *(F.col(f"own.{key}") == F.col(f"other.{key}") for key in (DOCUMENT, "scope", "stretch")),
         (F.col("own.role") == SECRET) != (F.col("other.role") == SECRET),
         F.col("own.start") - F.col("other.end") <= reach,
         F.col("other.start") - F.col("own.end") <= reach,
