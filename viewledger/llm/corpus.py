@@ -5,7 +5,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.llm.mixing import Recipe
+
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+STANDARD_MIX = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
