@@ -18,6 +18,7 @@ SLICE_ROWS = 4096
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_VALUE_BITS = 42
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -136,6 +137,21 @@ def run_bounds(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def tally(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, value and count of the distinct hashes in each of consecutive groups.
+
+    Values are the hashes' leading 42 bits, which leaves room to sort by group at the same time.
+    """
+    filled = np.flatnonzero(np.diff(bounds))
+    numbers = np.repeat(np.arange(len(filled), dtype=np.uint64), np.diff(bounds)[filled])
+    packed = numbers << np.uint64(_VALUE_BITS) | hashes >> np.uint64(64 - _VALUE_BITS)
+    for part in np.split(packed, bounds[filled[:: 1 << 64 - _VALUE_BITS]]):
+        part.sort()
+    starts = run_bounds(packed)
+    values = packed[starts[:-1]] & np.uint64((1 << _VALUE_BITS) - 1)
+    return filled[numbers[starts[:-1]].view(np.int64)], values, np.diff(starts)
+
+
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """Consecutive groups as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
