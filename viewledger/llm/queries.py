@@ -6,8 +6,21 @@ Each applies one operator, with its standard parameters, to a whole table of the
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.llm import credentials, language, repetition
-from viewledger.llm.corpus import is_held_out, read_table
+from viewledger.llm import (
+    bpe,
+    chat,
+    corpus,
+    credentials,
+    inner_product,
+    language,
+    lines,
+    mixing,
+    near_duplicates,
+    repetition,
+    token_records,
+)
+from viewledger.llm.corpus import is_held_out, read_table, tokenizer_file
+from viewledger.session import scratch_folder
 
 
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +28,11 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return repetition.judge_repetition(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the id of the first document in its group of exact and near copies."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def credential_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the parts of credentials in each document as `kind:start:end`, comma-joined.
 
@@ -46,3 +64,53 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(documents, samples).select(
         "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "bits_per_byte"
     )
+
+
+def token_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as records of token ids, and describe each as read back from the files."""
+    path = scratch_folder(spark)
+    token_records.write_token_records(
+        read_table(spark, data_dir, "documents"),
+        path,
+        tokenizer_file(corpus.WORD_TOKENIZER),
+        corpus.END_OF_DOCUMENT,
+        word_by_word=True,
+    )
+    records = token_records.read_token_records(spark, path)
+    return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many words of each document the standard mix takes, beside its source's target."""
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), corpus.STANDARD_MIX)
+    return mixed.withColumn("share", F.get("shares", 0)).select(
+        "doc_id", "size", "share.source_size", "share.target", "taken", "share.source", "copies"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for every twentieth embedding, the 20 others with the highest quantized product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", inner_product.quantize("embedding", 64).alias("vector"))
+    return inner_product.top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render as ChatML the conversations that no other conversation contains."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite each document without the lines that an earlier line of the corpus nearly repeats."""
+    return lines.dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by byte-level BPE, decode it again, and give digests of both."""
+    vocabulary = bpe.Vocabulary.read(tokenizer_file(corpus.BYTE_VOCABULARY))
+    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+    )
