@@ -95,6 +95,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return inner_product.top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 20
+"""
+
+
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render as ChatML the conversations that no other conversation contains."""
     return chat.format_conversations(read_table(spark, data_dir, "conversations"))
