@@ -1,6 +1,6 @@
 """Byte-level BPE as Spark expressions: a fold of ranked merges to encode, concatenation to decode.
 
-During the fold a word is a byte array with one four-byte character per token, so that Spark's own
+During the fold a word's bytes are spelled with one character per token, so that Spark's own
 `replace` applies a merge wherever it fits, from the left. For a vocabulary that was trained by BPE
 this gives the ids that tiktoken gives.
 """
@@ -29,7 +29,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_WORDS = 500_000
 
 _FIRST_SYMBOL = 0x10000
-_SYMBOL_BYTES = 4
 _RULES_PER_MAP = 4
 
 
@@ -86,36 +85,28 @@ def merge_bytes(word: Column, vocabulary: Vocabulary) -> Column:
     maps = _rule_maps(vocabulary.ranks)
     rules = _literal(maps, "array<map<string, string>>")
 
-    def state(symbols: Column, unfinished: Column) -> Column:
-        return F.struct(symbols.cast("binary").alias("symbols"), unfinished.alias("unfinished"))
+    def rule_for(pair: Column) -> Column:
+        return rules[F.crc32(pair).bitwiseAND(len(maps) - 1).cast("int")][pair]
 
-    def merge_once(current: Column, _: Column) -> Column:
-        symbols = current["symbols"]
-
-        def rule_at(place: Column) -> Column:
-            pair = F.substring(symbols, place, 2 * _SYMBOL_BYTES)
-            return rules[(F.crc32(pair) % len(maps)).cast("int")][pair.cast("string")]
+    def state(symbols: Column, rule: Column) -> Column:
+        return F.struct(symbols.alias("symbols"), rule.alias("rule"))
 
-        def apply(_: Column, rule: Column) -> Column:
-            merged, pair = F.substring(rule, 1, 1), F.substring(rule, 2, 2)
-            shorter = F.replace(symbols.cast("string"), pair, merged)
-            pairs_left = rule.isNotNull() & (F.length(symbols) > 2 * _SYMBOL_BYTES)
-            return state(F.coalesce(shorter.cast("binary"), symbols), pairs_left)
-
-        places = F.sequence(F.lit(1), F.length(symbols) - _SYMBOL_BYTES, F.lit(_SYMBOL_BYTES))
-        best = F.array_min(F.transform(places, rule_at))
-        following = F.aggregate(F.array(best), current, apply)
-        return F.when(current["unfinished"], following).otherwise(current)
+    def merge_once(current: Column, _: Column) -> Column:
+        rule = current["rule"]
+        symbols = F.replace(current["symbols"], F.substring(rule, 2, 2), F.substring(rule, 1, 1))
+        pairs = F.regexp_extract_all(symbols, F.lit("(?=(..))."))
+        following = state(symbols, F.array_min(F.transform(pairs, rule_for)))
+        return F.when(rule.isNull(), current).otherwise(following)
 
     def ids(final: Column) -> Column:
-        symbols = F.split(final["symbols"].cast("string"), "")
+        symbols = F.split(final["symbols"], "")
         return F.transform(symbols, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
     every_byte = bytes(range(256))
     byte_symbols = "".join(_symbol(vocabulary.ranks[bytes([byte])]) for byte in every_byte)
     unmerged = F.translate(F.decode(word, "ISO-8859-1"), every_byte.decode("latin-1"), byte_symbols)
-    steps = F.array_repeat(F.lit(True), F.length(word) - 1)
-    return F.aggregate(steps, state(unmerged, F.lit(True)), merge_once, ids)
+    steps = F.array_repeat(F.lit(True), F.length(word))
+    return F.aggregate(steps, state(unmerged, F.lit("")), merge_once, ids)
 
 
 def _symbol(rank: int) -> str:
@@ -134,7 +125,7 @@ def _rule_maps(ranks: dict[bytes, int]) -> list[dict[str, str]]:
             if all(len(half) == 1 or ranks.get(half, rank) < rank for half in halves):
                 pair = _symbol(ranks[halves[0]]) + _symbol(ranks[halves[1]])
                 rules[pair] = _symbol(rank) + pair
-    maps: list[dict[str, str]] = [{} for _ in range(len(rules) // _RULES_PER_MAP + 1)]
+    maps: list[dict[str, str]] = [{} for _ in range(1 << (len(rules) // _RULES_PER_MAP).bit_length())]
     for pair, rule in rules.items():
         maps[crc32(pair.encode()) % len(maps)][pair] = rule
     return maps
