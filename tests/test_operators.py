@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan, tuples
-from viewledger.analytics.quality import with_inferred_types
 from viewledger.functions.ordering import highest, smallest
 from viewledger.operators.graphs import chain_roots, connected_components
+from viewledger.operators.inference import with_inferred_types
 from viewledger.operators.joins import lookup_join
 from viewledger.operators.mapping import ColumnMatchError, apply_mapping, split_unfit
 from viewledger.operators.membership import build_filter, certainly_absent
@@ -117,10 +117,13 @@ def test_a_salted_join_survives_losing_its_shuffle_files_halfway(spark):
     assert_same_rows(first_half + context.runJob(joined, list, [2, 3]), rows)
 
 
-def test_only_a_small_lookup_is_broadcast(spark):
-    rows = spark.range(100)
-    assert "_salt" not in physical_plan(lookup_join(rows, spark.range(100), ["id"]))
-    assert "_salt" in physical_plan(lookup_join(rows, spark.range(10**10), ["id"]))
+def test_only_a_small_lookup_is_broadcast_and_only_a_hot_key_is_salted(spark):
+    even, skewed = spark.range(100), spark.range(50_000).select((F.col("id") % 2).alias("id"))
+    small, large = spark.range(100), spark.range(10**10).withColumn("value", F.col("id"))
+    assert "_salt" not in physical_plan(lookup_join(skewed, small, ["id"]))
+    assert "_salt" in physical_plan(lookup_join(skewed, large, ["id"]))
+    plain = physical_plan(lookup_join(even, large, ["id"], "left"))
+    assert "_salt" not in plain and "Broadcast" not in plain
 
 
 @pytest.mark.usefixtures("as_if_large")

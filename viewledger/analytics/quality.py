@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from viewledger.crawl.channels import channel_ids
 from viewledger.functions.measures import ratio_to_positive
-from viewledger.functions.nulls import blank_to_null, present
-from viewledger.functions.parsing import to_bigint, to_utc
+from viewledger.functions.nulls import present
 from viewledger.functions.times import within_days
+from viewledger.operators.inference import column_profiles
 from viewledger.operators.joins import lookup_join
 from viewledger.operators.mapping import apply_mapping
 from viewledger.operators.selection import union_all
@@ -37,48 +37,11 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     how many values stand against a narrower type.
     """
     return union_all(
-        _column_profiles(rows).select(F.lit(name).alias("table_name"), "*")
+        column_profiles(rows).select(F.lit(name).alias("table_name"), "*")
         for name, rows in tables.items()
     )
 
 
-def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """Convert each text column to its inferred type. No value but empty text is lost by it."""
-    converters = {"bigint": to_bigint, "timestamp": to_utc}
-    typed = {
-        column.column_name: converters[column.inferred_type](F.col(column.column_name))
-        for column in _column_profiles(rows).collect()
-        if column.inferred_type in converters
-    }
-    return rows.withColumns(typed)
-
-
-def _column_profiles(rows: DataFrame) -> DataFrame:
-    profiles = [_profile(name) for name, kind in rows.dtypes if kind == "string"]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
-
-
-def _profile(name: str) -> Column:
-    text = F.col(name)
-    filled = F.count(blank_to_null(text))
-    integers, timestamps = F.count(to_bigint(text)), F.count(to_utc(text))
-    inferred = (
-        F.when(filled == 0, "string")
-        .when(integers == filled, "bigint")
-        .when(timestamps == filled, "timestamp")
-        .otherwise("string")
-    )
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        inferred.alias("inferred_type"),
-        (F.count("*") - filled).alias("blanks"),
-        integers.alias("integers"),
-        timestamps.alias("timestamps"),
-        (filled - integers - timestamps).alias("others"),
-        F.zeroifnull(F.max(F.length(text))).alias("max_length"),
-    )
-
-
 def integrity_audit(warehouse: Warehouse) -> DataFrame:
     """Every breach of the documented primary and foreign keys, with the rows concerned.
 

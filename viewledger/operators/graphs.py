@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.joins import lookup_join
 from viewledger.operators.selection import union_all
-from viewledger.session import default_settings, materialize
+from viewledger.session import default_settings, materialize, release
 
 # A million pointers take 25 MB.
 _LARGE_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000000"}
@@ -83,7 +83,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     downward = materialize(downward.distinct())
     while not _only_stars(downward):
-        downward = materialize(_small_star(materialize(_large_star(downward))))
+        halfway = materialize(_large_star(downward))
+        release(downward)
+        downward = materialize(_small_star(halfway))
+        release(halfway)
     return downward.withColumnRenamed("other", "component")
 
 

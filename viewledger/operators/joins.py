@@ -24,10 +24,11 @@ def lookup_join(
     """Join `rows`, where a key may be very frequent, to a `lookup` with few rows per key.
 
     A lookup within Spark's broadcast threshold is broadcast, so `rows` are not shuffled at all.
-    Beyond it the join is salted, because adaptive execution cannot split a skewed join whose other
-    side is an aggregate on the join key, and nearly every lookup here is one.
+    Beyond it hot keys are salted, because adaptive execution cannot split a skewed join whose other
+    side is an aggregate on the join key, and nearly every lookup here is one. Without hot keys it
+    is a plain join.
 
-    Finding the keys to salt reads the key columns of `rows` once more. Where that is expensive,
+    Finding the keys to salt reads the key columns of `rows` right away. Where that is expensive,
     pass as `sized_by` a cheaper table in which the same keys are frequent. It affects only the
     balance of the join, never its result.
     """
@@ -37,8 +38,7 @@ def lookup_join(
     left, right, keys = rows, lookup.select(*on, *values), list(on)
     if fits_broadcast(right):
         right = F.broadcast(right)
-    else:
-        hot = _hot_keys(rows if sized_by is None else sized_by, on)
+    elif (hot := _hot_keys(rows if sized_by is None else sized_by, on)) is not None:
         left = _deal_salts(_with_salt_counts(left, hot, on))
         right = _repeat_per_salt(_with_salt_counts(right, hot, on))
         keys.append("_salt")
@@ -71,14 +71,14 @@ def _with_salt_counts(side: DataFrame, hot: DataFrame, on: Sequence[str]) -> Dat
     return side.join(F.broadcast(hot), is_hot, "left").fillna({"_salts": 1})
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At most `MAX_HOT_KEYS` frequent keys, each with its number of salts.
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """At most `MAX_HOT_KEYS` frequent keys, each with its number of salts; None if there are none.
 
     A key left off the list has less than `1 / MAX_HOT_KEYS` of the rows, and is joined unsalted.
     """
     most_salts = 4 * shuffle_width(rows.sparkSession)
     salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(most_salts)).cast("int")
-    return (
+    hot = (
         rows.groupBy(*on)
         .agg(F.count("*").alias("_rows"))
         .where(F.col("_rows") > ROWS_PER_SALT)
@@ -96,3 +96,5 @@ def _same_key(names: Sequence[str], prefix: str, nulls_match: bool) -> list[Colu
     if nulls_match:
         return [F.col(name).eqNullSafe(F.col(prefix + name)) for name in names]
     return [F.col(name) == F.col(prefix + name) for name in names]
+    listed = hot.toArrow()
+    return rows.sparkSession.createDataFrame(listed, hot.schema) if len(listed) else None

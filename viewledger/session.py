@@ -6,8 +6,10 @@ The library works on any session: no result depends on its time zone or ANSI mod
 import io
 import tempfile
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from importlib import resources
 from weakref import WeakKeyDictionary
 
@@ -20,6 +22,7 @@ _ROW_GROUP_BYTES = 128 << 20
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LIBRARY_ARCHIVE = "viewledger-library.zip"
 _scratch_tables: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_tables_of_call: ContextVar[list[DataFrame]] = ContextVar("tables_of_call")
 
 
 @contextmanager
@@ -64,6 +67,15 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
 
+def merge_small_tasks(rows: DataFrame) -> DataFrame:
+    """Give each task a whole row group's worth of input, as far as that keeps all cores busy.
+
+    This is for work that gets cheaper the longer a task runs. Nothing is shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(min(max(cores, _estimated_bytes(rows) // _ROW_GROUP_BYTES), 2**31 - 1))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
@@ -97,6 +109,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder.path}/rows")
     table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _scratch_tables[table] = folder
+    _tables_of_call.get([]).append(table)
     return table
 
 
@@ -106,6 +119,24 @@ def release(*tables: DataFrame) -> None:
         _scratch_tables.pop(table).remove()
 
 
+def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function to materialize its result, and release every table made on the way."""
+
+    @wraps(build)
+    def run(*arguments: object, **options: object) -> DataFrame:
+        on_the_way: list[DataFrame] = []
+        outer = _tables_of_call.set(on_the_way)
+        try:
+            rows = build(*arguments, **options)
+        finally:
+            _tables_of_call.reset(outer)
+        result = materialize(rows)
+        release(*[table for table in on_the_way if table in _scratch_tables])
+        return result
+
+    return run
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers, so that executors need not install it."""
     context = spark.sparkContext

@@ -1,10 +1,14 @@
 """Look at folders on whatever file system Spark is configured to reach."""
 
+import io
 import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+ARROW_SCHEMES = ("file:", "hdfs:", "s3:", "s3a:", "gs:")
 _COMMIT_MARKER = "_SUCCESS"
 _WRITE_IN_PROGRESS = "_temporary"
 
@@ -18,11 +22,50 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def arrow_file_system(absolute_path: str) -> tuple[fs.FileSystem, str]:
+    """How Python code in a task reaches a path with one of the `ARROW_SCHEMES`."""
+    if absolute_path.startswith("file:"):
+        return fs.LocalFileSystem(), absolute_path.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(absolute_path.replace("s3a:", "s3:", 1), safe="/:@"))
+
+
+class SparkFile(io.RawIOBase):
+    """A file opened for reading through Spark's own file system, outside any task."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        located = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = located.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._size, self._position = files.getFileStatus(located).getLen(), 0
+        self._stream = files.open(located)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (0, self._position, self._size)[whence]
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        self._stream.seek(self._position)
+        content = self._stream.readNBytes(len(buffer))
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
+
+    def close(self) -> None:
+        self._stream.close()
+        super().close()
+
+
 class Folder:
     """A folder that Spark jobs write to. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._locate = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._locate(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -39,7 +82,10 @@ class Folder:
         if not self._files.exists(self._locate(self.path)):
             return []
         entries = self._files.listStatus(self._locate(self.path))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # As one text, the listing crosses from the JVM in one call instead of several per entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def is_empty(self) -> bool:
         """Whether the folder is absent or has no entries."""
