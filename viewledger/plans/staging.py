@@ -4,12 +4,13 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewledger.operators.mapping import apply_mapping
 from viewledger.schemas import CHANNELS, POPULAR_VIDEOS, VIDEOS, Table
 from viewledger.sources.csv_files import read_csv
 from viewledger.sources.folders import Folder
-from viewledger.sources.video_dataset import read_videos, require_video_columns
+from viewledger.sources.video_dataset import read_mapped_videos
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,18 @@ def read_staged(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """
     if table is VIDEOS:
         Folder(spark, path).require_finished()
-        videos = read_videos(spark, path)
-        require_video_columns(videos)
-        return videos
-    return apply_mapping(read_csv(spark, path, table.columns), table.schema)
+        return read_mapped_videos(spark, path)
+    return apply_mapping(
+        _without_swallowed_rows(read_csv(spark, path, table.columns)), table.schema
+    )
+
+
+def _without_swallowed_rows(text: DataFrame) -> DataFrame:
+    """Fail on the one broken record that the parser lets pass: a last field whose quote never ends.
+
+    That field is a count or a time, and shows by holding a whole further record.
+    """
+    last = text.columns[-1]
+    swallowed = F.col(last).rlike(rf"\n(?:[^,\n]*,){{{len(text.columns) - 1}}}")
+    problem = F.raise_error(f"an unclosed quote in {last} runs over the following records")
+    return text.withColumn(last, F.when(swallowed, problem).otherwise(F.col(last)))

@@ -4,17 +4,23 @@ CSV cannot tell empty text from null, so both read back as null.
 """
 
 import csv
+import io
+import posixpath
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from viewledger.functions.nulls import blank_to_null
+from viewledger.operators.inference import with_inferred_types
 from viewledger.operators.mapping import find_column
 from viewledger.operators.selection import union_all
-from viewledger.sources.folders import Folder, literal_path
+from viewledger.sources.folders import Folder
+from viewledger.sources.layouts import group_by_layout
 
 _DIALECT = {
     "header": True,
@@ -22,11 +28,22 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Left unset, the last option is the NUL character, which the parser would then drop from text.
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
+READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": True,
+    # Left unset, this is the NUL character, which the parser would then drop from text.
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
+# Naming a separator keeps quoted line breaks as they are. Under CRLF it leaves a carriage return in
+# an unquoted last field, which `_without_line_ends` removes, and at the start of blank lines.
+_ANY_ENDING = {**READ_OPTIONS, "lineSep": "\n", "comment": "\r"}
 # A file with quoted line breaks can only be read by one task, so none may grow without bound.
 ROWS_PER_FILE = 1_000_000
 
+_COMPRESSIONS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+
 
 def write_csv(rows: DataFrame, path: str, header: Mapping[str, str]) -> None:
     """Overwrite a folder of CSV files with the columns of `header`, under their headings."""
@@ -35,50 +52,57 @@ def write_csv(rows: DataFrame, path: str, header: Mapping[str, str]) -> None:
     writer.csv(path, **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read `columns` as text from a CSV file, or from all files in a folder and its subfolders.
+def read_csv(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, infer_types: bool = False
+) -> DataFrame:
+    """Read `columns`, by default the first file's, from a CSV file or from all below a folder.
 
     Each file is read by its own header, ignoring case, spaces and underscores, so files may
     spell and order their columns differently. A missing or ambiguous column raises
-    `ColumnMatchError` at once.
+    `ColumnMatchError` at once. Records may end in LF or CRLF, also within one file. A record with a
+    stray quote or the wrong number of fields fails the job that reads it.
+
+    Values are text, unless `infer_types` gives each column the type that all its values support.
     """
     Folder(spark, path).require_finished()
-    layouts = _files_by_header(spark, path)
+    layouts = group_by_layout(spark, path, _layout)
     if not layouts:
-        return spark.createDataFrame([], _text_schema(columns))
-    if len(layouts) == 1:
-        layouts = dict.fromkeys(layouts, [literal_path(path)])
-    return union_all(
-        _read_layout(spark, files, header, columns) for header, files in layouts.items()
-    )
+        return spark.createDataFrame([], _text_schema(columns or []))
+    wanted = columns or layouts[0][0][0]
+    rows = union_all(_read_layout(spark, files, *layout, wanted) for layout, files in layouts)
+    return with_inferred_types(rows) if infer_types else rows
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The non-empty files below `path`, grouped by their first line.
+def _without_line_ends(rows: DataFrame) -> DataFrame:
+    """Take the carriage return of a CRLF ending off the last column, unless the value needs quotes.
 
-    One row per file is collected, which is no more than Spark's own listing of them holds.
+    The parser does not tell what was quoted. So a last field that is quoted for no other reason
+    than a final carriage return loses it too.
     """
-    lines = (
-        spark.read.text(literal_path(path), recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-    )
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "line"))
-    layouts: dict[str, list[str]] = {}
-    for uri, header in sorted(headers.collect()):
-        layouts.setdefault(header, []).append(literal_path(unquote(uri)))
-    return layouts
+    last = rows.columns[-1]
+    value = F.regexp_replace(last, r'\A([^,"\r\n]*)\r\z', "$1")
+    return rows.withColumn(last, blank_to_null(value))
+
+
+def _layout(name: str, file: BinaryIO) -> list:
+    """The headings, and whether all records surely end in LF, as when Spark wrote the file so."""
+    content = pa.input_stream(file, _COMPRESSIONS.get(posixpath.splitext(name)[1]))
+    lines = io.TextIOWrapper(content, "utf-8-sig", "replace", newline="")
+    header = next((line for line in lines if line.strip()), "")
+    all_lf = posixpath.basename(name).startswith("part-") and not header.endswith("\r\n")
+    return [next(csv.reader([header])), all_lf] if header else []
 
 
 def _read_layout(
-    spark: SparkSession, files: list[str], header: str, columns: Sequence[str]
+    spark: SparkSession, files: list[str], headings: list[str], all_lf: bool, columns: Sequence[str]
 ) -> DataFrame:
-    headings = next(csv.reader([header]))
-    wanted = {find_column(headings, name): name for name in columns}
+    places = [find_column(headings, name) for name in columns]
     uses = Counter(text.lower() for text in headings)
     fields = [text if uses[text.lower()] == 1 else f"_c{at}" for at, text in enumerate(headings)]
-    rows = spark.read.csv(files, _text_schema(fields), recursiveFileLookup=True, **READ_OPTIONS)
-    return rows.toDF(*[wanted.get(at, f"_c{at}") for at in range(len(fields))]).select(*columns)
+    rows = spark.read.csv(files, _text_schema(fields), recursiveFileLookup=True, **_ANY_ENDING)
+    numbered = rows.toDF(*[f"_c{at}" for at in range(len(fields))])
+    whole = numbered if all_lf else _without_line_ends(numbered)
+    return whole.select(*[F.col(f"_c{at}").alias(name) for at, name in zip(places, columns)])
 
 
 def _text_schema(names: Sequence[str]) -> StructType:

@@ -2,24 +2,50 @@
 
 import secrets
 from datetime import date
-from urllib.parse import unquote
+from typing import BinaryIO
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from viewledger.functions.times import months_spanned, within_days
-from viewledger.operators.mapping import ColumnMatchError
+from viewledger.operators.mapping import apply_mapping, find_column
+from viewledger.operators.selection import union_all
 from viewledger.schemas import VIDEOS
 from viewledger.session import default_settings
-from viewledger.sources.folders import Folder, literal_path
+from viewledger.sources.folders import Folder, UnfinishedOutputError
+from viewledger.sources.layouts import group_by_layout
 
-_FOLDERS = ("Year", "Month", "Day")
-_STORED = StructType([*VIDEOS.schema, *(StructField(name, StringType()) for name in _FOLDERS)])
+DAY_FOLDERS = ("Year", "Month", "Day")
+STORED = StructType([*VIDEOS.schema, *(StructField(name, StringType()) for name in DAY_FOLDERS)])
 # Quiet days cost by the file, not by the byte, so Spark must not merge them all into one task.
 _KEEP_SMALL_TASKS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
+class CompactionJournal:
+    """A hidden folder in a dataset, which holds the rows of days while they are rewritten."""
+
+    def __init__(self, spark: SparkSession, dataset: str) -> None:
+        self._folder = Folder(spark, f"{dataset}/_compaction")
+        self.rows = f"{self._folder.path}/rows"
+
+    def begin(self) -> None:
+        """From here on the days may be incomplete, and only the journal has all their rows."""
+        self._folder.mark(f"begun-{self._ended()}")
+
+    def end(self) -> None:
+        """The days are whole again."""
+        self._folder.mark(f"ended-{self._ended()}")
+
+    def is_pending(self) -> bool:
+        """Whether a compaction has begun and not ended."""
+        return self._folder.has(f"begun-{self._ended()}")
+
+    def _ended(self) -> int:
+        return sum(name.startswith("ended-") for name in self._folder.names())
+
+
 def write_videos(videos: DataFrame, path: str) -> None:
     """Overwrite the whole dataset. Rows without a date go to Spark's default partition."""
     _write_by_day(videos, path, "overwrite", partitionOverwriteMode="static")
@@ -55,14 +81,17 @@ def read_videos(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VIDEOS.schema).parquet(path, recursiveFileLookup=True)
 
 
-def require_video_columns(videos: DataFrame) -> None:
-    """Refuse files that lack a declared column, which Spark would read as nulls; one is checked."""
-    sample = videos.select("_metadata.file_path").first()
-    if sample is None:
-        return
-    stored = videos.sparkSession.read.parquet(literal_path(unquote(sample.file_path))).columns
-    if missing := set(VIDEOS.columns) - {name.lower() for name in stored}:
-        raise ColumnMatchError(f"columns {sorted(missing)} are missing in {stored}")
+def read_mapped_videos(spark: SparkSession, path: str) -> DataFrame:
+    """The five video columns of Parquet files from any writer, each read by its own footer.
+
+    Names match ignoring case, spaces and underscores, and counts and times stored as text are
+    converted. A missing or ambiguous column in any file raises `ColumnMatchError` at once, where
+    Spark alone would read it as nulls.
+    """
+    layouts = group_by_layout(spark, path, _stored_columns)
+    if not layouts:
+        return spark.createDataFrame([], VIDEOS.schema)
+    return union_all(_read_layout(spark, files, columns) for columns, files in layouts)
 
 
 def read_days(spark: SparkSession, path: str, start: date, end: date) -> DataFrame:
@@ -70,21 +99,38 @@ def read_days(spark: SparkSession, path: str, start: date, end: date) -> DataFra
 
     The filter is on the folder names, so files of other days are never opened.
     """
-    stored = spark.read.schema(_STORED).parquet(path)
-    in_range = F.concat_ws("-", *_FOLDERS).between(start.isoformat(), end.isoformat())
-    parts = [F.col(name).alias(name.lower()) for name in _FOLDERS]
+    stored = spark.read.schema(STORED).parquet(path)
+    in_range = F.concat_ws("-", *DAY_FOLDERS).between(start.isoformat(), end.isoformat())
+    parts = [F.col(name).alias(name.lower()) for name in DAY_FOLDERS]
     return stored.where(in_range).select(*VIDEOS.columns, *parts)
 
 
+def _stored_columns(_name: str, file: BinaryIO) -> list[tuple[str, bool]]:
+    """Each column's name, and whether it is text."""
+    schema = pq.read_metadata(file).schema
+    return [(column.path, column.physical_type == "BYTE_ARRAY") for column in schema]
+
+
+def _read_layout(spark: SparkSession, files: list[str], columns: list[list]) -> DataFrame:
+    fields = []
+    for target in VIDEOS.schema:
+        name, is_text = columns[find_column([name for name, _ in columns], target.name)]
+        fields.append(StructField(name, StringType() if is_text else target.dataType))
+    stored = spark.read.schema(StructType(fields)).parquet(*files, recursiveFileLookup=True)
+    return apply_mapping(stored, VIDEOS.schema)
+
+
 def _write_by_day(videos: DataFrame, path: str, mode: str, **options: str) -> None:
     """Give a quiet day one file, and split a busy day over as many tasks as its size needs."""
+    if CompactionJournal(videos.sparkSession, path).is_pending():
+        raise UnfinishedOutputError(f"a compaction of {path} has stopped; run it again first")
     parts = [
         F.lpad(part("publishdate").cast("string"), digits, "0").alias(name)
-        for name, part, digits in zip(_FOLDERS, (F.year, F.month, F.dayofmonth), (4, 2, 2))
+        for name, part, digits in zip(DAY_FOLDERS, (F.year, F.month, F.dayofmonth), (4, 2, 2))
     ]
-    balanced = videos.select(*VIDEOS.columns, *parts).hint("rebalance", *_FOLDERS)
+    balanced = videos.select(*VIDEOS.columns, *parts).hint("rebalance", *DAY_FOLDERS)
     with default_settings(videos.sparkSession, _KEEP_SMALL_TASKS_APART):
-        balanced.write.save(path, "parquet", mode, list(_FOLDERS), **options)
+        balanced.write.save(path, "parquet", mode, list(DAY_FOLDERS), **options)
 
 
 def _stored_days(spark: SparkSession, path: str, start: date, end: date) -> dict[date, str]:
