@@ -1,5 +1,7 @@
 """What a crawl cost, what has to be sent again, and whether it is fit to be loaded."""
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,56 +9,78 @@ from viewledger.crawl.responses import (
     KINDS,
     REQUEST,
     SEARCH_KINDS,
-    has_ok_response,
     parse_responses,
     with_quota_flag,
 )
 from viewledger.functions.measures import total
 from viewledger.operators.joins import lookup_join
 
+log = logging.getLogger(__name__)
+
 # One lost response of these kinds takes a channel's whole top list with it.
 _MUST_END_OK = ("popular_search", "popular_stats")
+_PROBE_ONE_IN = 16
 
 
 def crawl_fitness(responses: DataFrame) -> DataFrame:
-    """Per kind of request that occurs: its responses, the ok ones, and whether it is `fit`.
+    """For each of the six kinds of request: its responses, the ok ones, and whether it is `fit`.
 
-    A kind needs at least one ok response. The popular kinds also need the last response of every
-    channel to be ok; `lost_lists` counts the channels where it is not.
+    A kind needs at least one ok response, so an absent kind has zeros and is unfit. The popular
+    kinds also need the last response of every channel to be ok; `lost_lists` counts the channels
+    where it is not.
     """
-    kind = F.col("kind")
-    watched_key = F.when(kind.isin(*_MUST_END_OK), F.col("request_key")).alias("watched_key")
-    outcomes = (
-        parse_responses(responses.where(kind.isin(*KINDS)))
-        .groupBy("kind", watched_key)
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if("ok").alias("ok_responses"),
-            F.max_by("ok", "seq").alias("ended_ok"),
-        )
-    )
-    per_kind = outcomes.groupBy("kind").agg(
-        F.sum("responses").alias("responses"),
-        F.sum("ok_responses").alias("ok_responses"),
-        F.count(F.when(~F.col("ended_ok"), F.col("watched_key"))).alias("lost_lists"),
+    kinds = responses.sparkSession.range(0, 1, 1, 1).select(
+        F.explode(F.lit(list(KINDS))).alias("kind")
     )
+    outcomes = _outcomes(responses.where(F.col("kind").isin(*KINDS)))
+    per_kind = _per_kind(outcomes.unionByName(kinds, allowMissingColumns=True)).drop("unreadable")
     return per_kind.withColumn("fit", (F.col("ok_responses") > 0) & (F.col("lost_lists") == 0))
 
 
 def crawl_problems(responses: DataFrame) -> list[str]:
     """The reasons why a crawl must not replace the warehouse; empty if all six kinds are fit.
 
-    This gate runs before every refresh, so it parses only the popular kinds in full.
+    This gate runs before every refresh. One ok response clears most kinds, so a single scan parses
+    only a share of those. Any kinds that it leaves in doubt are then parsed in full, together.
+    Landed lines that are no response at all are counted in a warning.
     """
-    missing = [kind for kind in KINDS if not has_ok_response(responses, kind)]
-    popular = crawl_fitness(responses.where(F.col("kind").isin(*_MUST_END_OK)))
-    return [f"{kind} has no ok response" for kind in missing] + [
-        f"{row.kind} ended in a failure for {row.lost_lists} channel(s)"
-        for row in sorted(popular.collect())
-        if row.lost_lists
+    kind, seq = F.col("kind"), F.col("seq")
+    probed = kind.isin(*_MUST_END_OK) | seq.isNull() | (F.hash(seq) % _PROBE_ONE_IN == 0)
+    counts = _per_kind(_outcomes(responses.where(probed))).collect()
+    if unreadable := sum(row.unreadable for row in counts):
+        log.warning("%d landed line(s) could not be read as responses", unreadable)
+    lost_lists = sorted((row.kind, row.lost_lists) for row in counts if row.lost_lists)
+
+    in_doubt = set(KINDS) - {row.kind for row in counts if row.ok_responses}
+    if in_doubt:
+        cleared = parse_responses(responses.where(kind.isin(in_doubt))).where("ok").select("kind")
+        in_doubt -= {row.kind for row in cleared.distinct().collect()}
+    return [f"{name} has no ok response" for name in KINDS if name in in_doubt] + [
+        f"{name} ended in a failure for {channels} channel(s)" for name, channels in lost_lists
     ]
 
 
+def _outcomes(responses: DataFrame) -> DataFrame:
+    watched_key = F.when(F.col("kind").isin(*_MUST_END_OK), F.col("request_key"))
+    return (
+        parse_responses(responses)
+        .groupBy("kind", watched_key.alias("watched_key"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if("ok").alias("ok_responses"),
+            F.count_if(F.isnull("seq")).alias("unreadable"),
+            F.max_by("ok", "seq").alias("ended_ok"),
+        )
+    )
+
+
+def _per_kind(outcomes: DataFrame) -> DataFrame:
+    return outcomes.groupBy("kind").agg(
+        *[total(name).alias(name) for name in ("responses", "ok_responses", "unreadable")],
+        F.count(F.when(~F.col("ended_ok"), F.col("watched_key"))).alias("lost_lists"),
+    )
+
+
 def retry_worklist(responses: DataFrame) -> DataFrame:
     """The requests whose latest attempt failed, with how often they were tried and failed."""
     requests = parse_responses(responses).groupBy(*REQUEST).agg(

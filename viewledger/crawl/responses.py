@@ -34,12 +34,15 @@ _STRICT_JSON = (
     "map('columnNameOfCorruptRecord', 'unparsed',"
     " 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 )
-# Spark stops reading at the end of the first JSON value. With a member behind the body, trailing
-# garbage shows up as a parse error too.
-_FRAMED_BODY = """concat('{"bodies":[', body, '],"complete":true}')"""
+# Spark stops reading at the end of the first JSON value, so a body is parsed inside a list, where
+# trailing garbage is an error too. Its own hash on both sides shows that it did not leave that
+# list.
+_SEAL = """concat('{"seal":', seal, '}')"""
+_FRAMED_BODY = f"""concat('{{"bodies":[', {_SEAL}, ',', body, ',', {_SEAL}, ']}}')"""
 _INTACT_BODY = """
-    CASE WHEN frame.unparsed IS NULL AND frame.complete AND size(frame.bodies) = 1
-         THEN get(frame.bodies, 0) END
+    CASE WHEN frame.unparsed IS NULL AND size(frame.bodies) = 3
+          AND get(frame.bodies, 0).seal = seal AND get(frame.bodies, 2).seal = seal
+         THEN get(frame.bodies, 1) END
 """
 _ERROR = "from_json(parsed.error, 'message string, errors array<struct<reason string>>')"
 _REASON = f"get({_ERROR}.errors, 0).reason"
@@ -59,19 +62,19 @@ def parse_responses(responses: DataFrame, item_members: str = "kind string") ->
     `quota_exceeded`, `api_error`, `http_error`, `malformed` and `ok`: an error body outranks the
     status, since the API sends some errors with status 200.
     """
-    return _parse(spread_if_small(responses), item_members)
-
-
-def _parse(responses: DataFrame, item_members: str) -> DataFrame:
-    body_type = f"struct<items array<struct<{item_members}>>, nextPageToken string, error string>"
-    frame_type = f"bodies array<{body_type}>, complete boolean, unparsed string"
+    members = (
+        f"items array<struct<{item_members}>>, nextPageToken string, error string, seal string"
+    )
+    frame_type = f"bodies array<struct<{members}>>, unparsed string"
     # Filters are not pushed through a generator, so each body is parsed once, not once per use.
     frame = f"explode(array(from_json({_FRAMED_BODY}, '{frame_type}', {_STRICT_JSON})))"
     return (
-        responses.selectExpr("*", f"{frame} AS frame")
+        spread_if_small(responses)
+        .selectExpr("*", "string(xxhash64(body)) AS seal")
+        .selectExpr("*", f"{frame} AS frame")
         .selectExpr("*", f"{_INTACT_BODY} AS parsed")
         .selectExpr(
-            "* EXCEPT (frame, parsed)",
+            "* EXCEPT (seal, frame, parsed)",
             "http_status <=> 200 AND parsed IS NOT NULL AND parsed.error IS NULL AS ok",
             f"{_LABEL} AS label",
             f"{_REASON} AS reason",
@@ -92,12 +95,6 @@ def ok_responses(responses: DataFrame, kind: str) -> DataFrame:
     return responses_of_kind(responses, kind).where("ok")
 
 
-def has_ok_response(responses: DataFrame, kind: str) -> bool:
-    """Whether any response of a kind is ok. The scan ends at the first that is."""
-    of_kind = responses.where(F.col("kind") == kind)
-    return not _parse(of_kind, ITEM_MEMBERS[kind]).where("ok").isEmpty()
-
-
 def first_item() -> Column:
     """A parsed response's first item, null if it has none."""
     return F.get("items", 0)
