@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from viewledger.analytics import reports
 from viewledger.operators.selection import union_all
-from viewledger.sources.warehouse import Warehouse, read_warehouse
+from viewledger.sources.warehouse import Warehouse, read_one_load
 
 
 def all_reports(
@@ -40,9 +40,10 @@ def publish_reports(
     """Write every report, from one state of the database, to its own Parquet folder.
 
     Returns one row per report, counted from the written files. Part files in name order hold
-    the rows in report order.
+    the rows in report order. Tables from different loads raise `MixedLoadError`, and nothing is
+    written.
     """
-    return write_reports(all_reports(read_warehouse(spark, database), start, end, as_of), output)
+    return write_reports(all_reports(read_one_load(spark, database), start, end, as_of), output)
 
 
 def write_reports(results: dict[str, DataFrame], output: str) -> DataFrame:

@@ -9,7 +9,7 @@ the table that it replaces. A table must have one writer at a time.
 import json
 from collections.abc import Mapping
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,12 @@ from viewledger.sources.folders import Folder
 
 _SIDES = ("blue", "green")
 _MADE_HERE = "viewledger.two_folders"
+_LOAD_MARKER = "_LOAD_"
+_LOAD_PROPERTY = "viewledger.load_id"
+
+
+class MixedLoadError(RuntimeError):
+    """The three tables come from different loads: one is running, or has stopped halfway."""
 
 
 class Warehouse(NamedTuple):
@@ -81,28 +87,32 @@ def create_tables(spark: SparkSession, database: str) -> None:
         create_table(spark, f"{database}.{table.name}", table.schema, table.widths)
 
 
-def replace_rows(rows: DataFrame, table: str) -> DataFrame:
+def replace_rows(rows: DataFrame, table: str, load_id: str | None = None) -> DataFrame:
     """Replace all rows of an existing table, keeping its definition, and return them as stored.
 
     Columns are matched by name. A table that was created elsewhere, perhaps in a transactional
-    format, gets an ordinary `INSERT OVERWRITE`.
+    format, gets an ordinary `INSERT OVERWRITE`. A job that replaces all three tables gives them one
+    `load_id`; without it, the table keeps the id that it has.
     """
     spark = rows.sparkSession
     rows = rows.select(*[F.col(name).cast(kind) for name, kind in spark.table(table).dtypes])
-    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [table]).collect())
-    if _MADE_HERE in properties:
-        (described,) = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", [table]).first()
-        live = json.loads(described)["location"].rpartition("/")[2]
-        idle = next(folder.path for side, folder in _folders(spark, table).items() if side != live)
-        rows.write.parquet(idle, mode="overwrite")
-        spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, idle])
+    state = _state(spark, table)
+    if state.made_here:
+        idle = next(folder for side, folder in _folders(spark, table).items() if side != state.side)
+        rows.write.parquet(idle.path, mode="overwrite")
+        if load_id or state.load_id:
+            idle.mark(_LOAD_MARKER + (load_id or state.load_id))
+        _point_at(spark, table, idle)
     else:
         rows.write.insertInto(table, overwrite=True)
+        if load_id:
+            setting = f"'{_LOAD_PROPERTY}' = '{quote(load_id)}'"
+            spark.sql(f"ALTER TABLE IDENTIFIER(?) SET TBLPROPERTIES ({setting})", [table])
     return spark.table(table)
 
 
 def read_warehouse(spark: SparkSession, database: str) -> Warehouse:
-    """The three tables as they are now; the next load does not change what these frames read.
+    """The three tables as they are now. These frames outlast the next load, but not a second one.
 
     A database that the catalog has forgotten is registered again from its default location.
     """
@@ -111,10 +121,57 @@ def read_warehouse(spark: SparkSession, database: str) -> Warehouse:
         create_tables(spark, database)
     names = [f"{database}.{table.name}" for table in WAREHOUSE_TABLES]
     for name in names:
-        spark.catalog.refreshTable(name)
+        _catch_up(spark, name)
     return Warehouse(*[spark.table(name) for name in names])
 
 
+def read_one_load(spark: SparkSession, database: str) -> Warehouse:
+    """As `read_warehouse`, but raise `MixedLoadError` unless the tables are from the same load."""
+
+    def load_ids() -> set[str | None]:
+        return {_state(spark, f"{database}.{table.name}").load_id for table in WAREHOUSE_TABLES}
+
+    read_warehouse(spark, database)
+    before, warehouse, after = load_ids(), read_warehouse(spark, database), load_ids()
+    if len(before | after) > 1:
+        raise MixedLoadError(f"the tables of {database} are from different loads; finish the load")
+    return warehouse
+
+
+class _State(NamedTuple):
+    made_here: bool
+    side: str
+    load_id: str | None
+
+
+def _state(spark: SparkSession, table: str) -> _State:
+    (text,) = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", [table]).first()
+    described = json.loads(text)
+    properties, location = described.get("table_properties", {}), described.get("location", "")
+    if _MADE_HERE not in properties:
+        return _State(False, "", properties.get(_LOAD_PROPERTY))
+    side = location.rpartition("/")[2]
+    # The id lies with the rows, so that it outlives a catalog that is kept in memory.
+    names = _folders(spark, table)[side].names() if side in _SIDES else []
+    ids = [name.removeprefix(_LOAD_MARKER) for name in names if name.startswith(_LOAD_MARKER)]
+    return _State(True, side, ids[0] if ids else None)
+
+
+def _catch_up(spark: SparkSession, table: str) -> None:
+    """Follow the loads of other applications, of which a catalog in memory hears nothing."""
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        folders = _folders(spark, table)
+        times = {side: folder.committed_at() for side, folder in folders.items()}
+        newest = max(times, key=times.get)
+        if times[newest] > times.get(_state(spark, table).side, times[newest]):
+            _point_at(spark, table, folders[newest])
+    spark.catalog.refreshTable(table)
+
+
+def _point_at(spark: SparkSession, table: str, folder: Folder) -> None:
+    spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, folder.path])
+
+
 def _folders(spark: SparkSession, table: str) -> dict[str, Folder]:
     """A table's two folders, under its database's location."""
     database, _, name = table.rpartition(".")
