@@ -3,9 +3,11 @@
 The responses, including the broken bodies, are made up for the tests.
 """
 
+import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     api_error,
@@ -44,6 +46,12 @@ def test_every_body_gets_a_label_and_none_fails_the_job(spark):
     ]
     broken = [None, "", " ", "{bad", '{"items": [', "{} x", "{}{}", "{},{}", "{}}", "[{}]", "null"]
     broken += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{}, "a": 1', "[" * 5000, '{"a":' * 5000]
+    broken += [
+        '{"items":[]}],"x":[1',
+        '{}],"complete":true} junk',
+        '{}],"bodies":[{},{}',
+        "{},{}]}",
+    ]
     cases += [(200, body, "malformed") for body in broken]
     rows = [
         response(seq, "video_stats", "v", body, status=status)
@@ -136,7 +144,7 @@ class TestVideos:
 
     def test_a_video_is_its_first_hit_with_a_usable_lookup(self, listed, landed):
         assert_same_rows(
-            videos.extract_videos(listed, landed, *WINDOW, max_videos=None),
+            videos.extract_videos(listed, landed, *WINDOW),
             [
                 ("c1", "twice", "a&b &amp;", NEW_YEAR, 2),
                 ("c1", "hidden", "title", NEW_YEAR, 0),
@@ -158,6 +166,37 @@ class TestVideos:
         ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_limit_never_ranks_a_whole_channel_in_one_task(spark, monkeypatch, caplog):
+    uploads = spark.range(0, 60_010, 1, 6).select(
+        F.when(F.col("id") < 60_000, "hot").otherwise("quiet").alias("channelid"),
+        F.format_string("%05d", "id").alias("videoid"),
+        F.when(F.col("id") % 20 == 0, "2024-02-01").otherwise("2024-01-01").alias("publishdate"),
+    )
+    numbered, number = [], videos.with_row_numbers
+    monkeypatch.setattr(
+        videos, "with_row_numbers", lambda *call: numbered.append(number(*call)) or numbered[0]
+    )
+
+    kept = videos.newest_videos(uploads, 5000)
+    newest_first = sorted(range(60_000), key=lambda key: key % 20 != 0)
+    assert sorted(int(row.videoid) for row in kept.collect()) == sorted(
+        [*newest_first[:5000], *range(60_000, 60_010)]
+    )
+    assert "Window" not in physical_plan(kept)
+    assert re.search(r"windowspecdefinition\(channelid#\d+, _slice#", physical_plan(numbered[0]))
+    assert "leaves out 55000 video(s) of 1 channel(s)" in caplog.text
+
+
+def test_without_a_limit_the_extraction_is_one_plan_without_windows(spark, small_export):
+    export = Export(spark, small_export)
+    plan = physical_plan(
+        videos.extract_videos(export.read("staged_channels"), export.read("api_responses"), *WINDOW)
+    )
+    assert not re.search("Window|CartesianProduct|NestedLoopJoin|Python", plan)
+    assert "EqualTo(kind,video_search)" in plan and "EqualTo(kind,video_stats)" in plan
+
+
 @pytest.mark.parametrize(("decode", "title"), [(False, "a&amp;b"), (True, "a&b")])
 def test_popular_statistics_take_the_title_of_their_first_hit(spark, listed, decode, title):
     page = {"items": [hit(None), hit("v1", "a&amp;b"), hit("v1", "again"), hit("no statistics")]}
@@ -206,10 +245,11 @@ def test_a_token_that_leads_back_does_not_loop(spark):
     )
 
 
-def test_an_unfit_crawl_is_explained(spark):
+def test_an_unfit_crawl_is_explained(spark, caplog):
     fit = [response(seq, kind, "c1", {}) for seq, kind in enumerate(responses.KINDS, start=1)]
     repaired = response(0, "popular_search", "c1", None, status=None)
-    assert health.crawl_problems(frame(spark, [*fit, repaired], RESPONSES)) == []
+    assert health.crawl_problems(frame(spark, [*fit, repaired, (None,)], RESPONSES)) == []
+    assert "1 landed line(s) could not be read" in caplog.text
 
     unfit = [*fit[1:], response(9, "popular_stats", "c1", None, status=None)]
     assert health.crawl_problems(frame(spark, unfit, RESPONSES)) == [

@@ -4,6 +4,7 @@ A *hit* is one item of a search page. The crawler follows each hit with a *looku
 which names the page in `parent_seq` and the video in `request_key`.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,12 @@ from viewledger.functions.parsing import to_counter, to_utc
 from viewledger.functions.text import decode_entities
 from viewledger.functions.times import within_days
 from viewledger.operators.joins import lookup_join
-from viewledger.operators.selection import best_row, top_per_group, union_all
+from viewledger.operators.ordered import with_row_numbers
+from viewledger.operators.selection import best_row, union_all
 from viewledger.schemas import VIDEOS
 from viewledger.session import materialize
 
-MAX_VIDEOS_PER_CHANNEL = 5000
+log = logging.getLogger(__name__)
 
 
 def video_ids(*tables: DataFrame) -> DataFrame:
@@ -35,14 +37,15 @@ def extract_videos(
     responses: DataFrame,
     start: date,
     end: date,
-    max_videos: int | None = MAX_VIDEOS_PER_CHANNEL,
+    max_videos: int | None = None,
     collected: DataFrame | None = None,
 ) -> DataFrame:
     """One row per video of the listed channels that was published `start` through `end`.
 
     A video is described by its first hit with a usable lookup, so a failed lookup costs only
-    that hit. Each channel keeps its `max_videos` newest videos, or all if that is None. Videos
-    in `collected` are skipped and do not count toward the limit.
+    that hit. Each channel keeps its `max_videos` newest videos, or all if that is None; a
+    warning tells how many a limit removed. Videos in `collected` are skipped and do not count
+    toward it.
     """
     videos = _first_usable_hits(_looked_up_hits(channels, responses))
     if collected is not None:
@@ -56,7 +59,7 @@ def hit_outcomes(
     responses: DataFrame,
     start: date,
     end: date,
-    max_videos: int | None = MAX_VIDEOS_PER_CHANNEL,
+    max_videos: int | None = None,
 ) -> DataFrame:
     """Tell for every hit whether `extract_videos` keeps it, or at which step it is dropped."""
     hits = materialize(_looked_up_hits(channels, responses).drop("title", "viewcount"))
@@ -139,6 +142,31 @@ def _newest_in_window(
     videos: DataFrame, start: date, end: date, max_videos: int | None
 ) -> DataFrame:
     dated = videos.where(within_days("publishdate", start, end))
-    if max_videos is None:
-        return dated
-    return top_per_group(dated, ["channelid"], [F.desc("publishdate")], "videoid", max_videos)
+    return dated if max_videos is None else newest_videos(dated, max_videos)
+
+
+def newest_videos(videos: DataFrame, limit: int) -> DataFrame:
+    """Each channel's `limit` newest among unique, dated videos; ties go to the smaller id.
+
+    Channels within the limit pass straight through. The others are numbered in slices, on three
+    narrow columns, to find the first video that each loses. So no task sorts a whole channel.
+    """
+    videos = materialize(videos)
+    sizes = videos.groupBy("channelid").agg((F.count("*") - limit).alias("excess"))
+    crowded = materialize(sizes.where("excess > 0"))
+    channels, removed = crowded.agg(F.count("*"), F.sum("excess")).first()
+    if not channels:
+        return videos
+    log.warning("the limit of %d leaves out %d video(s) of %d channel(s)", limit, removed, channels)
+
+    keys = videos.select("channelid", "publishdate", "videoid").join(crowded, "channelid", "semi")
+    placed = with_row_numbers(keys, ["channelid"], [F.desc("publishdate"), "videoid"], "rank")
+    first_lost = placed.where(F.col("rank") == limit + 1).select(
+        "channelid", F.col("publishdate").alias("lost_date"), F.col("videoid").alias("lost_id")
+    )
+    published, lost_date = F.col("publishdate"), F.col("lost_date")
+    wins_tie = (published == lost_date) & (F.col("videoid") < F.col("lost_id"))
+    judged = videos.join(materialize(first_lost), "channelid", "left")
+    return judged.where(
+        lost_date.isNull() | (published > lost_date) | wins_tie
+    ).select(videos.columns)

@@ -5,6 +5,7 @@ running a chain again, after a stop at any point, ends in the same files and tab
 """
 
 import logging
+import uuid
 from datetime import date
 from functools import partial
 from urllib.parse import quote
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.crawl.health import crawl_problems
-from viewledger.crawl.videos import MAX_VIDEOS_PER_CHANNEL
 from viewledger.functions.measures import total
 from viewledger.operators.selection import union_all
 from viewledger.plans import extract, load
@@ -43,7 +43,7 @@ def run_extractions(
     staging_root: str,
     start: date,
     end: date,
-    max_videos: int | None = MAX_VIDEOS_PER_CHANNEL,
+    max_videos: int | None = None,
     run_id: str | None = None,
 ) -> None:
     """Stage channel ids, channels, videos and popular videos, each from the list before it.
@@ -110,12 +110,12 @@ def run_loads(spark: SparkSession, staging_root: str, database: str) -> DataFram
 
 
 def _load_in_order(spark: SparkSession, staging: Staging, database: str) -> list[DataFrame]:
-    """Run the three loads, and return what was staged for each."""
+    """Run the three loads under one load id, and return what was staged for each."""
     create_tables(spark, database)
-    staged = []
+    staged, load_id = [], uuid.uuid4().hex
     for layout in WAREHOUSE_TABLES:
         staged.append(read_staged(spark, layout, staging.source_of(layout)))
-        load.load_rows(staged[-1], layout, f"{database}.{layout.name}")
+        load.load_rows(staged[-1], layout, f"{database}.{layout.name}", load_id)
         log.info("loaded %s.%s", database, layout.name)
     return staged
 
@@ -128,7 +128,7 @@ def refresh_warehouse(
     database: str,
     start: date,
     end: date,
-    max_videos: int | None = MAX_VIDEOS_PER_CHANNEL,
+    max_videos: int | None = None,
     run_id: str | None = None,
 ) -> Warehouse:
     """Check the crawl, stage all four outputs, and only then replace the three tables.

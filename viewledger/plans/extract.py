@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.crawl.channels import extract_channels, resolve_handles
 from viewledger.crawl.popular import extract_popular
-from viewledger.crawl.videos import MAX_VIDEOS_PER_CHANNEL, extract_videos
+from viewledger.crawl.videos import extract_videos
 from viewledger.schemas import CHANNEL_HEADER, CHANNEL_ID_HEADER, POPULAR_HEADER, RESPONSES
 from viewledger.sources.csv_files import read_csv, write_csv
 from viewledger.sources.landing import Landing
@@ -33,7 +33,7 @@ def stage_videos(
     output: str,
     start: date,
     end: date,
-    max_videos: int | None = MAX_VIDEOS_PER_CHANNEL,
+    max_videos: int | None = None,
 ) -> None:
     """Overwrite the video dataset with the listed channels' videos of `start` through `end`."""
     listed = read_csv(spark, channel_list, ["channelid"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.analytics.snapshots import extend_history, merge_videos
-from viewledger.crawl.videos import MAX_VIDEOS_PER_CHANNEL, extract_videos, video_ids
+from viewledger.crawl.videos import extract_videos, video_ids
 from viewledger.operators.mapping import split_unfit
 from viewledger.plans.load import set_aside
 from viewledger.plans.staging import read_staged
@@ -52,7 +52,7 @@ def append_new_videos(
     run_folder: str,
     start: date,
     end: date,
-    max_videos: int | None = MAX_VIDEOS_PER_CHANNEL,
+    max_videos: int | None = None,
 ) -> DataFrame:
     """Extract the videos that a dataset lacks, append them, and return them.
 

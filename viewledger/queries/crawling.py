@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.crawl import health, paging, popular, responses, videos
 from viewledger.queries import sql_terms as sql
-from viewledger.queries.workspace import YEAR_END, YEAR_START, Workspace
+from viewledger.queries.workspace import MAX_VIDEOS, YEAR_END, YEAR_START, Workspace
 from viewledger.schemas import RESPONSES
 from viewledger.sources.exports import Export
 from viewledger.sources.landing import Landing
@@ -37,11 +37,12 @@ def crawl_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CRAWL_FITNESS_SQL = f"""
 WITH {sql.RESPONSES}
-SELECT kind, count(*) AS responses, count(*) FILTER (ok) AS ok_responses,
+SELECT kind, count(seq) AS responses, count(*) FILTER (ok) AS ok_responses,
     count(*) FILTER (kind LIKE 'popular%' AND is_last AND NOT ok) AS lost_lists,
     ok_responses > 0 AND lost_lists = 0 AS fit
 FROM (SELECT *, seq = max(seq) OVER (PARTITION BY kind, request_key) AS is_last FROM responses)
-WHERE regexp_full_match(kind, '(channel|video|popular)_(search|stats)')
+RIGHT JOIN unnest(['channel_search', 'channel_stats', 'video_search', 'video_stats',
+                   'popular_search', 'popular_stats']) kinds(kind) USING (kind)
 GROUP BY kind
 """
 
@@ -123,7 +124,7 @@ def video_hit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     export = Export(spark, data_dir)
     channels, landed = export.read("staged_channels"), export.read("api_responses")
-    return videos.hit_outcomes(channels, landed, YEAR_START, YEAR_END)
+    return videos.hit_outcomes(channels, landed, YEAR_START, YEAR_END, MAX_VIDEOS)
 
 
 VIDEO_HIT_OUTCOMES_SQL = f"""

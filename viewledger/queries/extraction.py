@@ -7,7 +7,7 @@ from viewledger.functions.parsing import to_bigint
 from viewledger.plans import daily, extract
 from viewledger.plans.staging import read_staged
 from viewledger.queries import sql_terms as sql
-from viewledger.queries.workspace import YEAR_END, YEAR_START, Workspace
+from viewledger.queries.workspace import MAX_VIDEOS, YEAR_END, YEAR_START, Workspace
 from viewledger.schemas import CHANNEL_ID_HEADER, CHANNELS, POPULAR_HEADER
 from viewledger.sources.csv_files import read_csv
 from viewledger.sources.video_dataset import read_days
@@ -54,7 +54,8 @@ def extract_video_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir)
     responses, output = work.export.landing("api_responses"), work.staging.videos
-    extract.stage_videos(spark, work.channel_csv(), responses, output, YEAR_START, YEAR_END)
+    listed = work.channel_csv()
+    extract.stage_videos(spark, listed, responses, output, YEAR_START, YEAR_END, MAX_VIDEOS)
     return read_days(spark, output, YEAR_START, YEAR_END)
 
 
@@ -91,8 +92,9 @@ def daily_extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir)
     handles, responses = work.export.read("channel_handles"), work.export.landing("api_responses")
-    daily.run_extractions(spark, handles, responses, work.staging.root, YEAR_START, YEAR_END)
-    return daily.summarize_staging(spark, work.staging.root)
+    root = work.staging.root
+    daily.run_extractions(spark, handles, responses, root, YEAR_START, YEAR_END, MAX_VIDEOS)
+    return daily.summarize_staging(spark, root)
 
 
 EXTRACTION_CHAIN = f"""

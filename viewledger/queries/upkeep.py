@@ -8,7 +8,7 @@ from viewledger.analytics import snapshots
 from viewledger.crawl.channels import existing_channels
 from viewledger.plans import upkeep
 from viewledger.queries import sql_terms as sql
-from viewledger.queries.workspace import YEAR_END, YEAR_START, Workspace
+from viewledger.queries.workspace import MAX_VIDEOS, YEAR_END, YEAR_START, Workspace
 from viewledger.schemas import VIDEOS
 from viewledger.sources.exports import Export
 from viewledger.sources.video_dataset import read_days, write_videos
@@ -97,8 +97,9 @@ def resume_video_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     responses, dataset = work.export.landing("api_responses"), work.path("videos")
     write_videos(work.export.read("video_details"), dataset)
+    listed, run_folder = work.channel_csv(), work.path("run")
     return upkeep.append_new_videos(
-        spark, work.channel_csv(), responses, dataset, work.path("run"), YEAR_START, YEAR_END
+        spark, listed, responses, dataset, run_folder, YEAR_START, YEAR_END, MAX_VIDEOS
     )
 
 

@@ -1,4 +1,4 @@
-"""The standard dates of the ready-made queries, and a private place for those that write."""
+"""The standard settings of the ready-made queries, and a private place for those that write."""
 
 import uuid
 from datetime import date
@@ -6,7 +6,13 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from viewledger.plans.staging import Staging
-from viewledger.schemas import CHANNEL_HEADER, CHANNEL_ID_HEADER, POPULAR_HEADER, Table
+from viewledger.schemas import (
+    CHANNEL_HEADER,
+    CHANNEL_ID_HEADER,
+    POPULAR_HEADER,
+    STAGED_CHANNELS,
+    Table,
+)
 from viewledger.session import is_local, scratch_folder
 from viewledger.sources.csv_files import write_csv
 from viewledger.sources.exports import Export
@@ -16,6 +22,14 @@ from viewledger.sources.warehouse import create_database, create_table
 YEAR_START = date(2023, 8, 11)
 YEAR_END = date(2024, 8, 10)
 AS_OF = YEAR_END
+# The newest videos of the year that the standard extraction takes from each channel.
+MAX_VIDEOS = 5000
+
+_WRITERS_SPELLINGS = {
+    "staged_videos": ("ChannelID", "PublishDate", "Title", "VideoID", "ViewCount"),
+    "video_details": ("ChannelID", "VideoID", "Title", "Publish_Date", "View_Count"),
+    "staged_popular_videos": ("channelid", "videoid", "title", "viewcount", "publishdate"),
+}
 
 
 class Workspace:
@@ -43,6 +57,17 @@ class Workspace:
         """The exported popular video file as staged CSV."""
         return self._as_csv("staged_popular_videos", self.staging.popular, POPULAR_HEADER)
 
+    def numbered_channel_csv(self) -> str:
+        """The exported channel file as CSV, with line numbers and its own column names."""
+        header = {name: name for name in STAGED_CHANNELS.fieldNames()}
+        return self._as_csv("staged_channels", self.path("numbered_channels"), header)
+
+    def mixed_video_files(self) -> str:
+        """One folder with the three exported video datasets, each as its own writer spells it."""
+        for dataset, names in _WRITERS_SPELLINGS.items():
+            self.export.read(dataset).toDF(*names).write.parquet(self.staging.videos, mode="append")
+        return self.staging.videos
+
     def full_staging(self) -> str:
         """A staging root that holds the input of all three loads."""
         self.channel_csv()
