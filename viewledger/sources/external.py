@@ -5,8 +5,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ SETTINGS_PREFIX = "spark.viewledger.jdbc."
 _SQL_TYPES = {"bigint": "BIGINT", "timestamp_ntz": "TIMESTAMP"}
 # Widths are in characters, but many databases measure VARCHAR in bytes or UTF-16 units.
 _MOST_BYTES_PER_CHARACTER = 4
+# The databases that can roll a TRUNCATE back. Others are emptied by DELETE.
+_TRANSACTIONAL_TRUNCATE = ("jdbc:derby:", "jdbc:postgresql:", "jdbc:sqlserver:")
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,8 @@ class ExternalWarehouse:
     ) -> "ExternalWarehouse":
         """The database named by the setting `spark.viewledger.jdbc.url`.
 
-        Other settings with that prefix, such as `user` and `password`, become its properties.
+        Under the same prefix, `connections` sets the number of writers, and other settings, such as
+        `user` and `password`, become its properties.
         """
         properties = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -47,17 +52,19 @@ class ExternalWarehouse:
         url = properties.pop("url", default_url)
         if not url:
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
-        return cls(url, properties)
+        connections = int(properties.pop("connections", cls.connections))
+        return cls(url, properties, connections)
 
     def replace_tables(self, contents: Sequence[tuple[Table, DataFrame]]) -> None:
         """Replace the rows of several tables at once, creating those that are absent.
 
         Spark commits a JDBC write task by task, so a retried task can insert its rows twice.
-        The rows therefore go, numbered, to transfer tables first. One transaction then empties
-        the targets and copies each numbered row once: all tables change, or none does.
+        The rows therefore go to transfer tables first, tagged with their task and its attempt. One
+        transaction then empties the targets and copies one attempt of each task: all tables change,
+        or none does.
         """
-        transfers = []
-        with self._connection(contents[0][1].sparkSession) as connection:
+        spark, transfers = contents[0][1].sparkSession, []
+        with self._connection(spark) as connection:
             try:
                 for table, rows in contents:
                     if not _exists(connection, table.name):
@@ -66,15 +73,25 @@ class ExternalWarehouse:
                     transfers.append((table, transfer))
                     row_no = F.monotonically_increasing_id().alias("row_no")
                     self.upload(materialize(rows.select(row_no, *table.columns)), transfer)
-                _commit(connection, *[sql for pair in transfers for sql in _copy_once(*pair)])
+                copies = [self._copy_once(spark, *pair) for pair in transfers]
+                _commit(connection, *[sql for statements in copies for sql in statements])
             finally:
                 for _, transfer in transfers:
                     if _exists(connection, transfer):
                         _commit(connection, f"DROP TABLE {transfer}")
 
     def upload(self, rows: DataFrame, table: str) -> None:
-        """Append numbered rows from the executors, each at least once, creating the table."""
-        writer = rows.repartition(self.connections, "row_no").write.option("batchsize", 10_000)
+        """Append numbered rows, creating the table. A task commits all its rows or none."""
+
+        def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            task = TaskContext.get()
+            for batch in batches:
+                tagged = batch.append_column("task", pa.repeat(task.partitionId(), len(batch)))
+                yield tagged.append_column("attempt", pa.repeat(task.taskAttemptId(), len(batch)))
+
+        dealt = rows.repartition(self.connections, "row_no").drop("row_no")
+        tagged = dealt.mapInArrow(tag, f"{dealt.schema.toDDL()}, task bigint, attempt bigint")
+        writer = tagged.write.option("batchsize", 10_000)
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
     def control_totals(self, spark: SparkSession, table: Table) -> DataFrame:
@@ -96,6 +113,20 @@ class ExternalWarehouse:
         result = spark.read.format("jdbc").options(**options).load()
         return result.toDF(*[name.lower() for name in result.columns])
 
+    def _copy_once(self, spark: SparkSession, table: Table, transfer: str) -> list[str]:
+        """Spark quotes the transfer table's columns, and may store text in a type of its own."""
+        firsts = f'SELECT MIN("attempt") AS first_attempt FROM {transfer} GROUP BY "task"'
+        attempts = ", ".join(str(int(first)) for (first,) in self.query(spark, firsts).collect())
+        typed = ", ".join(
+            f'CAST("{name}" AS {kind})' for name, kind in _column_types(table).items()
+        )
+        empty = "TRUNCATE TABLE" if self.url.startswith(_TRANSACTIONAL_TRUNCATE) else "DELETE FROM"
+        copy = (
+            f"INSERT INTO {table.name} ({', '.join(table.columns)})"
+            f' SELECT {typed} FROM {transfer} WHERE "attempt" IN ({attempts})'
+        )
+        return [f"{empty} {table.name}", copy] if attempts else [f"{empty} {table.name}"]
+
     @contextmanager
     def _connection(self, spark: SparkSession) -> Iterator[JavaObject]:
         properties = spark._jvm.java.util.Properties()
@@ -121,17 +152,6 @@ def _create_table(table: Table) -> str:
     return f"CREATE TABLE {table.name} ({columns})"
 
 
-def _copy_once(table: Table, transfer: str) -> list[str]:
-    """Spark quotes the transfer table's columns, and may store text in a type that cannot sort."""
-    columns = ", ".join(table.columns)
-    typed = [f'CAST("{name}" AS {kind}) AS {name}' for name, kind in _column_types(table).items()]
-    each_once = f'SELECT DISTINCT "row_no", {", ".join(typed)} FROM {transfer}'
-    return [
-        f"DELETE FROM {table.name}",
-        f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM ({each_once}) uploaded",
-    ]
-
-
 def _exists(connection: JavaObject, table: str) -> bool:
     with suppress(Py4JJavaError):
         _commit(connection, f"SELECT 1 FROM {table} WHERE 1 = 0")
