@@ -1,11 +1,15 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import (
     CRAWL_START,
@@ -14,16 +18,19 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     frame,
+    hit,
     response,
     run_sql,
     tuples,
 )
 from viewledger.queries import sql_terms, streams
-from viewledger.schemas import RESPONSES
+from viewledger.schemas import CHANNELS, RESPONSES, STAGED_POPULAR_VIDEOS, VIDEOS
 from viewledger.sources.exports import Export
 from viewledger.sources.landing import Landing
+from viewledger.sources.video_dataset import append_videos
+from viewledger.sources.warehouse import create_tables, read_warehouse, replace_rows
 from viewledger.streaming import extraction, loading, monitors
-from viewledger.streaming.sinks import KeyedTable
+from viewledger.streaming.sinks import KeyedTable, PeriodLog
 
 
 def run_roughly(make_job, export, dataset, folder):
@@ -74,7 +81,7 @@ def test_a_rough_run_gives_the_batch_answer(spark, odd_export, tmp_path, job, da
 
 def test_a_rough_run_keeps_the_top_list(spark, odd_export, tmp_path):
     def make_job():
-        warehouse = Export(spark, odd_export).warehouse()
+        warehouse = Export(spark, odd_export).warehouse
         return loading.TopVideoStream(spark, str(tmp_path / "job"), warehouse)
 
     result = run_roughly(make_job, odd_export, "staged_popular_videos", tmp_path / "landed")
@@ -83,7 +90,7 @@ def test_a_rough_run_keeps_the_top_list(spark, odd_export, tmp_path):
 
 def test_a_rough_run_announces_each_unknown_video_once(spark, small_export, tmp_path):
     def make_job():
-        warehouse = Export(spark, small_export).warehouse()
+        warehouse = Export(spark, small_export).warehouse
         return extraction.FirstSeenStream(spark, str(tmp_path / "job"), warehouse)
 
     statement = f"""
@@ -160,3 +167,78 @@ def test_a_keyed_table_reads_the_same_across_snapshots_and_replays(spark, tmp_pa
 
     (tmp_path / "changes/batch=4/_SUCCESS").unlink()
     assert_same_rows(table.read(), before)
+
+
+@contextmanager
+def watching(job, folder):
+    """Run a job on an empty folder, and after the block until it has seen what landed there."""
+    folder.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, Landing(str(folder)), "100 milliseconds")
+        while not (job.spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = job.spark.streams.active
+        try:
+            query.processAllAvailable()
+            yield
+            # The first call may return for a look at the folder that began before the files landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        running.result()
+
+
+def test_kind_folders_may_appear_after_the_start(spark, tmp_path):
+    job, landed = monitors.ResponseHealthStream(spark, str(tmp_path / "job")), tmp_path / "landed"
+    rows = [response(1, "video_stats", "v", {}), response(2, "video_search", "c", "")]
+    with watching(job, landed):
+        frame(spark, rows, RESPONSES).write.parquet(str(landed), "append", "kind")
+    assert_same_rows(job.result().select("kind", "ok"), [("video_stats", 1), ("video_search", 0)])
+
+
+def test_day_folders_may_appear_after_the_start(spark, tmp_path):
+    job, landed = loading.VideoLoadStream(spark, str(tmp_path / "job")), tmp_path / "landed"
+    rows = [("c", "v1", "title", CRAWL_START, 1), ("c", "v2", None, None, None)]
+    with watching(job, landed):
+        append_videos(frame(spark, rows * 2, VIDEOS.schema), str(landed))
+    assert_same_rows(job.result(), rows)
+
+
+def test_streams_follow_the_warehouse_through_reloads(spark, tmp_path, database):
+    def load(name):
+        replace_rows(
+            frame(spark, [("c", name, 1, 1)], CHANNELS.schema), f"{database}.channel_details"
+        )
+        replace_rows(frame(spark, [("c", name)], VIDEOS.schema), f"{database}.video_details")
+
+    def land(name, rows, schema):
+        frame(spark, rows, schema).write.parquet(str(tmp_path / name))
+        return Landing(str(tmp_path / name))
+
+    create_tables(spark, database)
+    load("first")
+    top = loading.TopVideoStream(
+        spark, str(tmp_path / "top"), lambda: read_warehouse(spark, database)
+    )
+    first_seen = extraction.FirstSeenStream(spark, str(tmp_path / "seen"), top.warehouse)
+    load("second")
+    load("third")
+
+    page = response(1, "video_search", "c", {"items": [hit("first"), hit("third")]})
+    assert tuples(first_seen.run(land("pages", [page], RESPONSES))) == [("first", "c", 1)]
+    lists = land("lists", [("c", "v", "t", "5", None)], STAGED_POPULAR_VIDEOS)
+    assert tuples(top.run(lists)) == [(1, "v", "third", "t", 5)]
+
+
+def test_a_log_of_fifty_batches_is_read_from_about_as_few_files_as_one_of_five(spark, tmp_path):
+    log = PeriodLog(spark, str(tmp_path), "id bigint", F.floor(F.col("id") / 20))
+    for batch_id in [*range(16), 15, *range(16, 50)]:
+        log.append(spark.range(batch_id, batch_id + (batch_id != 7), 1, 1), batch_id)
+    for before in (0, 5, 16, 50):
+        assert_same_rows(log.read(before), [(key, key // 20) for key in range(before) if key != 7])
+
+    def files_of_period(period, before):
+        return [name for name in log.read(before).inputFiles() if f"period={period}" in name]
+
+    assert (len(files_of_period(0, before=5)), len(files_of_period(2, before=50))) == (2, 3)

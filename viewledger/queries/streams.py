@@ -55,7 +55,7 @@ def stream_first_seen_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     The page named is the earliest of the batch that first brought the video.
     """
     work = Workspace(spark, data_dir)
-    job = FirstSeenStream(spark, work.root, work.export.warehouse())
+    job = FirstSeenStream(spark, work.root, work.export.warehouse)
     return job.run(work.export.landing("api_responses"))
 
 
@@ -160,7 +160,7 @@ def stream_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     Videos of channels that the warehouse does not know are ignored.
     """
     work = Workspace(spark, data_dir)
-    job = TopVideoStream(spark, work.root, work.export.warehouse())
+    job = TopVideoStream(spark, work.root, work.export.warehouse)
     return job.run(work.export.landing("staged_popular_videos"))
 
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewledger.sources.csv_files import READ_OPTIONS
@@ -16,9 +17,13 @@ class Landing:
     """A folder or glob of Parquet, JSON Lines or CSV files.
 
     Subfolders named like `kind=video_search` act as partitions, so responses landed that way are
-    read only by the jobs that need their kind. A broken JSON line reads as a row of nulls instead
-    of failing the job. A stream takes at most `files_per_batch` files at a time, which bounds the
-    work that a failure can cost.
+    read only by the batch jobs that need their kind. A broken JSON line reads as a row of nulls
+    instead of failing the job; the daily refresh reports how many there are. A stream takes at most
+    `files_per_batch` files at a time, which bounds the work that a failure can cost.
+
+    Landed CSV cannot be looked at first, as staged CSV is. Its header must name the declared
+    columns in order, each file must keep to one line ending, and in CRLF files a quoted CRLF reads
+    as LF.
     """
 
     path: str
@@ -34,8 +39,16 @@ class Landing:
         return spark.read.load(self.path, self.format, schema, **_OPTIONS[self.format])
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The files as they land, oldest first. None is skipped for carrying an old file time."""
+        """The files as they land, oldest first. None is skipped for carrying an old file time.
+
+        Spark fixes a stream's partition columns when it starts, perhaps on an empty folder. So
+        subfolders are plain folders here, and a row without a `kind` takes it from its file's path.
+        """
         reader = spark.readStream.options(
-            maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
         )
-        return reader.load(self.path, self.format, schema, **_OPTIONS[self.format])
+        rows = reader.load(self.path, self.format, schema, **_OPTIONS[self.format])
+        if "kind" not in rows.columns:
+            return rows
+        folders = F.regexp_extract_all("_metadata.file_path", F.lit("/kind=([^/]+)(?=/)"))
+        return rows.withColumn("kind", F.coalesce("kind", F.try_element_at(folders, F.lit(-1))))

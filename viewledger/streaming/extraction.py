@@ -1,5 +1,7 @@
 """Keep channels and videos current from API responses as they land."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,13 +94,16 @@ class VideoStream(StreamJob):
 
 
 class FirstSeenStream(StreamJob):
-    """One announcement for each video that a search shows and neither video table holds."""
+    """One announcement for each video that a search shows and neither video table holds.
+
+    `warehouse` is called in every batch, so that the job follows the loads that run beside it.
+    """
 
     source_schema = RESPONSES
 
-    def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse) -> None:
+    def __init__(self, spark: SparkSession, root: str, warehouse: Callable[[], Warehouse]) -> None:
         super().__init__(spark, root)
-        self.known = video_ids(warehouse.videos, warehouse.popular)
+        self.warehouse = warehouse
         columns = "videoid string, channelid string, page_seq bigint"
         self.first_sightings = BatchFolders(spark, f"{root}/first_sightings", columns)
         self.announcements = BatchFolders(spark, f"{root}/announcements", columns)
@@ -116,7 +121,8 @@ class FirstSeenStream(StreamJob):
         # filtered as they are scanned instead of being shuffled.
         self.first_sightings.write(batch, batch_id)
         seen = self.first_sightings.read_batches([batch_id])
-        held = self.known.join(seen, "videoid", "left_semi")
+        _, videos, popular = self.warehouse()
+        held = video_ids(videos, popular).join(seen, "videoid", "left_semi")
         self.announcements.write(seen.join(held, "videoid", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:

@@ -1,19 +1,21 @@
 """Keep the video table, monthly totals and the top list current as staged files land."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.nulls import blank_to_null, present
 from viewledger.functions.ordering import highest, smallest
 from viewledger.functions.parsing import to_bigint
-from viewledger.functions.times import month_of
+from viewledger.functions.times import month_number, month_of
 from viewledger.operators.joins import lookup_join
 from viewledger.operators.mapping import split_unfit
 from viewledger.operators.selection import best_row, top_overall
 from viewledger.schemas import STAGED_POPULAR_VIDEOS, VIDEOS
 from viewledger.sources.warehouse import Warehouse
 from viewledger.streaming.job import StreamJob, cached, first_arrivals
-from viewledger.streaming.sinks import BatchFolders, KeyedTable
+from viewledger.streaming.sinks import BatchFolders, KeyedTable, PeriodLog
 
 
 class VideoLoadStream(StreamJob):
@@ -57,7 +59,7 @@ class MonthlyUploadStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         readings = "channelid string, month date, videoid string, viewcount bigint"
-        self.readings = BatchFolders(spark, f"{root}/readings", readings)
+        self.readings = PeriodLog(spark, f"{root}/readings", readings, month_number("month"))
         totals = "channelid string, month date, uploads bigint, views bigint"
         self.totals = KeyedTable(spark, f"{root}/totals", totals, self._MONTH)
 
@@ -67,9 +69,7 @@ class MonthlyUploadStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         highest_counts = batch.groupBy(*self._VIDEO).agg(F.max("viewcount").alias("viewcount"))
-        # In month order, later batches can skip the parts of the log that hold other months.
-        self.readings.write(highest_counts.sortWithinPartitions("month"), batch_id)
-        arrived = self.readings.read_batches([batch_id])
+        arrived = self.readings.append(highest_counts, batch_id)
         totals = (
             self.totals.read(before=batch_id, matching=arrived.select(*self._MONTH).distinct())
             .unionByName(self._increments(arrived, self.readings.read(before=batch_id)))
@@ -83,9 +83,9 @@ class MonthlyUploadStream(StreamJob):
 
     def _increments(self, arrived: DataFrame, logged: DataFrame) -> DataFrame:
         """What each arrived video adds: an upload if it is new, and views beyond those counted."""
-        months = [month for (month,) in arrived.select("month").distinct().collect()]
+        months = [month for (month,) in arrived.select("period").distinct().collect()]
         counted = (
-            logged.where(F.col("month").isin(months))
+            logged.where(F.col("period").isin(months))
             .join(arrived, self._VIDEO, "left_semi")
             .groupBy(*self._VIDEO)
             .agg(F.max("viewcount").alias("counted"), F.lit(True).alias("known"))
@@ -101,15 +101,17 @@ class TopVideoStream(StreamJob):
 
     A video's best row only ever improves, so one that has dropped off the list can return only
     through a new row. The last list is therefore all the state that the job needs.
+    `warehouse` is called in every batch, so that new rows meet the channels of the latest load.
     """
 
     source_schema = STAGED_POPULAR_VIDEOS
 
-    def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse, k: int = 10) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, warehouse: Callable[[], Warehouse], k: int = 10
+    ) -> None:
         super().__init__(spark, root)
         self.k = k
-        smallest_name = F.min("channelname").alias("channelname")
-        self.names = warehouse.channels.groupBy("channelid").agg(smallest_name)
+        self.warehouse = warehouse
         columns = (
             "position int, videoid string, channelid string, channelname string,"
             " title string, viewcount bigint"
@@ -126,8 +128,10 @@ class TopVideoStream(StreamJob):
         return typed.where((F.col("videoid") != "") & F.col("viewcount").isNotNull())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        smallest_name = F.min("channelname").alias("channelname")
+        names = self.warehouse().channels.groupBy("channelid").agg(smallest_name)
         with cached(batch) as arrived:
-            named = lookup_join(arrived, self.names, ["channelid"])
+            named = lookup_join(arrived, names, ["channelid"])
             contenders = named.unionByName(self._last_list(before=batch_id).drop("position"))
             preference = [highest("viewcount"), "channelid", smallest("title")]
             once = best_row(contenders, ["videoid"], preference)

@@ -1,7 +1,7 @@
 """Watch a running crawl: failure rates, quota outages and failures that no retry repaired."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from viewledger.functions.times import instant, interval_number
 from viewledger.operators.joins import lookup_join
 from viewledger.schemas import RESPONSES
 from viewledger.streaming.job import StreamJob, cached
-from viewledger.streaming.sinks import BatchFolders, KeyedTable
+from viewledger.streaming.sinks import KeyedTable, PeriodLog
 
 _COUNTED_LABELS = {
     "quota_errors": "quota_exceeded",
@@ -22,6 +22,8 @@ _COUNTED_LABELS = {
 }
 _REQUEST_COLUMNS = "kind string, request_key string, page_token string"
 _SPAN_COLUMNS = "interval bigint, earliest timestamp_ntz, latest timestamp_ntz"
+# Spans are logged by the hour of their latest time.
+_PERIOD = timedelta(hours=1)
 
 
 class ResponseHealthStream(StreamJob):
@@ -71,7 +73,7 @@ class QuotaOutageStream(StreamJob):
         super().__init__(spark, root)
         self.gap = gap
         spans = f"key_slot int, crawl_channel string, {_SPAN_COLUMNS}, errors bigint"
-        self.spans = BatchFolders(spark, f"{root}/error_spans", spans)
+        self.spans = _span_log(spark, f"{root}/error_spans", spans)
         outages = (
             "key_slot int, started_at timestamp_ntz, ended_at timestamp_ntz,"
             " errors bigint, channels bigint"
@@ -84,15 +86,14 @@ class QuotaOutageStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         spans = _spans(batch, ["key_slot", "crawl_channel"], self.gap, F.count("*").alias("errors"))
-        self.spans.write(spans, batch_id)
-        first_error = self.spans.read_batches([batch_id]).agg(F.min("earliest")).first()[0]
+        first_error = self.spans.append(spans, batch_id).agg(F.min("earliest")).first()[0]
         if first_error is None:
             return
 
         within_reach = F.col("ended_at") >= instant(first_error) - self.gap
         reopened = self.outages.read(before=batch_id).where(within_reach)
         since = reopened.agg(F.least(F.min("started_at"), instant(first_error))).first()[0]
-        recent = self.spans.read(before=batch_id + 1).where(F.col("latest") >= instant(since))
+        recent = self.spans.read(before=batch_id + 1).where(_ends_between(since, datetime.max))
         rebuilt = self._join_spans(recent).where(within_reach)
 
         keys = list(self.outages.keys)
@@ -139,7 +140,7 @@ class UnrecoveredFailureStream(StreamJob):
         super().__init__(spark, root)
         self.patience = patience
         spans = f"{_REQUEST_COLUMNS}, {_SPAN_COLUMNS}"
-        self.successes = BatchFolders(spark, f"{root}/success_spans", spans)
+        self.successes = _span_log(spark, f"{root}/success_spans", spans)
         alerts = f"seq bigint, {_REQUEST_COLUMNS}, fetched_at timestamp_ntz"
         # With the time in the key, a filter on it reaches the scan of the stored alerts.
         self.alerts = KeyedTable(spark, f"{root}/alerts", alerts, ["seq", "fetched_at"])
@@ -149,17 +150,17 @@ class UnrecoveredFailureStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as attempts:
-            self.successes.write(_spans(attempts.where("ok"), REQUEST, self.patience), batch_id)
+            self.successes.append(_spans(attempts.where("ok"), REQUEST, self.patience), batch_id)
             first, last = attempts.agg(F.min("fetched_at"), F.max("fetched_at")).first()
             if first is None:
                 return
-            since, until = instant(first) - self.patience, instant(last) + self.patience
+            since, until = first - self.patience, last + self.patience
             standing = self.alerts.read(before=batch_id).where(
-                F.col("fetched_at").between(since, until)
+                F.col("fetched_at").between(instant(since), instant(until))
             )
             failures = attempts.where(~F.col("ok")).drop("ok").withColumn("standing", F.lit(False))
             nearby = self.successes.read(before=batch_id + 1).where(
-                (F.col("latest") >= since) & (F.col("earliest") <= until)
+                _ends_between(since, until + self.patience)
             )
             judged = self._with_recovery(
                 failures.unionByName(standing.withColumn("standing", F.lit(True))), nearby
@@ -201,6 +202,18 @@ class UnrecoveredFailureStream(StreamJob):
         )
 
 
+def _span_log(spark: SparkSession, path: str, columns: str) -> PeriodLog:
+    return PeriodLog(spark, path, columns, interval_number("latest", _PERIOD))
+
+
+def _ends_between(since: datetime, until: datetime) -> Column:
+    """A filter on logged spans that also tells Spark which periods to open."""
+    periods = [(moment - datetime(1970, 1, 1)) // _PERIOD for moment in (since, until)]
+    return F.col("period").between(*periods) & F.col("latest").between(
+        instant(since), instant(until)
+    )
+
+
 def _spans(
     responses: DataFrame, keys: Sequence[str], length: timedelta, *extra: Column
 ) -> DataFrame:

@@ -7,12 +7,12 @@ on every attempt.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewledger.functions.ordering import highest
-from viewledger.operators.selection import best_row
+from viewledger.operators.selection import best_row, union_all
 from viewledger.sources.folders import Folder
 
 _PREFIX = "batch="
@@ -55,6 +55,56 @@ class BatchFolders:
         return Folder(self.spark, f"{self.path}/{_PREFIX}{batch_id}")
 
 
+class PeriodLog:
+    """An append-only log of which a batch opens only a few files, however long it has grown.
+
+    Rows lie in a subfolder per `period`, a number that grows with time, so a filter on that column
+    skips the others. Every `fan_in` batches are also merged into one run, every `fan_in` such runs
+    again, and so on. Which runs make up the log follows from the batch id, without any listing, so
+    each batch must append, if only no rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, period: Column, fan_in: int = 4
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(f"{columns}, period bigint")
+        self.period = period
+        self.fan_in = fan_in
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows, in place of those of an earlier attempt; return them as stored."""
+        end, length = batch_id + 1, 1
+        self._write(rows.withColumn("period", self.period), batch_id, length)
+        while end % (merged := length * self.fan_in) == 0:
+            parts = [self._run(first, length) for first in range(end - merged, end, length)]
+            self._write(union_all(parts), end - merged, merged)
+            length = merged
+        return self._run(batch_id, 1)
+
+    def read(self, before: int) -> DataFrame:
+        """The rows of all batches before a given one, with their `period`."""
+        runs, end, length = [self.spark.read.schema(self.schema).parquet().limit(0)], before, 1
+        while end:
+            if end % (length * self.fan_in):
+                end -= length
+                runs.append(self._run(end, length))
+            else:
+                length *= self.fan_in
+        return union_all(runs)
+
+    def _write(self, rows: DataFrame, first: int, length: int) -> None:
+        balanced = rows.to(self.schema).hint("rebalance", "period")
+        balanced.write.parquet(self._folder(first, length), "overwrite", "period")
+
+    def _run(self, first: int, length: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._folder(first, length))
+
+    def _folder(self, first: int, length: int) -> str:
+        return f"{self.path}/batches-{first}-{first + length - 1}"
+
+
 class KeyedTable:
     """A Parquet table whose rows are inserted, updated and deleted by key.
 
