@@ -10,6 +10,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.crawl.channels import channel_ids
 from viewledger.functions.measures import percent_change, whole_quotient, wide
 from viewledger.functions.times import (
     midnight,
@@ -19,8 +20,6 @@ from viewledger.functions.times import (
     within_trailing_months,
 )
 from viewledger.operators.joins import lookup_join
-from viewledger.operators.selection import top_per_group
-from viewledger.session import fits_broadcast
 
 # Month names for the dashboard's columns, which must not follow the machine's locale.
 _MONTH_NAMES = (
@@ -42,23 +41,25 @@ def videos_published(channels: DataFrame) -> DataFrame:
 def top_videos(popular: DataFrame, channels: DataFrame, k: int = 10) -> DataFrame:
     """The `k` most viewed distinct entries of channel name, title, views and publish time."""
     # A video is listed under its channel's names in order, so only the first `k` can ever place.
-    by_name = [F.asc_nulls_last("channelname")]
-    names = top_per_group(_channel_names(channels), ["channelid"], by_name, "channelname", k)
-    contenders = popular if fits_broadcast(popular) else _contenders(popular, names, k)
-    columns = ["channelname", "title", "viewcount", "publishdate"]
+    by_name = Window.partitionBy("channelid").orderBy(F.asc_nulls_last("channelname"))
+    names = _channel_names(channels).withColumn("place", F.row_number().over(by_name))
+    contenders = _contenders(popular, channels, k).select(
+        "channelid", "title", "viewcount", "publishdate"
+    )
+    named = contenders.distinct().join(names.where(F.col("place") <= k), "channelid")
+    entries = named.select("channelname", "title", "viewcount", "publishdate").distinct()
     ties = [F.asc_nulls_last(name) for name in ("channelname", "title", "publishdate")]
-    entries = _distinct_with_names(contenders, names, columns)
     return entries.orderBy(F.desc_nulls_last("viewcount"), *ties).limit(k)
 
 
-def _contenders(popular: DataFrame, names: DataFrame, k: int) -> DataFrame:
-    """The rows of a large table that can still make the top `k`.
+def _contenders(popular: DataFrame, channels: DataFrame, k: int) -> DataFrame:
+    """The rows that can still make the top `k`.
 
     Once `k` known channels have different best counts, nothing below the lowest of those can
     place. That floor comes from two narrow columns and keeps nearly all titles out of the shuffle.
     """
     bests = popular.groupBy("channelid").agg(F.max("viewcount").alias("best"))
-    known_bests = bests.join(names, "channelid", "left_semi").select("best").distinct()
+    known_bests = bests.join(channel_ids(channels), "channelid").select("best").distinct()
     highest_bests = known_bests.orderBy(F.desc("best")).limit(k)
     floor = F.when(F.count("best") == k, F.min("best")).otherwise(_LOWEST_BIGINT)
     views = F.col("viewcount")

@@ -1,4 +1,8 @@
-"""Estimates from summaries of bounded size, which tasks build apart and Spark merges."""
+"""Estimates from summaries of bounded size, which tasks build apart and Spark merges.
+
+Merging takes two levels: the summaries of the scan tasks meet in `MERGERS` parts per group, and
+only those parts meet in the group's own task. So the scan can have any number of tasks.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,43 +10,57 @@ from pyspark.sql import functions as F
 from viewledger.functions.nulls import present
 from viewledger.functions.text import words
 from viewledger.functions.times import month_of
-from viewledger.session import shuffle_width
+
+MERGERS = 1024
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # HyperLogLog with 2^14 registers: 16 kB per sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A frequent-items sketch that tracks m items is off by at most 3.5 / m of all occurrences.
 _FREQUENT_ITEMS_ERROR = 3.5
+# A KLL sketch of size k is within about 3 / k of the true rank in 99 cases of 100.
+_RANK_ERROR = 3.0
 
 
 def view_quantiles(videos: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The median, 90th and 99th percentile of views per channel, and overall under a null id.
 
-    Each is a count that occurs, and its rank is off by at most `rank_error` of the group's size.
+    Each is a count that occurs, to the last digit. Its rank is nearly always within `rank_error` of
+    the group's size, and exact in groups of up to 3 / `rank_error` videos.
     """
-    estimates = F.percentile_approx("viewcount", list(_QUANTILES.values()), round(1 / rank_error))
-    return (
-        _in_few_tasks(videos)
-        .where(present("channelid", "viewcount"))
-        .rollup("channelid")
-        .agg(
-            F.count("*").alias("videos"),
-            *[estimates[index].alias(name) for index, name in enumerate(_QUANTILES)],
-        )
+    size = min(round(_RANK_ERROR / rank_error), 65_535)
+    parts = (
+        videos.where(present("channelid", "viewcount"))
+        .select(F.explode(F.array("channelid", F.lit(None))).alias("channelid"), "viewcount")
+        .groupBy("channelid", _merger())
+        .agg(F.kll_sketch_agg_bigint("viewcount", size).alias("sketch"))
+    )
+    merged = parts.groupBy("channelid").agg(F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
+    return merged.select(
+        "channelid",
+        F.kll_sketch_get_n_bigint("sketch").alias("videos"),
+        *[
+            F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).alias(name)
+            for name, share in _QUANTILES.items()
+        ],
     )
 
 
 def monthly_summaries(videos: DataFrame) -> DataFrame:
     """One row of bounded size per publish month: its row count and sketches of its distinct ids."""
     return (
-        _in_few_tasks(videos)
-        .where(present("publishdate"))
-        .groupBy(month_of("publishdate").alias("month"))
+        videos.where(present("publishdate"))
+        .groupBy(month_of("publishdate").alias("month"), _merger())
         .agg(
             F.count("*").alias("row_count"),
             _distinct_sketch("videoid").alias("video_sketch"),
             _distinct_sketch("channelid").alias("channel_sketch"),
         )
+        .groupBy("month")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            *[F.hll_union_agg(name).alias(name) for name in ("video_sketch", "channel_sketch")],
+        )
     )
 
 
@@ -77,21 +95,20 @@ def frequent_words(videos: DataFrame, share: float = 0.005, error: float = 0.001
     """
     tracked = F.lit(round(_FREQUENT_ITEMS_ERROR / (error / 2)))
     most_that_qualify = F.lit(int(1 / (share - error)) + 1)
-    sketch = F.call_function("approx_top_k", F.col("word"), most_that_qualify, tracked)
-    monthly = (
-        _in_few_tasks(videos)
-        .where(present("publishdate"))
+    accumulated = F.call_function("approx_top_k_accumulate", F.col("word"), tracked)
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), most_that_qualify)
+    leaders = (
+        videos.where(present("publishdate"))
         .select(month_of("publishdate").alias("month"), F.explode(words("title")).alias("word"))
+        .groupBy("month", _merger())
+        .agg(accumulated.alias("sketch"), F.count("*").alias("words"))
         .groupBy("month")
-        .agg(sketch.alias("leaders"), F.count("*").alias("month_words"))
-    )
-    leaders = monthly.select(
-        "month", F.inline("leaders").alias("word", "occurrences"), "month_words"
+        .agg(combined.alias("sketch"), F.sum("words").alias("month_words"))
+        .select("month", F.inline(estimates).alias("word", "occurrences"), "month_words")
     )
     return leaders.where(F.col("occurrences") >= (share - error / 2) * F.col("month_words"))
 
 
-def _in_few_tasks(videos: DataFrame) -> DataFrame:
-    """One task merges a group's sketches from all scan tasks, so their number must not grow."""
-    spark = videos.sparkSession
-    return videos.coalesce(max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
+def _merger() -> Column:
+    return (F.spark_partition_id() % MERGERS).alias("merger")
