@@ -248,3 +248,39 @@ def test_planted_topics_are_recovered(spark, seed):
         (label and "".join({word[0] for word in label.split()}), *rest) for label, *rest in totals
     ]
     assert_same_rows(found, [(None, 1, 0), *[(name, 200, 400) for name in subjects]])
+
+
+def test_a_topic_of_rare_words_is_found_beside_25000_commoner_ones(spark):
+    words = [f"common{index}" for index in range(25_000)]
+    commoner = [
+        (f"c{at}-{copy}", words[at : at + 5000])
+        for at in range(0, 25_000, 5000)
+        for copy in range(4)
+    ]
+    rare = [(f"rare{copy}", [f"rare{index}" for index in range(300)]) for copy in range(3)]
+    rows = [
+        (channel, "v", " ".join(title), datetime(2024, 1, 1), 1)
+        for channel, title in commoner + rare
+    ]
+    result = topics.title_topics(frame(spark, rows, VIDEOS.schema)).collect()
+    assert sorted(
+        (row.leading_words[:4], row.uploads) for row in result
+    ) == [("comm", 4)] * 5 + [("rare", 3)]
+
+
+def test_a_wider_hash_tells_more_words_apart(spark):
+    draw, start = random.Random(0), datetime(2024, 1, 1)
+    uploads = [(draw.randrange(50), draw.randrange(40), draw.randrange(2000)) for _ in range(4000)]
+    rows = [
+        (
+            f"c{channel}",
+            "v",
+            f"w{word}",
+            start + timedelta(hours=hours),
+            channel + 9000 * (word % 2),
+        )
+        for channel, word, hours in uploads
+    ]
+    videos = frame(spark, rows, VIDEOS.schema)
+    narrow, wide = (views.ViewModel.fit(videos, width) for width in (4, 1 << 14))
+    assert wide.typical_error < narrow.typical_error / 3

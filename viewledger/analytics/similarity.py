@@ -5,11 +5,14 @@ until it is shown to be good enough:
 
 1. Each word lists its channels in order of weight. Under its strongest words, a channel is
    compared with those next to it, which use the word to a similar degree.
-2. A panel of channels is searched exhaustively, at linear cost. If the neighbours found for them
-   add up to less than `quality` times the best possible sum, the search goes on.
+2. A random panel of channels is searched exhaustively, at linear cost. The search stops once the
+   panel shows, with the stated confidence, that the neighbours found for *all* channels add up to
+   `quality` times the best possible sum. If the panel suggests that but is too small to show it,
+   the panel doubles. Otherwise the search goes on.
 3. It goes on by trying neighbours of neighbours (Dong, Charikar and Li, "Efficient k-nearest
-   neighbor graph construction", 2011) and by doubling the reach of step 1, in turn. Nothing
-   limits that growth, so in the worst case the search ends up exact.
+   neighbor graph construction", 2011) and by doubling the reach of step 1, in turn. A new pair is
+   scored only if an upper bound on its cosine could improve one of its two lists. Nothing limits
+   that growth, so in the worst case the search ends up exact.
 
 Every similarity is computed from the two channels' whole vocabularies, which stay spread over
 rows and are never gathered into one vector.
@@ -17,25 +20,29 @@ rows and are never gathered into one vector.
 
 import itertools
 import logging
+import math
+from collections.abc import Callable
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.measures import total
 from viewledger.functions.nulls import present
 from viewledger.functions.text import distinct_words
 from viewledger.operators.joins import lookup_join
 from viewledger.operators.ordered import with_row_numbers
 from viewledger.operators.selection import top_per_group
-from viewledger.session import materialize, spread_if_small
+from viewledger.session import materialize, materialized, release, spread_if_small
 
 log = logging.getLogger(__name__)
 
-PANEL_SIZE = 128
+FIRST_PANEL = 128
+HEAD_WORDS = 32
 
 
+@materialized
 def similar_channels(
-    videos: DataFrame, k: int = 5, quality: float = 0.94, reach: int = 6
+    videos: DataFrame, k: int = 5, quality: float = 0.92, reach: int = 6, confidence: float = 0.999
 ) -> DataFrame:
     """Up to `k` other channels per channel: `channelid`, `other_channelid`, `similarity`.
 
@@ -45,23 +52,15 @@ def similar_channels(
     if not 0 <= quality <= 1:
         raise ValueError(f"quality must lie between 0 and 1, not {quality}")
     directory, weights = _unit_vectors(_tf_idf(videos))
-    panel = materialize(_panel(weights))
-    # The allowance absorbs rounding, so that an exhaustive search always passes.
-    required = (quality - 1e-9) * _leading_sum(_exhaustive_neighbours(weights, panel, k), k)
-
-    graph = _keep_best(_score(_adjacent_pairs(weights, reach), weights), 2 * k)
+    panel = _Panel(weights, k)
+    graph = materialize(_nearest(_score(_adjacent_pairs(weights, reach), weights), 2 * k))
     for step in itertools.count():
-        found = _leading_sum(graph.join(F.broadcast(panel), "channel", "left_semi"), k)
-        log.info("neighbour search, step %d: %.3f of %.3f required", step, found, required)
-        if found >= required:
+        if panel.confirms(graph, quality, confidence):
             break
         if step % 2:
             reach *= 2
-            candidates = _adjacent_pairs(weights, reach)
-        else:
-            candidates = _second_neighbours(graph)
-        fresh = _score(candidates.subtract(_as_pairs(graph)), weights)
-        graph = _keep_best(fresh.unionByName(graph.drop("position")), 2 * k)
+        previous, graph = graph, _widened(graph, weights, reach if step % 2 else None, k)
+        release(previous)
 
     nearest = lookup_join(graph.where(F.col("position") <= k), directory, ["channel"])
     others = directory.toDF("other", "other_channelid")
@@ -70,6 +69,81 @@ def similar_channels(
     )
 
 
+class _Panel:
+    """A random sample of channels with their best possible sums, which grows when in doubt."""
+
+    def __init__(self, weights: DataFrame, k: int) -> None:
+        self.weights, self.k, self.looks = weights, k, 0
+        self.population = weights.select("channel").distinct().count()
+        self.size = min(FIRST_PANEL, self.population)
+        self.best = _best_sums(weights, self.size, k)
+
+    def confirms(self, graph: DataFrame, quality: float, confidence: float) -> bool:
+        """Whether the mean of found minus `quality` times best is surely not negative.
+
+        The n-th look gets 1 / (n * (n + 1)) of the risk, so that all looks together stay within it.
+        """
+        while self.size:
+            self.looks += 1
+            sums = self.best.join(_leading_sums(graph, self.k, "found"), "channel", "left")
+            # The allowance absorbs rounding, so that an exhaustive search always passes.
+            surplus = F.zeroifnull("found") - (quality - 1e-9) * F.col("best")
+            mean, spread = sums.agg(F.avg(surplus), F.zeroifnull(F.stddev(surplus))).first()
+            sigmas = -NormalDist().inv_cdf((1 - confidence) / (self.looks * (self.looks + 1)))
+            margin = sigmas * spread * math.sqrt(1 / self.size - 1 / self.population)
+            log.info(
+                "%d channels show a surplus of %.4f, give or take %.4f", self.size, mean, margin
+            )
+            if mean < 0 or mean >= margin:
+                return mean >= 0
+            release(self.best)
+            self.size = min(2 * self.size, self.population)
+            self.best = _best_sums(self.weights, self.size, self.k)
+        return True
+
+
+@materialized
+def _widened(graph: DataFrame, weights: DataFrame, reach: int | None, k: int) -> DataFrame:
+    """The graph after trying the pairs within `reach`, or else the neighbours of neighbours."""
+    candidates = _adjacent_pairs(weights, reach) if reach else _second_neighbours(graph)
+    fresh = materialize(candidates.subtract(_as_pairs(graph)))
+    scored = _score(materialize(_promising(fresh, graph, weights, k)), weights)
+    return _nearest(scored.unionByName(graph.drop("position")), 2 * k)
+
+
+def _promising(pairs: DataFrame, graph: DataFrame, weights: DataFrame, k: int) -> DataFrame:
+    """The pairs that might beat the `k`-th neighbour of either channel, judged in one row each.
+
+    A channel's head is its `HEAD_WORDS` strongest words. What the two heads do not share can only
+    meet the other channel's tail, which bounds its contribution by the product of their lengths.
+    """
+    strongest = top_per_group(weights, ["channel"], [F.desc("weight")], "word", HEAD_WORDS)
+    squares = F.sum(F.pow("weight", 2))
+    head = F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("head")
+    tail = F.sqrt(F.greatest(F.col("squares") - F.col("head_squares"), F.lit(0.0))).alias("tail")
+    profile = F.struct("head", "head_squares", tail, F.zeroifnull("similarity").alias("bar"))
+    profiles = materialize(
+        strongest.groupBy("channel")
+        .agg(head, squares.alias("head_squares"))
+        .join(weights.groupBy("channel").agg(squares.alias("squares")), "channel")
+        .join(graph.where(F.col("position") == k), "channel", "left")
+        .select("channel", profile.alias("a"))
+    )
+    described = lookup_join(pairs, profiles, ["channel"])
+    described = lookup_join(described, profiles.toDF("other", "b"), ["other"], sized_by=pairs)
+
+    def over_shared_words(term: Callable[[Column, Column], Column]) -> Column:
+        terms = F.map_zip_with("a.head", "b.head", lambda _, x, y: F.when(x * y > 0, term(x, y)))
+        return F.aggregate(F.array_compact(F.map_values(terms)), F.lit(0.0), lambda s, x: s + x)
+
+    a, b = F.col("a"), F.col("b")
+    a_alone = F.sqrt(F.abs(a["head_squares"] - over_shared_words(lambda x, _: x * x)))
+    b_alone = F.sqrt(F.abs(b["head_squares"] - over_shared_words(lambda _, y: y * y)))
+    unseen = a_alone * b["tail"] + a["tail"] * F.hypot(b_alone, b["tail"])
+    ceiling = over_shared_words(lambda x, y: x * y) + unseen
+    return described.where(ceiling > F.least(a["bar"], b["bar"])).select(pairs.columns)
+
+
 def _tf_idf(videos: DataFrame) -> DataFrame:
     """Each channel's positive `weight` for a word, and how many `users` that word has."""
     usage = materialize(
@@ -140,20 +214,19 @@ def _score(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     return cosines.select(F.inline(F.array(forward, backward)), "similarity")
 
 
-def _panel(weights: DataFrame) -> DataFrame:
+@materialized
+def _best_sums(weights: DataFrame, size: int, k: int) -> DataFrame:
+    """The sum of the `k` highest cosines of each of `size` channels that are drawn by hash."""
     channels = weights.select("channel").distinct()
-    return channels.orderBy(F.xxhash64("channel"), "channel").limit(PANEL_SIZE)
-
-
-def _exhaustive_neighbours(weights: DataFrame, panel: DataFrame, k: int) -> DataFrame:
-    panel_words = weights.join(F.broadcast(panel), "channel", "left_semi")
+    panel = materialize(channels.orderBy(F.xxhash64("channel"), "channel").limit(size))
+    panel_words = weights.join(panel, "channel", "left_semi")
     cosines = (
         lookup_join(_as_other(weights), panel_words, ["word"])
         .where(F.col("channel") != F.col("other"))
         .groupBy("channel", "other")
         .agg(_cosine())
     )
-    return _nearest(cosines, k)
+    return _leading_sums(_nearest(cosines, k), k, "best")
 
 
 def _as_other(weights: DataFrame) -> DataFrame:
@@ -168,9 +241,7 @@ def _nearest(cosines: DataFrame, k: int) -> DataFrame:
     return top_per_group(cosines, ["channel"], [F.desc("similarity")], "other", k)
 
 
-def _keep_best(cosines: DataFrame, k: int) -> DataFrame:
-    return materialize(_nearest(cosines, k))
-
-
-def _leading_sum(graph: DataFrame, k: int) -> float:
-    return graph.where(F.col("position") <= k).agg(total("similarity")).first()[0]
+def _leading_sums(graph: DataFrame, k: int, name: str) -> DataFrame:
+    return graph.where(F.col("position") <= k).groupBy("channel").agg(
+        F.sum("similarity").alias(name)
+    )

@@ -5,14 +5,18 @@ So titles are pooled by channel, and k-means clusters the pools into more groups
 topics. Groups with a similar vocabulary then merge, which both finds the number of topics and
 keeps an unlucky start from fusing two of them. Naive Bayes, trained on the pools of each topic,
 finally assigns the single titles.
+
+Every word takes part, however large the vocabulary: k-means sees a signed hash of a pool's words,
+which preserves cosines, and the counts of Naive Bayes stay in a table with a row per word.
 """
 
+import math
+
 import numpy as np
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.measures import total
@@ -20,42 +24,53 @@ from viewledger.functions.nulls import present
 from viewledger.functions.text import distinct_words
 from viewledger.functions.times import month_of
 from viewledger.operators.joins import lookup_join
-from viewledger.session import materialize, shuffle_width, spread_if_small
+from viewledger.operators.selection import top_per_group
+from viewledger.session import materialize, materialized, spread_if_small
 
 TITLES_PER_POOL = 50
-VOCABULARY_SIZE = 20_000
 # A word found in more than this share of the pools is filler, and belongs to no topic.
 _FILLER_SHARE = 0.5
 # Groups whose centres have at least this cosine are one topic.
 _SAME_TOPIC = 0.4
+# k-means runs until no centre moves further than this; the pools are unit vectors.
+_SETTLED = 0.01
+_SMOOTHING = 0.01
 
 
+@materialized
 def title_topics(
-    videos: DataFrame, max_topics: int = 32, leading_words: int = 8, seed: int = 0
+    videos: DataFrame,
+    max_topics: int = 32,
+    leading_words: int = 8,
+    seed: int = 0,
+    dimensions: int = 1024,
 ) -> DataFrame:
     """Per topic and publish month: the topic's leading words, its uploads and their views.
 
-    Each dated video counts once. Titles without a topical word count under a null topic, so the
-    rows add up to all dated videos.
+    Each dated row counts as an upload, as in the monthly reports, so a repeated video counts again.
+    Titles without a topical word count under a null topic, so the uploads add up to all dated rows.
+    Hashing into `dimensions` changes a cosine by about one over their square root.
     """
-    dated = spread_if_small(videos.where(present("publishdate")))
-    pools = materialize(_title_pools(videos))
-    most_pools = max(2, int(_FILLER_SHARE * pools.count()))
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=most_pools
-    ).fit(pools)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return _by_month(dated, F.lit(None).cast("int"), [])
-
-    classifier = _learn_topics(counter.transform(pools), max_topics, seed)
-    leaders = _words_by_relevance(classifier)[:, :leading_words]
-    labels = [" ".join(vocabulary[index] for index in topic) for topic in leaders]
-
-    titles = counter.transform(dated.withColumn("words", _topical_words()))
-    classified = classifier.transform(titles)
-    has_evidence = vector_to_array("rawPrediction") != F.lit(classifier.pi.toArray().tolist())
-    return _by_month(classified, F.when(has_evidence, F.col("prediction")).cast("int"), labels)
+    pools = materialize(_pooled_words(videos))
+    most_pools = max(2, int(_FILLER_SHARE * pools.select("pool").distinct().count()))
+    vocabulary = pools.groupBy("word").count().where(F.col("count").between(2, most_pools))
+    topical = materialize(lookup_join(pools, vocabulary, ["word"], "left_semi"))
+
+    labelled = topical.join(_topics_of_pools(topical, max_topics, seed, dimensions), "pool")
+    counts = materialize(labelled.groupBy("topic", "word").agg(F.sum("uses").alias("uses")))
+    sizes = dict(sorted(counts.groupBy("topic").sum("uses").collect()))
+
+    titles = videos.where(present("publishdate")).groupBy(
+        "title", month_of("publishdate").alias("month")
+    )
+    tallied = titles.agg(F.count("*").alias("uploads"), total("viewcount").alias("views"))
+    monthly = (
+        _with_topics(tallied, counts, sizes)
+        .groupBy("topic", "month")
+        .agg(*[F.sum(name).alias(name) for name in ("uploads", "views")])
+    )
+    named = monthly.join(_leading_words(counts, sizes, leading_words), "topic", "left")
+    return named.select("topic", "leading_words", "month", "uploads", "views")
 
 
 def _topical_words() -> Column:
@@ -63,34 +78,43 @@ def _topical_words() -> Column:
     return F.filter(distinct_words("title"), lambda word: word.rlike(r"\P{Nd}"))
 
 
-def _title_pools(videos: DataFrame) -> DataFrame:
-    """Pool each channel's distinct titles into documents of about `TITLES_PER_POOL`.
+def _pooled_words(videos: DataFrame) -> DataFrame:
+    """How often each pool uses each word. A pool is about `TITLES_PER_POOL` titles of one channel.
 
-    A large channel gets many pools, so no document grows with it.
+    A large channel gets many pools, so no pool grows with it.
     """
-    titles = videos.select("channelid", "title").where(present("title")).distinct()
+    titles = spread_if_small(videos.select("channelid", "title").where(present("title")).distinct())
     sizes = titles.groupBy("channelid").agg(F.ceil(F.count("*") / TITLES_PER_POOL).alias("pools"))
     dealt = lookup_join(titles, sizes, ["channelid"], nulls_match=True, sized_by=videos)
-    return (
-        dealt.withColumn("pool", F.pmod(F.xxhash64("title"), "pools"))
-        .repartition(shuffle_width(videos.sparkSession), "channelid", "pool")
-        .groupBy("channelid", "pool")
-        .agg(
-            F.flatten(F.collect_list(_topical_words())).alias("words"),
-            F.count("*").alias("titles"),
-        )
-    )
+    pool = F.xxhash64("channelid", F.pmod(F.xxhash64("title"), "pools")).alias("pool")
+    words = dealt.select(pool, F.explode(_topical_words()).alias("word"))
+    return words.groupBy("pool", "word").agg(F.count("*").alias("uses"))
 
 
-def _learn_topics(pools: DataFrame, max_topics: int, seed: int) -> NaiveBayesModel:
-    directions = Normalizer(inputCol="features", outputCol="direction").transform(pools)
-    vectors = materialize(directions.select("features", "direction", "titles"))
+def _topics_of_pools(words: DataFrame, max_topics: int, seed: int, dimensions: int) -> DataFrame:
+    if words.isEmpty():
+        return words.select("pool", F.lit(0).alias("topic"))
+    signed_uses = F.signum(F.xxhash64("word")) * F.col("uses")
+    zeros = F.map_from_arrays(
+        F.sequence(F.lit(0), F.lit(dimensions - 1)), F.array_repeat(F.lit(0.0), dimensions)
+    )
+    filled = F.map_from_entries(F.collect_list(F.struct("axis", "value")))
+    dense = F.map_values(
+        F.map_zip_with(zeros, filled, lambda _, zero, value: F.coalesce(value, zero))
+    )
+    hashed = (
+        words.groupBy("pool", F.pmod(F.hash("word"), F.lit(dimensions)).alias("axis"))
+        .agg(F.sum(signed_uses).alias("value"), F.sum("uses").alias("uses"))
+        .groupBy("pool")
+        .agg(array_to_vector(dense).alias("hashed"), F.sum("uses").alias("uses"))
+    )
+    directions = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
+    vectors = materialize(directions.drop("hashed").sortWithinPartitions("pool"))
     # The block solver, which Spark would pick for long vectors, fails on fewer points than k.
-    learner = KMeans(k=max_topics, seed=seed, maxIter=8, solver="row")
-    clustering = learner.setFeaturesCol("direction").setWeightCol("titles").fit(vectors)
-    topics = _merge_similar(np.array(clustering.clusterCenters()))
-    label = F.get(F.lit(topics), "prediction").alias("label")
-    return NaiveBayes(smoothing=0.01).fit(clustering.transform(vectors).select("features", label))
+    learner = KMeans(k=max_topics, seed=seed, tol=_SETTLED, maxIter=2**31 - 1, solver="row")
+    clustering = learner.setWeightCol("uses").fit(vectors)
+    topic = F.get(F.lit(_merge_similar(np.array(clustering.clusterCenters()))), "prediction")
+    return clustering.transform(vectors).select("pool", topic.alias("topic"))
 
 
 def _merge_similar(centres: np.ndarray) -> list[int]:
@@ -108,16 +132,43 @@ def _merge_similar(centres: np.ndarray) -> list[int]:
     return [topic_of[group] for group in range(len(centres))]
 
 
-def _words_by_relevance(classifier: NaiveBayesModel) -> np.ndarray:
-    """Each topic's word indexes, first those that are both frequent in it and rare elsewhere."""
-    in_topic = np.exp(classifier.theta.toArray())
-    overall = np.exp(classifier.pi.toArray()) @ in_topic
-    return np.argsort(-in_topic * np.log1p(in_topic / overall), kind="stable")
+def _with_topics(titles: DataFrame, counts: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """`month`, `uploads`, `views` and the likeliest `topic` of each title, by Naive Bayes."""
+    if not sizes:
+        return titles.withColumn("topic", F.lit(None).cast("int"))
+    uses = F.map_from_entries(F.collect_list(F.struct("topic", "uses"))).alias("uses")
+    by_word = materialize(counts.groupBy("word").agg(uses))
+    smoothing_mass = _SMOOTHING * by_word.count()
+
+    def score(topic: int) -> Column:
+        likelihood = (F.zeroifnull(F.col("uses")[topic]) + _SMOOTHING) / (
+            sizes[topic] + smoothing_mass
+        )
+        evidence = F.sum(F.when(F.isnotnull("uses"), F.log(likelihood)))
+        return F.struct(
+            (evidence + math.log(sizes[topic])).alias("score"), F.lit(topic).alias("topic")
+        )
+
+    numbered = materialize(titles.withColumn("title_no", F.monotonically_increasing_id()))
+    words = spread_if_small(numbered).withColumn(
+        "word", F.explode_outer(_topical_words())
+    ).drop("title")
+    likeliest = F.when(F.count("uses") > 0, F.array_max(F.array(*map(score, sizes)))["topic"])
+    return (
+        lookup_join(words, by_word, ["word"], "left")
+        .groupBy("title_no", "month", "uploads", "views")
+        .agg(likeliest.alias("topic"))
+    )
 
 
-def _by_month(videos: DataFrame, topic: Column, labels: list[str]) -> DataFrame:
-    monthly = videos.groupBy(topic.alias("topic"), month_of("publishdate").alias("month")).agg(
-        F.count("*").alias("uploads"), total("viewcount").alias("views")
+def _leading_words(counts: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
+    """Each topic's `k` words that are both frequent in it and rare elsewhere."""
+    size = F.get(
+        F.lit([sizes.get(topic, 0) for topic in range(max(sizes, default=0) + 1)]), "topic"
     )
-    label = F.get(F.lit(labels).cast("array<string>"), "topic").alias("leading_words")
-    return monthly.select("topic", label, "month", "uploads", "views")
+    in_topic = F.col("uses") / size
+    overall = F.sum("uses").over(Window.partitionBy("word")) / sum(sizes.values())
+    rated = counts.withColumn("relevance", in_topic * F.log1p(in_topic / overall))
+    leaders = top_per_group(rated, ["topic"], [F.desc("relevance")], "word", k)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return leaders.groupBy("topic").agg(F.array_join(in_order, " ").alias("leading_words"))

@@ -1,5 +1,6 @@
 """Predict a video's views, and its chance of being an outlier, from what is known at upload."""
 
+import logging
 import math
 from dataclasses import dataclass
 from datetime import date
@@ -15,28 +16,39 @@ from viewledger.functions.nulls import present
 from viewledger.functions.text import distinct_words
 from viewledger.functions.times import midnight, month_of
 from viewledger.operators.joins import lookup_join
-from viewledger.session import materialize, spread_if_small
+from viewledger.session import materialize, release, spread_if_small
 
-# Few enough features for the normal equations, which take one pass over the videos.
-WORD_BUCKETS = 1024
+log = logging.getLogger(__name__)
+
+# Words are hashed into this many sparse features by default; a few per distinct word is ample.
+WORD_BUCKETS = 1 << 16
 _RECENT_MONTHS = 12
 # A channel, or a feature, is drawn toward "no effect" as if by this many average videos.
 _CHANNEL_PRIOR = 1.0
 _FEATURE_PRIOR = 20.0
+# The fit runs until its loss changes by less than this share, which takes some 30 steps. On
+# degenerate rows the solver can stall instead; it is then stopped, with a warning.
+_TOLERANCE = 1e-3
+_STALLED_AFTER = 100
 # With this slope the logistic curve is within 0.01 of the normal distribution function.
 _NORMAL_AS_LOGISTIC = 1.702
 
 
 @dataclass(frozen=True)
 class ViewModel:
-    """A ridge regression of ln(1 + views) on a channel's record, title words and publish time."""
+    """A ridge regression of ln(1 + views) on a channel's record, title words and publish time.
+
+    `typical_error` is the root mean squared error on the training rows.
+    """
 
     channel_records: DataFrame
     last_month: date
+    word_buckets: int
     regression: LinearRegressionModel
+    typical_error: float
 
     @classmethod
-    def fit(cls, videos: DataFrame) -> "ViewModel | None":
+    def fit(cls, videos: DataFrame, word_buckets: int = WORD_BUCKETS) -> "ViewModel | None":
         """Learn from all dated videos with a count of 0 or more; None if there are none."""
         usable = videos.where(present("publishdate")).where(F.col("viewcount") >= 0)
         rows = usable.withColumn("label", F.log1p("viewcount"))
@@ -52,32 +64,40 @@ class ViewModel:
             )
         )
         # A video is left out of its own channel's record, or the model would trust it too much.
-        features = _with_features(rows, records, last_month, own_videos=1, own_excess=excess)
+        described = _with_features(rows, records, last_month, word_buckets, 1, excess)
+        features = materialize(described.select("features", "label"))
         learner = LinearRegression(
-            regParam=_FEATURE_PRIOR / count, standardization=False, solver="normal"
+            regParam=_FEATURE_PRIOR / count,
+            standardization=False,
+            solver="l-bfgs",
+            tol=_TOLERANCE,
+            maxIter=_STALLED_AFTER,
         )
-        return cls(records, last_month, learner.fit(features))
+        regression = learner.fit(features)
+        if regression.summary.totalIterations >= _STALLED_AFTER:
+            log.warning("the view model has not converged in %d steps", _STALLED_AFTER)
+        error = regression.summary.rootMeanSquaredError
+        release(features)
+        return cls(records, last_month, word_buckets, regression, error)
 
     def predict(self, videos: DataFrame) -> DataFrame:
         """Add `prediction`, from `channelid`, `title` and `publishdate` alone."""
-        features = _with_features(videos, self.channel_records, self.last_month)
+        features = _with_features(videos, self.channel_records, self.last_month, self.word_buckets)
         return self.regression.transform(features).select(*videos.columns, "prediction")
 
-    def typical_error(self) -> float:
-        """The root mean squared error on the training rows."""
-        return self.regression.summary.rootMeanSquaredError
 
-
-def predict_views(videos: DataFrame, cutoff: date) -> DataFrame:
+def predict_views(videos: DataFrame, cutoff: date, word_buckets: int = WORD_BUCKETS) -> DataFrame:
     """Learn from the videos published before `cutoff`, and predict ln(1 + views) of the others."""
     earlier, later = _split(videos, cutoff)
-    predicted = _predict(ViewModel.fit(earlier), later)
+    predicted = _predict(ViewModel.fit(earlier, word_buckets), later)
     return predicted.select(
         "channelid", "videoid", "viewcount", F.col("prediction").alias("predicted_log_views")
     )
 
 
-def predict_outliers(videos: DataFrame, cutoff: date, sigmas: float = 2.0) -> DataFrame:
+def predict_outliers(
+    videos: DataFrame, cutoff: date, sigmas: float = 2.0, word_buckets: int = WORD_BUCKETS
+) -> DataFrame:
     """The chance that each video from `cutoff` on passes the earlier videos' outlier threshold.
 
     Outliers are too rare to learn from alone. So the chance is that of the view model's error,
@@ -87,8 +107,8 @@ def predict_outliers(videos: DataFrame, cutoff: date, sigmas: float = 2.0) -> Da
     threshold = earlier.agg(outlier_threshold(sigmas)).first()[0]
     if threshold is None:
         later, threshold = later.limit(0), 0.0
-    model = ViewModel.fit(earlier)
-    error = (model and model.typical_error()) or 1.0
+    model = ViewModel.fit(earlier, word_buckets)
+    error = (model and model.typical_error) or 1.0
     margin = (F.col("prediction") - math.log1p(max(threshold, 0.0))) / error
     return _predict(model, later).select(
         "channelid",
@@ -112,6 +132,7 @@ def _with_features(
     videos: DataFrame,
     records: DataFrame,
     last_month: date,
+    word_buckets: int,
     own_videos: int = 0,
     own_excess: Column | float = 0.0,
 ) -> DataFrame:
@@ -130,7 +151,7 @@ def _with_features(
         array_to_vector(context).alias("context"),
         distinct_words("title").alias("words"),
     )
-    hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=WORD_BUCKETS)
+    hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=word_buckets)
     assembled = VectorAssembler(inputCols=["context", "hashed"], outputCol="features")
     sized = VectorSizeHint(inputCol="context", size=1 + sum(size for _, size in moments))
     return assembled.transform(hashed.transform(sized.transform(described)))
