@@ -18,14 +18,15 @@ from tests.support import (
     small_crawl,
     tuples,
 )
-from viewledger.plans import daily, extract, load, publish, upkeep
+from viewledger.plans import cleanup, daily, extract, load, publish, requests, upkeep
 from viewledger.plans.staging import Staging
 from viewledger.schemas import CHANNELS, HANDLES, RESPONSES, VIDEOS
+from viewledger.session import default_settings
 from viewledger.sources.external import ExternalWarehouse
 from viewledger.sources.folders import UnfinishedOutputError
 from viewledger.sources.landing import Landing
 from viewledger.sources.video_dataset import read_videos, write_videos
-from viewledger.sources.warehouse import read_warehouse
+from viewledger.sources.warehouse import MixedLoadError, create_tables, read_warehouse
 
 WINDOW = date(2023, 8, 11), date(2024, 8, 10)
 CRAWLED = [
@@ -156,6 +157,53 @@ def test_publishing_again_replaces_the_results(spark, tmp_path, staged, database
     assert len(list(output.glob("report_*/_SUCCESS"))) == 8
 
 
+def test_tables_from_different_loads_are_not_published(spark, tmp_path, staged, database):
+    daily.run_loads(spark, staged, database)
+    upkeep.upsert_videos(spark, Staging(staged).videos, f"{database}.video_details")
+    publish.publish_reports(spark, database, str(tmp_path / "after an upsert"), *WINDOW)
+
+    (tmp_path / "staging/popular_video_details/_temporary").mkdir()
+    with pytest.raises(UnfinishedOutputError):
+        daily.run_loads(spark, staged, database)
+    spark.sql(f"DROP TABLE {database}.channel_details")
+    create_tables(spark, database)
+    with pytest.raises(MixedLoadError):
+        publish.publish_reports(spark, database, str(tmp_path / "mixed"), *WINDOW)
+    assert not (tmp_path / "mixed").exists()
+
+
+def test_a_stopped_purge_has_its_record_and_a_restart_finishes_it(
+    spark, tmp_path, staged, database, monkeypatch
+):
+    daily.run_loads(spark, staged, database)
+    rows = [response(7, "channel_stats", "c1", {}), response(8, "channel_stats", "never held", {})]
+    closed = Landing(parquet_file(tmp_path / "closed.parquet", rows, RESPONSES))
+    replace = cleanup.replace_rows
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(
+            cleanup, "replace_rows", lambda *call: stop() if "video" in call[1] else replace(*call)
+        )
+        cleanup.purge_removed(spark, closed, database)
+
+    restarted = cleanup.purge_removed(spark, closed, database).select("table_name", "channel_gone")
+    assert_same_rows(restarted, [("video_details", 1), ("popular_video_details", 1)])
+    assert contents(read_warehouse(spark, database)) == [[], [], []]
+    assert tuples(spark.table(f"{database}.removed_content")) == [("channel_gone", "c1", 7)]
+
+
+def test_requests_go_to_the_keys_in_turn_day_after_day(spark, tmp_path, staged, database):
+    daily.run_loads(spark, staged, database)
+    days = {"a": None, "b": 1, "c": 1, "d": 20, "e": 2, "f": 30, "": 31}
+    rows = [("c", key, None, day and datetime(2024, 3, day), 1) for key, day in days.items()]
+    load.load_rows(frame(spark, rows, VIDEOS.schema), VIDEOS, f"{database}.video_details")
+    plan = requests.plan_refresh(
+        spark, database, [7, 3], str(tmp_path / "plan"), 2, daily_requests=1
+    )
+    assert_same_rows(
+        plan, [(1, 1, 3, "f,d", 2), (2, 1, 7, "e,b", 2), (3, 2, 3, "c,v1", 2), (4, 2, 7, "a", 1)]
+    )
+
+
 class TestExternalWarehouse:
     """Derby runs inside the test's own process and opens no port."""
 
@@ -187,6 +235,20 @@ class TestExternalWarehouse:
         stored = target.query(spark, "SELECT * FROM video_details")
         assert tuples(stored) == [("c1", "v1", "", datetime(2024, 3, 10, 2, 30), 5)]
 
+    def test_a_failed_copy_rolls_the_truncation_back(self, spark, staged, target, monkeypatch):
+        totals = load.load_external(spark, staged, target)
+        copy = ExternalWarehouse._copy_once
+        monkeypatch.setattr(ExternalWarehouse, "_copy_once", lambda *call: [copy(*call)[0], "FAIL"])
+        with pytest.raises(Exception, match="FAIL"):
+            load.load_external(spark, staged, target)
+        assert_same_rows(totals, self.TOTALS)
+
+    def test_the_number_of_writers_is_a_setting(self, spark):
+        with default_settings(spark, {"spark.viewledger.jdbc.connections": "64"}):
+            assert ExternalWarehouse.from_session(spark, "jdbc:x") == ExternalWarehouse(
+                "jdbc:x", {}, 64
+            )
+
     def test_a_stop_leaves_every_table_as_it_was(self, spark, staged, target, monkeypatch):
         totals = load.load_external(spark, staged, target)
         upload = ExternalWarehouse.upload

@@ -3,6 +3,7 @@
 import gzip
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,9 +14,9 @@ from viewledger import session
 from viewledger.operators.mapping import ColumnMatchError
 from viewledger.plans.staging import read_staged
 from viewledger.schemas import CHANNEL_ID_HEADER, CHANNELS, STAGED_CHANNEL_IDS, VIDEOS
-from viewledger.sources import video_dataset
+from viewledger.sources import compaction, video_dataset
 from viewledger.sources.csv_files import read_csv, write_csv
-from viewledger.sources.folders import UnfinishedOutputError
+from viewledger.sources.folders import Folder, UnfinishedOutputError
 from viewledger.sources.warehouse import (
     create_database,
     create_table,
@@ -30,6 +31,15 @@ def videos_on(spark, *times, title="title"):
     return frame(spark, rows, VIDEOS.schema)
 
 
+@pytest.fixture(params=["few files", "many files"])
+def either_listing(request, spark):
+    """Run a test both ways: headers and footers read by the application, and by its tasks."""
+    threshold = "0" if request.param == "many files" else "32"
+    setting = {"spark.sql.sources.parallelPartitionDiscovery.threshold": threshold}
+    with session.default_settings(spark, setting):
+        yield
+
+
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     draw = random.Random(0)
     parts = ['"', '"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "é", "🔥", " "]
@@ -42,6 +52,41 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     assert headers == {"Handle,Channel ID"}
 
 
+@pytest.mark.parametrize("endings", [["\n"], ["\r\n"], ["\n", "\r\n"], ["\r\n", "\n"]])
+def test_quoted_text_is_unchanged_under_any_line_endings(spark, tmp_path, endings):
+    records = ["a,b", '"x\r\ny\nz", last ', 'plain,"ends, in\r"', "", '"\r",']
+    content = "".join(map("".join, zip(records, endings * 5)))
+    (tmp_path / "file.csv").write_bytes(content.encode())
+    expected = [("x\r\ny\nz", " last "), ("plain", "ends, in\r"), ("\r", None)]
+    assert tuples(read_csv(spark, str(tmp_path))) == expected
+
+
+@pytest.mark.parametrize(
+    "record", [
+        'c,"open,1,2',
+        'c,n,1,"2',
+        'c,"a"b",1,2',
+        "c,n,extra,1,2",
+        "c,n,1",
+        'c,"open\nc,"n",1,2',
+    ]
+)
+def test_a_broken_record_fails_the_read(spark, tmp_path, record):
+    # The record is deliberately broken for the test.
+    (tmp_path / "file.csv").write_text(f"{','.join(CHANNELS.columns)}\n{record}\nd,m,3,4\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|unclosed quote"):
+        read_staged(spark, CHANNELS, str(tmp_path)).collect()
+
+
+def test_types_are_inferred_across_files_under_any_heading(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("No.,Count\n1,2\n")
+    (tmp_path / "b.csv").write_text("count,no.\nmany, 3\n")
+    typed = read_csv(spark, str(tmp_path), infer_types=True)
+    assert typed.dtypes == [("No.", "bigint"), ("Count", "string")]
+    assert_same_rows(typed, [(1, "2"), (3, "many")])
+
+
+@pytest.mark.usefixtures("either_listing")
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     older = tmp_path / "older [1] 100%"
     older.mkdir()
@@ -110,6 +155,53 @@ def test_videos_staged_by_another_writer_are_read_by_name(spark, tmp_path):
         read_staged(spark, VIDEOS, str(tmp_path / "partial"))
 
 
+@pytest.mark.usefixtures("either_listing")
+def test_every_video_file_is_checked_and_mapped_on_its_own(spark, tmp_path):
+    videos, root = videos_on(spark, datetime(2024, 1, 1)), tmp_path / "100% [staged]"
+    videos.write.parquet(f"{root}/usual")
+    respelled = videos.toDF("Channel_ID", "VideoID", "Title", "Publish_Date", "View_Count")
+    respelled.write.parquet(f"{root}/other")
+    assert tuples(read_staged(spark, VIDEOS, str(root))) == tuples(videos) * 2
+
+    unfit = {
+        "missing": videos.drop("title"),
+        "ambiguous": respelled.withColumn("viewcount", F.lit(1)),
+    }
+    for problem, rows in unfit.items():
+        rows.write.parquet(f"{root}/zz", mode="overwrite")
+        with pytest.raises(ColumnMatchError, match=problem):
+            read_staged(spark, VIDEOS, str(root))
+
+
+def test_compaction_spares_tidy_days_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    path, busy, tidy = str(tmp_path), datetime(2024, 1, 1), datetime(2024, 1, 2)
+    for times in ([busy] * 5 + [tidy, None], [busy, None], [busy]):
+        video_dataset.append_videos(videos_on(spark, *times), path)
+    rows = tuples(video_dataset.read_videos(spark, path))
+    spared = data_files(tmp_path / "Year=2024/Month=01/Day=02")
+
+    def stop_halfway(*_):
+        for file in tmp_path.glob("Year=2024/Month=01/Day=01/part-*"):
+            file.unlink()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(compaction, "_rewrite_days", stop_halfway)
+        compaction.compact_videos(spark, path, rows_per_file=3)
+    with pytest.raises(UnfinishedOutputError):
+        video_dataset.append_videos(videos_on(spark, busy), path)
+
+    stored = []
+    for _ in range(2):
+        days = compaction.compact_videos(spark, path, rows_per_file=3).select(
+            "day", "files", "row_count"
+        )
+        assert_same_rows(days, [(busy.date(), 3, 7), (tidy.date(), 1, 1), (None, 1, 2)])
+        stored.append(data_files(tmp_path / "Year=2024"))
+    assert stored[0] == stored[1] and spared == data_files(tmp_path / "Year=2024/Month=01/Day=02")
+    assert_same_rows(video_dataset.read_videos(spark, path), rows)
+
+
 def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
     busy = spark.range(0, 40_000, 1, 8).select(
         *[F.sha1(F.col("id").cast("string")).alias(name) for name in VIDEOS.widths],
@@ -175,6 +267,13 @@ class TestWarehouse:
         create_tables(spark, database)
         assert tuples(spark.table(table)) == self.NEW
 
+    def test_a_reader_follows_a_load_by_another_application(self, spark, database, table):
+        (file,) = spark.table(table).where("channelid = 'c1'").select("_metadata.file_path").first()
+        live = Path(file.removeprefix("file:")).parent
+        (idle,) = set(live.parent.iterdir()) - {live}
+        frame(spark, self.NEW, CHANNELS.schema).write.parquet(str(idle), mode="overwrite")
+        assert tuples(read_warehouse(spark, database).channels) == self.NEW
+
     def test_tables_lie_under_their_database_even_with_spaces(self, spark, database, tmp_path):
         create_database(spark, database, str(tmp_path / "our data"))
         create_table(spark, f"{database}.channels", CHANNELS.schema)
@@ -201,6 +300,22 @@ def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()) in file
 
 
+def test_a_function_can_leave_nothing_but_its_result(spark):
+    @session.materialized
+    def doubled(rows):
+        for _ in range(2):
+            rows = session.materialize(rows.union(rows))
+        return rows
+
+    shared = Folder(spark, session.shared_folder(spark))
+    given = session.materialize(spark.range(1))
+    before = len(shared.names())
+    result = doubled(given)
+    assert (result.count(), given.count(), len(shared.names())) == (4, 1, before + 1)
+    session.release(result, given)
+    assert len(shared.names()) == before - 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(session, "SHARED_FOLDER_SETTING", "spark.a.setting.that.is.not.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

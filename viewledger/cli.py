@@ -13,8 +13,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.plans import daily, extract, load, publish, upkeep
+from viewledger.plans import cleanup, daily, extract, load, publish, requests, upkeep
 from viewledger.queries.catalog import all_queries
+from viewledger.sources.compaction import compact_videos
 from viewledger.sources.external import ExternalWarehouse
 from viewledger.sources.landing import FORMATS, Landing
 from viewledger.sources.warehouse import create_tables, read_warehouse
@@ -42,6 +43,10 @@ _JOBS = (
     upkeep.backfill_days,
     upkeep.append_new_videos,
     upkeep.record_channel_snapshot,
+    compact_videos,
+    cleanup.enforce_keys,
+    cleanup.purge_removed,
+    requests.plan_refresh,
 )
 
 _STREAMS = {
@@ -73,15 +78,22 @@ _HELP = {
     "start": "first day, as yyyy-mm-dd",
     "end": "last day, as yyyy-mm-dd",
     "as_of": "day from which complete months are counted back; today if left out",
-    "max_videos": "newest videos to keep per channel, or 'all' (default: %(default)s)",
+    "max_videos": "newest videos to keep per channel, or 'all', which is the default",
     "decode_titles": "decode HTML entities in titles",
+    "rows_per_file": "most rows in one file (default: %(default)s)",
+    "target_database": "catalog database in which to rebuild the tables",
+    "quarantine": "folder to overwrite with the rows that are left out",
+    "key_slots": "numbers of the API keys, separated by commas",
+    "request_size": "most video ids in one request (default: %(default)s)",
+    "daily_requests": "requests that a key may send per day (default: %(default)s)",
 }
 
 _PARSERS: dict[str, Callable[[str], object]] = {
     "start": date.fromisoformat,
     "end": date.fromisoformat,
     "as_of": date.fromisoformat,
-    "snapshot": int,
+    **dict.fromkeys(["snapshot", "rows_per_file", "request_size", "daily_requests"], int),
+    "key_slots": lambda text: [int(slot) for slot in text.split(",")],
     "max_videos": lambda text: None if text == "all" else int(text),
 }
 
@@ -177,7 +189,7 @@ def _run_stream(
     every: str | None,
     database: str | None = None,
 ) -> DataFrame:
-    tables = [read_warehouse(spark, database)] if database else []
+    tables = [partial(read_warehouse, spark, database)] if database else []
     return job(spark, root, *tables).run(Landing(source, source_format), every)
 
 

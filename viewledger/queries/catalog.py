@@ -10,6 +10,7 @@ from viewledger.queries import (
     crawling,
     estimates,
     extraction,
+    housekeeping,
     loading,
     performance,
     quality,
@@ -25,6 +26,7 @@ _MODULES = (
     loading,
     reporting,
     upkeep,
+    housekeeping,
     crawling,
     quality,
     activity,
