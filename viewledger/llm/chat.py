@@ -1,8 +1,9 @@
 """Turn chat logs into training text, without the snapshots that a longer conversation contains.
 
-Services often log the whole history at every request, so one chat of n turns leaves n conversations,
-each a prefix of the next. A rolling hash over each conversation's turns names all its prefixes, and
-anti-joins keep the conversations that are no other's prefix. Everything here is a Spark expression.
+Services often log the whole history at every request, so one chat of n turns leaves n
+conversations, each a prefix of the next. A rolling hash over each conversation's turns names all
+its prefixes, and anti-joins keep the conversations that are no other's prefix. Everything here is a
+Spark expression.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.ordered import with_row_numbers, with_running_totals
-from viewledger.session import materialize
+from viewledger.session import materialize, materialized
 
 UNKNOWN_ROLE = "unknown"
 
@@ -82,6 +83,7 @@ def _cleaned(turns: DataFrame) -> DataFrame:
     )
 
 
+@materialized
 def _prefixes(turns: DataFrame) -> DataFrame:
     """Add each turn's `position`, the hash `prefix` of the turns up to it, and `is_last`.
 
@@ -98,13 +100,13 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     )
     prefix = F.struct(*[(F.col(f"{term}_before") + F.col(term)).alias(term) for term in terms])
     is_last = F.col("position") == F.col("turns_total")
-    return materialize(
-        summed.select(*numbered.columns, prefix.alias("prefix"), is_last.alias("is_last"))
-    )
+    return summed.select(*numbered.columns, prefix.alias("prefix"), is_last.alias("is_last"))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    whole = prefixes.where("is_last").groupBy("prefix").agg(F.min("conversation").alias("conversation"))
+    whole = prefixes.where("is_last").groupBy("prefix").agg(
+        F.min("conversation").alias("conversation")
+    )
     continued = prefixes.where(~F.col("is_last")).select("prefix").distinct()
     return whole.join(continued, "prefix", "left_anti").select("conversation")
 

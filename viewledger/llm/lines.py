@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from viewledger.llm import arrays, linking
 from viewledger.llm.identity import DOCUMENT, document_key, keyed_rows, keyed_texts
-from viewledger.session import materialize, release
+from viewledger.session import materialize, materialized
 
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VOTES_PER_BYTE = 255
@@ -60,10 +60,12 @@ def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarit
     and whatever stays is unchanged and in order.
 
     A null text stays null, with no lines; a text that loses every line is empty. Rows with the same
-    id and text are one document and get the same answer, and a null id ranks last. Other columns are
-    ignored, and an empty table gives no rows.
+    id and text are one document and get the same answer, and a null id ranks last. Other columns
+    are ignored, and an empty table gives no rows.
     """
-    return _rewritten(documents, similarity).select("row.doc_id", "text", "n_lines", "removed_lines")
+    return _rewritten(documents, similarity).select(
+        "row.doc_id", "text", "n_lines", "removed_lines"
+    )
 
 
 def drop_duplicate_lines(
@@ -71,7 +73,9 @@ def drop_duplicate_lines(
 ) -> DataFrame:
     """All columns, with the text of `dedup_lines`. Rows that it has left without a word go."""
     # A plain filter would be pushed below the rewriting, and repeat it.
-    rewritten, untouched = F.col("row").withField("text", F.col("text")), F.size("removed_lines") == 0
+    rewritten, untouched = (
+        F.col("row").withField("text", F.col("text")), F.size("removed_lines") == 0
+    )
     remaining = F.filter(F.array(rewritten), lambda row: untouched | row["text"].rlike(r"\S"))
     return _rewritten(documents, similarity).select(F.inline(remaining))
 
@@ -104,7 +108,9 @@ def simhash(features: np.ndarray, bounds: np.ndarray, blocks: int) -> np.ndarray
     """
     sizes = np.diff(bounds)
     rounds = -(-sizes // _VOTES_PER_BYTE)
-    group, number = arrays.owners(arrays.offsets(rounds)), arrays.ranges(np.zeros_like(rounds), rounds)
+    group, number = arrays.owners(arrays.offsets(rounds)), arrays.ranges(
+        np.zeros_like(rounds), rounds
+    )
     starts, further = bounds[group] + number * _VOTES_PER_BYTE, number > 0
 
     fingerprints = np.zeros((len(sizes), -(-blocks // 2), 8), np.uint8)
@@ -134,6 +140,7 @@ def _rewritten(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
+@materialized
 def _removals(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The numbers of the lines that each document loses, if any."""
     spark = documents.sparkSession
@@ -143,7 +150,9 @@ def _removals(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     def with_tokens(candidates: DataFrame) -> DataFrame:
         wanted = F.collect_list(F.struct("id", "keys", "place.line")).alias("wanted")
-        found = F.transform("wanted", lambda one: one.withField("text", F.col("lines")[one["line"]]))
+        found = F.transform(
+            "wanted", lambda one: one.withField("text", F.col("lines")[one["line"]])
+        )
         return (
             candidates.groupBy(F.col("place")[DOCUMENT].alias(DOCUMENT))
             .agg(wanted)
@@ -153,17 +162,14 @@ def _removals(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
             .withColumn("tokens", tokenize("text"))
         )
 
-    signatures = documents.select(document_key(), F.inline(sign("text")))
-    signed = materialize(signatures)
+    signed = materialize(documents.select(document_key(), F.inline(sign("text"))))
     lines = linking.distinct_contents(signed.withColumn("place", F.struct(DOCUMENT, "line")))
     keepers = lines.join(linking.link_contents(lines, with_tokens, similarity), "id", "left_anti")
-    removals = materialize(
+    return (
         signed.join(keepers.select("place.*"), [DOCUMENT, "line"], "left_anti")
         .groupBy(DOCUMENT)
         .agg(F.sort_array(F.collect_set("line")).alias("removed"))
     )
-    release(signed, lines)
-    return removals
 
 
 def sign_lines(texts: pa.Array, similarity: LineSimilarity) -> pa.ListArray:

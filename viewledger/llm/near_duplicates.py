@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from viewledger.llm import arrays, linking
 from viewledger.llm.identity import DOCUMENT, document_key, keyed_rows, keyed_texts
-from viewledger.session import materialize, release
+from viewledger.session import materialize, materialized
 
 
 @dataclass(frozen=True)
@@ -54,8 +54,8 @@ def near_duplicate_classes(
     document is the one kept. Words are runs of characters other than ASCII white space, compared in
     lower case; a text shorter than a shingle is one shingle.
 
-    A null or blank text resembles nothing, and is kept in a class of its own. Every row is classed by
-    its own text, so repeated rows get the same answer; a null id ranks last. Other columns are
+    A null or blank text resembles nothing, and is kept in a class of its own. Every row is classed
+    by its own text, so repeated rows get the same answer; a null id ranks last. Other columns are
     ignored, and an empty table gives no rows.
     """
     return _keepers(documents, similarity).select(
@@ -74,6 +74,7 @@ def drop_near_duplicates(
     return rows.join(copies, F.col(DOCUMENT) == F.col("place"), "left_anti").select("row.*")
 
 
+@materialized
 def _keepers(documents: DataFrame, similarity: BagSimilarity) -> DataFrame:
     """For every row, its own key as `place` and that of its class's first document as `keeper`."""
     spark = documents.sparkSession
@@ -95,13 +96,8 @@ def _keepers(documents: DataFrame, similarity: BagSimilarity) -> DataFrame:
             "high", "low", F.coalesce("first", "place").alias("keeper")
         )
     )
-    keepers = materialize(
-        signed.join(keeper_of_bag, ["high", "low"], "left").select(
-            "place", F.coalesce("keeper", "place").alias("keeper")
-        )
-    )
-    release(signed, bags, keeper_of_bag)
-    return keepers
+    classed = signed.join(keeper_of_bag, ["high", "low"], "left")
+    return classed.select("place", F.coalesce("keeper", "place").alias("keeper"))
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
