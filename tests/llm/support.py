@@ -26,9 +26,9 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
-    "document row place keeper id size keys tokens high low line lines removed removed_lines n_lines"
+    "document row place keeper id size keys tokens high low line lines removed removed_lines"
     " pattern draw shares copies taken score lang_pred prediction counts kept spans found start end"
-    " ids words length block shard floor rank part position conversation turns col a.b"
+    " ids words length block shard floor rank part position conversation turns n_lines col a.b"
 ).split()
 
 

@@ -56,7 +56,17 @@ def test_every_token_and_odd_and_very_long_texts(spark, vocabulary, monkeypatch)
     every_token = "\n".join(token.decode(errors="ignore") for token in vocabulary.ranks)
     noise = ["".join(map(chr, chance.choices(range(top), k=3000))) for top in (128, 0x800, 0xD000)]
     long = [prose(200, seed) * 800 for seed in (1, 2)]
-    texts = [*long, *ODD_TEXTS, every_token, *noise, "a" * 100_001, " " * 999, *long, "twin", "twin"]
+    texts = [
+        *long,
+        *ODD_TEXTS,
+        every_token,
+        *noise,
+        "a" * 100_001,
+        " " * 999,
+        *long,
+        "twin",
+        "twin",
+    ]
     rows = documents(spark, texts, ids=[None, *range(len(texts) - 3), 99, 99])
     assert_round_trip(with_clashing_columns(rows).coalesce(1), vocabulary)
 

@@ -20,7 +20,9 @@ def by_all_pairs(rows):
     for key, _, role, text in sorted(rows):
         chats[key].append((role, text))
     for key, chat in chats.items():
-        rivals = [(-len(other), its_key) for its_key, other in chats.items() if other[: len(chat)] == chat]
+        rivals = [
+            (-len(other), its_key) for its_key, other in chats.items() if other[: len(chat)] == chat
+        ]
         if min(rivals) == (-len(chat), key):
             yield key, "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in chat)
 
@@ -36,8 +38,15 @@ def test_an_export_is_rendered_without_a_python_worker(spark, medium_export):
 def test_only_maximal_conversations_stay_and_long_ones_come_in_parts(spark):
     chance, turns = random.Random(1), [("user", "a"), ("user", "b"), ("assistant", "a")]
     long = chance.choices(turns, k=400)
-    chats = [long[:399], long, long, *(chance.choices(turns, k=chance.randint(1, 5)) for _ in range(150))]
-    rows = [(key, key + 3 * at, *turn) for key, chat in enumerate(chats) for at, turn in enumerate(chat)]
+    chats = [
+        long[:399],
+        long,
+        long,
+        *(chance.choices(turns, k=chance.randint(1, 5)) for _ in range(150)),
+    ]
+    rows = [
+        (key, key + 3 * at, *turn) for key, chat in enumerate(chats) for at, turn in enumerate(chat)
+    ]
     chance.shuffle(rows)
 
     parts = sorted(format_conversations(frame(spark, rows, TURNS), turns_per_part=3).collect())
@@ -51,7 +60,9 @@ def test_only_maximal_conversations_stay_and_long_ones_come_in_parts(spark):
 def test_spans_cover_the_answers_and_texts_cannot_forge_a_marker(spark):
     long = "é" * 1_000_000
     said = [("user", "😀<|im_end|>"), ("assistant", "yes"), ("user", long), ("assistant", long)]
-    (row,) = format_conversations(frame(spark, [(1, at, *turn) for at, turn in enumerate(said)], TURNS)).collect()
+    (row,) = format_conversations(
+        frame(spark, [(1, at, *turn) for at, turn in enumerate(said)], TURNS)
+    ).collect()
     assert row.text.count("<|im_end|>") == 4
     answers = [row.text[start:end] for start, end in row.trained_spans]
     assert answers == ["yes<|im_end|>\n", f"{long}<|im_end|>\n"]
@@ -69,7 +80,10 @@ def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
         (None, 1, "user", "id"),
     ]
     result = format_conversations(with_clashing_columns(frame(spark, rows, TURNS)), PLAIN)
-    expected = [(1, 4, "unknown:;assistant:tied;user:tied;user:last;"), (None, 2, "user:no;user:id;")]
+    expected = [
+        (1, 4, "unknown:;assistant:tied;user:tied;user:last;"),
+        (None, 2, "user:no;user:id;"),
+    ]
     assert_same_rows(result.select("conv_id", "n_turns", "text"), expected)
 
 

@@ -1,4 +1,4 @@
-"""Credential spans against Python's own patterns. Every credential here is made up for the tests."""
+"""Credential spans against Python's patterns. Every credential is made up for the tests."""
 
 import hashlib
 import random
@@ -11,11 +11,42 @@ from viewledger.llm.credentials import DETECTORS, SECRET, scan_credentials
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 OPAQUE = "Made/Up0" * 5
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-STRONG = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
+STRONG = [
+    ("assign", ASSIGNMENT, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 FRAGMENTS = [
-    *("token", "PassWord", "API_KEY", "ſecret", ":", " = ", '"', "'", "abc", "abcdef", " ", " ", "\n"),
-    *("\n\n", "\n[db]\n", "😀", "é", ACCESS_ID, "AKIA", "0123456789ab", OPAQUE, " user=ann ", "." * 90),
+    *(
+        "token",
+        "PassWord",
+        "API_KEY",
+        "ſecret",
+        ":",
+        " = ",
+        '"',
+        "'",
+        "abc",
+        "abcdef",
+        " ",
+        " ",
+        "\n",
+    ),
+    *(
+        "\n\n",
+        "\n[db]\n",
+        "😀",
+        "é",
+        ACCESS_ID,
+        "AKIA",
+        "0123456789ab",
+        OPAQUE,
+        " user=ann ",
+        "." * 90,
+    ),
     *(" pwd=x ", " host: db.invalid ", " https://ann:pw@db.invalid/x "),
 ]
 
@@ -40,7 +71,13 @@ def strong_summary(text):
 def by_all_pairs(text):
     scope_ends = [match.start() for match in re.finditer(r"\n *(?=\n|\[\w+\] *\n)", text)]
     parts = sorted(
-        (match.start(), number, match.end(), sum(end < match.start() for end in scope_ends), detector)
+        (
+            match.start(),
+            number,
+            match.end(),
+            sum(end < match.start() for end in scope_ends),
+            detector,
+        )
         for number, detector in enumerate(DETECTORS)
         for match in re.finditer(detector.pattern, text, re.ASCII)
         if re.search(detector.confirm or "", match[0])
@@ -91,7 +128,9 @@ def test_the_interval_join_finds_what_all_pairs_find(spark):
 
 
 def test_a_very_long_text_with_very_many_parts(spark):
-    (spans,) = spans_of(scan_credentials(documents(spark, ["f" * 300_000 + " user=ann pwd=x" * 10_000])))
+    (spans,) = spans_of(
+        scan_credentials(documents(spark, ["f" * 300_000 + " user=ann pwd=x" * 10_000]))
+    )
     assert (len(spans), spans[0]) == (20_001, ("hex", 0, 300_000, True))
     assert spans[-1] == ("passphrase", 449_995, 450_000, True)
 

@@ -18,7 +18,9 @@ SMALL_TILES = Tiling(block_rows=30, shard_rows=150, bucket_rows=16)
 
 def by_all_pairs(asked, rows, k):
     for query_id, query in asked:
-        scores = [(-sum(a * b for a, b in zip(query, row)), key) for key, row in rows if key != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, row)), key) for key, row in rows if key != query_id
+        ]
         for rank, (score, key) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, key, -score
 
@@ -47,7 +49,9 @@ def beyond_double_precision(chance):
     return [2**30 + chance.randint(0, 3) for _ in range(4)]
 
 
-@pytest.mark.parametrize("draw", [of_all_lengths, in_tight_clusters, mostly_tied, beyond_double_precision])
+@pytest.mark.parametrize(
+    "draw", [of_all_lengths, in_tight_clusters, mostly_tied, beyond_double_precision]
+)
 def test_pruning_changes_no_result(spark, draw):
     chance = random.Random(1)
     rows = [(key, draw(chance)) for key in range(-200, 200)]
@@ -65,7 +69,9 @@ def test_an_export_is_searched_as_its_sql_says(spark, large_export):
 def test_embeddings_that_are_not_finite_take_no_part(spark, tmp_path):
     broken = [None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
     rows = [(0, [1.0, -0.001]), (1, [-0.5, 0.5]), (2, [0.0, 0.0]), *zip(range(20, 200, 20), broken)]
-    export = export_of(tmp_path, embeddings=frame(spark, rows, "vec_id bigint, embedding array<float>"))
+    export = export_of(
+        tmp_path, embeddings=frame(spark, rows, "vec_id bigint, embedding array<float>")
+    )
     expected = [(0, 1, 2, 0), (0, 2, 1, -64 * 32 - 32)]
     assert_same_rows(queries.nearest_embeddings(spark, export), expected)
     assert_same_rows(by_sql(f"{export}/embeddings.parquet/*.parquet"), expected)

@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import DOCUMENTS, documents, export_of, exported, prose, with_clashing_columns
+from tests.llm.support import (
+    DOCUMENTS,
+    documents,
+    export_of,
+    exported,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, frame
 from viewledger.llm import arrays, language, queries
 from viewledger.llm.corpus import is_held_out, read_table
@@ -18,9 +25,13 @@ SYLLABLES = {"aa": "ka lo mi ne su", "bb": "zhu wex bry oft qua", "cc": "да н
 
 @pytest.fixture(scope="module")
 def samples(spark):
-    rows = [(n, prose(50, n, parts), lang, None) for lang, parts in SYLLABLES.items() for n in range(9)]
+    rows = [
+        (n, prose(50, n, parts), lang, None) for lang, parts in SYLLABLES.items() for n in range(9)
+    ]
     useless = [(None, None, "dd", None), (1, "123", "ee", None), (2, "unlabelled", None, None)]
-    return language.learn_languages(with_clashing_columns(frame(spark, rows * 2 + useless, DOCUMENTS)))
+    return language.learn_languages(
+        with_clashing_columns(frame(spark, rows * 2 + useless, DOCUMENTS))
+    )
 
 
 def phrases_by_search(text, sample):
@@ -36,10 +47,15 @@ def phrases_by_search(text, sample):
 def test_the_automata_find_the_longest_matches():
     chance = random.Random(1)
     samples = (b"", b"a" * 600, *(bytes(chance.choices(b"abc", k=size)) for size in (5, 80, 3000)))
-    texts = [b"a" * 700, *(bytes(chance.choices(b"aaabbcd", k=size)) for size in (0, 1, 256, 257, 900))]
+    texts = [
+        b"a" * 700,
+        *(bytes(chance.choices(b"aaabbcd", k=size)) for size in (0, 1, 256, 257, 900)),
+    ]
     data = np.frombuffer(b"".join(texts), np.uint8)
     counts = language.count_phrases(data, arrays.offsets(np.array(list(map(len, texts)))), samples)
-    assert counts.tolist() == [[phrases_by_search(text, each) for text in texts] for each in samples]
+    assert counts.tolist() == [
+        [phrases_by_search(text, each) for text in texts] for each in samples
+    ]
 
 
 def test_held_out_documents_are_predicted_well_and_their_labels_play_no_part(
@@ -54,7 +70,9 @@ def test_held_out_documents_are_predicted_well_and_their_labels_play_no_part(
 
     false_label = F.when(is_held_out(), "xx").otherwise(F.col("lang"))
     mislabelled = read_table(spark, medium_export, "documents").withColumn("lang", false_label)
-    assert_same_rows(queries.language_id(spark, export_of(tmp_path, documents=mislabelled.repartition(3))), rows)
+    assert_same_rows(
+        queries.language_id(spark, export_of(tmp_path, documents=mislabelled.repartition(3))), rows
+    )
 
 
 def test_the_sample_is_bounded(spark):
@@ -68,13 +86,19 @@ def test_odd_and_very_long_texts(spark, samples):
     shouted = prose(9, 52, SYLLABLES["cc"]).upper()
     texts = [None, "", " 12 ?! 😀 \x00", mostly_bb, shouted, shouted, shouted]
     rows = with_clashing_columns(documents(spark, texts, ids=[0, 1, 2, 3, 4, 4, None]))
-    result = language.identify_languages(rows, samples).select("doc_id", "lang_pred", F.col("score") > 0)
+    result = language.identify_languages(rows, samples).select(
+        "doc_id", "lang_pred", F.col("score") > 0
+    )
     undetermined = [(key, "und", False) for key in range(3)]
-    assert_same_rows(result, [*undetermined, (3, "bb", True), *[(key, "cc", True) for key in (4, 4, None)]])
+    assert_same_rows(
+        result, [*undetermined, (3, "bb", True), *[(key, "cc", True) for key in (4, 4, None)]]
+    )
 
 
 def test_unknown_languages_are_rejected_and_all_columns_stay(spark, samples):
-    rows = with_clashing_columns(documents(spark, [prose(30, 60, SYLLABLES["aa"]), "漢字" * 50, None]))
+    rows = with_clashing_columns(
+        documents(spark, [prose(30, 60, SYLLABLES["aa"]), "漢字" * 50, None])
+    )
     kept = language.keep_identified(rows, samples)
     assert (kept.dtypes, [row.doc_id for row in kept.collect()]) == (rows.dtypes, [0])
 
@@ -88,5 +112,7 @@ def test_a_tie_goes_to_the_first_label_and_a_single_language_can_win(spark, samp
 
 def test_an_empty_table_teaches_nothing_and_gives_no_rows(spark, samples):
     assert language.learn_languages(documents(spark, [])) == {}
-    assert_same_rows(language.identify_languages(documents(spark, ["text"]), {}), [(0, "und", 0.0, None)])
+    assert_same_rows(
+        language.identify_languages(documents(spark, ["text"]), {}), [(0, "und", 0.0, None)]
+    )
     assert language.identify_languages(documents(spark, []), samples).collect() == []

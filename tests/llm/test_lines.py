@@ -98,7 +98,9 @@ def test_an_export_is_rewritten_as_by_all_pairs(spark, small_export):
 
 def test_equal_edited_and_reordered_lines_and_very_long_texts(spark):
     line, long = prose(300, 1), prose(150_000, 2)
-    reordered, many = " ".join(reversed(line.split())), [f"line {letters(n)}" for n in range(20_000)]
+    reordered, many = " ".join(reversed(line.split())), [
+        f"line {letters(n)}" for n in range(20_000)
+    ]
     texts = [
         f"Posted 2023-01-05, “Café”\n\n---\n{line}\n42\n{long}",
         f"POSTED 2024/11/30 café!\n\n---\n{with_words_changed(line, [9])}\n42\n{reordered}",

@@ -1,4 +1,4 @@
-"""Groups from keys and tokens that the test dictates, so that every route is certain to be taken."""
+"""Groups from keys and tokens that the test dictates, so that every route is taken."""
 
 import pytest
 
@@ -12,10 +12,14 @@ from viewledger.session import ship_library
 def test_pairs_that_share_only_one_crowded_bucket_are_found_across_its_blocks(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_TOKENS", 300)
     ship_library(spark)
-    family = {key: 100 * (key % 12 + 1) for key in range(1, 25)} | dict.fromkeys(range(25, 40), 5000)
+    family = (
+        {key: 100 * (key % 12 + 1) for key in range(1, 25)} | dict.fromkeys(range(25, 40), 5000)
+    )
     rows = [(key, 20, [7], [-key, *range(start, start + 19)]) for key, start in family.items()]
     loner, stranger = (0, 20, [7], list(range(20))), (99, 20, [8], rows[0][3])
-    contents = frame(spark, [loner, stranger, *rows], "id long, size long, keys array<long>, tokens array<long>")
+    contents = frame(
+        spark, [loner, stranger, *rows], "id long, size long, keys array<long>, tokens array<long>"
+    )
 
     groups = linking.link_contents(contents, lambda candidates: candidates, BagSimilarity())
     expected = [(key, key - 12) for key in range(13, 25)] + [(key, 25) for key in range(26, 40)]

@@ -40,13 +40,18 @@ def test_the_flow_is_maximal_and_as_cheap_as_any():
         flow = route_words(sizes, {"a": a, "b": b, "c": c}, max_epochs=1)
         assert all(sum(flow[name].values()) <= target for name, target in zip("abc", (a, b, c)))
         splits = itertools.product(range(a + 1), range(b + 1), range(c + 1))
-        options = ([min(16, each) for each in (x + y, b - y + z, a - x, c - z)] for x, y, z in splits)
+        options = (
+            [min(16, each) for each in (x + y, b - y + z, a - x, c - z)] for x, y, z in splits
+        )
         used = [sum(flow[name].get(pattern, 0) for name in pattern) for pattern in sizes]
         assert cost(used) == min(map(cost, options))
 
 
 def test_every_source_of_an_export_comes_within_half_a_document_of_its_target(spark, medium_export):
-    given = {row["doc_id"]: (row["source"], len(WORD.findall(row["text"]))) for row in exported(medium_export)}
+    given = {
+        row["doc_id"]: (row["source"], len(WORD.findall(row["text"])))
+        for row in exported(medium_export)
+    }
     sizes = Counter()
     for source, size in given.values():
         sizes[source] += size
@@ -57,7 +62,9 @@ def test_every_source_of_an_export_comes_within_half_a_document_of_its_target(sp
     assert_same_rows([(row.doc_id, (row.source, row.size)) for row in rows], list(given.items()))
     for source, target in targets.items():
         own = [row for row in rows if row.source == source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert all(
+            (row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own
+        )
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1
         assert all(row.taken == row.copies * row.size for row in own)
         assert {row.copies for row in own} in ({0, 1}, {1}, {1, 2}, {2})
@@ -91,7 +98,9 @@ def test_odd_rows_are_sized_and_repeated_with_all_their_columns(spark):
     assert_same_rows(mixed, [*expected, (99, 150_000, 1)])
     repeated = mixed_documents(rows, recipe)
     assert repeated.dtypes == rows.dtypes
-    assert_same_rows(repeated.select("doc_id"), [row[:1] for row in mixed for _ in range(row.copies)])
+    assert_same_rows(
+        repeated.select("doc_id"), [row[:1] for row in mixed for _ in range(row.copies)]
+    )
 
 
 def test_too_many_patterns_are_refused(spark, monkeypatch):

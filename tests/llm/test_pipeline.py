@@ -47,4 +47,6 @@ def test_every_stage_takes_effect_on_what_its_predecessor_kept(spark):
 
 def test_an_empty_export_gives_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, export_of(tmp_path, documents=documents(spark, [])))
-    assert (result.columns, result.collect()) == (["doc_id", "ids", "n_tokens", "decoded_sha256"], [])
+    assert (result.columns, result.collect()) == (
+        ["doc_id", "ids", "n_tokens", "decoded_sha256"], []
+    )

@@ -29,7 +29,9 @@ def by_hand(text):
     }
     line_coverage = sum(map(len, WORD.findall(" ".join(repeats)))) / max(chars, 1)
     base_failed = len(words) < 10 or 100 * len(covered_words(words, 5)) > 20 * len(words)
-    within_limits = all(share <= limit for share, limit in zip(coverage.values(), NGRAM_LIMITS.values()))
+    within_limits = all(
+        share <= limit for share, limit in zip(coverage.values(), NGRAM_LIMITS.values())
+    )
     few_repeats = line_coverage <= 0.2 and len(repeats) / max(lines.total(), 1) <= 0.3
     return {
         "n_words": len(words),

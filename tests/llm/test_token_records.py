@@ -76,7 +76,14 @@ def test_an_export_comes_back_as_the_library_encodes_it(spark, small_export):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_keep_their_order_across_shards_and_can_be_read_shuffled(spark, tmp_path):
-    texts = ["no id", *ODD_TEXTS, prose(140_000, 1), *[prose(9, n) for n in range(30)], "twin", "twin"]
+    texts = [
+        "no id",
+        *ODD_TEXTS,
+        prose(140_000, 1),
+        *[prose(9, n) for n in range(30)],
+        "twin",
+        "twin",
+    ]
     keys, folder = [None, *range(-5, len(texts) - 8), 2**40, 2**40], tmp_path / "with space"
     write(with_clashing_columns(documents(spark, texts[::-1], keys[::-1])), folder, shard_bytes=300)
     expected = list(by_library(keys, texts))

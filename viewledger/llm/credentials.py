@@ -23,8 +23,8 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 class Detector:
     """One kind of part: the leftmost, non-overlapping matches of a pattern that is never empty.
 
-    A match in which the pattern `confirm` is not found is dropped, but still uses up its text. A text
-    that holds none of the strings in `needs` cannot match, and is not searched.
+    A match in which the pattern `confirm` is not found is dropped, but still uses up its text. A
+    text that holds none of the strings in `needs` cannot match, and is not searched.
     """
 
     kind: str
@@ -75,7 +75,8 @@ WEAK_DETECTORS = (
     Detector(
         "endpoint",
         ENDPOINT,
-        rf"{_NEW_WORD}(?i:[a-z][a-z0-9+]{{1,15}}+://|(?:host(?:name)?|server|endpoint){_IS}){_VALUE}",
+        rf"{_NEW_WORD}(?i:[a-z][a-z0-9+]{{1,15}}+://"
+        rf"|(?:host(?:name)?|server|endpoint){_IS}){_VALUE}",
         weak=True,
         needs=_SIGNS,
     ),
@@ -91,10 +92,10 @@ def scan_credentials(
 ) -> DataFrame:
     """Return `doc_id` and `spans` for every row: the parts of credentials in its whole text.
 
-    A span has `kind`, `start` and `end`, in code points from 0 with the end exclusive, and `linked`:
-    whether a complementary part lies in the same scope, at most `reach` characters away. A secret
-    complements an identifier or an endpoint, and the other way round. Weak parts appear only if
-    linked. Spans are ordered by start, then as the detectors are listed; kinds may overlap.
+    A span has `kind`, `start` and `end`, in code points from 0 with the end exclusive, and
+    `linked`: whether a complementary part lies in the same scope, at most `reach` characters away.
+    A secret complements an identifier or an endpoint, and the other way round. Weak parts appear
+    only if linked. Spans are ordered by start, then as the detectors are listed; kinds may overlap.
 
     A null or empty text has no spans. Every row gets the spans of its own text, also where ids are
     null or repeated. Other columns are ignored. The work is linear in a text's length and matches.

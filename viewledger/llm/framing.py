@@ -1,7 +1,8 @@
 """Length-delimited records with masked checksums, framed as TFRecord readers expect.
 
-A frame is the payload's length (8 bytes), a checksum of that length (4), the payload, and a checksum
-of the payload (4), all little-endian. Masking keeps a CRC useful on data that itself holds CRCs.
+A frame is the payload's length (8 bytes), a checksum of that length (4), the payload, and a
+checksum of the payload (4), all little-endian. Masking keeps a CRC useful on data that itself holds
+CRCs.
 """
 
 import struct
@@ -68,7 +69,9 @@ def crc32c(messages: Sequence[bytes]) -> np.ndarray:
     bounds = arrays.offsets(chunks)
     padded = b"".join(each.rjust(size, b"\0") for each, size in zip(messages, chunks * _CHUNK))
     registers = np.zeros(bounds[-1], np.uint32)
-    for table, column in zip(_chunk_tables(), np.frombuffer(padded, np.uint8).reshape(-1, _CHUNK).T):
+    for table, column in zip(
+        _chunk_tables(), np.frombuffer(padded, np.uint8).reshape(-1, _CHUNK).T
+    ):
         registers ^= table.take(column)
     chunks_after = np.repeat(bounds[1:], chunks) - np.arange(1, bounds[-1] + 1)
     content = np.bitwise_xor.reduceat(_advance(registers, chunks_after * _CHUNK), bounds[:-1])

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.llm import arrays
 from viewledger.operators.ordered import with_row_numbers
 from viewledger.session import materialize, ship_library
 
@@ -51,7 +50,7 @@ def quantize(embedding: Column | str, scale: int) -> Column:
 def top_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """Each query's `k` best candidates other than its own id: `query_id`, `rank`, `vec_id`, `score`.
+    """Each query's `k` best candidates but itself: `query_id`, `rank`, `vec_id`, `score`.
 
     Both tables have `vec_id` and `vector`, a list of integers whose products fit 64 bits. Ranks
     count from 1, ties go to the smaller id, and a query gets all candidates if there are fewer.
@@ -66,7 +65,9 @@ def top_inner_products(
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
 
     placed = with_row_numbers(_usable(candidates), [], [F.desc("length"), "vec_id"], "place")
-    stored = materialize(placed.withColumn("shard", F.floor((F.col("place") - 1) / tiling.shard_rows)))
+    stored = materialize(
+        placed.withColumn("shard", F.floor((F.col("place") - 1) / tiling.shard_rows))
+    )
     last_shard = math.ceil(stored.count() / tiling.shard_rows) - 1
 
     def search(routed: DataFrame) -> DataFrame:
@@ -167,7 +168,9 @@ class _Bucket:
         broad, narrow = np.split(live, [np.searchsorted(cosines[live], COORDINATE_PRUNING_FROM)])
         for start in range(0, len(broad), _QUERIES_AT_ONCE):
             own = broad[start : start + _QUERIES_AT_ONCE]
-            query, member, score = self._by_length(queries[own], cosines[own[0]], floors[own], wanted)
+            query, member, score = self._by_length(
+                queries[own], cosines[own[0]], floors[own], wanted
+            )
             yield own[query], member, score
         for start in range(0, len(narrow), _QUERIES_AT_ONCE):
             own = narrow[start : start + _QUERIES_AT_ONCE]

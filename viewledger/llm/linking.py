@@ -80,7 +80,9 @@ def link_contents(
     )
     groups = _components(_verify(in_blocks, members, measure))
     if not crowded.isEmpty():
-        open_seats = _still_open(seats.join(crowded, "canopy", "left_semi"), groups, members, measure)
+        open_seats = _still_open(
+            seats.join(crowded, "canopy", "left_semi"), groups, members, measure
+        )
         across_blocks = materialize(_meetings(open_seats))
         if not across_blocks.isEmpty():
             groups = _components(_verify(across_blocks, members, measure).union(groups))
@@ -96,7 +98,9 @@ def _seats(contents: DataFrame) -> DataFrame:
         (F.col("size") + _SEAT_TOKENS).alias("weight"),
         F.shiftleft(F.col("table").cast("bigint"), 32).bitwiseXOR(F.col("key")).alias("bucket"),
     )
-    sized = entries.groupBy("bucket").agg(F.min("id").alias("canopy"), F.count("*").alias("members"))
+    sized = entries.groupBy("bucket").agg(
+        F.min("id").alias("canopy"), F.count("*").alias("members")
+    )
     shared = materialize(sized.where("members > 1").select("bucket", "canopy"))
     seats = materialize(entries.join(shared, "bucket").select("canopy", "id", "weight").distinct())
     release(shared)
@@ -141,14 +145,18 @@ def _meetings(seats: DataFrame) -> DataFrame:
     outside = F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_TOKENS).alias("outside")
     inside = F.ceil(F.max("weight") / BLOCK_TOKENS).alias("inside")
     main = F.max(F.struct("weight", "group"))["group"].alias("main")
-    layouts = materialize(by_group.groupBy("canopy").agg(main, outside, inside).where("outside > 0"))
+    layouts = materialize(
+        by_group.groupBy("canopy").agg(main, outside, inside).where("outside > 0")
+    )
 
     is_inside, block, outside = F.col("group") == F.col("main"), F.col("block"), F.col("outside")
     blocks = outside + F.col("inside")
     partners = F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(blocks) - 1)
     return (
         seats.join(layouts, "canopy")
-        .withColumn("block", F.when(is_inside, outside + _deal("inside")).otherwise(_deal("outside")))
+        .withColumn(
+            "block", F.when(is_inside, outside + _deal("inside")).otherwise(_deal("outside"))
+        )
         .withColumn("partner", F.explode(F.array_remove(partners, block)))
         .withColumn("tile", F.least(block, "partner") * blocks + F.greatest(block, "partner"))
         .select("canopy", "tile", "id", "group")
@@ -243,9 +251,9 @@ def _spanning_links(
 class Bags:
     """The exact multiset overlaps among sequences of 64-bit tokens, from an inverted index.
 
-    The second use of a token in a sequence is an element of its own, and so on, which turns bags into
-    sets. An element that most sequences have is indexed by those that lack it, so that the lists
-    stay short among near copies.
+    The second use of a token in a sequence is an element of its own, and so on, which turns bags
+    into sets. An element that most sequences have is indexed by those that lack it, so that the
+    lists stay short among near copies.
     """
 
     def __init__(self, sequences: Sequence[np.ndarray]) -> None:

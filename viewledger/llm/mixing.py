@@ -1,8 +1,8 @@
 """Mix sources to target weights, where a document may belong to several sources at once.
 
 Documents are summed up by their pattern, the set of sources they belong to. A min-cost flow routes
-each pattern's words to the sources' quotas, at a cost that rises with every repetition. Each pattern
-then gives its words from its documents in a seeded order. Only one row per pattern is ever
+each pattern's words to the sources' quotas, at a cost that rises with every repetition. Each
+pattern then gives its words from its documents in a seeded order. Only one row per pattern is ever
 collected, and no text is shuffled.
 """
 
@@ -53,9 +53,9 @@ def mix_sources(documents: DataFrame, recipe: Recipe, sources: str = "source") -
     Documents are taken whole, so a pattern misses its words by at most half a document. Where
     overlapping sources cannot all be served, as many words as possible are. Reruns agree.
 
-    A null text has size 0. A null name is a source like any other; a row whose list is null or empty
-    is never taken. Repeated rows all count, and are taken equally often. Null ids pass through,
-    other columns are ignored, and more than `MAX_PATTERNS` patterns are refused.
+    A null text has size 0. A null name is a source like any other; a row whose list is null or
+    empty is never taken. Repeated rows all count, and are taken equally often. Null ids pass
+    through, other columns are ignored, and more than `MAX_PATTERNS` patterns are refused.
     """
     sized = _sized(documents, recipe, sources)
     planned = sized.join(F.broadcast(_plan(sized, recipe)), "pattern")
@@ -82,7 +82,9 @@ def mixed_documents(documents: DataFrame, recipe: Recipe, sources: str = "source
     return rows.join(F.broadcast(plan), "pattern").select("row", turns).select("row.*")
 
 
-def source_targets(sizes: Mapping[Source, int], total: int, recipe: Recipe) -> dict[Source, Fraction]:
+def source_targets(
+    sizes: Mapping[Source, int], total: int, recipe: Recipe
+) -> dict[Source, Fraction]:
     """The words that each source should give, where the corpus has `total` words."""
     names = sorted(sizes, key=lambda name: (name is None, name))
     given = recipe.weights
@@ -102,9 +104,9 @@ def route_words(
 ) -> dict[Source, dict[Pattern, Fraction]]:
     """The cheapest maximum flow of words from patterns to sources.
 
-    A pattern offers its words in equal steps, each dearer than the one before, and moving words to a
-    source is free. So successive shortest paths open one step of every pattern at a time, and then
-    augment until nothing more gets through. Amounts are kept in whole fractions of a word.
+    A pattern offers its words in equal steps, each dearer than the one before, and moving words to
+    a source is free. So successive shortest paths open one step of every pattern at a time, and
+    then augment until nothing more gets through. Amounts are kept in whole fractions of a word.
     """
     wanted = {source: round(target * STEPS_PER_EPOCH) for source, target in targets.items()}
     flow: dict[Source, Counter] = {source: Counter() for source in targets}
@@ -183,7 +185,12 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     def shares(pattern: Pattern) -> list[tuple]:
         ends = accumulate(flow[source].get(pattern, 0) for source in pattern)
         return [
-            (name, source_sizes[name], float(targets[name]), *divmod(round(end), sizes[pattern] or 1))
+            (
+                name,
+                source_sizes[name],
+                float(targets[name]),
+                *divmod(round(end), sizes[pattern] or 1),
+            )
             for name, end in zip(pattern, ends)
         ]
 
@@ -211,7 +218,9 @@ def _with_last_draws(tapes: DataFrame, sized: DataFrame) -> DataFrame:
     shares = F.transform(
         "shares", lambda share: share.withField("last_draw", F.col("draws")[share["rest"]])
     )
-    return tapes.join(F.broadcast(last_draws), "tape", "left").select("pattern", shares.alias("shares"))
+    return tapes.join(F.broadcast(last_draws), "tape", "left").select(
+        "pattern", shares.alias("shares")
+    )
 
 
 def _copies_through(share: Column) -> Column:

@@ -57,7 +57,9 @@ def judge_repetition(documents: DataFrame, rules: RepetitionRules = RepetitionRu
         partial(_measure, sizes=sizes),
         ", ".join(f"{name} bigint" for name in fields),
     )
-    counts = documents.select("doc_id", measure("text").alias("counts")).select("doc_id", "counts.*")
+    counts = documents.select(
+        "doc_id", measure("text").alias("counts")
+    ).select("doc_id", "counts.*")
 
     words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_word_percent * words
