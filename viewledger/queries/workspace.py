@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from viewledger.operators.mapping import find_column
 from viewledger.plans.staging import Staging
 from viewledger.schemas import (
     CHANNEL_HEADER,
@@ -65,7 +66,9 @@ class Workspace:
     def mixed_video_files(self) -> str:
         """One folder with the three exported video datasets, each as its own writer spells it."""
         for dataset, names in _WRITERS_SPELLINGS.items():
-            self.export.read(dataset).toDF(*names).write.parquet(self.staging.videos, mode="append")
+            rows = self.export.read(dataset)
+            spelled = [rows[find_column(rows.columns, name)].alias(name) for name in names]
+            rows.select(spelled).write.parquet(self.staging.videos, mode="append")
         return self.staging.videos
 
     def full_staging(self) -> str:
