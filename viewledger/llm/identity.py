@@ -7,9 +7,14 @@ DOCUMENT = "document"
 
 
 def document_key() -> Column:
-    """Equal for rows with the same id and text. It sorts by id, null last, and is never null."""
-    version = F.xxhash64("text").alias("version")
-    return F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", version).alias(DOCUMENT)
+    """Equal for rows with the same id and text. It sorts by id, null last, and is never null.
+
+    Its fields can be null, as they can once stored. Were they not, a join with a stored key would
+    cast this one, and shuffle the texts a second time.
+    """
+    anonymous = F.when(F.isnull("doc_id"), True).alias("anonymous")
+    version = F.when(F.isnotnull("text"), F.xxhash64("text")).alias("version")
+    return F.struct(anonymous, "doc_id", version).alias(DOCUMENT)
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:
