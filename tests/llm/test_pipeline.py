@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -12,7 +13,7 @@ from viewledger.session import materialize
 
 
 def test_every_stage_takes_effect_on_what_its_predecessor_kept(spark):
-    clean = {key: f"{prose(40, key)}\n{prose(40, -key)}" for key in range(1, 21)}
+    clean = {key: f"{prose(40, key)}\n{prose(40, 100 + key)}" for key in range(1, 21)}
     clean[None] = prose(50, 77)
     clean[21] = " ".join([prose(100, 78)] * 1500)
     planted = {
@@ -45,8 +46,8 @@ def test_every_stage_takes_effect_on_what_its_predecessor_kept(spark):
         assert row.decoded_sha256 == hashlib.sha256(survivors[row.doc_id].encode()).hexdigest()
 
 
-def test_an_empty_export_gives_no_rows(spark, tmp_path):
-    result = corpus_pipeline.run(spark, export_of(tmp_path, documents=documents(spark, [])))
-    assert (result.columns, result.collect()) == (
-        ["doc_id", "ids", "n_tokens", "decoded_sha256"], []
-    )
+@pytest.mark.parametrize("texts", [[], [prose(30, 1), prose(30, 2)]])
+def test_an_export_that_is_empty_or_has_nothing_to_remove(spark, tmp_path, texts):
+    result = corpus_pipeline.run(spark, export_of(tmp_path, documents=documents(spark, texts)))
+    assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"]
+    assert {row.doc_id for row in result.collect()} == set(range(len(texts)))

@@ -71,13 +71,10 @@ def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarit
 def drop_duplicate_lines(
     documents: DataFrame, similarity: LineSimilarity = LineSimilarity()
 ) -> DataFrame:
-    """All columns, with the text of `dedup_lines`. Rows that it has left without a word go."""
-    # A plain filter would be pushed below the rewriting, and repeat it.
-    rewritten, untouched = (
-        F.col("row").withField("text", F.col("text")), F.size("removed_lines") == 0
-    )
-    remaining = F.filter(F.array(rewritten), lambda row: untouched | row["text"].rlike(r"\S"))
-    return _rewritten(documents, similarity).select(F.inline(remaining))
+    """All columns, with the text of `dedup_lines`. Rows that lose every line with a letter go."""
+    remaining = _rewritten(documents, similarity).where(~F.col("emptied").eqNullSafe(True))
+    shortened = F.col("row").withField("text", F.col("text"))
+    return remaining.select(shortened.alias("row")).select("row.*")
 
 
 def edit_distance(first: Sequence, second: Sequence) -> int:
@@ -128,12 +125,14 @@ def _rewritten(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     joined = keyed_rows(documents).join(_removals(documents, similarity), DOCUMENT, "left")
     cut = joined.select(
         "row",
+        "emptied",
         F.split("row.text", "\n").alias("lines"),
         F.coalesce("removed", F.array()).alias("removed_lines"),
     )
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed_lines")
     return cut.select(
         "row",
+        "emptied",
         F.array_join(F.transform(staying, lambda line: F.col("lines")[line]), "\n").alias("text"),
         F.zeroifnull(F.array_size("lines")).cast("bigint").alias("n_lines"),
         "removed_lines",
@@ -142,9 +141,10 @@ def _rewritten(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 @materialized
 def _removals(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The numbers of the lines that each document loses, if any."""
+    """The numbers of the lines that each document loses, if any, and whether it is `emptied`."""
     spark = documents.sparkSession
-    signature = "array<struct<line int, high bigint, low bigint, size bigint, keys array<int>>>"
+    fields = "line int, lettered bigint, high bigint, low bigint, size bigint, keys array<int>"
+    signature = f"array<struct<{fields}>>"
     sign = arrays.per_text(spark, partial(sign_lines, similarity=similarity), signature)
     tokenize = arrays.per_text(spark, _tokens, "array<bigint>")
 
@@ -168,12 +168,17 @@ def _removals(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return (
         signed.join(keepers.select("place.*"), [DOCUMENT, "line"], "left_anti")
         .groupBy(DOCUMENT)
-        .agg(F.sort_array(F.collect_set("line")).alias("removed"))
+        .agg(F.sort_array(F.collect_set("line")).alias("removed"), F.max("lettered").alias("had"))
+        .select(DOCUMENT, "removed", (F.size("removed") == F.col("had")).alias("emptied"))
     )
 
 
 def sign_lines(texts: pa.Array, similarity: LineSimilarity) -> pa.ListArray:
-    """For each line with a letter: its number, a digest and the count of its words, its blocks."""
+    """Describe each line that has a letter.
+
+    It gets its number, how many such lines its text has, a digest and the count of its words, and
+    the blocks of its SimHash.
+    """
     data, bounds, words = _normalize(texts)
     lines = arrays.line_spans(data)
     word_bounds = np.append(np.searchsorted(words.starts, lines.starts), len(words.starts))
@@ -192,8 +197,10 @@ def sign_lines(texts: pa.Array, similarity: LineSimilarity) -> pa.ListArray:
     editable = similarity.may_match(sizes[lettered], 0, sizes[lettered] + 1)
     first_lines = np.searchsorted(lines.starts, bounds)
     numbers = np.arange(len(sizes)) - first_lines[arrays.owners(first_lines)]
+    text_bounds = np.searchsorted(lettered, first_lines)
     signatures = arrays.structs(
         line=numbers[lettered].astype(np.int32),
+        lettered=np.diff(text_bounds)[arrays.owners(text_bounds)],
         high=arrays.sums(placed, word_bounds)[lettered].view(np.int64),
         low=arrays.sums(arrays.mix(placed), word_bounds)[lettered].view(np.int64),
         size=sizes[lettered],
@@ -201,7 +208,7 @@ def sign_lines(texts: pa.Array, similarity: LineSimilarity) -> pa.ListArray:
             blocks[lettered[editable]].ravel(), arrays.offsets(editable * similarity.blocks)
         ),
     )
-    return arrays.lists(signatures, np.searchsorted(lettered, first_lines))
+    return arrays.lists(signatures, text_bounds)
 
 
 def _tokens(lines: pa.Array) -> pa.ListArray:
