@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm import arrays
-from viewledger.session import ship_library
+from viewledger.session import merge_small_tasks, ship_library
 
 # The pattern that cuts a text into words for the public byte-level vocabularies of 50,000 tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,7 +48,7 @@ class Vocabulary:
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Return `doc_id` and `ids` for every row: its whole text, word by word, without special tokens.
+    """Return `doc_id` and `ids` for the whole text of every row, without special tokens.
 
     Nothing is shuffled. A task numbers the distinct words that it meets, Spark folds each new word
     once with `merge_bytes`, and the task then lines up their ids. A word costs its length times the
@@ -58,7 +58,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ignored, and an empty table gives no rows.
     """
     ship_library(documents.sparkSession)
-    texts = documents.select("doc_id", "text")
+    texts = merge_small_tasks(documents).select("doc_id", "text")
     id_type = texts.dtypes[0][1]
     numbered = texts.mapInArrow(
         partial(_number_words, pattern=vocabulary.pattern, most_words=REMEMBERED_WORDS),
@@ -125,7 +125,9 @@ def _rule_maps(ranks: dict[bytes, int]) -> list[dict[str, str]]:
             if all(len(half) == 1 or ranks.get(half, rank) < rank for half in halves):
                 pair = _symbol(ranks[halves[0]]) + _symbol(ranks[halves[1]])
                 rules[pair] = _symbol(rank) + pair
-    maps: list[dict[str, str]] = [{} for _ in range(1 << (len(rules) // _RULES_PER_MAP).bit_length())]
+    maps: list[dict[str, str]] = [
+        {} for _ in range(1 << (len(rules) // _RULES_PER_MAP).bit_length())
+    ]
     for pair, rule in rules.items():
         maps[crc32(pair.encode()) % len(maps)][pair] = rule
     return maps

@@ -67,7 +67,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as records of token ids, and describe each as read back from the files."""
+    """Write all documents as records of token ids, and describe each as it is read back."""
     path = scratch_folder(spark)
     token_records.write_token_records(
         read_table(spark, data_dir, "documents"),
@@ -123,9 +123,10 @@ def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by byte-level BPE, decode it again, and give digests of both."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(corpus.BYTE_VOCABULARY))
+    decimals = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decimals, 256).alias("ids_sha256"),
         F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
