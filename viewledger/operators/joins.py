@@ -42,6 +42,9 @@ def lookup_join(
         left = _deal_salts(_with_salt_counts(left, hot, on))
         right = _repeat_per_salt(_with_salt_counts(right, hot, on))
         keys.append("_salt")
+        if not nulls_match:
+            # This is the join's own shuffle, which Spark would skip for rows in a single partition.
+            left = left.repartition(*keys)
     right = right.select(*_renamed(keys, "_lookup_"), *values)
     joined = left.join(right, _same_key(keys, "_lookup_", nulls_match), how)
     return joined.select(*rows.columns, *values)
@@ -86,6 +89,8 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
         .limit(MAX_HOT_KEYS)
         .select(*_renamed(on, "_hot_"), salts.alias("_salts"))
     )
+    listed = hot.toArrow()
+    return rows.sparkSession.createDataFrame(listed, hot.schema) if len(listed) else None
 
 
 def _renamed(names: Sequence[str], prefix: str) -> list[Column]:
@@ -96,5 +101,3 @@ def _same_key(names: Sequence[str], prefix: str, nulls_match: bool) -> list[Colu
     if nulls_match:
         return [F.col(name).eqNullSafe(F.col(prefix + name)) for name in names]
     return [F.col(name) == F.col(prefix + name) for name in names]
-    listed = hot.toArrow()
-    return rows.sparkSession.createDataFrame(listed, hot.schema) if len(listed) else None
