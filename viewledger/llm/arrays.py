@@ -1,6 +1,9 @@
 """Array helpers that let a task work on thousands of texts at once, without a loop per word."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +21,7 @@ SLICE_ROWS = 4096
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _VALUE_BITS = 42
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -29,18 +33,50 @@ class Spans(NamedTuple):
     ends: np.ndarray
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Get Python workers ready for texts: give them this library, and send them small batches.
+
+    A worker keeps the memory of its largest batch, and Spark's default of 64 MB gains nothing over
+    slices. Plans run later than they are built, so the limit stays on a session that has none.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 4 * SLICE_BYTES)
+
+
+def frees_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Decorate a task's generator to hand its memory back at the end, since its worker lives on."""
+
+    @wraps(task)
+    def run(*arguments: object, **options: object) -> Iterator:
+        yield from task(*arguments, **options)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+            c_library.malloc_trim(0)
+
+    return run
+
+
 def per_text(
     spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that runs `kernel`, which maps texts to one value each, slice by slice."""
-    ship_library(spark)
+    prepare_workers(spark)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in slices(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _by_slices(kernel, batches)
 
     return F.arrow_udf(apply, result_type)
 
 
+@frees_memory
+def _by_slices(
+    kernel: Callable[[pa.Array], pa.Array], batches: Iterator[pa.Array]
+) -> Iterator[pa.Array]:
+    for texts in batches:
+        yield pa.concat_arrays([kernel(texts[rows]) for rows in slices(texts)])
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, so that working memory does not follow its size."""
     reached = offsets(pc.binary_length(texts).fill_null(0).to_numpy())

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm import arrays
-from viewledger.session import merge_small_tasks, ship_library
+from viewledger.session import merge_small_tasks
 
 # The pattern that cuts a text into words for the public byte-level vocabularies of 50,000 tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,7 +57,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Null ids and repeated rows pass through, other columns are
     ignored, and an empty table gives no rows.
     """
-    ship_library(documents.sparkSession)
+    arrays.prepare_workers(documents.sparkSession)
     texts = merge_small_tasks(documents).select("doc_id", "text")
     id_type = texts.dtypes[0][1]
     numbered = texts.mapInArrow(
@@ -150,6 +150,7 @@ class _WordNumbers(dict):
         return number
 
 
+@arrays.frees_memory
 def _number_words(
     batches: Iterator[pa.RecordBatch], pattern: str, most_words: int
 ) -> Iterator[pa.RecordBatch]:
@@ -175,6 +176,7 @@ def _number_words(
             )
 
 
+@arrays.frees_memory
 def _line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace word numbers by ids. Rows arrive in the order in which this task numbered them."""
     ids, places = np.zeros(0, np.int32), np.zeros(1, np.int64)

@@ -80,9 +80,8 @@ def link_contents(
     )
     groups = _components(_verify(in_blocks, members, measure))
     if not crowded.isEmpty():
-        open_seats = _still_open(
-            seats.join(crowded, "canopy", "left_semi"), groups, members, measure
-        )
+        crowded_seats = seats.join(crowded, "canopy", "left_semi")
+        open_seats = _still_open(crowded_seats, groups, members, measure)
         across_blocks = materialize(_meetings(open_seats))
         if not across_blocks.isEmpty():
             groups = _components(_verify(across_blocks, members, measure).union(groups))
@@ -151,12 +150,11 @@ def _meetings(seats: DataFrame) -> DataFrame:
 
     is_inside, block, outside = F.col("group") == F.col("main"), F.col("block"), F.col("outside")
     blocks = outside + F.col("inside")
+    own = F.when(is_inside, outside + _deal("inside")).otherwise(_deal("outside"))
     partners = F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(blocks) - 1)
     return (
         seats.join(layouts, "canopy")
-        .withColumn(
-            "block", F.when(is_inside, outside + _deal("inside")).otherwise(_deal("outside"))
-        )
+        .withColumn("block", own)
         .withColumn("partner", F.explode(F.array_remove(partners, block)))
         .withColumn("tile", F.least(block, "partner") * blocks + F.greatest(block, "partner"))
         .select("canopy", "tile", "id", "group")
@@ -182,6 +180,7 @@ def _components(links: DataFrame) -> DataFrame:
     return components.toDF("id", "keeper")
 
 
+@arrays.frees_memory
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links = (link for batch in batches for link in zip(*batch.to_pydict().values()))
     while some := list(islice(links, LINKS_PER_TASK)):
@@ -203,6 +202,7 @@ def _link_batch(links: Sequence[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch(list(np.array(links, np.int64).T.copy()), ["node", "other"])
 
 
+@arrays.frees_memory
 def _verify_tiles(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
     def members() -> Iterator[tuple]:
         for batch in batches:

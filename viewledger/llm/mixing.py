@@ -12,8 +12,11 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, cycle
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from viewledger.operators.ordered import with_running_totals
 from viewledger.session import materialize
@@ -194,11 +197,11 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
             for name, end in zip(pattern, ends)
         ]
 
-    tapes = sized.sparkSession.createDataFrame(
-        [(number, list(pattern), shares(pattern)) for number, pattern in enumerate(sizes)],
-        f"tape int, pattern array<string>, shares array<struct<{_SHARE}>>",
-    )
-    return _with_last_draws(materialize(tapes), sized)
+    schema = StructType.fromDDL(f"tape int, pattern array<string>, shares array<struct<{_SHARE}>>")
+    columns = [range(len(sizes)), list(sizes), [shares(pattern) for pattern in sizes]]
+    # Rows given as Arrow need no Python workers of their own.
+    tapes = sized.sparkSession.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)))
+    return _with_last_draws(tapes, sized)
 
 
 def _with_last_draws(tapes: DataFrame, sized: DataFrame) -> DataFrame:
@@ -218,9 +221,8 @@ def _with_last_draws(tapes: DataFrame, sized: DataFrame) -> DataFrame:
     shares = F.transform(
         "shares", lambda share: share.withField("last_draw", F.col("draws")[share["rest"]])
     )
-    return tapes.join(F.broadcast(last_draws), "tape", "left").select(
-        "pattern", shares.alias("shares")
-    )
+    ended = tapes.join(F.broadcast(last_draws), "tape", "left")
+    return ended.select("pattern", shares.alias("shares"))
 
 
 def _copies_through(share: Column) -> Column:
