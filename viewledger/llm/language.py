@@ -106,7 +106,7 @@ def _predict(texts: pa.Array, model: tuple[tuple[str, bytes], ...]) -> pa.Struct
     labels = pa.array([*(lang for lang, _ in model), UNDETERMINED])
     return arrays.structs(
         lang_pred=labels.take(np.where(known, bits.argmin(axis=0), len(model))),
-        score=np.where(known, 1 - best / second, 0.0),
+        score=np.where(known, 1 - best / np.maximum(second, 1), 0.0),
         bits_per_byte=pa.array(best / lengths, mask=~known),
     )
 
