@@ -8,6 +8,7 @@ document id (1), that id (8), and the token ids, all little-endian.
 Tasks reach the shards through pyarrow, so the folder must be on a shared mount, HDFS, S3 or GCS.
 """
 
+import string
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -18,7 +19,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ from tokenizers import Tokenizer
 
 from viewledger.llm import arrays, framing
 from viewledger.operators.ordered import with_running_totals
-from viewledger.session import ship_library, shuffle_width
-from viewledger.sources.folders import Folder, literal_path
+from viewledger.session import shuffle_width
+from viewledger.sources.folders import Folder, arrow_file_system, literal_path
 
 REMEMBERED_BYTES = 192 << 20
 
@@ -48,22 +48,22 @@ def write_token_records(
     """Encode every whole text, append `end_id`, and write one record each, by ascending `doc_id`.
 
     `tokenizer_path` is a file of the tokenizers library; no special tokens are added. Set
-    `word_by_word` for a tokenizer that drops white space and parts letters from punctuation. The ids
-    are then the same, but come several times faster, as recurring words are encoded only once.
+    `word_by_word` for a tokenizer that drops white space and parts letters from punctuation. The
+    ids are then the same, but come several times faster, as recurring words are encoded only once.
 
     A null or empty text gives just the end id. Null ids come first, rows with one id follow in a
     fixed order, and repeated rows are all written. Other columns are ignored, and an empty
     table gives an empty dataset. `path` must be new or empty.
 
-    A shard gets its name only once it is whole, a repeated task writes the same bytes again, and the
-    index is committed last. So lost executors leave no trace, and readers refuse a stopped job.
+    A shard gets its name only once it is whole, a repeated task writes the same bytes again, and
+    the index is committed last. So lost executors leave no trace, and readers refuse a stopped job.
     """
     spark = documents.sparkSession
     folder = Folder(spark, path)
     if not folder.is_empty():
         raise FileExistsError(f"{path} is not empty")
     folder.make()
-    ship_library(spark)
+    arrays.prepare_workers(spark)
     location = folder.absolute()
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = spark.sparkContext.broadcast(_Encoder(definition, end_id, word_by_word))
@@ -104,7 +104,7 @@ def read_shuffled(spark: SparkSession, path: str, seed: int) -> DataFrame:
 
 
 def _read_index(spark: SparkSession, path: str) -> DataFrame:
-    ship_library(spark)
+    arrays.prepare_workers(spark)
     index = Folder(spark, f"{path.rstrip('/')}/index")
     index.require_finished()
     return spark.read.schema(_INDEX).parquet(literal_path(index.path))
@@ -143,17 +143,33 @@ class _Words(dict):
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
         self.width = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
         self.used = 0
+        # Most of the library's time goes to the steps before its model. Where those do nothing to
+        # ASCII letters but lower them, words of such letters go to the model directly.
+        letters = string.ascii_letters.encode()
+        added = tokenizer.get_added_tokens_decoder().values()
+        only_lowers = self.encode(letters) == self._by_model(letters.lower())
+        self.skips_to_model = only_lowers and not any(token.content.isalpha() for token in added)
 
     def encode(self, text: bytes) -> bytes:
-        ids = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return self._pack(encoding.ids)
+
+    def _by_model(self, word: bytes) -> bytes:
+        return self._pack([token.id for token in self.model.tokenize(word.decode())])
+
+    def _pack(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        punctuated = word[-1] in b".,;:!?" and word[-2:-1].isalpha()
-        ids = self[word[:-1]] + self[word[-1:]] if punctuated else self.encode(word)
+        if self.skips_to_model and word.isalpha():
+            ids = self._by_model(word) if word.islower() else self[word.lower()]
+        elif word[-1] in b".,;:!?" and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = self.encode(word)
         if self.used > REMEMBERED_BYTES:
             self.clear()
             self.used = 0
@@ -165,7 +181,7 @@ class _Words(dict):
 def _write_shards(
     records: Iterator[tuple[int | None, int, bytes]], location: str, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    files, root = _file_system(location)
+    files, root = arrow_file_system(location)
     number, record = 0, next(records, None)
     while record:
         shard = f"part-{TaskContext.get().partitionId():08d}-{number:06d}.records"
@@ -185,7 +201,7 @@ def _write_shards(
 
 
 def _read_shards(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    files, root = _file_system(location)
+    files, root = arrow_file_system(location)
     for shard in (row for batch in batches for row in batch.to_pylist()):
         reached, file = shard["tokens_before"], f"{root}/{shard['shard']}"
         with files.open_input_stream(file, buffer_size=arrays.SLICE_BYTES) as stream:
@@ -198,7 +214,7 @@ def _read_shards(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[p
 
 
 def _fetch_records(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    files, root = _file_system(location)
+    files, root = arrow_file_system(location)
 
     def fetch(entry: dict) -> bytes:
         with files.open_input_file(f"{root}/{entry['shard']}") as shard:
@@ -227,9 +243,3 @@ def _parse(frames: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
                 "ids": [ids.astype("<u4").tobytes() for ids in sequences],
             }
         )
-
-
-def _file_system(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
