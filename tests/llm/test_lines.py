@@ -75,22 +75,52 @@ def test_the_edit_distance_is_that_of_the_full_table():
         assert edit_distance(first, second) == levenshtein(first, second)
 
 
-def test_every_bit_of_a_simhash_is_a_majority_vote():
+@pytest.mark.parametrize("turnout", [1.0, 0.7])
+def test_every_bit_of_a_simhash_is_a_majority_vote(turnout):
     sizes = np.array([1, 2, 7, 255, 256, 1000])
     features = np.arange(sizes.sum(), dtype=np.uint64)
+    voting = np.random.default_rng(1).random((2, len(features))) < turnout
     bits = np.unpackbits(arrays.mix(features + arrays.GOLDEN).view(np.uint8)).reshape(-1, 64)
-    votes = [part.mean(axis=0) > 0.5 for part in np.split(bits, np.cumsum(sizes)[:-1])]
-    assert simhash(features, arrays.offsets(sizes), 2).tobytes() == np.packbits(votes).tobytes()
+    signs = np.where(bits, 1, -1) * np.repeat(voting.T, 32, axis=1)
+    votes = [part.sum(axis=0) > 0 for part in np.split(signs, np.cumsum(sizes)[:-1])]
+    fingerprints = simhash(features, arrays.offsets(sizes), voting)
+    assert fingerprints.tobytes() == np.packbits(votes).tobytes()
 
 
-@pytest.mark.parametrize("words, least_share", [(30, 0.3), (60, 0.6), (200, 0.95)])
-def test_lines_one_word_apart_often_share_a_block_and_unrelated_ones_never(words, least_share):
+@pytest.mark.parametrize("words", [5, 10, 30, 60, 200])
+def test_lines_one_word_apart_share_a_block_and_unrelated_ones_never(words):
     lines = [prose(words, seed) for seed in range(300)]
     own, edited = blocks_of(lines), blocks_of([with_words_changed(line, [3]) for line in lines])
-    assert np.mean([bool(a & b) for a, b in zip(own, edited)]) >= least_share
+    assert all(a & b for a, b in zip(own, edited))
     assert not any(a & b for a, b in zip(own, edited[1:]))
 
 
+@pytest.mark.parametrize("vocabulary", [6, 10_000])
+def test_a_word_changed_or_removed_anywhere_leaves_a_block_as_it_is(vocabulary):
+    chance = random.Random(1)
+    for length in range(5, 50):
+        words = [f"w{letters(chance.randrange(vocabulary))}" for _ in range(length)]
+        edits = [
+            words[:at] + new + words[at + 1 :] for at in range(length) for new in ([], ["other"])
+        ]
+        own, *edited = blocks_of([" ".join(line) for line in [words, *edits]])
+        assert all(own & blocks for blocks in edited)
+
+
+@pytest.mark.parametrize("words, least_share", [(30, 0.2), (60, 0.4), (200, 0.85)])
+def test_lines_two_distant_words_apart_often_share_a_block(words, least_share):
+    lines = [prose(words, seed) for seed in range(300)]
+    edited = [with_words_changed(line, [3, words - 3]) for line in lines]
+    found = [bool(a & b) for a, b in zip(blocks_of(lines), blocks_of(edited))]
+    assert np.mean(found) >= least_share
+
+
+@pytest.mark.parametrize("blocks", [2, 7])
+def test_too_few_or_an_odd_number_of_blocks_are_refused(blocks):
+    with pytest.raises(ValueError, match="blocks"):
+        LineSimilarity(blocks=blocks)
+
+
 def test_an_export_is_rewritten_as_by_all_pairs(spark, small_export):
     expected = by_all_pairs([row["text"] for row in exported(small_export)])
     assert_same_rows(queries.fuzzy_line_dedup(spark, small_export), list(expected))
@@ -106,12 +136,16 @@ def test_equal_edited_and_reordered_lines_and_very_long_texts(spark):
         f"POSTED 2024/11/30 café!\n\n---\n{with_words_changed(line, [9])}\n42\n{reordered}",
         with_words_changed(long, [149_999]),
         "\n".join(many * 2),
+        "Sign up for our newsletter\nSign up for the newsletter\nSign up for newsletter",
+        "Sign up for more offers",
     ]
     expected = [
         (0, texts[0], 6, []),
         (1, f"\n---\n42\n{reordered}", 6, [0, 3]),
         (2, "", 1, [0]),
         (3, "\n".join(many), 40_000, list(range(20_000, 40_000))),
+        (4, "Sign up for our newsletter", 3, [1, 2]),
+        (5, texts[5], 1, []),
     ]
     assert_same_rows(dedup_lines(documents(spark, texts)), expected)
 

@@ -5,6 +5,10 @@ ASCII digit read as 0. A SimHash of the distinct words (Charikar, "Similarity Es
 from Rounding Algorithms", 2002) is cut into blocks. By the pigeonhole principle, two lines that
 differ in fewer bits than there are blocks agree in a whole block, and many more distant ones do.
 Lines that agree in a block are linked if their edit similarity, in words, is high enough.
+
+One word turns too many bits of a short line for that alone to find it. So in each block, another
+stretch of the line has no vote. A word that is changed, added or removed lies in one of these
+stretches, and that block stays the same.
 """
 
 import unicodedata
@@ -26,6 +30,7 @@ from viewledger.session import materialize, materialized
 
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VOTES_PER_BYTE = 255
+_BYTES_PER_BLOCK = 4
 
 
 @dataclass(frozen=True)
@@ -33,12 +38,17 @@ class LineSimilarity:
     """When two lines are near copies, and how hard to look for them.
 
     Edit similarity is 1 minus the edit distance in words over the longer line's words. The SimHash
-    has `blocks` blocks of 32 bits; more of them find more distant lines, at a proportional cost.
+    has `blocks` blocks of 32 bits. Similar lines that are one word apart are always found. More
+    blocks find more of the distant ones and fewer that are not similar, at a proportional cost.
     """
 
     min_similarity: float = 0.8
     blocks: int = 8
 
+    def __post_init__(self) -> None:
+        if self.blocks < 4 or self.blocks % 2:
+            raise ValueError("blocks must be an even number, 4 or more")
+
     @cached_property
     def threshold(self) -> Fraction:
         return Fraction(self.min_similarity).limit_denominator()
@@ -98,27 +108,31 @@ def edit_distance(first: Sequence, second: Sequence) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def simhash(features: np.ndarray, bounds: np.ndarray, blocks: int) -> np.ndarray:
+def simhash(features: np.ndarray, bounds: np.ndarray, voting: np.ndarray) -> np.ndarray:
     """A row of 32-bit blocks for each non-empty group: each bit is its features' majority vote.
 
-    Votes are added up in the eight bytes of an integer at once, in rounds that cannot overflow.
+    `voting` has a row for each of an even number of blocks, which tells the features that vote in
+    it. Votes are added up in the eight bytes of an integer at once, in rounds that cannot overflow.
     """
-    sizes = np.diff(bounds)
-    rounds = -(-sizes // _VOTES_PER_BYTE)
-    group, number = arrays.owners(arrays.offsets(rounds)), arrays.ranges(
-        np.zeros_like(rounds), rounds
-    )
+    rounds = -(-np.diff(bounds) // _VOTES_PER_BYTE)
+    group = arrays.owners(arrays.offsets(rounds))
+    number = arrays.ranges(np.zeros_like(rounds), rounds)
     starts, further = bounds[group] + number * _VOTES_PER_BYTE, number > 0
 
-    fingerprints = np.zeros((len(sizes), -(-blocks // 2), 8), np.uint8)
-    for half in range(fingerprints.shape[1]):
+    fingerprints = np.zeros((len(rounds), len(voting) // 2, 8), np.uint8)
+    for pair, voters in enumerate(np.split(voting, len(voting) // 2)):
         features = arrays.mix(features + arrays.GOLDEN)
+        ballots = features.copy()
+        for side in range(2):
+            ballots.view(np.uint32)[side::2] *= voters[side]
+        turnout = np.add.reduceat(voters, bounds[:-1], axis=1, dtype=np.int32)
+        half = np.repeat(turnout.T // 2, _BYTES_PER_BLOCK, axis=1)
         for bit in range(8):
-            tallies = np.add.reduceat(features >> np.uint64(bit) & _LOWEST_BIT_OF_EACH_BYTE, starts)
-            votes = tallies[~further].view(np.uint8).reshape(-1, 8).astype(np.int64)
+            tallies = np.add.reduceat(ballots >> np.uint64(bit) & _LOWEST_BIT_OF_EACH_BYTE, starts)
+            votes = tallies[~further].view(np.uint8).reshape(-1, 8).astype(np.int32)
             np.add.at(votes, group[further], tallies[further].view(np.uint8).reshape(-1, 8))
-            fingerprints[:, half] |= (2 * votes > sizes[:, None]).view(np.uint8) << bit
-    return fingerprints.view(np.int32).reshape(len(sizes), 2 * fingerprints.shape[1])[:, :blocks]
+            fingerprints[:, pair] |= (votes > half).view(np.uint8) << bit
+    return fingerprints.view(np.int32).reshape(len(rounds), len(voting))
 
 
 def _rewritten(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -189,9 +203,8 @@ def sign_lines(texts: pa.Array, similarity: LineSimilarity) -> pa.ListArray:
     tokens = arrays.hash_spans(data, words)
     position = arrays.ranges(np.zeros_like(sizes), sizes).astype(np.uint64)
     placed = arrays.mix(tokens + position * arrays.GOLDEN)
-    line, features, _ = arrays.tally(tokens, word_bounds)
     blocks = np.zeros((len(sizes), similarity.blocks), np.int32)
-    blocks[sizes > 0] = simhash(features, arrays.run_bounds(line), similarity.blocks)
+    blocks[sizes > 0] = _fingerprints(tokens, sizes[sizes > 0], similarity)
 
     # A line so short that one more word is too great a change matches only its equals.
     editable = similarity.may_match(sizes[lettered], 0, sizes[lettered] + 1)
@@ -211,6 +224,43 @@ def sign_lines(texts: pa.Array, similarity: LineSimilarity) -> pa.ListArray:
     return arrays.lists(signatures, text_bounds)
 
 
+def _fingerprints(tokens: np.ndarray, sizes: np.ndarray, similarity: LineSimilarity) -> np.ndarray:
+    """The SimHash of each of consecutive lines, with one stretch of it silent in each block.
+
+    Stretches are laid out twice: for the line's own length and for one word more. Even lengths use
+    the even blocks, so a line meets both its longer and its shorter neighbours in the same ones.
+    A stretch is fixed by the number of words before it and after it, which an edit in it leaves.
+    """
+    line = arrays.owners(arrays.offsets(sizes))
+    words, first, last = _distinct_words(tokens, line)
+    bounds = arrays.run_bounds(line[first])
+    ends, counts = np.cumsum(sizes), np.diff(bounds)
+
+    stretches = similarity.blocks // 2
+    voting = np.empty((similarity.blocks, len(words)), bool)
+    for block in range(similarity.blocks):
+        stretch, parity = divmod(block, 2)
+        length = sizes + (sizes + parity) % 2
+        before = length * stretch // stretches
+        after = length - length * (stretch + 1) // stretches
+        after = np.where(similarity.may_match(length - 1, 0, length), after, length)
+        voting[block] = first < np.repeat(ends - sizes + before, counts)
+        voting[block] |= last >= np.repeat(ends - after, counts)
+    return simhash(words, bounds, voting)
+
+
+def _distinct_words(
+    tokens: np.ndarray, line: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line by line, the distinct tokens and the first and last index at which each stands."""
+    line_bits = np.uint64(int(line.max(initial=1)).bit_length())
+    packed = line.astype(np.uint64) << np.uint64(64) - line_bits | tokens >> line_bits
+    order = np.argsort(packed)
+    starts = arrays.run_bounds(packed[order])[:-1]
+    first, last = np.minimum.reduceat(order, starts), np.maximum.reduceat(order, starts)
+    return tokens[first], first, last
+
+
 def _tokens(lines: pa.Array) -> pa.ListArray:
     data, bounds, words = _normalize(lines)
     tokens = arrays.hash_spans(data, words).view(np.int64)
