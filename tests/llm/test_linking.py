@@ -1,5 +1,6 @@
 """Groups from keys and tokens that the test dictates, so that every route is taken."""
 
+import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, frame
@@ -24,3 +25,13 @@ def test_pairs_that_share_only_one_crowded_bucket_are_found_across_its_blocks(sp
     groups = linking.link_contents(contents, lambda candidates: candidates, BagSimilarity())
     expected = [(key, key - 12) for key in range(13, 25)] + [(key, 25) for key in range(26, 40)]
     assert_same_rows(groups, expected)
+
+
+@pytest.mark.parametrize("bags_of", [linking.Bags, linking.CountedBags])
+def test_overlaps_count_each_token_as_often_as_both_sides_have_it(bags_of):
+    chance = np.random.default_rng(1)
+    sequences = [chance.integers(12, size=size) for size in (1, 3, 8, 8, 40, 40)]
+    counts = np.array([np.bincount(sequence, minlength=12) for sequence in sequences])
+    bags = bags_of(sequences)
+    for own, own_counts in enumerate(counts):
+        assert bags.overlaps(own).tolist() == np.minimum(own_counts, counts).sum(axis=1).tolist()

@@ -25,12 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm import arrays, linking
-from viewledger.llm.identity import DOCUMENT, document_key, keyed_rows, keyed_texts
-from viewledger.session import materialize, materialized
+from viewledger.llm.identity import DOCUMENT, document_key, keyed_rows
+from viewledger.session import default_settings, materialize, materialized
 
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VOTES_PER_BYTE = 255
 _BYTES_PER_BLOCK = 4
+_HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @dataclass(frozen=True)
@@ -136,7 +138,11 @@ def simhash(features: np.ndarray, bounds: np.ndarray, voting: np.ndarray) -> np.
 
 
 def _rewritten(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    joined = keyed_rows(documents).join(_removals(documents, similarity), DOCUMENT, "left")
+    spark = documents.sparkSession
+    # Most joins here have a narrow side. Where its partitions prove small, neither side is sorted.
+    with default_settings(spark, {_HASH_JOIN_LIMIT: spark.conf.get(_PARTITION_SIZE)}):
+        removals = _removals(documents, similarity)
+    joined = keyed_rows(documents).join(removals.hint("shuffle_hash"), DOCUMENT, "left")
     cut = joined.select(
         "row",
         "emptied",
@@ -167,12 +173,14 @@ def _removals(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
         found = F.transform(
             "wanted", lambda one: one.withField("text", F.col("lines")[one["line"]])
         )
+        by_document = candidates.groupBy(F.col("place")[DOCUMENT].alias(DOCUMENT)).agg(wanted)
+        # Spark can split the partition of a much repeated row only if the other side is a table.
         return (
-            candidates.groupBy(F.col("place")[DOCUMENT].alias(DOCUMENT))
-            .agg(wanted)
-            .join(keyed_texts(documents), DOCUMENT)
+            documents.select(document_key(), "text")
+            .join(materialize(by_document), DOCUMENT)
             .select("wanted", F.split("text", "\n").alias("lines"))
             .select(F.inline(found))
+            .distinct()
             .withColumn("tokens", tokenize("text"))
         )
 

@@ -12,10 +12,11 @@ tokens. Groups are the connected components of these links, however the work is
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import Protocol
 
@@ -33,6 +34,8 @@ LINKS_PER_TASK = 1_000_000
 
 # What a member adds to a block beyond its tokens, which also bounds the members per block.
 _SEAT_TOKENS = 64
+# Up to this product of a tile's members and tokens, counting is quicker than building an index.
+_SMALL_TILE = 2000
 _LINK = "node bigint, other bigint"
 
 
@@ -208,8 +211,9 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterat
         for batch in batches:
             canopies, tiles, groups = batch.select(["canopy", "tile", "group"]).to_pydict().values()
             keys = batch["keys"].flatten().to_numpy().reshape(len(batch), -1)
-            ends = np.cumsum(batch["tokens"].value_lengths().to_numpy())
-            sequences = np.split(batch["tokens"].flatten().to_numpy(), ends[:-1])
+            bounds = arrays.offsets(batch["tokens"].value_lengths().to_numpy()).tolist()
+            tokens = batch["tokens"].flatten().to_numpy()
+            sequences = (tokens[start:end] for start, end in pairwise(bounds))
             yield from zip(canopies, tiles, groups, keys, sequences)
 
     links = (
@@ -228,7 +232,8 @@ def _spanning_links(
     measure: Measure,
 ) -> Iterator[tuple[int, int]]:
     """Search a tile's graph, comparing a member only with those that are not reached yet."""
-    bags, labels = Bags(sequences), np.array(groups)
+    is_small = len(sequences) * sum(map(len, sequences)) <= _SMALL_TILE
+    bags, labels = (CountedBags if is_small else Bags)(sequences), np.array(groups)
     unreached = np.ones(len(groups), bool)
 
     def reach(member: int) -> list[int]:
@@ -248,6 +253,20 @@ def _spanning_links(
                     frontier += reach(other)
 
 
+class CountedBags:
+    """The exact multiset overlaps among a few short sequences, by counting their tokens."""
+
+    def __init__(self, sequences: Sequence[np.ndarray]) -> None:
+        self.sizes = np.array([len(sequence) for sequence in sequences])
+        self._counts = [Counter(sequence.tolist()) for sequence in sequences]
+
+    def overlaps(self, own: int) -> np.ndarray:
+        """How many tokens one sequence has in common with each."""
+        counts = self._counts[own]
+        shared = [counts if other is counts else counts & other for other in self._counts]
+        return np.array([common.total() for common in shared])
+
+
 class Bags:
     """The exact multiset overlaps among sequences of 64-bit tokens, from an inverted index.
 
