@@ -8,9 +8,10 @@ Spark expression.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.operators.joins import lookup_join
 from viewledger.operators.ordered import with_row_numbers, with_running_totals
 from viewledger.session import materialize, materialized
 
@@ -18,6 +19,8 @@ UNKNOWN_ROLE = "unknown"
 
 _LANES = ("high", "low")
 _TURN_ORDER = ("unnumbered", "turn", "role", *_LANES)
+_TURN_KEY = ["conversation", *_TURN_ORDER]
+_PART_KEY = ["conversation", "part"]
 
 
 @dataclass(frozen=True)
@@ -54,23 +57,31 @@ def format_conversations(
     with a null id form one conversation. Other columns are ignored; an empty table gives no rows.
     """
     cleaned = _cleaned(turns)
-    key = ["conversation", *_TURN_ORDER]
-    prefixes = _prefixes(cleaned.select(key).distinct())
-    parts = prefixes.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part))
-    superseded = parts.select("conversation", "part").distinct()
-    superseded = superseded.join(_maximal(prefixes), "conversation", "left_anti")
+    sizes = cleaned.groupBy("conversation").count()
+    overlong = materialize(sizes.where(F.col("count") > turns_per_part).select("conversation"))
+
+    def digests(how: str) -> DataFrame:
+        return lookup_join(cleaned.select(_TURN_KEY), overlong, ["conversation"], how)
+
+    sliced = _prefixes_in_slices(digests("left_semi"), turns_per_part)
+    in_one_part = _prefixes_in_one_part(digests("left_anti"))
+    superseded = _superseded(in_one_part.unionByName(sliced.select(in_one_part.columns)))
 
     # Only overlong conversations have later parts, so texts are usually shuffled just once.
-    later_parts = materialize(parts.where(F.col("part") > 0).select(*key, "part"))
+    later_parts = sliced.where(F.col("part") > 0).select(*_TURN_KEY, "part")
     gathered = (
-        cleaned.join(later_parts, key, "left")
+        cleaned.join(later_parts, _TURN_KEY, "left")
         .groupBy("conversation", F.zeroifnull("part").alias("part"))
-        .agg(F.collect_set(F.struct(*_TURN_ORDER, "text")).alias("turns"))
-        .join(superseded, ["conversation", "part"], "left_anti")
+        .agg(F.collect_set(F.struct("unnumbered", "turn", "role", "text")).alias("turns"))
+        .join(superseded, _PART_KEY, "left_anti")
     )
     return _render(gathered, template)
 
 
+def _lanes(role: Column, text: Column) -> list[Column]:
+    return [F.xxhash64(F.lit(lane), role, text).alias(lane) for lane in _LANES]
+
+
 def _cleaned(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
     return turns.select(
@@ -79,42 +90,72 @@ def _cleaned(turns: DataFrame) -> DataFrame:
         F.zeroifnull("turn").alias("turn"),
         role.alias("role"),
         text.alias("text"),
-        *[F.xxhash64(F.lit(lane), role, text).alias(lane) for lane in _LANES],
+        *_lanes(role, text),
     )
 
 
-@materialized
-def _prefixes(turns: DataFrame) -> DataFrame:
-    """Add each turn's `position`, the hash `prefix` of the turns up to it, and `is_last`.
+def _terms() -> dict[str, Column]:
+    """What a turn adds to the rolling hash. Being a sum, that hash can be taken in slices."""
+    position = F.col("position").cast("bigint")
+    return {f"{lane}_term": F.xxhash64(position, lane).cast("decimal(20, 0)") for lane in _LANES}
 
-    The hash is a running sum of hashes of position and content, which lets a long conversation be
-    summed up in slices.
-    """
-    numbered = with_row_numbers(turns, ["conversation"], _TURN_ORDER, "position")
-    terms = {f"{lane}_term": F.xxhash64("position", lane).cast("decimal(20, 0)") for lane in _LANES}
+
+def _prefix(sums: list[Column]) -> Column:
+    folded = [F.xxhash64(total.cast("decimal(38, 0)")) for total in sums]
+    return F.struct(*[value.alias(lane) for lane, value in zip(_LANES, folded)]).alias("prefix")
+
+
+def _prefixes_in_one_part(turns: DataFrame) -> DataFrame:
+    """For each turn its conversation and part, the hash `prefix` up to it, and `is_last`."""
+    conversation = Window.partitionBy("conversation")
+    in_order = conversation.orderBy(*_TURN_ORDER)
+    distinct = turns.repartition("conversation").distinct()
+    return distinct.withColumn("position", F.row_number().over(in_order)).select(
+        "conversation",
+        F.lit(0).cast("bigint").alias("part"),
+        _prefix([F.sum(term).over(in_order) for term in _terms().values()]),
+        (F.col("position") == F.count("*").over(conversation)).alias("is_last"),
+    )
+
+
+@materialized
+def _prefixes_in_slices(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The same beside each turn's key, for conversations that may be too long for one task."""
+    numbered = with_row_numbers(turns.distinct(), ["conversation"], _TURN_ORDER, "position")
+    terms = _terms()
     summed = with_running_totals(
         numbered.withColumns({**terms, "turns": F.lit(1)}),
         ["conversation"],
         ["position"],
         [*terms, "turns"],
     )
-    prefix = F.struct(*[(F.col(f"{term}_before") + F.col(term)).alias(term) for term in terms])
-    is_last = F.col("position") == F.col("turns_total")
-    return summed.select(*numbered.columns, prefix.alias("prefix"), is_last.alias("is_last"))
+    return summed.select(
+        *_TURN_KEY,
+        F.floor((F.col("position") - 1) / turns_per_part).alias("part"),
+        _prefix([F.col(f"{term}_before") + F.col(term) for term in terms]),
+        (F.col("position") == F.col("turns_total")).alias("is_last"),
+    )
 
 
-def _maximal(prefixes: DataFrame) -> DataFrame:
-    whole = prefixes.where("is_last").groupBy("prefix").agg(
-        F.min("conversation").alias("conversation")
-    )
+@materialized
+def _superseded(prefixes: DataFrame) -> DataFrame:
+    """The parts of the conversations that begin a longer one, or equal one with a smaller id."""
+    prefixes = materialize(prefixes)
+    first = F.min("conversation").alias("conversation")
+    whole = prefixes.where("is_last").groupBy("prefix").agg(first)
     continued = prefixes.where(~F.col("is_last")).select("prefix").distinct()
-    return whole.join(continued, "prefix", "left_anti").select("conversation")
+    maximal = whole.join(continued, "prefix", "left_anti")
+    return prefixes.select(_PART_KEY).distinct().join(maximal, "conversation", "left_anti")
 
 
 def _render(gathered: DataFrame, template: Template) -> DataFrame:
     def escape(text: Column) -> Column:
         return F.replace(text, F.lit(template.reserved), F.lit(template.escaped))
 
+    def sortable(turn: Column) -> Column:
+        place = [turn[name].alias(name) for name in ("unnumbered", "turn", "role")]
+        return F.struct(*place, *_lanes(turn["role"], turn["text"]), turn["text"].alias("text"))
+
     def write(turn: Column) -> Column:
         head = F.concat(F.lit(template.opening), escape(turn["role"]), F.lit(template.separator))
         return F.struct(
@@ -131,7 +172,8 @@ def _render(gathered: DataFrame, template: Template) -> DataFrame:
 
     no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")
     start = F.struct(F.lit(0).cast("bigint").alias("reached"), no_spans.alias("spans"))
-    written = gathered.withColumn("turns", F.transform(F.sort_array("turns"), write))
+    in_order = F.sort_array(F.transform("turns", sortable))
+    written = gathered.withColumn("turns", F.transform(in_order, write))
     return written.select(
         "conversation.conv_id",
         "part",
