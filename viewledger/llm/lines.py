@@ -150,10 +150,11 @@ def _rewritten(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
         F.coalesce("removed", F.array()).alias("removed_lines"),
     )
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed_lines")
+    shortened = F.array_join(F.transform(staying, lambda line: F.col("lines")[line]), "\n")
     return cut.select(
         "row",
         "emptied",
-        F.array_join(F.transform(staying, lambda line: F.col("lines")[line]), "\n").alias("text"),
+        F.when(F.size("removed_lines") > 0, shortened).otherwise(F.col("row.text")).alias("text"),
         F.zeroifnull(F.array_size("lines")).cast("bigint").alias("n_lines"),
         "removed_lines",
     )
@@ -167,6 +168,8 @@ def _removals(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     signature = f"array<struct<{fields}>>"
     sign = arrays.per_text(spark, partial(sign_lines, similarity=similarity), signature)
     tokenize = arrays.per_text(spark, _tokens, "array<bigint>")
+    # Selected beside the lines, the key would hash the whole text once for each of them.
+    texts = documents.select(document_key(), "text")
 
     def with_tokens(candidates: DataFrame) -> DataFrame:
         wanted = F.collect_list(F.struct("id", "keys", "place.line")).alias("wanted")
@@ -176,15 +179,14 @@ def _removals(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
         by_document = candidates.groupBy(F.col("place")[DOCUMENT].alias(DOCUMENT)).agg(wanted)
         # Spark can split the partition of a much repeated row only if the other side is a table.
         return (
-            documents.select(document_key(), "text")
-            .join(materialize(by_document), DOCUMENT)
+            texts.join(materialize(by_document), DOCUMENT)
             .select("wanted", F.split("text", "\n").alias("lines"))
             .select(F.inline(found))
             .distinct()
             .withColumn("tokens", tokenize("text"))
         )
 
-    signed = materialize(documents.select(document_key(), F.inline(sign("text"))))
+    signed = materialize(texts.select(DOCUMENT, F.inline(sign("text"))))
     lines = linking.distinct_contents(signed.withColumn("place", F.struct(DOCUMENT, "line")))
     keepers = lines.join(linking.link_contents(lines, with_tokens, similarity), "id", "left_anti")
     return (
