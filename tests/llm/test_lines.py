@@ -19,7 +19,7 @@ from tests.llm.support import (
     with_words_changed,
 )
 from tests.support import assert_same_rows
-from viewledger.llm import arrays, linking, queries
+from viewledger.llm import arrays, edit_search, linking, queries
 from viewledger.llm.lines import (
     LineSimilarity,
     dedup_lines,
@@ -40,11 +40,11 @@ def levenshtein(first, second):
 
 
 def blocks_of(lines):
-    signed = sign_lines(pa.array(lines, pa.string()), LineSimilarity()).to_pylist()
+    signed = sign_lines(pa.array(lines, pa.string()), LineSimilarity(exhaustive=False)).to_pylist()
     return [set(enumerate(line["keys"])) for (line,) in signed]
 
 
-def by_all_pairs(texts):
+def by_all_pairs(texts, similarity=LineSimilarity()):
     first_place, places = {}, []
     for key, text in enumerate(texts):
         for number, line in enumerate((text or "").split("\n")):
@@ -54,10 +54,17 @@ def by_all_pairs(texts):
                 places.append((key, number))
     distinct = list(first_place)
     blocks = blocks_of([line for *_, line in first_place.values()])
+    vocabularies, slack = [set(words) for words in distinct], 1 - similarity.threshold
 
     def is_linked(a, b):
         longer = max(len(distinct[a]), len(distinct[b]))
-        return blocks[a] & blocks[b] and 5 * levenshtein(distinct[a], distinct[b]) <= longer
+        allowed = longer * slack.numerator // slack.denominator
+        return (
+            (similarity.exhaustive or blocks[a] & blocks[b])
+            and abs(len(distinct[a]) - len(distinct[b])) <= allowed
+            and len(vocabularies[a] - vocabularies[b]) <= allowed
+            and levenshtein(distinct[a], distinct[b]) <= allowed
+        )
 
     leaders = set(components(list(range(len(distinct))), is_linked).values())
     removed = set(places) - {first_place[distinct[leader]][:2] for leader in leaders}
@@ -126,6 +133,40 @@ def test_an_export_is_rewritten_as_by_all_pairs(spark, small_export):
     assert_same_rows(queries.fuzzy_line_dedup(spark, small_export), list(expected))
 
 
+def test_scattered_edits_are_found_up_to_the_threshold_and_no_further(spark):
+    texts, expected = [], []
+    for size in (5, 10, 15, 30, 60, 200):
+        changed, shortened, too_far = (prose(size, 10 * size + seed) for seed in range(3))
+        places = range(2, size, 5)
+        rest = [word for at, word in enumerate(shortened.split()) if at not in places]
+        texts += [
+            f"{changed}\n{with_words_changed(changed, places)}",
+            f"{shortened}\n{' '.join(rest)}",
+            f"{too_far}\n{with_words_changed(too_far, [0, *places])}",
+        ]
+        expected += [[1], [1], []]
+    result = dedup_lines(documents(spark, texts)).select("doc_id", "removed_lines")
+    assert_same_rows(result, list(enumerate(expected)))
+
+
+@pytest.mark.parametrize(
+    "similarity", [*map(LineSimilarity, (0.4, 0.6, 0.8)), LineSimilarity(exhaustive=False)]
+)
+def test_randomly_edited_lines_are_grouped_as_by_all_pairs(spark, monkeypatch, similarity):
+    monkeypatch.setattr(edit_search, "GRAMS_PER_PART", 500)
+    chance, texts = random.Random(1), []
+    for _ in range(150):
+        words = [f"w{letters(n)}" for n in chance.sample(range(3000), chance.choice([3, 50]))]
+        line = chance.choices(words, k=chance.randint(1, 30))
+        edited = list(line)
+        for _ in range(int(len(line) * (1 - similarity.threshold)) + chance.randint(0, 2)):
+            at = chance.randint(0, len(edited))
+            edited[at : at + chance.randint(0, 1)] = chance.choices(words, k=chance.randint(0, 2))
+        texts += [" ".join(line), " ".join(edited)]
+    result = dedup_lines(documents(spark, texts), similarity)
+    assert_same_rows(result, list(by_all_pairs(texts, similarity)))
+
+
 def test_equal_edited_and_reordered_lines_and_very_long_texts(spark):
     line, long = prose(300, 1), prose(150_000, 2)
     reordered, many = " ".join(reversed(line.split())), [

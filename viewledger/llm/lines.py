@@ -1,10 +1,13 @@
 """Fuzzy line deduplication: of all lines that say nearly the same, the corpus keeps one.
 
 Lines are normalized to their words: runs of letters, marks and digits, in lower case, with every
-ASCII digit read as 0. A SimHash of the distinct words (Charikar, "Similarity Estimation Techniques
-from Rounding Algorithms", 2002) is cut into blocks. By the pigeonhole principle, two lines that
-differ in fewer bits than there are blocks agree in a whole block, and many more distant ones do.
-Lines that agree in a block are linked if their edit similarity, in words, is high enough.
+ASCII digit read as 0. Lines are linked if their edit similarity, in words, is high enough. The
+search in `edit_search` finds every such pair.
+
+A search by chance can be asked for instead, which compares only lines that agree in a block of the
+SimHash of their distinct words (Charikar, "Similarity Estimation Techniques from Rounding
+Algorithms", 2002). By the pigeonhole principle, two lines that differ in fewer bits than there are
+blocks agree in a whole block, and many more distant ones do.
 
 One word turns too many bits of a short line for that alone to find it. So in each block, another
 stretch of the line has no vote. A word that is changed, added or removed lies in one of these
@@ -24,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm import arrays, linking
+from viewledger.llm import arrays, edit_search, linking
 from viewledger.llm.identity import DOCUMENT, document_key, keyed_rows
 from viewledger.session import default_settings, materialize, materialized
 
@@ -39,15 +42,18 @@ _PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 class LineSimilarity:
     """When two lines are near copies, and how hard to look for them.
 
-    Edit similarity is 1 minus the edit distance in words over the longer line's words. The SimHash
-    has `blocks` blocks of 32 bits. Similar lines that are one word apart are always found. More
-    blocks find more of the distant ones and fewer that are not similar, at a proportional cost.
+    Edit similarity is 1 minus the edit distance in words over the longer line's words. All similar
+    lines are found, unless `exhaustive` is turned off. Lines must then agree in one of the `blocks`
+    32-bit blocks of a SimHash: those one word apart always do, and more distant ones by chance.
     """
 
     min_similarity: float = 0.8
     blocks: int = 8
+    exhaustive: bool = True
 
     def __post_init__(self) -> None:
+        if self.exhaustive and self.threshold <= 0:
+            raise ValueError("min_similarity must be above 0")
         if self.blocks < 4 or self.blocks % 2:
             raise ValueError("blocks must be an even number, 4 or more")
 
@@ -171,7 +177,7 @@ def _removals(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     # Selected beside the lines, the key would hash the whole text once for each of them.
     texts = documents.select(document_key(), "text")
 
-    def with_tokens(candidates: DataFrame) -> DataFrame:
+    def with_text(candidates: DataFrame) -> DataFrame:
         wanted = F.collect_list(F.struct("id", "keys", "place.line")).alias("wanted")
         found = F.transform(
             "wanted", lambda one: one.withField("text", F.col("lines")[one["line"]])
@@ -182,13 +188,19 @@ def _removals(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
             texts.join(materialize(by_document), DOCUMENT)
             .select("wanted", F.split("text", "\n").alias("lines"))
             .select(F.inline(found))
-            .distinct()
-            .withColumn("tokens", tokenize("text"))
         )
 
+    def with_tokens(candidates: DataFrame) -> DataFrame:
+        return with_text(candidates).distinct().withColumn("tokens", tokenize("text"))
+
     signed = materialize(texts.select(DOCUMENT, F.inline(sign("text"))))
     lines = linking.distinct_contents(signed.withColumn("place", F.struct(DOCUMENT, "line")))
-    keepers = lines.join(linking.link_contents(lines, with_tokens, similarity), "id", "left_anti")
+    if similarity.exhaustive:
+        editable = lines.where(edit_search.allows_an_edit(similarity.threshold))
+        linked = edit_search.link_similar(editable, with_text(editable), _tokens, similarity)
+    else:
+        linked = linking.link_contents(lines, with_tokens, similarity)
+    keepers = lines.join(linked, "id", "left_anti")
     return (
         signed.join(keepers.select("place.*"), [DOCUMENT, "line"], "left_anti")
         .groupBy(DOCUMENT)
@@ -201,7 +213,7 @@ def sign_lines(texts: pa.Array, similarity: LineSimilarity) -> pa.ListArray:
     """Describe each line that has a letter.
 
     It gets its number, how many such lines its text has, a digest and the count of its words, and
-    the blocks of its SimHash.
+    the blocks of its SimHash, unless the search is exhaustive.
     """
     data, bounds, words = _normalize(texts)
     lines = arrays.line_spans(data)
@@ -213,8 +225,9 @@ def sign_lines(texts: pa.Array, similarity: LineSimilarity) -> pa.ListArray:
     tokens = arrays.hash_spans(data, words)
     position = arrays.ranges(np.zeros_like(sizes), sizes).astype(np.uint64)
     placed = arrays.mix(tokens + position * arrays.GOLDEN)
-    blocks = np.zeros((len(sizes), similarity.blocks), np.int32)
-    blocks[sizes > 0] = _fingerprints(tokens, sizes[sizes > 0], similarity)
+    blocks = np.zeros((len(sizes), 0 if similarity.exhaustive else similarity.blocks), np.int32)
+    if not similarity.exhaustive:
+        blocks[sizes > 0] = _fingerprints(tokens, sizes[sizes > 0], similarity)
 
     # A line so short that one more word is too great a change matches only its equals.
     editable = similarity.may_match(sizes[lettered], 0, sizes[lettered] + 1)
@@ -228,7 +241,7 @@ def sign_lines(texts: pa.Array, similarity: LineSimilarity) -> pa.ListArray:
         low=arrays.sums(arrays.mix(placed), word_bounds)[lettered].view(np.int64),
         size=sizes[lettered],
         keys=arrays.lists(
-            blocks[lettered[editable]].ravel(), arrays.offsets(editable * similarity.blocks)
+            blocks[lettered[editable]].ravel(), arrays.offsets(editable * blocks.shape[1])
         ),
     )
     return arrays.lists(signatures, text_bounds)

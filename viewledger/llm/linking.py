@@ -68,9 +68,27 @@ def link_contents(
 
     `with_tokens` adds the list `tokens` to those rows of `contents` that have a candidate.
     """
-    seats = _seats(contents)
+    keys = contents.select("id", "size", F.posexplode("keys").alias("table", "key"))
+    bucket = F.shiftleft(F.col("table").cast("bigint"), 32).bitwiseXOR(F.col("key"))
+    seats = _seats(keys.withColumn("bucket", bucket))
     candidates = contents.join(seats, "id", "left_semi")
     members = materialize(with_tokens(candidates).select("id", "keys", "tokens"))
+    return _link_seated(seats, members, measure)
+
+
+def link_buckets(entries: DataFrame, contents: DataFrame, measure: Measure) -> DataFrame:
+    """As `link_contents`, where any two similar contents are known to have a bucket in common.
+
+    `entries` has `id`, `size` and `bucket`, and `contents` has `id` and `tokens`. Whatever meets in
+    a canopy may then be compared, so all members get the same key.
+    """
+    seats = _seats(entries)
+    seated = contents.join(seats, "id", "left_semi")
+    members = materialize(seated.select("id", F.array(F.lit(0)).alias("keys"), "tokens"))
+    return _link_seated(seats, members, measure)
+
+
+def _link_seated(seats: DataFrame, members: DataFrame, measure: Measure) -> DataFrame:
     crowded = materialize(seats.groupBy("canopy").agg(_blocks("weight")).where("blocks > 1"))
 
     # A canopy's smallest member sits in all its blocks, which ties them together.
@@ -93,13 +111,9 @@ def link_contents(
     return groups
 
 
-def _seats(contents: DataFrame) -> DataFrame:
+def _seats(entries: DataFrame) -> DataFrame:
     """`canopy`, `id` and `weight` of every content that shares a bucket with another."""
-    entries = contents.select("id", "size", F.posexplode("keys").alias("table", "key")).select(
-        "id",
-        (F.col("size") + _SEAT_TOKENS).alias("weight"),
-        F.shiftleft(F.col("table").cast("bigint"), 32).bitwiseXOR(F.col("key")).alias("bucket"),
-    )
+    entries = entries.select("id", (F.col("size") + _SEAT_TOKENS).alias("weight"), "bucket")
     sized = entries.groupBy("bucket").agg(
         F.min("id").alias("canopy"), F.count("*").alias("members")
     )
