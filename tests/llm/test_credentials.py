@@ -85,8 +85,7 @@ def by_all_pairs(text):
     for start, _, end, scope, own in parts:
         linked = any(
             scope == its_scope and (own.role == SECRET) != (other.role == SECRET)
-            for its_start, _, its_end, its_scope, other in parts
-            if max(start - its_end, its_start - end) <= 200
+            for *_, its_scope, other in parts
         )
         if linked or not own.weak:
             yield own.kind, start, end, linked
@@ -114,14 +113,29 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
         "pwd=x pin=1": [],
         "user=ann\n[other]\npwd=x": [],
         f"user=ann{' ' * 200}pwd=x": [("account", 0, 8, True), ("passphrase", 208, 213, True)],
-        f"user=ann{' ' * 201}pwd=x": [],
+        f"user=ann{' ' * 201}pwd=x": [("account", 0, 8, True), ("passphrase", 209, 214, True)],
         "see https://db.invalid/docs": [],
         "db://ann:pw@db.invalid": [("endpoint", 0, 22, True), ("url_login", 5, 11, True)],
     }
     assert spans_of(scan_credentials(documents(spark, list(cases)))) == list(cases.values())
 
 
-def test_the_interval_join_finds_what_all_pairs_find(spark):
+def test_neither_distance_nor_length_hides_a_part(spark):
+    # The settings and secrets are made up for the test.
+    settings = "retries=3\n" * 1000
+    cases = {
+        f"user=bob\n{settings}pwd=x1": [
+            ("account", 0, 8, True),
+            ("passphrase", 10_009, 10_015, True),
+        ],
+        f"user=bob\n{settings}\npwd=x1": [],
+        f"{ACCESS_ID} {OPAQUE * 3}": [("access", 0, 20, True), ("opaque", 21, 141, True)],
+        f"{ACCESS_ID} {OPAQUE * 5000}": [("access", 0, 20, True), ("opaque", 21, 200_021, True)],
+    }
+    assert spans_of(scan_credentials(documents(spark, list(cases)))) == list(cases.values())
+
+
+def test_linking_by_scope_finds_what_all_pairs_find(spark):
     texts = jumbled_texts(200)
     result = scan_credentials(with_clashing_columns(documents(spark, texts)))
     assert spans_of(result) == [list(by_all_pairs(text)) for text in texts]

@@ -2,7 +2,7 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Some shapes are telling
 enough to be reported anywhere. Others, such as a user name, a short password or a URL, are weak:
-they are reported only where an interval join finds a complementary part nearby. Everything here is
+they are reported only where a complementary part lies in the same scope. Everything here is
 a Spark expression, and only positions are shuffled, never texts or secrets.
 """
 
@@ -67,7 +67,7 @@ WEAK_DETECTORS = (
     Detector(
         "opaque",
         SECRET,
-        r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,88}+(?![A-Za-z0-9+/])={0,2}",
+        r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}+(?![A-Za-z0-9+/])={0,2}",
         confirm=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
         weak=True,
     ),
@@ -87,20 +87,18 @@ DETECTORS = STRONG_DETECTORS + WEAK_DETECTORS
 _SCOPE_END = Detector("scope_end", None, r"\n[ \t\r]*+(?=\n|\[[^\]\n]++\][ \t\r]*+\n)")
 
 
-def scan_credentials(
-    documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 200
-) -> DataFrame:
+def scan_credentials(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
     """Return `doc_id` and `spans` for every row: the parts of credentials in its whole text.
 
     A span has `kind`, `start` and `end`, in code points from 0 with the end exclusive, and
-    `linked`: whether a complementary part lies in the same scope, at most `reach` characters away.
+    `linked`: whether a complementary part lies in the same scope, however far away.
     A secret complements an identifier or an endpoint, and the other way round. Weak parts appear
     only if linked. Spans are ordered by start, then as the detectors are listed; kinds may overlap.
 
     A null or empty text has no spans. Every row gets the spans of its own text, also where ids are
     null or repeated. Other columns are ignored. The work is linear in a text's length and matches.
     """
-    parts = _link(_parts(documents, detectors), reach)
+    parts = _link(_parts(documents, detectors))
     reported = parts.where(F.col("linked") | ~_property(detectors, "weak", F.col("detector")))
     in_order = F.sort_array(F.collect_list(F.struct("start", "detector", "end", "linked")))
     spans = F.transform(
@@ -168,23 +166,8 @@ def _steps(detector_number: int, detector: Detector, matches: Column) -> Column:
     return F.when(F.size(matches) > 0, F.transform(pairs, describe)).otherwise(F.array())
 
 
-def _link(parts: DataFrame, reach: int) -> DataFrame:
-    """Add `linked`, by an interval join on stretches of text, each of which holds few parts."""
-
-    def on_stretches(margin: int) -> DataFrame:
-        first, last = F.col("start") - margin, F.col("end") + margin
-        stretches = F.sequence(F.floor(first / (reach + 1)), F.floor(last / (reach + 1)))
-        return parts.withColumn("stretch", F.explode(stretches))
-
-    own, other = on_stretches(0).alias("own"), on_stretches(reach).alias("other")
-    complementary = [
-        *(F.col(f"own.{key}") == F.col(f"other.{key}") for key in (DOCUMENT, "scope", "stretch")),
-        (F.col("own.role") == SECRET) != (F.col("other.role") == SECRET),
-        F.col("own.start") - F.col("other.end") <= reach,
-        F.col("other.start") - F.col("own.end") <= reach,
-    ]
-    return (
-        own.join(other, complementary, "left")
-        .groupBy(*[f"own.{name}" for name in parts.columns])
-        .agg((F.count("other.start") > 0).alias("linked"))
-    )
+def _link(parts: DataFrame) -> DataFrame:
+    """Add `linked`: a scope that holds both a secret and another role links all its parts."""
+    scope, is_secret = Window.partitionBy(DOCUMENT, "scope"), F.col("role") == SECRET
+    has_secret, has_other = F.bool_or(is_secret).over(scope), F.bool_or(~is_secret).over(scope)
+    return parts.withColumn("linked", has_secret & has_other)
