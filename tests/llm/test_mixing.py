@@ -103,10 +103,33 @@ def test_odd_rows_are_sized_and_repeated_with_all_their_columns(spark):
     )
 
 
-def test_too_many_patterns_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PATTERNS", 1)
-    with pytest.raises(ValueError, match="more than 1 ways"):
-        mix_sources(documents(spark, ["a", "b"]), Recipe((1,)), sources="text")
+def test_very_many_sources_are_mixed_without_routing_or_a_broadcast_plan(spark, monkeypatch):
+    def route_nothing(sizes, *others):
+        assert not sizes
+        return {}
+
+    monkeypatch.setattr(mixing, "route_words", route_nothing)
+    monkeypatch.setattr(mixing, "BROADCAST_PATTERNS", 1)
+    sizes = {f"site{n}": 1 + n % 7 for n in range(21_000)} | {None: 9, "é": 9, "😀": 9, "ｚ": 9}
+    rows = [(key, "word " * size, name) for key, (name, size) in enumerate(sizes.items())]
+    recipe = Recipe((3, 1, 2), budget=1.5)
+    targets = source_targets(sizes, sum(sizes.values()), recipe)
+
+    mixed = mix_sources(frame(spark, rows, "doc_id bigint, text string, source string"), recipe)
+    found = {row.shares[0].source: row for row in mixed.collect()}
+    assert found.keys() == sizes.keys()
+    for name, row in found.items():
+        assert row.shares[0].target == float(targets[name])
+        assert abs(row.taken - targets[name]) <= row.size / 2 + 1
+
+
+def test_sources_may_overlap_in_very_many_ways(spark):
+    pairs = itertools.combinations([f"tag{n}" for n in range(202)], 2)
+    rows = [(key, "two words", list(pair)) for key, pair in enumerate(pairs)]
+    table = frame(spark, rows, "doc_id bigint, text string, tags array<string>")
+    mixed = mix_sources(table, Recipe({"tag0": 1}), "tags")
+    expected = [(key, 2 * ("tag0" in tags)) for key, _, tags in rows]
+    assert_same_rows(mixed.select("doc_id", "copies"), expected)
 
 
 @pytest.mark.parametrize("texts", [[], [None]])

@@ -2,33 +2,35 @@
 
 Documents are summed up by their pattern, the set of sources they belong to. A min-cost flow routes
 each pattern's words to the sources' quotas, at a cost that rises with every repetition. Each
-pattern then gives its words from its documents in a seeded order. Only one row per pattern is ever
-collected, and no text is shuffled.
+pattern then gives its words from its documents in a seeded order. A source that overlaps with no
+other needs no routing and is planned in Spark. Only the patterns of overlapping sources and a tally
+of the sources' weights and sizes are collected. No text is shuffled while the plan is broadcast.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, cycle
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from viewledger.operators.ordered import with_running_totals
+from viewledger.operators.ordered import with_row_numbers, with_running_totals
 from viewledger.session import materialize
 
 Source = str | None
 Pattern = tuple[Source, ...]
+# A weight and a size. Sources that agree in both have the same target.
+Kind = tuple[float, int]
 
-MAX_PATTERNS = 20_000
+# A plan with more patterns is joined like any other table.
+BROADCAST_PATTERNS = 100_000
 STEPS_PER_EPOCH = 16
 
-_SHARE = "source string, source_size bigint, target double, epochs bigint, rest bigint"
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -58,10 +60,10 @@ def mix_sources(documents: DataFrame, recipe: Recipe, sources: str = "source") -
 
     A null text has size 0. A null name is a source like any other; a row whose list is null or
     empty is never taken. Repeated rows all count, and are taken equally often. Null ids pass
-    through, other columns are ignored, and more than `MAX_PATTERNS` patterns are refused.
+    through, and other columns are ignored. There may be any number of sources.
     """
     sized = _sized(documents, recipe, sources)
-    planned = sized.join(F.broadcast(_plan(sized, recipe)), "pattern")
+    planned = sized.join(_plan(sized, recipe), "pattern")
 
     def describe(share: Column, place: Column) -> Column:
         copies = _copies_through(share) - _copies_through(F.get("shares", place - 1))
@@ -82,7 +84,7 @@ def mixed_documents(documents: DataFrame, recipe: Recipe, sources: str = "source
     plan = _plan(_sized(documents, recipe, sources), recipe)
     rows = documents.select(F.struct("*").alias("row"), *_placing(documents, recipe, sources))
     turns = F.explode(F.array_repeat(F.lit(0), _all_copies().cast("int")))
-    return rows.join(F.broadcast(plan), "pattern").select("row", turns).select("row.*")
+    return rows.join(plan, "pattern").select("row", turns).select("row.*")
 
 
 def source_targets(
@@ -92,13 +94,20 @@ def source_targets(
     names = sorted(sizes, key=lambda name: (name is None, name))
     given = recipe.weights
     by_name = given if isinstance(given, Mapping) else dict(zip(names, cycle(given)))
-    weights = {name: Fraction(by_name[name]) for name in names if by_name.get(name, 0) > 0}
-    targets, left = dict.fromkeys(names, Fraction(0)), Fraction(recipe.budget) * total
-    weight_left = sum(weights.values())
-    for name in sorted(weights, key=lambda name: sizes[name] / weights[name]):
-        targets[name] = min(left * weights[name] / weight_left, recipe.max_epochs * sizes[name])
-        left -= targets[name]
-        weight_left -= weights[name]
+    kinds = {name: (by_name.get(name, 0), sizes[name]) for name in names}
+    targets = _kind_targets(Counter(kinds.values()), total, recipe)
+    return {name: targets[kind] for name, kind in kinds.items()}
+
+
+def _kind_targets(counts: Mapping[Kind, int], total: int, recipe: Recipe) -> dict[Kind, Fraction]:
+    """The target of one source of each kind, given how many sources each kind has."""
+    weights = {kind: Fraction(kind[0]) for kind in counts if kind[0] > 0}
+    targets, left = dict.fromkeys(counts, Fraction(0)), Fraction(recipe.budget) * total
+    weight_left = sum(weight * counts[kind] for kind, weight in weights.items())
+    for kind in sorted(weights, key=lambda kind: kind[1] / weights[kind]):
+        targets[kind] = min(left * weights[kind] / weight_left, recipe.max_epochs * kind[1])
+        left -= targets[kind] * counts[kind]
+        weight_left -= weights[kind] * counts[kind]
     return targets
 
 
@@ -174,44 +183,101 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     Think of a pattern's documents, in seeded order and over and over, as one tape that its sources
     use in turn. A share ends after `epochs` whole rounds and the documents up to `last_draw`.
     """
-    totals = sized.groupBy("pattern").agg(F.sum("size")).orderBy("pattern").take(MAX_PATTERNS + 1)
-    if len(totals) > MAX_PATTERNS:
-        raise ValueError(f"the sources overlap in more than {MAX_PATTERNS} ways")
-    sizes = {tuple(pattern): size for pattern, size in totals}
-    source_sizes: dict[Source, int] = defaultdict(int)
-    for pattern, size in sizes.items():
-        for source in pattern:
-            source_sizes[source] += size
-    targets = source_targets(source_sizes, sum(sizes.values()), recipe)
-    flow = route_words(sizes, targets, recipe.max_epochs)
-
-    def shares(pattern: Pattern) -> list[tuple]:
-        ends = accumulate(flow[source].get(pattern, 0) for source in pattern)
-        return [
-            (
-                name,
-                source_sizes[name],
-                float(targets[name]),
-                *divmod(round(end), sizes[pattern] or 1),
-            )
-            for name, end in zip(pattern, ends)
-        ]
-
-    schema = StructType.fromDDL(f"tape int, pattern array<string>, shares array<struct<{_SHARE}>>")
-    columns = [range(len(sizes)), list(sizes), [shares(pattern) for pattern in sizes]]
-    # Rows given as Arrow need no Python workers of their own.
-    tapes = sized.sparkSession.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)))
-    return _with_last_draws(tapes, sized)
-
-
-def _with_last_draws(tapes: DataFrame, sized: DataFrame) -> DataFrame:
+    totals = sized.groupBy("pattern").agg(F.sum("size").alias("size"))
+    patterns = materialize(totals.withColumn("tape", F.monotonically_increasing_id()))
+    count, total = patterns.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    tapes = patterns.join(_shares(patterns, total, recipe), "tape", "left").select(
+        "tape", "pattern", F.coalesce("shares", F.array()).alias("shares")
+    )
+
+    def hinted(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if count <= BROADCAST_PATTERNS else rows
+
+    return hinted(_with_last_draws(materialize(tapes), sized, hinted))
+
+
+def _shares(patterns: DataFrame, total: int, recipe: Recipe) -> DataFrame:
+    """`tape` and `shares` for every pattern that has a source."""
+    spark = patterns.sparkSession
+    members = patterns.select("*", F.posexplode("pattern").alias("place", "source"))
+    by_source = members.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.bool_or(F.size("pattern") > 1).alias("overlaps")
+    )
+    sources = materialize(_with_weights(by_source, recipe))
+    members = _joined_by_source(members, sources)
+
+    tally = sources.groupBy("weight", "source_size").count().collect()
+    targets = _kind_targets({(weight, size): count for weight, size, count in tally}, total, recipe)
+    # Without overlap, a source's flow is its target, in the fractions that `route_words` keeps.
+    quotas = [
+        (*kind, float(target), round(Fraction(round(target * STEPS_PER_EPOCH), STEPS_PER_EPOCH)))
+        for kind, target in targets.items()
+    ]
+    kinds = _table(spark, quotas, "weight double, source_size bigint, target double, quota bigint")
+    routed = _routed_ends(members.where(F.col("overlaps")), targets, recipe)
+
+    epochs, rest = F.expr("words div length").alias("epochs"), F.col("words") % F.col("length")
+    share = F.struct("source", "source_size", "target", epochs, rest.alias("rest"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", share.alias("share"))))
+    return (
+        members.join(kinds, ["weight", "source_size"])
+        .join(routed, ["tape", "place"], "left")
+        .withColumns({"words": F.coalesce("end", "quota"), "length": F.greatest("size", F.lit(1))})
+        .groupBy("tape")
+        .agg(in_order["share"].alias("shares"))
+    )
+
+
+def _with_weights(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    given = recipe.weights
+    if isinstance(given, Mapping):
+        named = [(name, float(weight)) for name, weight in given.items() if weight > 0]
+        weights = _table(sources.sparkSession, named, "source string, weight double")
+        return _joined_by_source(sources, weights).fillna({"weight": 0.0})
+    dealt = [float(weight) if weight > 0 else 0.0 for weight in given] or [0.0]
+    numbered = with_row_numbers(sources, [], [F.asc_nulls_last("source")], "number")
+    weight = F.get(F.lit(dealt), ((F.col("number") - 1) % len(dealt)).cast("int"))
+    return numbered.select(*sources.columns, weight.alias("weight"))
+
+
+def _joined_by_source(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    same = F.col("source").eqNullSafe(F.col("name"))
+    return rows.join(facts.withColumnRenamed("source", "name"), same, "left").drop("name")
+
+
+def _routed_ends(members: DataFrame, targets: Mapping[Kind, Fraction], recipe: Recipe) -> DataFrame:
+    """`tape`, `place` and the word at which that share ends, for sources that overlap."""
+    tapes, sizes, wanted = {}, {}, {}
+    for row in members.orderBy("pattern").toLocalIterator():
+        pattern = tuple(row.pattern)
+        tapes[pattern], sizes[pattern] = row.tape, row.size
+        wanted[row.source] = targets[row.weight, row.source_size]
+    flow = route_words(sizes, wanted, recipe.max_epochs)
+    ends = [
+        (tape, place, round(end))
+        for pattern, tape in tapes.items()
+        for place, end in enumerate(accumulate(flow[name].get(pattern, 0) for name in pattern))
+    ]
+    return _table(members.sparkSession, ends, "tape bigint, place int, end bigint")
+
+
+def _table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """Rows given as Arrow need no Python workers of their own."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    values = [[row[number] for row in rows] for number in range(len(schema))]
+    return spark.createDataFrame(pa.table(values, schema=schema))
+
+
+def _with_last_draws(
+    tapes: DataFrame, sized: DataFrame, hinted: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """End each share at the last document whose middle lies within its `rest`."""
-    numbered = sized.join(F.broadcast(tapes.select("pattern", "tape")), "pattern")
+    numbered = sized.join(hinted(tapes.select("pattern", "tape")), "pattern")
     lumps = numbered.groupBy("tape", "draw").agg(F.sum("size").alias("size"))
     rests = tapes.select("tape", F.explode(F.array_distinct("shares.rest")).alias("rest"))
     last_draws = (
         with_running_totals(lumps, ["tape"], ["draw"], ["size"])
-        .join(F.broadcast(rests), "tape")
+        .join(hinted(rests), "tape")
         .where(2 * F.col("size_before") + F.col("size") < 2 * F.col("rest"))
         .groupBy("tape", "rest")
         .agg(F.max("draw").alias("draw"))
@@ -221,7 +287,7 @@ def _with_last_draws(tapes: DataFrame, sized: DataFrame) -> DataFrame:
     shares = F.transform(
         "shares", lambda share: share.withField("last_draw", F.col("draws")[share["rest"]])
     )
-    ended = tapes.join(F.broadcast(last_draws), "tape", "left")
+    ended = tapes.join(hinted(last_draws), "tape", "left")
     return ended.select("pattern", shares.alias("shares"))
 
 
