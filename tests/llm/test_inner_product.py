@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import export_of, with_clashing_columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, broadcast_columns, frame
 from viewledger.llm import queries
 from viewledger.llm.inner_product import Tiling, top_inner_products
 
@@ -60,6 +60,13 @@ def test_pruning_changes_no_result(spark, draw):
     assert_same_rows(result, list(by_all_pairs(rows[::5], rows, 4)))
 
 
+def test_only_summaries_of_shards_and_blocks_are_broadcast(spark):
+    chance = random.Random(1)
+    table = frame(spark, [(key, in_tight_clusters(chance)) for key in range(2000)], VECTORS)
+    result = top_inner_products(table.where("vec_id % 50 = 0"), table, 4, SMALL_TILES)
+    assert broadcast_columns(result) == {"shard", "longest", "block", "last"}
+
+
 def test_an_export_is_searched_as_its_sql_says(spark, large_export):
     result = queries.nearest_embeddings(spark, large_export)
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "bigint"]

@@ -119,3 +119,13 @@ def _same_value(found, wanted):
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
+
+
+def broadcast_columns(rows):
+    """The names of all columns that the plan of `rows` broadcasts."""
+    nodes, names = [rows._jdf.queryExecution().executedPlan().initialPlan()], set()
+    for node in nodes:
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "BroadcastExchange":
+            names.update(node.schema().fieldNames())
+    return names

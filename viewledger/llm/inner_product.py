@@ -70,11 +70,10 @@ def top_inner_products(
     )
     last_shard = math.ceil(stored.count() / tiling.shard_rows) - 1
 
-    def search(routed: DataFrame) -> DataFrame:
+    def search(routed: DataFrame, needed: DataFrame) -> DataFrame:
         def in_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
             return _search_tile(block, shard, k, tiling.bucket_rows)
 
-        needed = stored.join(routed.select("block", "shard").distinct(), "shard")
         return (
             routed.groupBy("block", "shard")
             .cogroup(needed.toDF(*needed.columns).groupBy("block", "shard"))
@@ -82,24 +81,33 @@ def top_inner_products(
         )
 
     start = {"shard": F.lit(0).cast("bigint"), "floor": F.lit(None).cast("bigint")}
-    found = materialize(search(asked.withColumns(start)))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("bigint")))
+    first_shard = stored.where(F.col("shard") == 0).withColumn("block", every_block)
+    found = materialize(search(asked.withColumns(start), first_shard))
     if last_shard > 0:
         floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
         floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
-        longest = stored.groupBy("shard").agg(F.max("length").alias("longest"))
-        ceiling = F.col("length") * F.col("longest") * (1 + _SLACK)
-        within_reach = (
-            asked.join(floors, "vec_id", "left")
-            .withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(last_shard).cast("bigint"))))
-            .join(longest, "shard")
-            .where(F.isnull("floor") | (F.col("floor") <= ceiling))
-        )
-        found = found.unionByName(search(within_reach))
+        floored = materialize(asked.join(floors.hint("merge"), "vec_id", "left"))
+        found = found.unionByName(search(*_within_reach(floored, stored.where("shard > 0"))))
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _within_reach(asked: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each query once per `shard` that may reach its floor, each candidate once per such `block`.
+
+    Only a row per shard and a row per block are broadcast. Left to its estimates, which miss how
+    rows multiply, Spark would gather the vectors instead. Shards get shorter as they go, so a block
+    needs all of them up to its last.
+    """
+    longest = materialize(stored.groupBy("shard").agg(F.max("length").alias("longest")))
+    ceiling = F.col("length") * F.col("longest") * (1 + _SLACK)
+    routed = asked.join(F.broadcast(longest), F.isnull("floor") | (F.col("floor") <= ceiling))
+    lasts = materialize(routed.groupBy("block").agg(F.max("shard").alias("last")))
+    return routed, stored.join(F.broadcast(lasts), F.col("shard") <= F.col("last")).drop("last")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     whole = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
