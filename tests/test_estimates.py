@@ -120,6 +120,40 @@ def test_neighbours_have_true_cosines_near_the_best_sum(spark, request, name, op
     assert sum(row[2] for row in found) >= share * np.sort(cosines)[:, -5:].sum() - 1e-9
 
 
+def made_up_channels(spark, count):
+    """Videos with titles made up for the test, and the true cosines of their channels."""
+    draw = np.random.default_rng(count)
+    counts = draw.integers(1, 4, (count, 120)) * (draw.random((count, 120)) < 2 / np.arange(4, 124))
+    rows = [
+        (str(channel), " ".join(f"w{word}" for word in np.flatnonzero(uses > title)))
+        for channel, uses in enumerate(counts)
+        for title in range(3)
+    ]
+    weights = counts * np.log(counts.any(axis=1).sum() / (counts > 0).sum(axis=0).clip(min=1))
+    unit = weights / np.linalg.norm(weights, axis=1, keepdims=True).clip(min=1e-9)
+    return frame(spark, rows, "channelid string, title string"), unit @ unit.T * (1 - np.eye(count))
+
+
+@pytest.mark.parametrize("tile_words, quality", [(1 << 19, 1.0), (8000, 0.92)])
+def test_a_wider_search_does_not_list_its_pairs(spark, monkeypatch, tile_words, quality):
+    listed, score = [], similarity._score
+
+    def counting(pairs, weights):
+        listed.append(pairs.count())
+        assert sum(listed) <= 400
+        return score(pairs, weights)
+
+    monkeypatch.setattr(similarity, "_score", counting)
+    monkeypatch.setattr(similarity, "TILE_WORDS", tile_words, raising=False)
+    videos, cosines = made_up_channels(spark, 400)
+    found = tuples(similarity.similar_channels(videos, quality=quality, reach=1))
+    for channel, other, value in found:
+        assert 0 < value == pytest.approx(cosines[int(channel), int(other)])
+    assert len({row[:2] for row in found}) == len(found)
+    assert max(Counter(row[0] for row in found).values()) <= 5
+    assert sum(row[2] for row in found) >= quality * np.sort(cosines)[:, -5:].sum() - 1e-9
+
+
 def test_effects_equal_a_direct_least_squares_fit(spark, export):
     videos = table(export).dropna(subset=["channelid", "publishdate"]).query("viewcount >= 0")
     design = pd.get_dummies(videos[["channelid", "month"]]).to_numpy(float)

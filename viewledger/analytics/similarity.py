@@ -9,35 +9,41 @@ until it is shown to be good enough:
    panel shows, with the stated confidence, that the neighbours found for *all* channels add up to
    `quality` times the best possible sum. If the panel suggests that but is too small to show it,
    the panel doubles. Otherwise the search goes on.
-3. It goes on by trying neighbours of neighbours (Dong, Charikar and Li, "Efficient k-nearest
-   neighbor graph construction", 2011) and by doubling the reach of step 1, in turn. A new pair is
-   scored only if an upper bound on its cosine could improve one of its two lists. Nothing limits
-   that growth, so in the worst case the search ends up exact.
-
-Every similarity is computed from the two channels' whole vocabularies, which stay spread over
-rows and are never gathered into one vector.
+3. It goes on in tiles. Channels are lined up under their strongest words, the line is cut into
+   tiles of a fixed size, and all pairs within a tile are compared. Each channel is shuffled once
+   per such word, and pairs never are. If the panel asks for more, the number of words and that of
+   the neighbouring tiles a channel visits double in turn. Nothing limits that growth, so in the
+   worst case the search ends up exact, in tasks of the same size.
+
+Step 1 is tried on the panel alone, and runs for all channels only where it is enough. Every
+similarity is computed from the two channels' whole vocabularies.
 """
 
 import itertools
 import logging
 import math
 from collections.abc import Callable
+from functools import partial
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.analytics.cosines import best_in_tiles
 from viewledger.functions.nulls import present
 from viewledger.functions.text import distinct_words
 from viewledger.operators.joins import lookup_join
-from viewledger.operators.ordered import with_row_numbers
+from viewledger.operators.ordered import with_row_numbers, with_running_totals
 from viewledger.operators.selection import top_per_group
 from viewledger.session import materialize, materialized, release, spread_if_small
 
 log = logging.getLogger(__name__)
 
 FIRST_PANEL = 128
-HEAD_WORDS = 32
+TILE_WORDS = 1 << 19
+
+# What a channel adds to a tile beyond its words, which also bounds the channels per tile.
+_SEAT_WORDS = 64
 
 
 @materialized
@@ -52,17 +58,11 @@ def similar_channels(
     if not 0 <= quality <= 1:
         raise ValueError(f"quality must lie between 0 and 1, not {quality}")
     directory, weights = _unit_vectors(_tf_idf(videos))
-    panel = _Panel(weights, k)
-    graph = materialize(_nearest(_score(_adjacent_pairs(weights, reach), weights), 2 * k))
-    for step in itertools.count():
-        if panel.confirms(graph, quality, confidence):
-            break
-        if step % 2:
-            reach *= 2
-        previous, graph = graph, _widened(graph, weights, reach if step % 2 else None, k)
-        release(previous)
-
-    nearest = lookup_join(graph.where(F.col("position") <= k), directory, ["channel"])
+    vectors = materialize(_as_vectors(weights))
+    panel = _Panel(vectors, k, quality, confidence)
+    graph = _search_adjacent(weights, vectors, panel, reach) or _search_tiles(vectors, panel, reach)
+
+    nearest = lookup_join(graph, directory, ["channel"])
     others = directory.toDF("other", "other_channelid")
     return lookup_join(nearest, others, ["other"], sized_by=graph).select(
         "channelid", "other_channelid", F.least("similarity", F.lit(1.0)).alias("similarity")
@@ -72,24 +72,27 @@ def similar_channels(
 class _Panel:
     """A random sample of channels with their best possible sums, which grows when in doubt."""
 
-    def __init__(self, weights: DataFrame, k: int) -> None:
-        self.weights, self.k, self.looks = weights, k, 0
-        self.population = weights.select("channel").distinct().count()
+    def __init__(self, vectors: DataFrame, k: int, quality: float, confidence: float) -> None:
+        self.vectors, self.k, self.looks = vectors, k, 0
+        self.quality, self.risk = quality, 1 - confidence
+        self.population = vectors.count()
         self.size = min(FIRST_PANEL, self.population)
-        self.best = _best_sums(weights, self.size, k)
+        self.best = _best_sums(vectors, self.size, k)
 
-    def confirms(self, graph: DataFrame, quality: float, confidence: float) -> bool:
+    def confirms(self, neighbours_of: Callable[[DataFrame], DataFrame]) -> bool:
         """Whether the mean of found minus `quality` times best is surely not negative.
 
+        `neighbours_of` takes the panel's channels and gives the neighbours found for them.
         The n-th look gets 1 / (n * (n + 1)) of the risk, so that all looks together stay within it.
         """
         while self.size:
             self.looks += 1
-            sums = self.best.join(_leading_sums(graph, self.k, "found"), "channel", "left")
+            graph = neighbours_of(self.best.select("channel"))
+            sums = self.best.join(_sums(graph, "found"), "channel", "left")
             # The allowance absorbs rounding, so that an exhaustive search always passes.
-            surplus = F.zeroifnull("found") - (quality - 1e-9) * F.col("best")
+            surplus = F.zeroifnull("found") - (self.quality - 1e-9) * F.col("best")
             mean, spread = sums.agg(F.avg(surplus), F.zeroifnull(F.stddev(surplus))).first()
-            sigmas = -NormalDist().inv_cdf((1 - confidence) / (self.looks * (self.looks + 1)))
+            sigmas = -NormalDist().inv_cdf(self.risk / (self.looks * (self.looks + 1)))
             margin = sigmas * spread * math.sqrt(1 / self.size - 1 / self.population)
             log.info(
                 "%d channels show a surplus of %.4f, give or take %.4f", self.size, mean, margin
@@ -98,50 +101,61 @@ class _Panel:
                 return mean >= 0
             release(self.best)
             self.size = min(2 * self.size, self.population)
-            self.best = _best_sums(self.weights, self.size, self.k)
+            self.best = _best_sums(self.vectors, self.size, self.k)
         return True
 
 
-@materialized
-def _widened(graph: DataFrame, weights: DataFrame, reach: int | None, k: int) -> DataFrame:
-    """The graph after trying the pairs within `reach`, or else the neighbours of neighbours."""
-    candidates = _adjacent_pairs(weights, reach) if reach else _second_neighbours(graph)
-    fresh = materialize(candidates.subtract(_as_pairs(graph)))
-    scored = _score(materialize(_promising(fresh, graph, weights, k)), weights)
-    return _nearest(scored.unionByName(graph.drop("position")), 2 * k)
-
+def _search_adjacent(
+    weights: DataFrame, vectors: DataFrame, panel: _Panel, reach: int
+) -> DataFrame | None:
+    """Each channel's nearest among those adjacent to it; None if the panel finds them too poor."""
+    entries = vectors.select("channel", F.posexplode(F.arrays_zip("words", "weights")))
+    entries = entries.select("channel", "col.*", F.col("pos") < reach)
+    entries = entries.toDF("channel", "word", "weight", "is_strong")
+    placed = with_row_numbers(entries, ["word"], ["weight", "channel"], "place")
+    placed = materialize(placed.drop("weight"))
+
+    def on_trial(channels: DataFrame) -> DataFrame:
+        own = placed.join(channels, "channel", "left_semi")
+        pairs = materialize(_adjacent_pairs(own, placed, reach))
+        ends = pairs.select(F.explode(F.array("channel", "other")).alias("channel"))
+        needed = materialize(weights.join(ends, "channel", "left_semi"))
+        return _nearest(_score(pairs, needed), panel.k)
+
+    if not panel.confirms(on_trial):
+        return None
+    pairs = _adjacent_pairs(placed.where("is_strong"), placed, reach)
+    return materialize(_nearest(_score(pairs, weights), panel.k))
+
+
+def _search_tiles(vectors: DataFrame, panel: _Panel, reach: int) -> DataFrame:
+    """Each channel's nearest, by the narrowest search in tiles that the panel confirms."""
+    span = 0
+    for step in itertools.count():
+        graph = _nearest_by_words(vectors, reach, span, panel.k)
+        if panel.confirms(partial(graph.join, on="channel", how="left_semi")):
+            return graph
+        release(graph)
+        reach, span = (reach, max(1, 2 * span)) if step % 2 else (2 * reach, span)
 
-def _promising(pairs: DataFrame, graph: DataFrame, weights: DataFrame, k: int) -> DataFrame:
-    """The pairs that might beat the `k`-th neighbour of either channel, judged in one row each.
 
-    A channel's head is its `HEAD_WORDS` strongest words. What the two heads do not share can only
-    meet the other channel's tail, which bounds its contribution by the product of their lengths.
-    """
-    strongest = top_per_group(weights, ["channel"], [F.desc("weight")], "word", HEAD_WORDS)
-    squares = F.sum(F.pow("weight", 2))
-    head = F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("head")
-    tail = F.sqrt(F.greatest(F.col("squares") - F.col("head_squares"), F.lit(0.0))).alias("tail")
-    profile = F.struct("head", "head_squares", tail, F.zeroifnull("similarity").alias("bar"))
-    profiles = materialize(
-        strongest.groupBy("channel")
-        .agg(head, squares.alias("head_squares"))
-        .join(weights.groupBy("channel").agg(squares.alias("squares")), "channel")
-        .join(graph.where(F.col("position") == k), "channel", "left")
-        .select("channel", profile.alias("a"))
+@materialized
+def _nearest_by_words(vectors: DataFrame, reach: int, span: int, k: int) -> DataFrame:
+    """Seat channels under their `reach` strongest words, to search `span` tiles to either side."""
+    strongest = F.inline(F.slice(F.arrays_zip("words", "weights"), 1, reach))
+    line = vectors.select("channel", "room", strongest)
+    line = with_running_totals(line, [], ["words", "weights", "channel"], ["room"])
+    home = F.floor(F.col("room_before") / TILE_WORDS)
+    last = F.floor(F.col("room_total") / TILE_WORDS)
+    visited = F.sequence(F.greatest(home - span, F.lit(0)), F.least(home + span, last))
+    seats = line.withColumn("tile", F.explode(visited))
+    seats = seats.withColumns({"asks": F.lit(True), "hosts": F.col("tile") == home})
+    # A channel has few seats, so it can be ranked where its pairs already are.
+    position = F.row_number().over(
+        Window.partitionBy("channel").orderBy(F.desc("similarity"), "other")
     )
-    described = lookup_join(pairs, profiles, ["channel"])
-    described = lookup_join(described, profiles.toDF("other", "b"), ["other"], sized_by=pairs)
-
-    def over_shared_words(term: Callable[[Column, Column], Column]) -> Column:
-        terms = F.map_zip_with("a.head", "b.head", lambda _, x, y: F.when(x * y > 0, term(x, y)))
-        return F.aggregate(F.array_compact(F.map_values(terms)), F.lit(0.0), lambda s, x: s + x)
-
-    a, b = F.col("a"), F.col("b")
-    a_alone = F.sqrt(F.abs(a["head_squares"] - over_shared_words(lambda x, _: x * x)))
-    b_alone = F.sqrt(F.abs(b["head_squares"] - over_shared_words(lambda _, y: y * y)))
-    unseen = a_alone * b["tail"] + a["tail"] * F.hypot(b_alone, b["tail"])
-    ceiling = over_shared_words(lambda x, y: x * y) + unseen
-    return described.where(ceiling > F.least(a["bar"], b["bar"])).select(pairs.columns)
+    found = best_in_tiles(seats, vectors, k).withColumn("position", position)
+    return found.where(F.col("position") <= k)
 
 
 def _tf_idf(videos: DataFrame) -> DataFrame:
@@ -153,7 +167,7 @@ def _tf_idf(videos: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("titles"))
     )
     channels = usage.agg(F.count_distinct("channelid")).scalar()
-    spread = usage.groupBy("word").agg(F.count("*").alias("users"))
+    spread = materialize(usage.groupBy("word").agg(F.count("*").alias("users")))
     weight = F.col("titles") * F.log(channels / F.col("users"))
     weighted = lookup_join(usage, spread, ["word"]).withColumn("weight", weight)
     return materialize(weighted.where(F.col("weight") > 0))
@@ -175,20 +189,25 @@ def _unit_vectors(tf_idf: DataFrame) -> tuple[DataFrame, DataFrame]:
     return numbered.select("channel", "channelid"), materialize(weights)
 
 
-def _adjacent_pairs(weights: DataFrame, reach: int) -> DataFrame:
-    """Pair each channel, under its `reach` strongest words, with those within `reach` places."""
-    placed = with_row_numbers(weights, ["word"], ["weight", "channel"], "place")
-    strongest = top_per_group(placed, ["channel"], [F.desc("weight")], "word", reach)
-    nearby = F.explode(F.sequence(F.col("place") - reach, F.col("place") + reach))
-    probes = strongest.select("channel", "word", nearby.alias("place"))
-    occupants = placed.select(F.col("channel").alias("other"), "word", "place")
-    return _as_pairs(probes.join(occupants, ["word", "place"]))
+def _as_vectors(weights: DataFrame) -> DataFrame:
+    """Each `channel` with its `words` and `weights`, strongest first, and its `room` in a tile."""
+    entry = F.struct((-F.col("weight")).alias("order"), "word", "weight")
+    listed = weights.groupBy("channel").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return listed.select(
+        "channel",
+        F.col("entries.word").alias("words"),
+        F.col("entries.weight").alias("weights"),
+        (F.size("entries") + _SEAT_WORDS).alias("room"),
+    )
 
 
-def _second_neighbours(graph: DataFrame) -> DataFrame:
-    first = graph.select("channel", F.col("other").alias("via"))
-    second = graph.select(F.col("channel").alias("via"), "other")
-    return _as_pairs(lookup_join(first, second, ["via"]))
+def _adjacent_pairs(own: DataFrame, placed: DataFrame, reach: int) -> DataFrame:
+    """Pair the rows of `own` with those within `reach` places, if the word is strong in either."""
+    nearby = F.explode(F.sequence(F.col("place") - reach, F.col("place") + reach))
+    probes = own.select("channel", "word", "is_strong", nearby.alias("place"))
+    occupants = placed.withColumnsRenamed({"channel": "other", "is_strong": "other_is_strong"})
+    met = probes.join(occupants.hint("merge"), ["word", "place"])
+    return _as_pairs(met.where("is_strong OR other_is_strong"))
 
 
 def _as_pairs(links: DataFrame) -> DataFrame:
@@ -215,18 +234,25 @@ def _score(pairs: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 @materialized
-def _best_sums(weights: DataFrame, size: int, k: int) -> DataFrame:
-    """The sum of the `k` highest cosines of each of `size` channels that are drawn by hash."""
-    channels = weights.select("channel").distinct()
+def _best_sums(vectors: DataFrame, size: int, k: int) -> DataFrame:
+    """The sum of the `k` highest cosines of each of `size` channels that are drawn by hash.
+
+    The panel is dealt into blocks and all channels into shards. Each block meets each shard.
+    """
+    channels = vectors.select("channel", "room")
     panel = materialize(channels.orderBy(F.xxhash64("channel"), "channel").limit(size))
-    panel_words = weights.join(panel, "channel", "left_semi")
-    cosines = (
-        lookup_join(_as_other(weights), panel_words, ["word"])
-        .where(F.col("channel") != F.col("other"))
-        .groupBy("channel", "other")
-        .agg(_cosine())
+    blocks, shards = (
+        (side.agg(F.sum("room")).first()[0] or 0) // TILE_WORDS + 1 for side in (panel, channels)
     )
-    return _leading_sums(_nearest(cosines, k), k, "best")
+
+    def seated(side: DataFrame, first: Column, step: int, count: int, asks: bool) -> DataFrame:
+        tiles = F.sequence(first, first + step * (count - 1), F.lit(step))
+        roles = {"asks": F.lit(asks), "hosts": F.lit(not asks)}
+        return side.select("channel", F.explode(tiles).alias("tile")).withColumns(roles)
+
+    askers = seated(panel, F.col("channel") % blocks * shards, 1, shards, asks=True)
+    hosts = seated(channels, F.col("channel") % shards, shards, blocks, asks=False)
+    return _sums(_nearest(best_in_tiles(askers.unionByName(hosts), vectors, k), k), "best")
 
 
 def _as_other(weights: DataFrame) -> DataFrame:
@@ -241,7 +267,5 @@ def _nearest(cosines: DataFrame, k: int) -> DataFrame:
     return top_per_group(cosines, ["channel"], [F.desc("similarity")], "other", k)
 
 
-def _leading_sums(graph: DataFrame, k: int, name: str) -> DataFrame:
-    return graph.where(F.col("position") <= k).groupBy("channel").agg(
-        F.sum("similarity").alias(name)
-    )
+def _sums(graph: DataFrame, name: str) -> DataFrame:
+    return graph.groupBy("channel").agg(F.sum("similarity").alias(name))
