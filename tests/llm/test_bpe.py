@@ -2,13 +2,16 @@
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from tests.llm.support import ODD_TEXTS, documents, exported, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, exported, letters, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, physical_plan
-from viewledger.llm import bpe, queries
+from viewledger.llm import arrays, bpe, queries
 from viewledger.llm.corpus import BYTE_VOCABULARY, tokenizer_file
 
 
@@ -77,6 +80,28 @@ def test_overlapping_pairs_merge_from_the_left(spark):
     assert_round_trip(documents(spark, texts), tiny_vocabulary())
 
 
+def test_a_remembered_word_takes_little_memory():
+    texts = [" ".join(map(letters, range(at, at + 5000))) for at in range(0, 200_000, 5000)]
+    batches = [pa.record_batch({"doc_id": [0], "text": [text]}) for text in [*texts, texts[0]]]
+    tracemalloc.start()
+    try:
+        for row in bpe._number_words(iter(batches), bpe.SPLIT_PATTERN, bpe.REMEMBERED_WORDS):
+            held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert row["known"][0].as_py() == 200_000
+    assert held < 40 * 200_000
+
+
+def test_words_with_the_same_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(arrays, "hash_spans", lambda _, spans: np.zeros_like(spans.starts))
+    table, numbered = bpe._WordNumbers(), []
+    for words in ([], [b"a", b"b"], [], [b"b", b"ab", b"a"]):
+        numbers, new = table.add(words)
+        numbered += new
+        assert [numbered[number] for number in numbers] == words
+
+
 def test_unknown_ids_decode_to_a_replacement_character(spark):
     rows = frame(spark, [([256, -1, None, 999, 255],), ([],), (None,)], "ids array<int>")
     expected = [(b"aa" + "�".encode() * 3 + b"\xff",), (b"",), (None,)]

@@ -44,15 +44,20 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT, 4 * SLICE_BYTES)
 
 
+def release_memory() -> None:
+    """Hand back to the system what the allocators have kept of freed arrays."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def frees_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
     """Decorate a task's generator to hand its memory back at the end, since its worker lives on."""
 
     @wraps(task)
     def run(*arguments: object, **options: object) -> Iterator:
         yield from task(*arguments, **options)
-        pa.default_memory_pool().release_unused()
-        if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
-            c_library.malloc_trim(0)
+        release_memory()
 
     return run
 

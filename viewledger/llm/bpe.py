@@ -7,15 +7,18 @@ this gives the ids that tiktoken gives.
 
 import base64
 import json
-from collections.abc import Iterator
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import compress, count
 from pathlib import Path
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,7 @@ REMEMBERED_WORDS = 500_000
 
 _FIRST_SYMBOL = 0x10000
 _RULES_PER_MAP = 4
+_ID_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -138,16 +142,58 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
 
 
-class _WordNumbers(dict):
-    """Numbers words as they come, and lists those that are new."""
+class _ByteStrings:
+    """Numbered strings of bytes, in one buffer that grows in place."""
 
     def __init__(self) -> None:
-        self.new: list[bytes] = []
+        self._data, self._bounds = bytearray(), array("q", [0])
 
-    def __missing__(self, word: str) -> int:
-        self.new.append(word.encode())
-        number = self[word] = len(self)
-        return number
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    def extend(self, joined: bytes, lengths: np.ndarray) -> None:
+        self._bounds.frombytes((len(self._data) + arrays.offsets(lengths)[1:]).tobytes())
+        self._data += joined
+
+    def take(self, numbers: np.ndarray) -> pa.LargeBinaryArray:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        strings = pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+        # Arrow's own pool would hold on to several times the size of the result.
+        return pc.take(strings, numbers, memory_pool=pa.system_memory_pool())
+
+
+class _WordNumbers:
+    """Numbers words as they come, in flat arrays, since a dict takes over 100 bytes for each.
+
+    A word is looked up by its hash and then compared, so a collision only numbers it once more.
+    """
+
+    def __init__(self) -> None:
+        self.words = _ByteStrings()
+        self._hashes, self._numbers = np.zeros(0, np.uint32), np.zeros(0, np.int32)
+
+    def add(self, distinct: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+        """The number of each word, and the words that are new, in the order of their numbers."""
+        lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
+        bounds, data = arrays.offsets(lengths), np.frombuffer(b"".join(distinct), np.uint8)
+        hashes = arrays.hash_spans(data, arrays.Spans(bounds[:-1], bounds[1:])).astype(np.uint32)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+
+        numbers, is_new = np.zeros(len(distinct), np.int32), np.ones(len(distinct), bool)
+        if known := len(self.words):
+            numbers[order] = self._numbers.take(places, mode="clip")
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+            words = pa.Array.from_buffers(pa.large_binary(), len(distinct), buffers)
+            is_new = np.asarray(pc.not_equal(self.words.take(numbers), words))
+        new = list(compress(distinct, is_new.tolist()))
+        numbers[is_new] = known + np.arange(len(new))
+
+        self.words.extend(b"".join(new), lengths[is_new])
+        places, order = places[is_new[order]], order[is_new[order]]
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._numbers = np.insert(self._numbers, places, numbers[order])
+        return numbers, new
 
 
 @arrays.frees_memory
@@ -156,39 +202,50 @@ def _number_words(
 ) -> Iterator[pa.RecordBatch]:
     """One row per slice of texts: their words as numbers, and the words that follow `known`."""
     split = partial(regex.compile(pattern).findall, concurrent=False)
-    numbers = _WordNumbers()
+    table = _WordNumbers()
     for batch in batches:
         for rows in arrays.slices(batch["text"]):
-            if len(numbers) > most_words:
-                numbers.clear()
-            known, numbers.new = len(numbers), []
-            texts = batch["text"][rows].fill_null("").to_pylist()
-            numbered = [list(map(numbers.__getitem__, split(text))) for text in texts]
-            bounds = arrays.offsets(np.array([len(words) for words in numbered]))
-            yield pa.record_batch(
-                {
-                    "doc_ids": arrays.lists(batch["doc_id"][rows], np.array([0, len(texts)])),
-                    "bounds": [bounds.tobytes()],
-                    "numbers": [np.fromiter(chain(*numbered), np.int32, bounds[-1]).tobytes()],
-                    "known": pa.array([known], pa.int32()),
-                    "words": pa.array([numbers.new], pa.list_(pa.binary())),
-                }
-            )
+            if len(table.words) > most_words:
+                table = _WordNumbers()
+            numbered = _number_slice(batch[rows], split, table)
+            arrays.release_memory()
+            yield numbered
+
+
+def _number_slice(
+    rows: pa.RecordBatch, split: Callable[[str], list[str]], table: _WordNumbers
+) -> pa.RecordBatch:
+    in_slice, uses, bounds = defaultdict(count().__next__), array("i"), array("q", [0])
+    for text in rows["text"]:
+        uses.fromlist(list(map(in_slice.__getitem__, split(text.as_py() or ""))))
+        bounds.append(len(uses))
+    known, distinct = len(table.words), list(map(str.encode, in_slice))
+    in_slice.clear()
+    numbers, new = table.add(distinct)
+    return pa.record_batch(
+        {
+            "doc_ids": arrays.lists(rows["doc_id"], np.array([0, len(rows)])),
+            "bounds": [bounds.tobytes()],
+            "numbers": [numbers[np.frombuffer(uses, np.int32)].tobytes()],
+            "known": pa.array([known], pa.int32()),
+            "words": pa.array([new], pa.list_(pa.binary())),
+        }
+    )
 
 
 @arrays.frees_memory
 def _line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace word numbers by ids. Rows arrive in the order in which this task numbered them."""
-    ids, places = np.zeros(0, np.int32), np.zeros(1, np.int64)
     for row in (row for batch in batches for row in batch.to_struct_array()):
-        known, new = row["known"].as_py(), row["words"].values
-        new_places = places[known] + arrays.offsets(new.value_lengths().to_numpy())
-        ids = np.append(ids[: places[known]], new.flatten().to_numpy())
-        places = np.append(places[:known], new_places)
-
-        numbers = np.frombuffer(row["numbers"].as_buffer(), np.int32)
-        starts = places[numbers]
-        counts = places[numbers + 1] - starts
-        bounds = arrays.offsets(counts)[np.frombuffer(row["bounds"].as_buffer(), np.int64)]
-        lined_up = arrays.lists(ids[arrays.ranges(starts, counts)], bounds)
+        if not row["known"].as_py():
+            words = _ByteStrings()
+        new = row["words"].values
+        lengths = new.value_lengths().to_numpy().astype(np.int64)
+        words.extend(new.flatten().to_numpy().tobytes(), lengths * _ID_BYTES)
+        arrays.release_memory()
+
+        _, places, ids = words.take(np.frombuffer(row["numbers"].as_buffer(), np.int32)).buffers()
+        first_words = np.frombuffer(row["bounds"].as_buffer(), np.int64)
+        bounds = np.frombuffer(places, np.int64)[first_words] // _ID_BYTES
+        lined_up = arrays.lists(np.frombuffer(ids, np.int32, bounds[-1]), bounds)
         yield pa.record_batch({"doc_id": row["doc_ids"].values, "ids": lined_up})
