@@ -167,6 +167,38 @@ def test_randomly_edited_lines_are_grouped_as_by_all_pairs(spark, monkeypatch, s
     assert_same_rows(result, list(by_all_pairs(texts, similarity)))
 
 
+def test_a_passage_that_two_lines_share_takes_one_bucket(spark, monkeypatch):
+    entered, link_buckets = [], linking.link_buckets
+
+    def counting(entries, *others):
+        entered.append(entries.count())
+        return link_buckets(entries, *others)
+
+    monkeypatch.setattr(linking, "link_buckets", counting)
+    texts = [prose(300, 1), with_words_changed(prose(300, 1), [9, 200])]
+    assert_same_rows(dedup_lines(documents(spark, texts)), list(by_all_pairs(texts)))
+    assert entered == [2]
+
+
+def test_a_common_gram_keeps_one_rank_while_it_is_passed_on(monkeypatch):
+    monkeypatch.setattr(edit_search, "GRAMS_PER_PART", 4)
+    packs = [(np.uint32([7, 100 + key // 2, 200 + key]), np.full(3, key)) for key in range(20)]
+    passed_on = list(edit_search._ranked(iter(packs), most_uses=5))
+    ranks, ids = map(np.concatenate, zip(*passed_on))
+    private, paired, common = np.array([np.sort(ranks[ids == key]) for key in range(20)]).T
+    assert not private.any()
+    assert list(paired[::2]) == list(paired[1::2]) and len(set(paired)) == 10
+    assert len(set(common)) == 1 and common[0] not in passed_on[-1][0]
+
+
+@pytest.mark.parametrize("bitmaps", [0, 100])
+def test_contents_are_chosen_by_id_with_and_without_bitmaps(spark, monkeypatch, bitmaps):
+    monkeypatch.setattr(linking, "BROADCAST_BITMAPS", bitmaps)
+    rows = spark.range(3000).union(spark.range(2**33, 2**33 + 100))
+    chosen = rows.where("id % 7 = 0 AND id NOT BETWEEN 1000 AND 2100")
+    assert_same_rows(linking.among(rows, chosen.union(chosen)), list(map(tuple, chosen.collect())))
+
+
 def test_equal_edited_and_reordered_lines_and_very_long_texts(spark):
     line, long = prose(300, 1), prose(150_000, 2)
     reordered, many = " ".join(reversed(line.split())), [

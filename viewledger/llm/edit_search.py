@@ -8,7 +8,8 @@ and neither loses a pair:
 1. A sequence that has more grams than that to itself matches nothing. This settles most of them.
 2. With all grams ranked from the rarest, the first that two similar sequences share has at most
    that many before it in either. Only these leading grams need a bucket (Chaudhuri, Ganti and
-   Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
+   Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006). Grams that have the
+   same owners rank side by side and share a bucket, so a common passage needs only one.
 
 Grams whose hashes collide count as equal, which can only add candidates.
 """
@@ -33,6 +34,11 @@ _WIDEST = 3
 _HALF = np.uint64(32)
 _SHARED = -1
 _RANGE_BITS = 16
+# A gram's rank is its number of uses, followed by so many bits of a hash of its owners.
+_OWNER_BITS = np.uint64(48)
+# From here on, grams rank by their own hash, and nothing waits for their last use.
+_MOST_USES = (1 << 16) - 1
+_PACK = "part bigint, grams binary, steps binary"
 
 Tokenizer = Callable[[pa.Array], pa.ListArray]
 
@@ -51,34 +57,38 @@ def link_similar(
     """
     tokens = arrays.per_text(contents.sparkSession, tokenize, "array<bigint>")("text")
     stored = materialize(texts.select("id", "text"))
-    parts = (contents.agg(F.sum("size")).first()[0] or 0) // GRAMS_PER_PART + 1
-    private = _private_grams(stored, tokenize, _width(measure.threshold), parts)
+    private = _private_grams(stored, tokenize, _width(measure.threshold), _parts(contents))
     unsettled = materialize(
         contents.join(private, "id", "left")
         .where(F.zeroifnull("private") <= _breakable(measure.threshold))
-        .select("id")
-    )
-    candidates = materialize(
-        stored.join(unsettled, "id", "left_semi").distinct().select("id", tokens.alias("tokens"))
+        .select("id", "size")
     )
+    candidates = materialize(linking.among(stored, unsettled).distinct())
+    parts = _parts(unsettled)
     release(stored, unsettled)
-    entries = _leading_grams(candidates, measure.threshold)
-    groups = linking.link_buckets(entries, candidates, measure)
+    entries = materialize(_leading_grams(candidates, tokenize, measure.threshold, parts))
+    groups = linking.link_buckets(entries, candidates.select("id", tokens.alias("tokens")), measure)
     release(candidates, entries)
     return groups
 
 
+def _parts(contents: DataFrame) -> int:
+    return (contents.agg(F.sum("size")).first()[0] or 0) // GRAMS_PER_PART + 1
+
+
+def _dealt_grams(texts: DataFrame, tokenize: Tokenizer, width: int, parts: int) -> DataFrame:
+    pack = partial(_pack_grams, tokenize=tokenize, width=width, parts=parts)
+    return texts.mapInArrow(pack, _PACK).repartition("part").sortWithinPartitions("part")
+
+
 def _private_grams(texts: DataFrame, tokenize: Tokenizer, width: int, parts: int) -> DataFrame:
     """`id` and `private`: how many distinct grams a content has that no other has.
 
     A row for each gram would cost far more than packs of them. These are dealt by hash into
     `parts`, and the owners of the private ones come back in packs too, by ranges of ids.
     """
-    pack = partial(_pack_grams, tokenize=tokenize, width=width, parts=parts)
     return (
-        texts.mapInArrow(pack, "part bigint, grams binary, steps binary")
-        .repartition("part")
-        .sortWithinPartitions("part")
+        _dealt_grams(texts, tokenize, width, parts)
         .mapInArrow(_pack_owners, "range bigint, owners binary")
         .repartition("range")
         .sortWithinPartitions("range")
@@ -96,29 +106,20 @@ def _breakable(threshold: Fraction) -> Column:
     return F.expr(f"size * {share.numerator}L div {share.denominator}")
 
 
-def _leading_grams(contents: DataFrame, threshold: Fraction) -> DataFrame:
-    """`id`, `size` and a `bucket` for each of a content's rarest grams that is not private."""
-    width = _width(threshold)
-    hashes = F.transform(
-        F.sequence(F.lit(1 - width), F.size("tokens") - 1),
-        lambda start: F.xxhash64(*[F.get("tokens", start + step) for step in range(width)]),
-    )
-    hashed = contents.select("id", F.size("tokens").alias("size"), hashes.alias("grams"))
-    grams = hashed.select("id", "size", F.explode("grams").alias("gram"))
-    shared = materialize(
-        grams.groupBy("gram")
-        .agg(F.count("*").alias("uses"), (F.min("id") < F.max("id")).alias("is_shared"))
-        .where("is_shared")
-        .select("gram", "uses")
+def _leading_grams(
+    texts: DataFrame, tokenize: Tokenizer, threshold: Fraction, parts: int
+) -> DataFrame:
+    """`id`, `size` and each `bucket` of a content's rarest grams that are not private.
+
+    Packs of grams are dealt by hash to be ranked, and packs of ranks by owner to be sorted.
+    """
+    return (
+        _dealt_grams(texts, tokenize, _width(threshold), parts)
+        .mapInArrow(partial(_pack_ranks, parts=parts, most_uses=_MOST_USES), _PACK)
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(partial(_lead, threshold=threshold), "id bigint, size bigint, bucket bigint")
     )
-    ranked = F.sort_array(F.collect_list(F.struct("uses", "gram")))["gram"].alias("ranked")
-    private = F.col("size") + width - 1 - F.size("ranked")
-    wanted = F.greatest(_breakable(threshold) + 1 - private, F.lit(0)).cast("int")
-    bucket = F.explode(F.array_distinct(F.slice("ranked", 1, wanted))).alias("bucket")
-    by_content = grams.join(shared, "gram").repartition("id").groupBy("id", "size")
-    entries = materialize(by_content.agg(ranked).select("id", "size", bucket))
-    release(shared)
-    return entries
 
 
 def _gram_hashes(sequences: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,28 +139,38 @@ def _pack_grams(
     batches: Iterator[pa.RecordBatch], tokenize: Tokenizer, width: int, parts: int
 ) -> Iterator[pa.RecordBatch]:
     """For each slice and part: 32 bits of each gram, and the steps between their owners' ids."""
-    codec = pa.Codec("zstd")
     for rows in (batch[some] for batch in batches for some in arrays.slices(batch["text"])):
         hashes, owner = _gram_hashes(tokenize(rows["text"]), width)
-        part = ((hashes >> _HALF) % np.uint64(parts)).astype(np.min_scalar_type(parts))
-        order = np.argsort(part, kind="stable")
-        part, grams = part[order], hashes.astype(np.uint32)[order]
-        ids, packs = rows["id"].to_numpy()[owner[order]], []
-        for start, end in pairwise(arrays.run_bounds(part).tolist()):
-            steps = codec.compress(np.diff(ids[start:end], prepend=0), asbytes=True)
-            packs.append((int(part[start]), grams[start:end].tobytes(), steps))
-        yield pa.record_batch(list(map(list, zip(*packs))), ["part", "grams", "steps"])
+        yield _packed(hashes, parts, hashes.astype(np.uint32), rows["id"].to_numpy()[owner])
+
+
+def _packed(hashes: np.ndarray, parts: int, grams: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """Grams with their owners' ids, in one row for each part that `hashes` deal them to."""
+    codec, packs = pa.Codec("zstd"), []
+    part = ((hashes >> _HALF) * np.uint64(parts) >> _HALF).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    part, grams, ids = part[order], grams[order], ids[order]
+    bounds, steps = arrays.run_bounds(part), np.diff(ids, prepend=0)
+    steps[bounds[:-1]] = ids[bounds[:-1]]
+    for start, end in pairwise(bounds.tolist()):
+        owners = codec.compress(steps[start:end], asbytes=True)
+        packs.append((int(part[start]), grams[start:end].tobytes(), owners))
+    return pa.record_batch(list(map(list, zip(*packs))), ["part", "grams", "steps"])
+
+
+def _unpacked(packs: Iterator[tuple], dtype: type) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    codec = pa.Codec("zstd")
+    for _, packed, steps in packs:
+        grams = np.frombuffer(packed, dtype)
+        yield grams, np.frombuffer(codec.decompress(steps, 8 * len(grams)), np.int64).cumsum()
 
 
 @arrays.frees_memory
 def _pack_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packs are folded as they come, so a very common gram takes no more room than any other."""
-    codec = pa.Codec("zstd")
     for _, packs in _by_first_column(batches):
         held, unfolded = [], 0
-        for _, packed, steps in packs:
-            grams = np.frombuffer(packed, np.uint32)
-            ids = np.frombuffer(codec.decompress(steps, 8 * len(grams)), np.int64).cumsum()
+        for grams, ids in _unpacked(packs, np.uint32):
             held.append((grams, ids))
             unfolded += len(grams)
             if unfolded > 1.5 * GRAMS_PER_PART:
@@ -183,6 +194,73 @@ def _count_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([number << _RANGE_BITS | within, counts[within]], ["id", "private"])
 
 
+@arrays.frees_memory
+def _pack_ranks(
+    batches: Iterator[pa.RecordBatch], parts: int, most_uses: int
+) -> Iterator[pa.RecordBatch]:
+    """The rank of every use of a gram, in packs that are dealt by its owner."""
+    for _, packs in _by_first_column(batches):
+        for ranks, ids in _ranked(_unpacked(packs, np.uint32), most_uses):
+            if len(ids):
+                yield _packed(arrays.mix(ids.view(np.uint64)), parts, ranks, ids)
+
+
+def _ranked(
+    packs: Iterator[tuple[np.ndarray, np.ndarray]], most_uses: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rank and owner of all grams of a part. A private gram has the rank 0.
+
+    Grams that reach `most_uses` are passed on as they come, so they cannot fill the memory.
+    """
+    grams, ids, common = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+    while held := _next_part(packs):
+        grams, ids = _sorted_by_key([(grams, ids), *held])
+        held.clear()
+        bounds = arrays.run_bounds(grams)
+        common = np.union1d(common, grams[bounds[:-1][np.diff(bounds) >= most_uses]])
+        if (is_common := np.isin(grams, common)).any():
+            yield np.uint64(most_uses) << _OWNER_BITS | grams[is_common], ids[is_common]
+            grams, ids = grams[~is_common], ids[~is_common]
+    yield _ranks_by_owners(arrays.run_bounds(grams), ids), ids
+
+
+def _next_part(packs: Iterator[tuple[np.ndarray, np.ndarray]]) -> list[tuple]:
+    held, room = [], 1.5 * GRAMS_PER_PART
+    while room > 0 and (pack := next(packs, None)):
+        held.append(pack)
+        room -= len(pack[0])
+    return held
+
+
+def _ranks_by_owners(bounds: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    starts, uses = bounds[:-1], np.diff(bounds)
+    ranks = np.add.reduceat(arrays.mix(ids.view(np.uint64) + arrays.GOLDEN), starts)
+    ranks >>= np.uint64(64) - _OWNER_BITS
+    ranks |= uses.astype(np.uint64) << _OWNER_BITS
+    ranks[np.minimum.reduceat(ids, starts) == np.maximum.reduceat(ids, starts)] = 0
+    return np.repeat(ranks, uses)
+
+
+@arrays.frees_memory
+def _lead(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """Sort each owner's ranks, and keep those that have few enough grams before them."""
+    width = _width(threshold)
+    share = width * (1 - threshold)
+    for _, packs in _by_first_column(batches):
+        ranks, ids = map(np.concatenate, zip(*_unpacked(packs, np.uint64)))
+        numbered = pa.array(ids).dictionary_encode()
+        ids, order = numbered.dictionary.to_numpy(), np.argsort(ranks)
+        owner, ranks = _sorted_by_key([(numbered.indices.to_numpy()[order], ranks[order])])
+        bounds = arrays.run_bounds(owner)
+        sizes = np.diff(bounds) - (width - 1)
+        leading = arrays.ranges(bounds[:-1], sizes * share.numerator // share.denominator + 1)
+        owner, ranks = owner[leading], ranks[leading]
+        is_first = np.append(True, (owner[1:] != owner[:-1]) | (ranks[1:] != ranks[:-1]))
+        kept = is_first & (ranks != 0)
+        columns = [ids[owner[kept]], sizes[owner[kept]], ranks[kept].view(np.int64)]
+        yield pa.record_batch(columns, ["id", "size", "bucket"])
+
+
 def _by_first_column(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     return groupby(rows, itemgetter(0))
@@ -190,10 +268,18 @@ def _by_first_column(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, I
 
 def _sole_owners(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct gram with its one owner, or with `_SHARED` if it has several."""
-    grams, owners = map(np.concatenate, zip(*held))
-    placed = grams.astype(np.uint64) << _HALF | np.arange(len(grams), dtype=np.uint64)
-    placed.sort()
-    grams, owners = (placed >> _HALF).astype(np.uint32), owners[placed.astype(np.uint32)]
+    grams, owners = _sorted_by_key(held)
     starts = arrays.run_bounds(grams)[:-1]
     first, last = np.minimum.reduceat(owners, starts), np.maximum.reduceat(owners, starts)
     return grams[starts], np.where(first == last, first, _SHARED)
+
+
+def _sorted_by_key(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Join arrays of 32-bit keys and of their values, in a stable order of the keys."""
+    placed = np.concatenate([keys for keys, _ in held]).astype(np.uint64)
+    placed <<= _HALF
+    placed |= np.arange(len(placed), dtype=np.uint32)
+    placed.sort()
+    values = np.concatenate([values for _, values in held])[placed.astype(np.uint32)]
+    placed >>= _HALF
+    return placed.astype(np.uint32), values

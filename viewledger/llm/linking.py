@@ -31,6 +31,8 @@ from viewledger.session import materialize, release
 
 BLOCK_TOKENS = 1 << 17
 LINKS_PER_TASK = 1_000_000
+# A bitmap covers 1,024 consecutive ids and takes about 200 bytes.
+BROADCAST_BITMAPS = 250_000
 
 # What a member adds to a block beyond its tokens, which also bounds the members per block.
 _SEAT_TOKENS = 64
@@ -61,6 +63,23 @@ def distinct_contents(occurrences: DataFrame) -> DataFrame:
     return materialize(contents.orderBy("place").withColumn("id", F.monotonically_increasing_id()))
 
 
+def among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose `id` is in `chosen`.
+
+    Ids of contents come in long runs, so a bit for each is usually small enough to broadcast, and
+    the rows stay where they are. Otherwise they are shuffled.
+    """
+    page = F.shiftright("id", 10)
+    word, bit = F.shiftright("id", 6).bitwiseAND(15), F.expr("shiftleft(1L, int(id & 63))")
+    bits = F.array(*[F.bit_or(F.when(word == number, bit).otherwise(0)) for number in range(16)])
+    bitmaps = materialize(chosen.groupBy(page.alias("page")).agg(bits.alias("bits")))
+    if bitmaps.count() > BROADCAST_BITMAPS:
+        release(bitmaps)
+        return rows.join(chosen, "id", "left_semi")
+    is_chosen = F.col("bits")[word.cast("int")].bitwiseAND(bit) != 0
+    return rows.join(F.broadcast(bitmaps), (page == F.col("page")) & is_chosen, "left_semi")
+
+
 def link_contents(
     contents: DataFrame, with_tokens: Callable[[DataFrame], DataFrame], measure: Measure
 ) -> DataFrame:
@@ -83,7 +102,7 @@ def link_buckets(entries: DataFrame, contents: DataFrame, measure: Measure) -> D
     a canopy may then be compared, so all members get the same key.
     """
     seats = _seats(entries)
-    seated = contents.join(seats, "id", "left_semi")
+    seated = among(contents, seats)
     members = materialize(seated.select("id", F.array(F.lit(0)).alias("keys"), "tokens"))
     return _link_seated(seats, members, measure)
 
