@@ -107,7 +107,9 @@ def test_a_salted_join_survives_losing_its_shuffle_files_halfway(spark):
         return sorted(partition, key=lambda _: random.SystemRandom().random())
 
     context, rows = spark.sparkContext, skewed_rows() * 3
-    unordered = context.parallelize(rows, 2).mapPartitions(in_any_order).toDF(SKEWED)
+    shuffled = context.parallelize(rows, 2).mapPartitions(in_any_order)
+    # `RDD.toDF` uses the newest session, which after a stream is a copy with other settings.
+    unordered = spark.createDataFrame(shuffled, SKEWED)
     keys = frame(spark, rows, SKEWED).select("key").distinct()
     joined = lookup_join(unordered, keys, ["key"], nulls_match=True).rdd
 
