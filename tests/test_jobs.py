@@ -4,6 +4,7 @@ The crawl and the staged files are made up for the tests.
 """
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,6 +104,20 @@ def test_a_stopped_refresh_touches_no_table_and_a_restart_finishes_it(
     assert contents(refreshed) == CRAWLED
 
 
+def test_a_refresh_is_done_with_the_landed_files_before_it_checks_the_crawl(
+    spark, handles, crawl, root, database, monkeypatch
+):
+    check = daily.crawl_problems
+
+    def check_without_landed_rows(responses):
+        Path(crawl.path).write_bytes(b"")
+        return check(responses)
+
+    monkeypatch.setattr(daily, "crawl_problems", check_without_landed_rows)
+    refreshed = daily.refresh_warehouse(spark, handles, crawl, root, database, *WINDOW)
+    assert contents(refreshed) == CRAWLED
+
+
 def test_an_unfit_crawl_writes_nothing(spark, handles, tmp_path, root, database):
     rows = [*small_crawl(), response(99, "popular_search", "c1", None, status=502)]
     unfit = Landing(parquet_file(tmp_path / "unfit.parquet", rows, RESPONSES))

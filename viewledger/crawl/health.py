@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.crawl.responses import (
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 # One lost response of these kinds takes a channel's whole top list with it.
 _MUST_END_OK = ("popular_search", "popular_stats")
 _PROBE_ONE_IN = 16
+# The partition column of responses that are stored in folders by `is_probed`.
+PROBED = "probed"
 
 
 def crawl_fitness(responses: DataFrame) -> DataFrame:
@@ -37,6 +39,12 @@ def crawl_fitness(responses: DataFrame) -> DataFrame:
     return per_kind.withColumn("fit", (F.col("ok_responses") > 0) & (F.col("lost_lists") == 0))
 
 
+def is_probed() -> Column:
+    """Whether a response is in the share that `crawl_problems` parses first."""
+    kind, seq = F.col("kind"), F.col("seq")
+    return kind.isin(*_MUST_END_OK) | seq.isNull() | (F.hash(seq) % _PROBE_ONE_IN == 0)
+
+
 def crawl_problems(responses: DataFrame) -> list[str]:
     """The reasons why a crawl must not replace the warehouse; empty if all six kinds are fit.
 
@@ -44,8 +52,8 @@ def crawl_problems(responses: DataFrame) -> list[str]:
     only a share of those. Any kinds that it leaves in doubt are then parsed in full, together.
     Landed lines that are no response at all are counted in a warning.
     """
-    kind, seq = F.col("kind"), F.col("seq")
-    probed = kind.isin(*_MUST_END_OK) | seq.isNull() | (F.hash(seq) % _PROBE_ONE_IN == 0)
+    kind = F.col("kind")
+    probed = F.col(PROBED).cast("boolean") if PROBED in responses.columns else is_probed()
     counts = _per_kind(_outcomes(responses.where(probed))).collect()
     if unreadable := sum(row.unreadable for row in counts):
         log.warning("%d landed line(s) could not be read as responses", unreadable)

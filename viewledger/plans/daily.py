@@ -17,6 +17,7 @@ from viewledger.crawl.health import crawl_problems
 from viewledger.functions.measures import total
 from viewledger.operators.selection import union_all
 from viewledger.plans import extract, load
+from viewledger.plans.intake import split_by_kind
 from viewledger.plans.staging import Staging, read_staged
 from viewledger.schemas import RESPONSES, WAREHOUSE_TABLES
 from viewledger.sources.csv_files import read_csv
@@ -133,10 +134,12 @@ def refresh_warehouse(
 ) -> Warehouse:
     """Check the crawl, stage all four outputs, and only then replace the three tables.
 
-    An unfit crawl raises `UnfitCrawlError` before anything is written.
+    One scan sorts the responses by kind, so that no later step reads those of another.
+    An unfit crawl raises `UnfitCrawlError` before any staged file or table is written.
     """
-    if problems := crawl_problems(responses.read(spark, RESPONSES)):
-        raise UnfitCrawlError(problems)
-    run_extractions(spark, handles, responses, staging_root, start, end, max_videos, run_id)
+    with split_by_kind(spark, responses) as by_kind:
+        if problems := crawl_problems(by_kind.read(spark, RESPONSES)):
+            raise UnfitCrawlError(problems)
+        run_extractions(spark, handles, by_kind, staging_root, start, end, max_videos, run_id)
     _load_in_order(spark, Staging(staging_root), database)
     return read_warehouse(spark, database)
