channel_scorecard: shuffle ordinary channels once

Symptom: Every channel took the sliced median meant for huge ones, so nearly a row per video went through four shuffles.
Evidence: On 561,879 video rows (0.02 GB) they wrote 26, 23, 18 and 19 MB, and range sampling read the second one twice.
Fix: Rows are counted per channel first. An ordinary channel is shuffled once and finished in one task; only channels over 20,000 rows are sliced. The list of those is broadcast, and never exceeds 10,000 ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 308 s, shuffle 0.93 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.38 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 886 -> 661 s, shuffle 5.75 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 2.27 GB, longest task 9 -> 23 s, peak JVM execution memory of a task 403 -> 470 MB; with hot keys, at 1 GB of input CPU 374 -> 306 s, shuffle 0.83 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.38 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -10,7 +10,7 @@ from viewledger.functions.measures import ratio_to_positive, total, whole_quotie
 from viewledger.functions.nulls import present
 from viewledger.functions.ordering import highest, smallest
 from viewledger.functions.times import month_of, within_days, within_trailing_months
-from viewledger.operators.joins import lookup_join
+from viewledger.operators.joins import lookup_join, split_hot_keys
 from viewledger.operators.ordered import (
     exact_medians,
     median_of,
@@ -25,25 +25,45 @@ def channel_scorecard(channels: DataFrame, videos: DataFrame, as_of: date) -> Da
     """The key figures of each known channel, over its videos taken once each.
 
     `active_months` counts the twelve complete months before `as_of` that saw an upload.
+
+    An ordinary channel's rows are shuffled once, to the task that works out all its figures. Only
+    hot channels take the further shuffles that keep them out of any single task.
     """
-    keys = ["channelid", "videoid"]
-    once = (
-        videos.where(present(*keys))
-        .groupBy(*keys)
-        .agg(F.max("viewcount").alias("viewcount"), F.max("publishdate").alias("publishdate"))
+    used = videos.select("channelid", "videoid", "viewcount", "publishdate")
+    ordinary, hot = split_hot_keys(used.where(present("channelid", "videoid")), ["channelid"])
+    # One row per channel is stored, so that no task holds the sorted videos while it also joins.
+    whole = materialize(_video_figures(ordinary.repartition("channelid"), as_of, sliced=False))
+    output = whole.unionByName(_video_figures(hot, as_of, sliced=True))
+    audience = best_row(
+        channels.select("channelid", "channelname", "subscribercount").where(present("channelid")),
+        ["channelid"],
+        [highest("subscribercount"), smallest("channelname")],
+    )
+    reach = ratio_to_positive(F.col("total_views"), F.col("subscribercount"))
+    return (
+        audience.join(output, "channelid", "left")
+        .fillna(0, ["videos", "total_views", "active_months"])
+        .withColumn("views_per_subscriber", reach)
+    )
+
+
+def _video_figures(videos: DataFrame, as_of: date, *, sliced: bool) -> DataFrame:
+    """Per channel, the scorecard's figures that come from its videos."""
+    once = best_row(
+        videos, ["channelid", "videoid"], [highest("viewcount")], published=F.max("publishdate")
     )
     # Twelve consecutive months have twelve different numbers, so one bit stands for each.
-    month_bit = F.call_function("shiftleft", F.lit(1), F.month("publishdate"))
-    recent = within_trailing_months("publishdate", as_of, 12)
+    month_bit = F.call_function("shiftleft", F.lit(1), F.month("published"))
+    recent = within_trailing_months("published", as_of, 12)
     tallies = once.groupBy("channelid", "viewcount").agg(
         F.count("*").alias("videos"),
         F.count("viewcount").alias("counted"),
         F.min("videoid").alias("videoid"),
-        F.max("publishdate").alias("last_upload"),
+        F.max("published").alias("last_upload"),
         F.bit_or(F.when(recent, month_bit)).alias("month_bits"),
     )
-    output = (
-        with_middle_flag(tallies, ["channelid"], "viewcount", "counted")
+    return (
+        with_middle_flag(tallies, ["channelid"], "viewcount", "counted", sliced=sliced)
         .groupBy("channelid")
         .agg(
             F.sum("videos").alias("videos"),
@@ -54,17 +74,6 @@ def channel_scorecard(channels: DataFrame, videos: DataFrame, as_of: date) -> Da
             F.bit_count(F.bit_or("month_bits")).alias("active_months"),
         )
     )
-    audience = best_row(
-        channels.select("channelid", "channelname", "subscribercount").where(present("channelid")),
-        ["channelid"],
-        [highest("subscribercount"), smallest("channelname")],
-    )
-    reach = ratio_to_positive(F.col("total_views"), F.col("subscribercount"))
-    return (
-        audience.join(output, "channelid", "left")
-        .fillna(0, ["videos", "total_views", "active_months"])
-        .withColumn("views_per_subscriber", reach)
-    )
 
 
 def monthly_views(videos: DataFrame, channels: DataFrame, start: date, end: date) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An equi-join that no hot key can unbalance."""
+"""An equi-join that no hot key can unbalance, and a split that sets hot keys apart."""
 
 from collections.abc import Sequence
 
@@ -50,6 +50,19 @@ def lookup_join(
     return joined.select(*rows.columns, *values)
 
 
+def split_hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those of keys that one task can take whole, and those of hot keys.
+
+    Finding the hot keys reads the key columns right away. Only their list is broadcast, and it
+    never has more than `MAX_HOT_KEYS` entries.
+    """
+    hot = _hot_keys(rows, on)
+    if hot is None:
+        return rows, rows.limit(0)
+    hot, is_hot = F.broadcast(hot), _same_key(on, "_hot_", nulls_match=True)
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
 def _deal_salts(rows: DataFrame) -> DataFrame:
     """Deal each hot row by its position to one of its key's `_salts`, so exact copies part too.
 

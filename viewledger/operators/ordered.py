@@ -59,12 +59,24 @@ def with_running_max(
     return _slices_with_carry(rows, keys, order, [value], F.max).select(*rows.columns, before)
 
 
-def with_middle_flag(tallies: DataFrame, keys: Sequence[str], value: str, copies: str) -> DataFrame:
+def with_middle_flag(
+    tallies: DataFrame, keys: Sequence[str], value: str, copies: str, *, sliced: bool = True
+) -> DataFrame:
     """Add `is_middle` to a tally: true for the one or two values in the middle of their group.
 
     A tally has one row per group and value, and its column `copies` tells how often that occurs.
+    Groups that are known to fit one task need not be `sliced`; a tally that is already partitioned
+    by `keys` is then not shuffled at all.
     """
-    placed = with_running_totals(tallies, keys, [value], [copies])
+    if sliced:
+        placed = with_running_totals(tallies, keys, [value], [copies])
+    else:
+        group = Window.partitionBy(*keys)
+        placed = tallies.select(
+            "*",
+            F.zeroifnull(F.sum(copies).over(_preceding(group, [value]))).alias(f"{copies}_before"),
+            F.sum(copies).over(group).alias(f"{copies}_total"),
+        )
     before, own = F.col(f"{copies}_before"), F.col(copies)
     is_middle = (own > 0) & F.col(f"{copies}_total").between(2 * before, 2 * (before + own))
     return placed.select(*tallies.columns, is_middle.alias("is_middle"))
