@@ -188,6 +188,23 @@ def test_the_limit_never_ranks_a_whole_channel_in_one_task(spark, monkeypatch, c
     assert "leaves out 55000 video(s) of 1 channel(s)" in caplog.text
 
 
+def test_the_limit_slices_crowded_channels_without_going_back_to_all_videos(spark, monkeypatch):
+    later = datetime(2024, 2, 1)
+    kept = [("crowded", "b", later), ("crowded", "a", NEW_YEAR), ("quiet", "q", NEW_YEAR)]
+    kept += [(None, "n", NEW_YEAR)] * 3
+    lost = [("crowded", "c", NEW_YEAR), ("crowded", "c", NEW_YEAR), ("crowded", "", None)]
+    columns = "channelid string, videoid string, publishdate timestamp_ntz"
+    plans, number = [], videos.with_row_numbers
+
+    def number_and_record(keys, *order):
+        plans.append(physical_plan(keys))
+        return number(keys, *order)
+
+    monkeypatch.setattr(videos, "with_row_numbers", number_and_record)
+    assert_same_rows(videos.newest_videos(frame(spark, kept + lost, columns), 2), kept)
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_without_a_limit_the_extraction_is_one_plan_without_windows(spark, small_export):
     export = Export(spark, small_export)
     plan = physical_plan(

@@ -21,7 +21,7 @@ from viewledger.operators.joins import lookup_join
 from viewledger.operators.ordered import with_row_numbers
 from viewledger.operators.selection import best_row, union_all
 from viewledger.schemas import VIDEOS
-from viewledger.session import materialize
+from viewledger.session import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -160,7 +160,10 @@ def newest_videos(videos: DataFrame, limit: int) -> DataFrame:
     log.warning("the limit of %d leaves out %d video(s) of %d channel(s)", limit, removed, channels)
 
     keys = videos.select("channelid", "publishdate", "videoid").join(crowded, "channelid", "semi")
+    # Slicing reads its input twice, first to place the cuts, which would repeat the scan and join.
+    keys = materialize(keys)
     placed = with_row_numbers(keys, ["channelid"], [F.desc("publishdate"), "videoid"], "rank")
+    release(keys)
     first_lost = placed.where(F.col("rank") == limit + 1).select(
         "channelid", F.col("publishdate").alias("lost_date"), F.col("videoid").alias("lost_id")
     )
